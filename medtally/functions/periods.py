@@ -54,8 +54,7 @@ def month_number(month: Column | str) -> Column:
 
 def month_index(year: Column, month: Column | str) -> Column:
     """A calendar month as a number that rises by one each month; null for any other period."""
-    number = F.nullif(month_number(month), F.lit(0))
-    return F.when(year.between(FIRST_YEAR, LAST_YEAR), year * 12 + number - 1)
+    return _in_calendar_year(year, 12, F.nullif(month_number(month), F.lit(0)) - 1)
 
 
 def month_index_of(day: datetime.date) -> int:
@@ -78,8 +77,7 @@ def period_of_fact() -> Column:
 
     Odd periods share partitions, so no report can create more than 1,301 of them.
     """
-    year = F.col("period_year")
-    dated = F.when(year.between(FIRST_YEAR, LAST_YEAR), year * 100 + month_number("period_month"))
+    dated = _in_calendar_year(F.col("period_year"), 100, month_number("period_month"))
     return F.coalesce(dated, F.lit(UNDATED_PERIOD))
 
 
@@ -95,5 +93,13 @@ def in_years_of(periods: Collection[int]) -> Column:
     return dated | ~year.between(FIRST_YEAR, LAST_YEAR) if UNDATED_PERIOD in periods else dated
 
 
+def _in_calendar_year(year: Column, per_year: int, offset: Column) -> Column:
+    """``year * per_year + offset`` for calendar years, else null.
+
+    The sum is taken in 64 bits because the optimizer may move it ahead of the test of the year.
+    """
+    return F.when(year.between(FIRST_YEAR, LAST_YEAR), (year.cast("long") * per_year + offset).try_cast("int"))
+
+
 def _period_pieces(file_name: Column | str) -> Column:
     return F.split(F.replace(F.get(F.split(file_name, "-"), 1), F.lit(".xlsx")), "_")
