@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.functions.periods import MONTHS
-from medtally.operators.dedupe import with_month_key
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.dedupe import possible_rivals, with_month_key
+from medtally.operators.joins import never_broadcast, skew_safe_join
 from medtally.operators.validation import any_of
-from medtally.tables import ARRIVAL_ORDER, FactTable
+from medtally.tables import ARRIVAL_ORDER, DRUG_TOTALS, FactTable
 
 _REPORTED_KEY = ("target", "facility_id", "item_id", "period_year", "month_key")
 
@@ -63,19 +63,19 @@ def conflicting_reports(reported: DataFrame, patient_totals: DataFrame, drug_tot
         drug_totals.where("ledger <> 'patient'").selectExpr("*", "ledger AS target", "drug_id AS item_id"),
         allowMissingColumns=True,
     )
-    stored = with_month_key(stored).groupBy(key).agg(F.max("total").alias("stored_total"))
+    stored = possible_rivals(stored, reported, DRUG_TOTALS).groupBy(key).agg(F.max("total").alias("stored_total"))
     reported = with_month_key(reported)
     record = F.struct(*ARRIVAL_ORDER, "total")
     disputed = (
         reported.groupBy(key)
         .agg(F.min(record)["total"].alias("first"), F.min("total").alias("least"), F.max("total").alias("most"))
-        .join(stored, key, "left")
+        .join(never_broadcast(stored), key, "left")
         .withColumns({"already_stored": F.isnotnull("stored_total"), "kept_total": F.coalesce("stored_total", "first")})
         .where("least <> kept_total OR most <> kept_total")
         .select(*key, "already_stored", "kept_total")
     )
     return (
-        skew_safe_join(reported, disputed, key)
+        skew_safe_join(reported, never_broadcast(disputed), key)
         .where(F.col("total") != F.col("kept_total"))
         .groupBy(*key[:-1], "period_month", "already_stored", "kept_total")
         .agg(

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.functions.cells import cell_text
-from medtally.functions.numbers import to_integer
 from medtally.functions.text import clean_key, clean_label, month_label, stored_key
 from medtally.layouts import Layout
 from medtally.operators.lookups import DRUGS, Dimension, dimensions_of, is_unmatched
@@ -99,9 +98,8 @@ def frequent_bad_values(records: DataFrame, share: float = 0.01) -> DataFrame:
     They are counted in one pass by a frequent-items sketch of fixed size, whose counts are off by far
     less than a quarter of ``share``. So every such text is found, and none rarer than half of it.
     """
-    text = F.col("total_text")
     most, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketch = records.where(text.isNotNull() & to_integer(text).isNull()).agg(
+    sketch = records.where(F.isnotnull("total_text") & F.isnull("total")).agg(
         F.count("*").alias("bad_cells"), F.expr(f"approx_top_k(total_text, {most}, {tracked})").alias("top")
     )
     values = sketch.select("bad_cells", F.inline("top").alias("bad_text", "record_count"))

@@ -64,8 +64,7 @@ def unread_edge_data(rows: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOU
 
 def totals_row_check(rows: DataFrame, layouts: Sequence[Layout] = FACILITY_FACT_LAYOUTS) -> DataFrame:
     """The columns whose records don't add up to the figure in the sheet's own totals row."""
-    records = unpivot(rows, layouts).withColumn("total", to_integer(F.col("total_text")))
-    sums = records.groupBy("file_name", "sheet_name", "target", "col_no").agg(
+    sums = unpivot(rows, layouts).groupBy("file_name", "sheet_name", "target", "col_no").agg(
         F.coalesce(F.sum("total"), F.lit(0)).alias("record_total"),
         F.count_if(F.isnull("total")).alias("unreadable_cells"),
     )

@@ -18,6 +18,11 @@ def cell_text(cell: Column) -> Column:
     return F.when(has_decimals, F.regexp_replace(text, r"\.0+\z", "")).otherwise(text)
 
 
+def cell_texts(cells: Column | str) -> Column:
+    """A whole row of cells as texts."""
+    return F.transform(cells, cell_text)
+
+
 def is_row_id(cell: Column) -> Column:
     """Whether a cell numbers its row. Anything does but a blank, empty text, the number 0 and FALSE."""
     kind, text = cell["kind"], cell["text"]

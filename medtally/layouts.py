@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -178,11 +177,3 @@ def sheet_names(layouts: Sequence[Layout]) -> list[str]:
     if len(set(names)) != len(names):
         raise ValueError(f"A sheet has more than one layout: {names}")
     return names
-
-
-def parse_layouts(settings: str) -> tuple[Layout, ...]:
-    """Read layouts from TOML text with one ``[[layout]]`` table of ``Layout`` attributes per sheet."""
-    entries = tomllib.loads(settings).get("layout")
-    if not entries:
-        raise ValueError("The settings hold no [[layout]] table.")
-    return tuple(Layout(**entry) for entry in entries)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medtally.operators.joins import never_broadcast, sieve
 from medtally.operators.validation import any_of
 from medtally.tables import ARRIVAL_ORDER, FactTable
 
@@ -31,6 +32,14 @@ def with_month_key(facts: DataFrame) -> DataFrame:
     return facts.withColumn("month_key", F.upper("period_month"))
 
 
+def possible_rivals(stored: DataFrame, facts: DataFrame, table: FactTable) -> DataFrame:
+    """The stored rows, with ``month_key``, that may have the key of one of ``facts``.
+
+    One late report opens a whole old period. This keeps the other facilities' rows out of the shuffle.
+    """
+    return sieve(with_month_key(stored), with_month_key(facts), [table.ids[0], "period_year", "month_key"])
+
+
 def new_facts(facts: DataFrame, stored: DataFrame, table: FactTable, null_ids: bool = False) -> DataFrame:
     """The earliest fact of each key that ``stored`` doesn't hold.
 
@@ -40,7 +49,7 @@ def new_facts(facts: DataFrame, stored: DataFrame, table: FactTable, null_ids: b
         unresolved = any_of(map(F.isnull, table.ids))
         return new_facts(facts.where(~unresolved), stored, table).unionByName(facts.where(unresolved))
     key = fact_key(table)
-    taken = with_month_key(stored).select(key).distinct()
+    taken = never_broadcast(possible_rivals(stored, facts, table).groupBy(key).count())
     return first_wins(with_month_key(facts), key).join(taken, key, "left_anti").drop("month_key")
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SIEVE_SLOTS = 2**21
+
 _KEY_HASH = "_key_hash"
 
 
@@ -18,13 +20,37 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     so only for a join that has its shuffles to itself, not one that shares them with an aggregation on
     the same key. Joining on the key's hash as well as the key keeps them apart.
     """
-    types = left.select(*on).dtypes
-    key_hash = F.expr("xxhash64({})".format(", ".join(f"CAST({name} AS {kind})" for name, kind in types)))
+    key_hash = _hash_of(left, on)
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *on], how).drop(_KEY_HASH)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that is as long as the facts are, so that both sides are shuffled.
+
+    Such rows compress so well that the size of their files would talk Spark into broadcasting millions.
+    """
+    return rows.hint("merge")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out ``rows`` ahead of a shuffle, keeping at least all that agree with a row of ``wanted``.
+
+    Keys are hashed to ``SIEVE_SLOTS`` slots, and only the slots in use are broadcast. That bounds the
+    broadcast whatever ``wanted`` holds; the more it holds, the more needless rows get through.
+    """
+    slot = F.pmod(_hash_of(rows, on), SIEVE_SLOTS)
+    used = F.broadcast(wanted.select(slot.alias(_KEY_HASH)).distinct())
+    return rows.withColumn(_KEY_HASH, slot).join(used, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+
+
 def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a scan that has fewer splits than there are cores. A larger one is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def _hash_of(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """A hash of some columns in the types that they have in ``rows``, so both sides of a join agree on it."""
+    types = dict(rows.dtypes)
+    return F.expr("xxhash64({})".format(", ".join(f"CAST({name} AS {types[name]})" for name in columns)))

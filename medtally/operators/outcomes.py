@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from medtally.functions.messages import file_message, reject_message, sheet_message
 from medtally.functions.periods import is_badly_named
 from medtally.layouts import TARGETS, Layout, sheet_names
+from medtally.operators.joins import never_broadcast
 from medtally.operators.validation import BAD_FILE_NAME, UNREADABLE_FILE
 from medtally.tables import POSITION
 
@@ -51,7 +52,7 @@ def record_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Say of each record whether it was inserted, skipped or rejected, given the rows that it became."""
     written = stored.select(*POSITION, F.lit(INSERTED).alias("outcome"))
     outcome = F.when(F.isnotnull("reason"), REJECTED).otherwise(F.coalesce("outcome", F.lit(SKIPPED)))
-    joined = records.join(written, list(POSITION), "left")
+    joined = records.join(never_broadcast(written), list(POSITION), "left")
     return joined.select(*POSITION, "target", outcome.alias("outcome"), "reason")
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medtally.functions.cells import cell_at, cell_text
+from medtally.functions.cells import cell_at, cell_texts
+from medtally.functions.numbers import to_integer
 from medtally.functions.periods import file_month, file_year
 from medtally.layouts import MEASURE_TEXT, Layout
 from medtally.operators import sheets
@@ -46,43 +47,59 @@ def unpivot(
 
     Headers are data and differ from file to file, so they form a table of their own that is joined to
     the data rows. A column may be labelled by one header row or several, and may start a block of
-    measures; ``short_block`` tells that the block runs over the sheet's edge.
+    measures; ``short_block`` tells that the block runs over the sheet's edge. The year and each measure
+    come both as text and as an integer, which is null if the text is none.
 
-    ``annotate`` adds columns that depend only on labels, such as ids. It is applied to the rows and to
-    the headers before they meet, so it runs once per label and not once per cell.
+    All real work is done on the rows and the headers before they meet. The step that runs per record
+    only picks values, and so stays small enough for the JVM to compile. ``annotate`` joins in that work:
+    it is applied to both sides, to add columns that depend only on labels, such as ids.
     """
-    lines = sheets.project_fields(sheets.numbered_rows(rows, layouts), layouts)
-    columns = measure_columns(rows, layouts)
+    measures = sheets.names_in(layout.measures for layout in layouts)
+    lines, columns = _parsed_lines(rows, layouts), _located_measures(measure_columns(rows, layouts), layouts)
     if annotate:
         lines, columns = annotate(lines), annotate(columns)
 
     # One layout may have a label in its rows that another has in its headers.
     on_both = [name for name in columns.columns if name in lines.columns and name not in SHEET]
     in_header = {name: f"header_{name}" for name in on_both}
-    cells = (
-        skew_safe_join(lines, columns.withColumnsRenamed(in_header), SHEET)
-        .where(F.col("row_no") <= sheets.last_row_read(layouts))
-        .withColumns({name: F.coalesce(name, header) for name, header in in_header.items()})
-    )
+    picked = {name: F.coalesce(name, header) for name, header in in_header.items()}
+    for measure in measures:
+        place = F.col(f"places.{measure}")
+        picked |= {MEASURE_TEXT[measure]: cell_at("texts", place), measure: cell_at("integers", place)}
+
+    # Both sides grow with the reports, so neither is ever broadcast.
+    cells = skew_safe_join(lines, columns.withColumnsRenamed(in_header).hint("merge"), SHEET)
+    records = cells.where("row_no <= last_row").withColumns(picked)
+    return records.drop("texts", "integers", "places", "layout_no", "last_row", *in_header.values())
+
 
+def _parsed_lines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    lines = sheets.project_fields(sheets.numbered_rows(rows, layouts), layouts)
+    integers = F.transform("cells.text", to_integer)
+    return lines.withColumns({"texts": cell_texts("cells"), "integers": integers}).drop("cells")
+
+
+def _located_measures(columns: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Say of each column in which ``places`` its measures stand, down to which row, and for which month."""
     col_no, edge = F.col("col_no"), sheets.last_col_read(layouts)
 
-    def measure_text(measure: str) -> Column:
-        place = col_no + sheets.setting(layouts, lambda layout: layout.measures.get(measure))
-        return F.when(place <= edge, cell_text(cell_at("cells", place)))
+    def place(measure: str) -> Column:
+        number = col_no + sheets.setting(layouts, lambda layout: layout.measures.get(measure))
+        return F.when(number <= edge, number).alias(measure)
 
-    month = F.col("file_month")
-    if "period_month" in cells.columns:
-        on_sheet = sheets.setting(layouts, lambda layout: "period_month" in (*layout.headers, *layout.fields))
-        month = F.when(on_sheet == 1, F.col("period_month")).otherwise(month)
-    block_end = col_no + sheets.setting(layouts, lambda layout: max(layout.measures.values()))
-    measures = sheets.names_in(layout.measures for layout in layouts)
-    texts = {MEASURE_TEXT[measure]: measure_text(measure) for measure in measures}
-    records = cells.withColumns({**texts, "period_month": month, "short_block": block_end > edge})
-    return records.drop("cells", "layout_no", "last_row", "last_col", "file_month", *in_header.values())
+    on_sheet = sheets.setting(layouts, lambda layout: "period_month" in (*layout.headers, *layout.fields))
+    month = F.when(on_sheet == 0, F.col("file_month"))
+    located = {
+        "places": F.struct(*map(place, sheets.names_in(layout.measures for layout in layouts))),
+        "short_block": col_no + sheets.setting(layouts, lambda layout: max(layout.measures.values())) > edge,
+        "last_row": sheets.last_row_read(layouts),
+        "period_month": month.otherwise(F.col("period_month")) if "period_month" in columns.columns else month,
+    }
+    return columns.withColumns(located).drop("last_col", "file_month")
 
 
 def _dated_outlines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Sheet outlines with the period of their file. A file whose name has no period drops out."""
     period = {"file_month": file_month("file_name"), "year_text": file_year("file_name")}
-    return sheets.sheet_outlines(rows, layouts).withColumns(period).where(F.col("year_text").isNotNull())
+    dated = sheets.sheet_outlines(rows, layouts).withColumns(period).where(F.isnotnull("year_text"))
+    return dated.withColumn("period_year", to_integer(F.col("year_text")))

@@ -6,7 +6,9 @@ sheet's layout, and ``setting`` turns a coordinate of that layout into a column.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,15 +99,17 @@ def labelled_columns(outlines: DataFrame, layouts: Sequence[Layout]) -> DataFram
         placeholders = _NO_DRUG_HEADER if name in ("drug_name", "pack_size") else _NO_HEADER
         return not_needed | ~F.col(name).isin(*placeholders)
 
+    def cleaned(name: str) -> Column:
+        return F.transform(name, lambda cell: CLEANING[name](cell_text(cell)))
+
     width = F.greatest(F.lit(1), *map(F.array_size, names))
-    columns = (
-        outlines.withColumn("col_no", F.explode(F.sequence(F.lit(1), width)))
-        .where(col_no >= setting(layouts, lambda layout: layout.first_col if layout.headers else None))
-        .withColumns({name: CLEANING[name](cell_text(cell_at(name, col_no))) for name in names})
+    in_range = col_no >= setting(layouts, lambda layout: layout.first_col if layout.headers else None)
+    return (
+        outlines.withColumns({name: cleaned(name) for name in names})
+        .withColumn("col_no", F.explode(F.sequence(F.lit(1), width)))
+        .withColumns({name: cell_at(name, col_no) for name in names})
+        .where(reduce(operator.and_, map(is_labelled, names), in_range))
     )
-    for name in names:
-        columns = columns.where(is_labelled(name))
-    return columns
 
 
 def numbered_rows(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.operators.dedupe import fact_key, last_wins, with_month_key
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.dedupe import fact_key, last_wins, possible_rivals, with_month_key
+from medtally.operators.joins import never_broadcast, skew_safe_join
 from medtally.operators.outcomes import INSERTED
 from medtally.operators.validation import any_of
 from medtally.tables import PROVENANCE, FactTable
@@ -22,7 +22,7 @@ def changed_facts(facts: DataFrame, stored: DataFrame, table: FactTable) -> Data
     key, measures = fact_key(table), table.measures
     extremes = [F.max(name).alias(f"old_{name}") for name in measures]
     extremes += [F.min(name).alias(f"least_{name}") for name in measures]
-    before = with_month_key(stored).groupBy(key).agg(*extremes)
+    before = never_broadcast(possible_rivals(stored, facts, table).groupBy(key).agg(*extremes))
     differs = any_of(F.col(f"{side}_{name}") != F.col(name) for name in measures for side in ("old", "least"))
     action = F.when(F.isnull(f"old_{measures[0]}"), INSERTED).when(differs, UPDATED)
     compared = last_wins(with_month_key(facts), key).join(before, key, "left").withColumn("action", action)
@@ -37,5 +37,5 @@ def apply_changes(stored: DataFrame, changes: DataFrame, table: FactTable) -> Da
     current = {
         name: F.when(F.isnull("update"), F.col(name)).otherwise(F.col(f"update.{name}")) for name in replaced
     }
-    updated = skew_safe_join(with_month_key(stored), updates, key, "left").withColumns(current)
+    updated = skew_safe_join(with_month_key(stored), never_broadcast(updates), key, "left").withColumns(current)
     return table.conform(updated).unionByName(table.conform(changes.where(F.col("action") == INSERTED)))

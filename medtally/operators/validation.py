@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medtally.functions.numbers import to_integer
 from medtally.layouts import MEASURE_TEXT, Layout
 from medtally.operators.sheets import names_in
 
@@ -44,28 +43,24 @@ def is_too_long(records: DataFrame) -> Column:
 
 
 def validate_records(records: DataFrame, layouts: Sequence[Layout], blank_as_zero: bool = False) -> DataFrame:
-    """Add ``period_year`` and the measures as integers, and a ``reason`` to the records that don't fit.
+    """Add a ``reason`` to the unpivoted records that don't fit the store's types and lengths.
 
     With ``blank_as_zero`` a blank measure cell counts as 0. A cell with empty text never does.
     """
 
-    def integer(measure: str) -> Column:
-        text = F.col(MEASURE_TEXT[measure])
-        if not blank_as_zero:
-            return to_integer(text)
-        return F.when(text.isNull() & is_needed(measure), 0).otherwise(to_integer(text))
-
     def is_needed(measure: str) -> Column:
         return F.col("target").isin([layout.target for layout in layouts if measure in layout.measures])
 
+    def or_zero(measure: str) -> Column:
+        return F.when(F.isnull(MEASURE_TEXT[measure]) & is_needed(measure), 0).otherwise(F.col(measure))
+
     measures = names_in(layout.measures for layout in layouts)
-    typed = records.withColumns(
-        {"period_year": to_integer(F.col("year_text")), **{name: integer(name) for name in measures}}
-    )
+    if blank_as_zero:
+        records = records.withColumns({measure: or_zero(measure) for measure in measures})
     no_integer = any_of([F.isnull("period_year"), *(F.isnull(name) & is_needed(name) for name in measures)])
     reason = (
         F.when(F.col("short_block"), SHORT_BLOCK)
         .when(is_too_long(records), TOO_LONG)
         .when(no_integer, BAD_INTEGER)
     )
-    return typed.withColumn("reason", reason)
+    return records.withColumn("reason", reason)

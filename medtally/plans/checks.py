@@ -38,6 +38,8 @@ class LoadOptions:
         keep_unresolved: Store a record that names an unknown key with a null id instead of rejecting
             it. Such a fact equals no other, so loading it twice stores it twice.
         saved_results: Read a formula as the result saved with it instead of as its text.
+        replace_stored: Treat the reports as corrections: the last valid record of a key wins, even over
+            the store. In the manifest, a record that changes the store then counts as inserted.
         by_arrival: Take files in order of arrival, as if one at a time. Otherwise they are taken in
             order of name, and the facilities listed in any of them are known to all.
     """
@@ -46,11 +48,14 @@ class LoadOptions:
     blank_as_zero: bool = False
     keep_unresolved: bool = False
     saved_results: bool = False
+    replace_stored: bool = False
     by_arrival: bool = False
 
     def __post_init__(self) -> None:
         if not self.layouts:
             raise ValueError("A load needs at least one layout.")
+        if self.keep_unresolved and self.replace_stored:
+            raise ValueError("A fact with a null id has no key, so it cannot correct anything.")
 
     @property
     def listings(self) -> list[Layout]:

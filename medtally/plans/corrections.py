@@ -1,15 +1,15 @@
-"""Loading corrected reports, whose figures replace the stored ones."""
+"""Merging corrected figures into a fact table, in place of the stored ones."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally.operators.upserts import apply_changes, changed_facts
-from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions
-from medtally.plans.loads import LoadRun
 from medtally.sources.store import Store, partitions_of
-from medtally.tables import POSITION, FactTable, Table
+from medtally.tables import FactTable, Table
 
 
 def change_log(table: FactTable) -> Table:
@@ -18,32 +18,19 @@ def change_log(table: FactTable) -> Table:
     return Table(f"{table.name}_changes", {**table.columns, "action": "string", **old_figures})
 
 
-class CorrectionRun(LoadRun):
-    """A load in which the last valid record of a key wins, even over the store.
+def merge_facts(store: Store, table: FactTable, facts: DataFrame, periods: Collection[int]) -> None:
+    """Upsert the last of ``facts`` for each key; ``periods`` are the partitions that they fall into.
 
-    Only the periods in which a figure changes are rewritten. In the manifest, a record that changed the
-    store counts as inserted.
+    Only the periods in which something changes are rewritten, all in one write.
     """
-
-    def store_facts(self, table: FactTable) -> None:
-        changes = changed_facts(self.valid_facts(table), self.store.read(table, self.periods(table)), table)
-        log, logged = change_log(table), self.store.version(change_log(table))
-        self._append(log, changes)
-        changes = self.store.added(log, after=logged)
-        stored = self.store.read(table, partitions_of(changes, table))
-        self.store.replace_partitions(table, apply_changes(stored, changes, table))
-
-    def stored(self, table: Table) -> DataFrame:
-        return super().stored(table).dropDuplicates(list(POSITION))
-
-    def changes(self, table: FactTable) -> DataFrame:
-        """The facts that this run inserted or updated. An attempt that was stopped may have logged some too."""
-        return self.store.read(change_log(table)).where(F.col("run_no") == self.run_no).distinct()
+    log = change_log(table)
+    logged = store.version(log)
+    store.append(log, changed_facts(facts, store.read(table, periods), table))
+    changes = store.added(log, after=logged)
+    stored = store.read(table, partitions_of(changes, table))
+    store.replace_partitions(table, apply_changes(stored, changes, table))
 
 
-def correct_facts(rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> CorrectionRun:
-    """Merge the figures of decoded workbooks into a store. Merging them again changes nothing."""
-    if options.keep_unresolved:
-        raise ValueError("A fact with a null id has no key, so it cannot correct anything.")
-    with CorrectionRun(rows, store, options) as run:
-        return run.execute()
+def changes_of_run(store: Store, table: FactTable, run_no: int) -> DataFrame:
+    """The facts that a run inserted or updated, once each even if a stopped attempt logged them too."""
+    return store.read(change_log(table)).where(F.col("run_no") == run_no).distinct()

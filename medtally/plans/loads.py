@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from medtally.operators import facilities, outcomes
 from medtally.operators.dedupe import new_facts
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, ReportCheck
 from medtally.plans.concurrency import run_together
+from medtally.plans.corrections import merge_facts
 from medtally.plans.journal import latest_entries, log_rejects
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store, partitions_of
@@ -54,12 +55,15 @@ class LoadRun(ReportCheck):
         self._append(FACILITY, facilities.place_facilities(numbered, self.store.read(SUBCOUNTY)))
 
     def store_facts(self, table: FactTable) -> None:
-        """Append the facts that ``table`` lacks. Only its periods that the reports touch are read."""
+        """Write the facts that ``table`` lacks. Only its periods that the reports touch are read."""
         facts, null_ids = self.valid_facts(table), self.options.keep_unresolved
+        if self.options.replace_stored:
+            merge_facts(self.store, table, facts.withColumn("run_no", F.lit(self.run_no)), self.periods(table))
+            return
         missing = new_facts(facts, self.store.read(table, self.periods(table)), table, null_ids)
         if null_ids:
             # No key tells that an earlier attempt has stored such a fact, but its position does.
-            missing = missing.join(self.stored(table), list(POSITION), "left_anti")
+            missing = missing.join(never_broadcast(self.stored(table)), list(POSITION), "left_anti")
         self._append(table, missing)
 
     def record_manifest(self) -> None:
@@ -82,7 +86,9 @@ class LoadRun(ReportCheck):
     def stored(self, table: Table) -> DataFrame:
         """The rows that this run has put into ``table``, in this attempt or an earlier one."""
         periods = self.periods(table) if isinstance(table, FactTable) else None
-        return self.store.added(table, periods).where(F.col("run_no") == self.run_no)
+        rows = self.store.added(table, periods, after=0).where(F.col("run_no") == self.run_no)
+        # A correction takes over every stored repeat of its key, yet is one record.
+        return rows.dropDuplicates(list(POSITION)) if self.options.replace_stored else rows
 
     def record_outcomes(self) -> DataFrame:
         """Every record as inserted, skipped or rejected."""

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally.operators.dedupe import fact_key, with_month_key
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join
 from medtally.operators.lookups import DIMENSIONS, FACILITIES, Dimension
 from medtally.operators.outcomes import union_all
 from medtally.plans.checks import read_entries
 from medtally.plans.concurrency import run_together
-from medtally.sources.staging import Staging
+from medtally.sources.staging import Staging, materialize
 from medtally.sources.store import Store, partitions_of
 from medtally.tables import DRUG_TOTALS, FACILITY, PATIENT_TOTALS, FactTable, Table
 
@@ -50,44 +50,51 @@ def merge_facilities(store: Store) -> DataFrame:
     """Merge the register's entries that share a code into the lowest of them, and report on each.
 
     Their facts move to that survivor, unless a lower id of the group already has a fact for the same
-    item and period; those go to a side table. The register is written last, so a merge that stops
-    halfway is finished by running it again.
+    item and period; those go to a side table. The report is written first and the register last, so a
+    merge that stops halfway is finished by running it again.
     """
-    register = store.read(FACILITY)
-    with Staging(store.spark) as staging:
-        members = staging.save(shared_key_entries(register.where(F.rtrim("mflcode") != ""), FACILITIES))
-        removed = members.where(F.col("facility_id") != F.col("survivor_id"))
-        moves = [partial(_move_facts, store, table, members, staging) for table in (PATIENT_TOTALS, DRUG_TOTALS)]
-        report = (
-            union_all([removed, *run_together(store.spark, *moves)])
-            .groupBy("facility_id", "survivor_id")
-            .agg(
-                F.count_if(~F.col("is_dropped")).alias("moved_rows"),
-                F.count_if("is_dropped").alias("dropped_rows"),
-                F.sum(F.when(~F.col("is_dropped"), F.col("total")).otherwise(0)).alias("moved_total"),
-            )
-        )
-        reported = store.version(FACILITY_MERGES)
-        store.append(FACILITY_MERGES, report)
-        store.replace(FACILITY, register.join(removed, "facility_id", "left_anti"))
-    return store.added(FACILITY_MERGES, after=reported)
-
-
-def _move_facts(store: Store, table: FactTable, members: DataFrame, staging: Staging) -> DataFrame:
-    """Rewrite the periods in which removed facilities have facts, and return those facts."""
+    spark, register, tables = store.spark, store.read(FACILITY), (PATIENT_TOTALS, DRUG_TOTALS)
+    members = materialize(shared_key_entries(register.where(F.rtrim("mflcode") != ""), FACILITIES))
+    removed = members.where(F.col("facility_id") != F.col("survivor_id"))
+    with Staging(spark) as staging:
+        finds = (partial(_orphaned_facts, store.read(table), table, members, staging) for table in tables)
+        orphaned = run_together(spark, *finds)
+        unreported = _merge_report(removed, orphaned).join(store.read(FACILITY_MERGES), "facility_id", "left_anti")
+        store.append(FACILITY_MERGES, unreported)
+        run_together(spark, *(partial(_move_facts, store, *pair, removed) for pair in zip(tables, orphaned)))
+    store.replace(FACILITY, register.join(removed, "facility_id", "left_anti"))
+    return store.read(FACILITY_MERGES).join(removed, "facility_id", "left_semi")
+
+
+def _orphaned_facts(facts: DataFrame, table: FactTable, members: DataFrame, staging: Staging) -> DataFrame:
+    """The facts of the facilities that will be removed, and for each whether it ``is_dropped``."""
     slot = ["survivor_id" if name == "facility_id" else name for name in fact_key(table)]
-    grouped = staging.save(with_month_key(skew_safe_join(store.read(table), members, ["facility_id"])))
-    holders = grouped.groupBy(slot).agg(F.min("facility_id").alias("holder_id"))
+    grouped = staging.save(with_month_key(skew_safe_join(facts, members, ["facility_id"])))
+    holders = never_broadcast(grouped.groupBy(slot).agg(F.min("facility_id").alias("holder_id")))
+    orphaned = grouped.where(F.col("facility_id") != F.col("survivor_id"))
     # A fact with a null id joins to no slot, and so is never dropped.
     is_dropped = F.coalesce(F.col("holder_id") < F.col("facility_id"), F.lit(False))
-    judged = skew_safe_join(grouped, holders, slot, "left").withColumn("is_dropped", is_dropped)
-    orphaned = staging.save(judged.where(F.col("facility_id") != F.col("survivor_id")))
+    return staging.save(skew_safe_join(orphaned, holders, slot, "left").withColumn("is_dropped", is_dropped))
+
+
+def _merge_report(removed: DataFrame, orphaned: list[DataFrame]) -> DataFrame:
+    is_moved = ~F.col("is_dropped")
+    return (
+        union_all([removed, *orphaned])
+        .groupBy("facility_id", "survivor_id")
+        .agg(
+            F.count_if(is_moved).alias("moved_rows"),
+            F.count_if("is_dropped").alias("dropped_rows"),
+            F.sum(F.when(is_moved, F.col("total")).otherwise(0)).alias("moved_total"),
+        )
+    )
+
 
+def _move_facts(store: Store, table: FactTable, orphaned: DataFrame, removed: DataFrame) -> None:
+    """Set the dropped facts aside, and rewrite just the periods in which removed facilities have facts."""
     side = dropped_facts(table)
     store.append(side, side.conform(orphaned.where("is_dropped")).exceptAll(store.read(side)))
-
-    removed = members.where(F.col("facility_id") != F.col("survivor_id"))
-    others = skew_safe_join(store.read(table, partitions_of(orphaned, table)), removed, ["facility_id"], "left_anti")
+    stored = store.read(table, partitions_of(orphaned, table))
+    others = skew_safe_join(stored, removed, ["facility_id"], "left_anti")
     moved = orphaned.where(~F.col("is_dropped")).withColumn("facility_id", F.col("survivor_id"))
     store.replace_partitions(table, table.conform(others).unionByName(table.conform(moved)))
-    return orphaned.select("facility_id", "survivor_id", "is_dropped", "total")

@@ -14,7 +14,7 @@ from medtally.plans.repairs import drop_ambiguous_entries
 from medtally.plans.routing import filed_workbooks
 from medtally.queries.inputs import backlog, inbox_files
 from medtally.sources.staging import fresh_folder
-from medtally.sources.store import Store, table_path
+from medtally.sources.store import Store
 from medtally.tables import DRUG_TOTALS, INBOX_FILES, MANIFEST, NATIONAL_STOCK, PATIENT_TOTALS, POSITION, REJECTS
 
 _COUNTS = ("inserted", "skipped", "rejected")
@@ -22,14 +22,15 @@ _COUNTS = ("inserted", "skipped", "rejected")
 
 def ingest_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every workbook of the inbox, and give each file's status and counts from the manifest."""
-    entries = drain_inbox(table_path(data_dir, INBOX_FILES), Store.copy_of(spark, data_dir))
+    store = Store.copy_of(spark, data_dir)
+    entries = drain_inbox(store.plain_path(INBOX_FILES), store)
     return entries.select("file_name", "status", "file_error", *_COUNTS, "inserted_total")
 
 
 def ingest_formula_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox with formulas read as their saved results, and count each file's formulas."""
-    options = LoadOptions(saved_results=True)
-    entries = drain_inbox(table_path(data_dir, INBOX_FILES), Store.copy_of(spark, data_dir), options)
+    store = Store.copy_of(spark, data_dir)
+    entries = drain_inbox(store.plain_path(INBOX_FILES), store, LoadOptions(saved_results=True))
     return entries.select("file_name", "status", "formula_cells", "unsaved_formulas", *_COUNTS, "inserted_total")
 
 
@@ -49,7 +50,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str, first_run_at: str = "
 def route_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the inbox, file each workbook as completed or failed, and describe the filed copies and logs."""
     store, outbox = Store.copy_of(spark, data_dir), fresh_folder(spark, "outbox")
-    drain_inbox(table_path(data_dir, INBOX_FILES), store, outbox=outbox)
+    drain_inbox(store.plain_path(INBOX_FILES), store, outbox=outbox)
     return filed_workbooks(store, outbox)
 
 

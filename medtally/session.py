@@ -12,11 +12,16 @@ SETTINGS = {
     # Hot keys in joins are split at run time; see ``operators.joins``.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Reports compress well and then unfold many times over, so even small inputs deserve all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state grows with the facilities, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One load generates more classes than the default cache holds, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -61,5 +61,6 @@ def with_digest(files: DataFrame) -> DataFrame:
 
 
 def _is_passed_over(name: str, size: int) -> bool:
-    is_checksum = name.startswith(".") and name.endswith(".crc")
-    return not is_checksum and (size == 0 or name[0] in "._" or ":" in name or name.endswith("._COPYING_"))
+    """Hadoop's own checksum files and unfinished uploads are not part of the inbox at all."""
+    is_plumbing = name.endswith("._COPYING_") or (name.startswith(".") and name.endswith(".crc"))
+    return not is_plumbing and (size == 0 or name[0] in "._" or ":" in name)

@@ -1,17 +1,20 @@
 """A folder of Parquet tables that can be appended to and corrected without touching a written file.
 
-Each write is one Spark job into a folder of its own::
+A table may start as a plain Parquet table. Each later write is one Spark job into a folder of its own::
 
-    <store>/<table>/version=3/mode=append/period=202305/part-....parquet
+    <store>/drug_totals.parquet
+    <store>/drug_totals/version=3/mode=append/period=202305/part-....parquet
 
-It counts once Spark has marked it with ``_SUCCESS``. A job that dies therefore leaves nothing
+A write counts once Spark has marked it with ``_SUCCESS``. A job that dies therefore leaves nothing
 behind that a reader sees, and a plan can write the table that it reads.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,57 +31,55 @@ APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "replace_partitions"
 class Write(NamedTuple):
     version: int
     mode: str
-    path: str
+    table_folder: str
 
-
-def table_path(folder: str, table: Table) -> str:
-    """Where a folder of plain Parquet tables keeps one of them."""
-    return f"{folder}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a plain Parquet table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
-
-
-def partitions_of(rows: DataFrame, table: Table) -> list[int]:
-    """The partitions of ``table`` that ``rows`` fall into. There are few, whatever the number of rows."""
-    return sorted(row[0] for row in rows.select(table.partitioning.value()).distinct().collect())
+    @property
+    def path(self) -> str:
+        return f"{self.table_folder}/version={self.version}/mode={self.mode}"
 
 
 class Store:
-    """The tables in ``folder``, on top of the plain Parquet tables in ``base``, which are only read.
+    """The tables in ``folder``. One job at a time may write to each of them.
 
-    A table that neither folder holds is empty. One job at a time may write to a store.
+    With a ``base`` it is a copy of the store in that folder: it has the base's tables, and whatever is
+    written goes to ``folder`` alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, base: str | None = None) -> None:
-        if base is not None and not folders.is_folder(spark, base):
-            raise FileNotFoundError(f"There is no folder of tables at {base}.")
         self.spark = spark
         self.folder = folder
         self.base = base
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The store in ``folder``, which must exist."""
+        if not folders.is_folder(spark, folder):
+            raise FileNotFoundError(f"There is no folder of tables at {folder}.")
+        return cls(spark, folder)
+
     @classmethod
     def copy_of(cls, spark: SparkSession, base: str) -> Self:
-        """A writable copy of the tables in ``base``. It shares their files, so it costs nothing to make."""
-        return cls(spark, fresh_folder(spark, "store"), base)
+        """A writable copy in the cluster's shared folder. It shares the files, so it costs nothing to make."""
+        return cls(spark, fresh_folder(spark, "store"), cls.open(spark, base).folder)
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of ``table`` as they stand now, optionally only those of some partitions."""
         writes = self._writes(table)
-        rows = self._scan(table, writes)
-        replaced = any(write.mode == REPLACE for write in writes)
-        if self.base and not replaced and folders.exists(self.spark, table_path(self.base, table)):
-            inherited = _partitioned(read_table(self.spark, self.base, table), table)
-            inherited = inherited.withColumn("version", F.lit(0))
-            rows = inherited.unionByName(rows) if writes else inherited
-        return self._current(rows, table, writes, partitions)
-
-    def added(self, table: Table, partitions: Collection[int] | None = None, after: int = 0) -> DataFrame:
-        """The current rows that were written to this store, not inherited, later than version ``after``."""
+        scans = self._scans(table, writes)
+        plain = self.plain_path(table)
+        if not any(write.mode == REPLACE for write in writes) and folders.exists(self.spark, plain):
+            first_rows = self.spark.read.schema(table.schema).parquet(plain)
+            scans.append(_partitioned(first_rows, table).withColumn("version", F.lit(0)))
+        if not scans and table.is_required:
+            raise FileNotFoundError(f"The store has no {table.name} table; expected it at {plain}.")
+        return self._current(scans, table, writes, partitions)
+
+    def added(self, table: Table, partitions: Collection[int] | None = None, after: int | None = None) -> DataFrame:
+        """The current rows that were written after a version; by default all that went to ``folder``."""
+        if after is None:
+            after = min((write.version for write in self._finished(self.folder, table)), default=2**31) - 1
         writes = [write for write in self._writes(table) if write.version > after]
-        return self._current(self._scan(table, writes), table, writes, partitions)
+        return self._current(self._scans(table, writes), table, writes, partitions)
 
     def version(self, table: Table) -> int:
         """The number of the last finished write to ``table``, or 0."""
@@ -88,6 +89,14 @@ class Store:
         """Whether all rows that ``table`` had at version ``after`` are still as they were."""
         return all(write.mode == APPEND for write in self._writes(table) if write.version > after)
 
+    def plain_path(self, table: Table) -> str:
+        """Where the rows lie that ``table`` started with, if it had any."""
+        return f"{self.base or self.folder}/{table.name}.parquet"
+
+    def append_patterns(self, table: Table) -> list[str]:
+        """Patterns for the partition folders of all appends to ``table``, past and future."""
+        return [f"{root}/{table.name}/version=*/mode={APPEND}/*=*" for root in (self.base, self.folder) if root]
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, APPEND)
 
@@ -102,40 +111,53 @@ class Store:
         self._write(table, rows, REPLACE_PARTITIONS)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        begun = folders.glob(self.spark, f"{self.folder}/{table.name}/version=*")
-        version = 1 + max(map(_folder_value, begun), default=0)
+        table_folder = f"{self.folder}/{table.name}"
+        begun = map(_folder_value, folders.glob(self.spark, f"{table_folder}/version=*"))
+        write = Write(1 + max([self.version(table), *begun]), mode, table_folder)
         rows = _partitioned(table.conform(rows), table)
         levels = [table.partitioning.name] if table.partitioning else []
         # Rebalancing splits a partition that holds most rows and merges the slivers of the others.
         writer = (rows.hint("rebalance", *levels) if levels else rows).write.partitionBy(levels)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/{table.name}/version={version}/mode={mode}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+
+    def _finished(self, folder: str, table: Table) -> list[Write]:
+        table_folder = f"{folder}/{table.name}"
+        markers = folders.glob(self.spark, f"{table_folder}/version=*/mode=*/_SUCCESS")
+        found = (re.search(r"/version=(\d+)/mode=(\w+)/_SUCCESS\Z", marker) for marker in markers)
+        return sorted(Write(int(match[1]), match[2], table_folder) for match in found)
 
     def _writes(self, table: Table) -> list[Write]:
         """The finished writes that still matter: the last replacement and all that followed."""
-        markers = folders.glob(self.spark, f"{self.folder}/{table.name}/version=*/mode=*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/version=(\d+)/mode=(\w+))/_SUCCESS", marker) for marker in markers)
-        writes = sorted(Write(int(match[2]), match[3], match[1]) for match in found)
+        own = self._finished(self.folder, table)
+        inherited = self._finished(self.base, table) if self.base else []
+        writes = [write for write in inherited if not own or write.version < own[0].version] + own
         start = max((write.version for write in writes if write.mode == REPLACE), default=0)
         return [write for write in writes if write.version >= start]
 
-    def _scan(self, table: Table, writes: list[Write]) -> DataFrame:
-        levels = [table.partitioning.name, "version"] if table.partitioning else ["version"]
-        versioned = Table(table.name, {**table.columns, **dict.fromkeys(levels, "int")})
-        if not writes:
-            return versioned.conform(self.spark.range(1).limit(0))
-        reader = self.spark.read.schema(versioned.schema).option("basePath", f"{self.folder}/{table.name}")
-        return reader.parquet(*(write.path for write in writes)).drop("mode")
+    def _scans(self, table: Table, writes: list[Write]) -> list[DataFrame]:
+        level = f", {table.partitioning.name} int" if table.partitioning else ""
+        reader = self.spark.read.schema(f"{table.schema}{level}, version int")
+        return [
+            reader.option("basePath", table_folder).parquet(*(write.path for write in same_folder)).drop("mode")
+            for table_folder, same_folder in groupby(writes, lambda write: write.table_folder)
+        ]
 
     def _current(
-        self, rows: DataFrame, table: Table, writes: list[Write], partitions: Collection[int] | None
+        self, scans: list[DataFrame], table: Table, writes: list[Write], partitions: Collection[int] | None
     ) -> DataFrame:
         """Drop what later writes replaced. These filters prune folders, so no such file is opened."""
-        for write in writes:
-            if write.mode == REPLACE_PARTITIONS:
-                level = table.partitioning.name
-                renewed = map(_folder_value, folders.glob(self.spark, f"{write.path}/{level}=*"))
-                rows = rows.where(f"version >= {write.version} OR NOT {_is_among(level, renewed)}")
+        if not scans:
+            return table.conform(self.spark.range(1).limit(0))
+        rows = reduce(DataFrame.unionByName, scans)
+        renewed_at = {
+            _folder_value(folder): write.version
+            for write in writes
+            if write.mode == REPLACE_PARTITIONS
+            for folder in folders.glob(self.spark, f"{write.path}/*=*")
+        }
+        if renewed_at:
+            pairs = ", ".join(f"{partition}, {version}" for partition, version in renewed_at.items())
+            rows = rows.where(f"version >= coalesce(try_element_at(map({pairs}), {table.partitioning.name}), 0)")
         if partitions is not None:
             rows = rows.where(_is_among(table.partitioning.name, partitions))
             if isinstance(table, FactTable):
@@ -143,6 +165,16 @@ class Store:
         return rows.selectExpr(*table.columns)
 
 
+def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """One table of the store in ``folder``, with its declared schema."""
+    return Store.open(spark, folder).read(table)
+
+
+def partitions_of(rows: DataFrame, table: Table) -> list[int]:
+    """The partitions of ``table`` that ``rows`` fall into. There are few, whatever the number of rows."""
+    return sorted(row[0] for row in rows.select(table.partitioning.value()).distinct().collect())
+
+
 def _partitioned(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(table.partitioning.name, table.partitioning.value()) if table.partitioning else rows
 
@@ -151,6 +183,6 @@ def _folder_value(path: str) -> int:
     return int(path.rpartition("=")[2])
 
 
-def _is_among(column: str, values: Collection[int]) -> str:
+def _is_among(column: str, values: Iterable[int]) -> str:
     listed = ", ".join(str(int(value)) for value in values)
-    return f"({column} IN ({listed}))" if listed else "FALSE"
+    return f"{column} IN ({listed})" if listed else "FALSE"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medtally.analytics.figures import SERIES, as_date, consumption_figures, ledger_rows
+from medtally.operators.joins import never_broadcast
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store, partitions_of
 from medtally.streaming.feeds import CATCH_UP, Pace, start
@@ -88,7 +89,7 @@ def start_current_stock(drug_totals: DataFrame, store: Store, pace: Pace = CATCH
         with Staging(store.spark) as staging:
             changed = staging.save(batch)
             stored = store.read(CURRENT_STOCK, partitions_of(changed, CURRENT_STOCK))
-            unchanged = stored.join(changed, list(SERIES), "left_anti")
+            unchanged = stored.join(never_broadcast(changed), list(SERIES), "left_anti")
             store.replace_partitions(CURRENT_STOCK, unchanged.unionByName(changed))
 
     return start(latest, CURRENT_STOCK.name, store, upsert, pace, output_mode="update")

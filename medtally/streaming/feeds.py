@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from medtally.sources import folders
 from medtally.sources.inbox import is_packed, ordinary_files
 from medtally.sources.store import Store
-from medtally.tables import INBOX_FILES, Table
+from medtally.tables import INBOX_FILES, FactTable, Table
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,18 @@ def stream_table(spark: SparkSession, path: str, table: Table, pace: Pace = CATC
     """The rows of the Parquet files that appear at ``path``, which is a folder, a pattern or one file."""
     reader = _reader(spark, pace).schema(table.schema)
     if folders.exists(spark, path) and not folders.is_folder(spark, path):
-        path, _, name = folders.qualify(spark, path).rpartition("/")
-        reader = reader.option("pathGlobFilter", name)
+        # A stream cannot be opened on a file, but it can on a pattern that only this file fits.
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
+def stream_appends(store: Store, table: FactTable, pace: Pace = CATCH_UP) -> DataFrame:
+    """The rows that a fact table started with, and those that loads append. Corrections are not followed."""
+    plain = store.plain_path(table)
+    paths = ([plain] if folders.exists(store.spark, plain) else []) + store.append_patterns(table)
+    return reduce(DataFrame.unionByName, (stream_table(store.spark, path, table, pace) for path in paths))
+
+
 def stream_inbox(spark: SparkSession, inbox: str, pace: Pace = CATCH_UP) -> DataFrame:
     """The workbooks that appear in an inbox. They must be moved in whole, each under a new name."""
     if is_packed(inbox):

@@ -86,5 +86,7 @@ def _with_stragglers(batch: DataFrame, folder: str) -> DataFrame:
     spark = batch.sparkSession
     until = F.lit(batch.agg(F.max("modified_at").cast("string")).first()[0]).cast("timestamp_ntz")
     tied = ordinary_files(spark.read, folder).where(F.col("modified_at") == until)
-    passed_over = passed_over_files(spark, folder).where(until.isNull() | (F.col("modified_at") <= until))
+    # An empty file loads nothing, so it need not wait for its turn.
+    is_due = (F.col("modified_at") <= until) | (F.octet_length("file_bytes") == 0)
+    passed_over = passed_over_files(spark, folder).where(is_due)
     return batch.unionByName(tied.join(batch, "file_name", "left_anti")).unionByName(passed_over)

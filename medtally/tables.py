@@ -24,11 +24,12 @@ BY_MONTH_START = Partitioning("period", lambda: period_of_date("month_start"))
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named set of typed columns."""
+    """A named set of typed columns. A table that a store lacks is empty, unless it ``is_required``."""
 
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
+    is_required: bool = False
 
     @property
     def schema(self) -> str:
@@ -82,21 +83,22 @@ def _fact_table(name: str, dimensions: tuple[str, ...], measures: tuple[str, ...
     )
 
 
-INBOX_FILES = Table(
-    "inbox_files", {"file_name": "string", "modified_at": "timestamp_ntz", "file_bytes": "binary"}
-)
+def _given_table(name: str, **columns: str) -> Table:
+    """A table that others provide. No load creates it."""
+    return Table(name, columns, is_required=True)
+
+
+INBOX_FILES = _given_table("inbox_files", file_name="string", modified_at="timestamp_ntz", file_bytes="binary")
 
 # One row per non-empty sheet row; element n of ``cells`` is column n.
-SHEET_ROWS = Table(
+SHEET_ROWS = _given_table(
     "sheet_rows",
-    {
-        "file_name": "string",
-        "sheet_name": "string",
-        "row_no": "int",
-        "declared_rows": "int",
-        "declared_cols": "int",
-        "cells": "array<struct<kind: string, text: string>>",
-    },
+    file_name="string",
+    sheet_name="string",
+    row_no="int",
+    declared_rows="int",
+    declared_cols="int",
+    cells="array<struct<kind: string, text: string>>",
 )
 
 # Sheet rows as they come out of a workbook. Row 0 stands for a sheet and, without a sheet name, for the
@@ -123,23 +125,14 @@ FACILITY = Table(
         **PROVENANCE,
     },
 )
-COUNTY = Table("county", {"county_id": "bigint", "county_name": "string"})
-SUBCOUNTY = Table("subcounty", {"subcounty_id": "bigint", "county_id": "bigint"})
-REGIMEN = Table("regimen", {"regimen_id": "bigint", "regimen_code": "string"})
-DRUG = Table(
-    "drug",
-    {
-        "drug_id": "bigint",
-        "strength": "string",
-        "packsize": "string",
-        "generic_id": "bigint",
-        "formulation_id": "bigint",
-    },
-)
-DRUG_GENERIC = Table(
-    "drug_generic", {"generic_id": "bigint", "generic_name": "string", "abbreviation": "string"}
+COUNTY = _given_table("county", county_id="bigint", county_name="string")
+SUBCOUNTY = _given_table("subcounty", subcounty_id="bigint", county_id="bigint")
+REGIMEN = _given_table("regimen", regimen_id="bigint", regimen_code="string")
+DRUG = _given_table(
+    "drug", drug_id="bigint", strength="string", packsize="string", generic_id="bigint", formulation_id="bigint"
 )
-DRUG_FORMULATION = Table("drug_formulation", {"formulation_id": "bigint", "formulation_name": "string"})
+DRUG_GENERIC = _given_table("drug_generic", generic_id="bigint", generic_name="string", abbreviation="string")
+DRUG_FORMULATION = _given_table("drug_formulation", formulation_id="bigint", formulation_name="string")
 
 PATIENT_TOTALS = _fact_table("patient_totals", ("facility", "regimen"), ("total",))
 DRUG_TOTALS = _fact_table("drug_totals", ("facility", "drug"), ("total",), ledger="string")

@@ -74,6 +74,23 @@ def grids_of_rows(rows: list[dict]) -> dict:
     return grids
 
 
+def grids_of_files(files: list[dict], saved_results: bool = False) -> tuple[dict, dict[str, Counter]]:
+    """The sheets of the loadable workbooks, and for every file its error and its counts of formulas."""
+    grids, entries = defaultdict(Grid), {}
+    for file in files:
+        name, cells = file["file_name"], read_cells(file["file_bytes"], sheet_names(STANDARD_LAYOUTS))
+        error = "unreadable_file" if cells is None else None if period(name) else "bad_file_name"
+        entry = entries[name] = Counter({"file_name": name, "file_error": error})
+        for cell in [] if error else cells:
+            grid = grids[name, cell["sheet_name"]]
+            grid.declared.append(cell["declared"])
+            grid.filled.append(cell["place"])
+            grid.cells[cell["place"]] = cell["value"] if saved_results else cell["formula"] or cell["value"]
+            entry["formula_cells"] += bool(cell["formula"])
+            entry["unsaved_formulas"] += not cell["value"]
+    return grids, entries
+
+
 class OneByOne:
     def __init__(self, data_dir: str) -> None:
         self.tables = read_tables(data_dir)
@@ -106,18 +123,7 @@ class OneByOne:
 
     def ingest(self, files: list[dict], saved_results: bool = False) -> dict[str, Counter]:
         """Load workbook files together, and return each file's manifest entry and more."""
-        grids, entries = defaultdict(Grid), {}
-        for file in files:
-            name, cells = file["file_name"], read_cells(file["file_bytes"], sheet_names(STANDARD_LAYOUTS))
-            error = "unreadable_file" if cells is None else None if period(name) else "bad_file_name"
-            entry = entries[name] = Counter({"file_name": name, "file_error": error})
-            for cell in [] if error else cells:
-                grid = grids[name, cell["sheet_name"]]
-                grid.declared.append(cell["declared"])
-                grid.filled.append(cell["place"])
-                grid.cells[cell["place"]] = cell["value"] if saved_results else cell["formula"] or cell["value"]
-                entry["formula_cells"] += bool(cell["formula"])
-                entry["unsaved_formulas"] += not cell["value"]
+        grids, entries = grids_of_files(files, saved_results)
         for record in self.load(grids):
             entry = entries[record.file_name]
             entry[record.outcome] += 1
