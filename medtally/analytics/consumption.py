@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medtally.analytics.figures import SERIES, as_date, consumption_figures, facility_patients, with_area
 from medtally.functions.numbers import median_of_sorted, ratio
 from medtally.functions.periods import year_of
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join
 
 MONTH_COLUMNS = tuple(f"m{number:02d}" for number in range(1, 13))
 
+_LEVEL = ("median_total", "median_deviation")
+
 
 def consumption_rollup(drug_totals: DataFrame, register: DataFrame, subcounties: DataFrame) -> DataFrame:
     """Each drug's monthly consumption and its facilities by subcounty, by county and nationally."""
@@ -37,25 +39,22 @@ def consumption_rollup(drug_totals: DataFrame, register: DataFrame, subcounties:
 
 
 def consumption_outliers(drug_totals: DataFrame, min_figures: int = 6, deviations: float = 10) -> DataFrame:
-    """The figures that lie more than some median absolute ``deviations`` from their series' median.
+    """The figures that lie more than some median absolute ``deviations`` from their series' median."""
+    figures = _usual_levels(drug_totals, min_figures).select("*", F.inline("figures"))
+    return figures.where(_is_far_off(deviations)).select(*SERIES, as_date(), "total", *_LEVEL)
 
-    Medians are used because one slip of the keyboard would drag a mean and a variance after it.
+
+def implausible_records(
+    resolved: DataFrame, drug_totals: DataFrame, min_figures: int = 6, deviations: float = 10
+) -> DataFrame:
+    """The valid consumption records that would be outliers beside the stored figures, by their cells.
+
+    The first figure to be loaded stays, so a slip is best caught before the load.
     """
-    median = F.col("median_total")
-    distances = F.transform("figures.total", lambda total: F.abs(total - median))
-    limit = deviations * F.greatest("median_deviation", F.lit(1))
-    return (
-        consumption_figures(drug_totals)
-        .groupBy(*SERIES)
-        .agg(F.collect_list(F.struct("month", F.col("consumption").alias("total"))).alias("figures"))
-        .where(F.size("figures") >= min_figures)
-        .withColumn("median_total", median_of_sorted(F.sort_array("figures.total")))
-        .withColumn("distances", F.sort_array(distances))
-        .withColumn("median_deviation", median_of_sorted(F.col("distances")))
-        .select("*", F.inline("figures"))
-        .where(F.abs(F.col("total") - median) > limit)
-        .select(*SERIES, as_date(), "total", "median_total", "median_deviation")
-    )
+    reported = resolved.where("reason IS NULL AND target = 'consumption'")
+    reported = reported.select("file_name", "row_no", "col_no", *SERIES, "total")
+    levels = never_broadcast(_usual_levels(drug_totals, min_figures).select(*SERIES, *_LEVEL))
+    return skew_safe_join(reported, levels, SERIES).where(_is_far_off(deviations)).select(*reported.columns, *_LEVEL)
 
 
 def top_consuming_facilities(drug_totals: DataFrame, register: DataFrame, top: int = 10) -> DataFrame:
@@ -100,7 +99,7 @@ def fit_consumption_to_patients(
     y, x = F.ln("consumption"), F.ln("patients")
     can_fit = (F.count("*") >= min_observations) & (F.min("patients") < F.max("patients"))
     return (
-        skew_safe_join(used, treated, ["facility_id", "month"])
+        skew_safe_join(used, never_broadcast(treated), ["facility_id", "month"])
         .groupBy("drug_id")
         .agg(
             F.count("*").alias("observations"),
@@ -108,3 +107,24 @@ def fit_consumption_to_patients(
             F.when(can_fit, F.regr_intercept(y, x)).alias("intercept"),
         )
     )
+
+
+def _usual_levels(drug_totals: DataFrame, min_figures: int) -> DataFrame:
+    """Each series that is long enough, with its ``figures``, their median and their median deviation.
+
+    Medians are used because one slip of the keyboard would drag a mean and a variance after it.
+    """
+    distances = F.transform("figures.total", lambda total: F.abs(total - F.col("median_total")))
+    return (
+        consumption_figures(drug_totals)
+        .groupBy(*SERIES)
+        .agg(F.collect_list(F.struct("month", F.col("consumption").alias("total"))).alias("figures"))
+        .where(F.size("figures") >= min_figures)
+        .withColumn("median_total", median_of_sorted(F.sort_array("figures.total")))
+        .withColumn("distances", F.sort_array(distances))
+        .withColumn("median_deviation", median_of_sorted(F.col("distances")))
+    )
+
+
+def _is_far_off(deviations: float) -> Column:
+    return F.abs(F.col("total") - F.col("median_total")) > deviations * F.greatest("median_deviation", F.lit(1))

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.logic import any_of
 from medtally.functions.periods import MONTHS
 from medtally.operators.dedupe import possible_rivals, with_month_key
 from medtally.operators.joins import never_broadcast, skew_safe_join
-from medtally.operators.validation import any_of
 from medtally.tables import ARRIVAL_ORDER, DRUG_TOTALS, FactTable
 
 _REPORTED_KEY = ("target", "facility_id", "item_id", "period_year", "month_key")

@@ -1,12 +1,14 @@
-"""What the names, contents and arrival times of the inbox's files tell without opening them."""
+"""Reports on whole files and on the offices that send them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.numbers import ratio
 from medtally.functions.periods import file_month, file_month_start, file_sender, file_year, is_badly_named
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import skew_safe_join, union_all
+from medtally.operators.validation import RECORD_REASONS
 from medtally.sources.inbox import with_digest
 from medtally.sources.staging import materialize
 
@@ -56,3 +58,31 @@ def report_timeliness(files: DataFrame) -> DataFrame:
             F.max("delay").alias("max_delay"),
         )
     )
+
+
+def sender_scorecard(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per sender: its files, how many of them fail, its records, and how many are rejected and mostly why.
+
+    Among equally common reasons, the one that is checked first is named.
+    """
+    per_file = (
+        union_all([files.select("file_name"), records.select("file_name", "target", "reason")])
+        .groupBy("file_name")
+        .agg(
+            F.count("target").alias("record_count"),
+            F.count("reason").alias("rejected"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in RECORD_REASONS),
+        )
+    )
+    ranks = (
+        F.struct(-F.sum(reason), F.lit(order), F.lit(reason).alias("reason"))
+        for order, reason in enumerate(RECORD_REASONS)
+    )
+    return per_file.groupBy(file_sender("file_name").alias("sender")).agg(
+        F.count("*").alias("files"),
+        F.count_if(is_badly_named("file_name") | (F.col("rejected") > 0)).alias("failed_files"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("rejected").alias("rejected"),
+        ratio(F.sum("rejected"), F.sum("record_count")).alias("reject_rate"),
+        F.when(F.sum("rejected") > 0, F.least(*ranks)["reason"]).alias("main_reason"),
+    )

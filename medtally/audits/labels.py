@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.functions.cells import cell_text
+from medtally.functions.logic import any_of
 from medtally.functions.text import clean_key, clean_label, month_label, stored_key
 from medtally.layouts import Layout
 from medtally.operators.lookups import DRUGS, Dimension, dimensions_of, is_unmatched
 from medtally.operators.similarity import near_matches
-from medtally.operators.validation import any_of
 from medtally.sources.staging import materialize
 
 
@@ -82,9 +82,9 @@ def suggest_drug_matches(unresolved: DataFrame, catalog: DataFrame, max_edits: i
     """For each unresolved drug label, the nearest catalogue entry of its pack size within ``max_edits``."""
     misspelt = unresolved.where((F.col("dimension") == DRUGS.name) & (F.col("label") != ""))
     misspelt = materialize(misspelt.select("label", "pack_size", "record_count"))
-    entries = catalog.select("drug_id", stored_key("drug_name").alias("name"), stored_key("pack_size").alias("pack_size"))
+    entries = catalog.withColumns({label: stored_key(label) for label in DRUGS.labels})
     nearest = (
-        near_matches(misspelt, "label", entries, "name", ["pack_size"], max_edits)
+        near_matches(misspelt, "label", entries, "drug_name", ["pack_size"], max_edits)
         .groupBy("label", "pack_size")
         .agg(F.min(F.struct("distance", "drug_id")).alias("nearest"))
     )

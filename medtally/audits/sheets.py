@@ -12,7 +12,7 @@ from medtally.functions.numbers import to_integer
 from medtally.functions.periods import file_month_start, file_sender, month_number
 from medtally.layouts import CENTRAL_STOCK, DRUG_LAYOUTS, FACILITY_FACT_LAYOUTS, STANDARD_LAYOUTS, Layout, sheet_names
 from medtally.operators import sheets
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import never_broadcast
 from medtally.operators.ordering import with_previous
 from medtally.operators.reshape import measure_columns, unpivot
 from medtally.operators.sheets import SHEET
@@ -48,7 +48,7 @@ def unread_edge_data(rows: DataFrame, layouts: Sequence[Layout] = STANDARD_LAYOU
         code_col.isNull() | cell_at("cells", code_col)["text"].isNotNull()
     )
     lost = (
-        skew_safe_join(real_rows.select(*SHEET, "row_no"), outlines.select(*SHEET, "last_row"), SHEET)
+        sheets.join_outlines(real_rows.select(*SHEET, "row_no"), outlines)
         .where(F.col("row_no") > sheets.last_row_read(layouts))
         .select("file_name", "sheet_name", "row_no", F.lit(None).alias("col_no"))
     )
@@ -81,7 +81,7 @@ def totals_row_check(rows: DataFrame, layouts: Sequence[Layout] = FACILITY_FACT_
         to_integer(cell_text(F.col("cell"))).alias("stated_total"),
     )
     return (
-        sums.join(stated, ["file_name", "sheet_name", "col_no"])
+        sums.join(never_broadcast(stated), ["file_name", "sheet_name", "col_no"])
         .where(F.col("stated_total") != F.col("record_total"))
         .select("file_name", "target", "col_no", "stated_total", "record_total", "unreadable_cells")
     )
@@ -90,11 +90,12 @@ def totals_row_check(rows: DataFrame, layouts: Sequence[Layout] = FACILITY_FACT_
 def header_drift(rows: DataFrame, layouts: Sequence[Layout] = DRUG_LAYOUTS) -> DataFrame:
     """The drug columns that each report added or dropped, compared with its sender's report before it."""
     label = F.struct(F.upper("drug_name").alias("drug_name"), F.upper("pack_size").alias("pack_size"))
+    by_sheet = measure_columns(rows, layouts).groupBy(*SHEET, "target", "last_row")
     # A set of labels is no larger than one header row.
-    forms = measure_columns(rows, layouts).groupBy(*SHEET, "target", "last_row").agg(F.collect_set(label).alias("labels"))
+    forms = by_sheet.agg(F.collect_set(label).alias("labels"))
     first_rows = sheets.numbered_rows(rows, layouts).groupBy(*SHEET).agg(F.min("row_no").alias("first_row"))
     reports = (
-        forms.join(first_rows, list(SHEET))
+        forms.join(never_broadcast(first_rows), list(SHEET))
         .where(F.col("first_row") <= sheets.last_row_read(layouts))
         .select(
             file_sender("file_name").alias("sender"),
@@ -133,7 +134,7 @@ def year_end_blocks(rows: DataFrame, layout: Layout = CENTRAL_STOCK) -> DataFram
     sizes = sheets.sheet_extents(rows, [layout]).where(F.col("data_rows") > 0).select("file_name", "data_rows")
     return (
         blocks.where(block_month > F.month(report_month))
-        .join(sizes, "file_name")
+        .join(never_broadcast(sizes), "file_name")
         .select(
             "file_name",
             "col_no",

@@ -12,29 +12,30 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from medtally.functions.text import month_label
+from medtally.functions.text import ASCII_WHITESPACE, month_label
 
 MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 FIRST_YEAR, LAST_YEAR = 2000, 2099
 UNDATED_PERIOD = 0
 
+_CALENDAR_PERIOD = rf"\A\s*((?:{'|'.join(MONTHS)})\s*_20[0-9][0-9])(?:_|\z)"
+
 
 def file_year(file_name: Column | str) -> Column:
     """The year of ``<sender>-<month>_<year>.xlsx`` as it is written, or null if the name has none."""
-    return F.get(_period_pieces(file_name), 1)
+    return F.get(F.split(_period_text(file_name), "_"), 1)
 
 
 def file_month(file_name: Column | str) -> Column:
     """The month of ``<sender>-<month>_<year>.xlsx`` as a label, or null if the name has no period."""
-    pieces = _period_pieces(file_name)
-    return F.when(F.size(pieces) > 1, month_label(F.get(pieces, 0)))
+    period = _period_text(file_name)
+    return F.when(period.contains("_"), month_label(F.substring_index(period, "_", 1)))
 
 
 def file_month_start(file_name: Column | str) -> Column:
     """The first day of a report's month, if its name gives a calendar month and a four-digit year."""
-    year = file_year(file_name)
-    four_digits = F.when(year.rlike(r"\A[0-9]{4}\z"), year.try_cast("int"))
-    return month_start(month_index(four_digits, file_month(file_name)))
+    period = F.regexp_extract(F.upper(_period_text(file_name)), _CALENDAR_PERIOD, 1)
+    return F.try_to_date(F.translate(period, ASCII_WHITESPACE, ""), "MMM_yyyy")
 
 
 def file_sender(file_name: Column | str) -> Column:
@@ -101,5 +102,5 @@ def _in_calendar_year(year: Column, per_year: int, offset: Column) -> Column:
     return F.when(year.between(FIRST_YEAR, LAST_YEAR), (year.cast("long") * per_year + offset).try_cast("int"))
 
 
-def _period_pieces(file_name: Column | str) -> Column:
-    return F.split(F.replace(F.get(F.split(file_name, "-"), 1), F.lit(".xlsx")), "_")
+def _period_text(file_name: Column | str) -> Column:
+    return F.replace(F.get(F.split(file_name, "-"), 1), F.lit(".xlsx"))

@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join
 from medtally.sources.staging import Staging
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,13 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest one."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    return skew_safe_join(edges, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    linked = skew_safe_join(edges, never_broadcast(lowest), ["root"], "left")
+    return linked.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    linked = skew_safe_join(edges, lowest, ["node"])
+    linked = skew_safe_join(edges, never_broadcast(lowest), ["node"])
     return linked.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.logic import any_of
 from medtally.operators.joins import never_broadcast, sieve
-from medtally.operators.validation import any_of
 from medtally.tables import ARRIVAL_ORDER, FactTable
 
 
@@ -27,6 +27,11 @@ def fact_key(table: FactTable) -> list[str]:
     return [*table.subject, "period_year", "month_key"]
 
 
+def report_key(table: FactTable) -> list[str]:
+    """The part of ``fact_key`` that many facts of a report have in common: their first id and period."""
+    return [table.ids[0], "period_year", "month_key"]
+
+
 def with_month_key(facts: DataFrame) -> DataFrame:
     """Add the month in the form in which keys compare it, so that ``JAN`` and ``Jan`` are one."""
     return facts.withColumn("month_key", F.upper("period_month"))
@@ -37,7 +42,8 @@ def possible_rivals(stored: DataFrame, facts: DataFrame, table: FactTable) -> Da
 
     One late report opens a whole old period. This keeps the other facilities' rows out of the shuffle.
     """
-    return sieve(with_month_key(stored), with_month_key(facts), [table.ids[0], "period_year", "month_key"])
+    rivals, _ = sieve(with_month_key(stored), with_month_key(facts), report_key(table))
+    return rivals
 
 
 def new_facts(facts: DataFrame, stored: DataFrame, table: FactTable, null_ids: bool = False) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.operators.dedupe import first_wins
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import skew_safe_join, union_all
 from medtally.operators.lookups import COUNTIES, FACILITIES
+from medtally.operators.outcomes import INSERTED, REJECTED, SKIPPED
 from medtally.operators.validation import AMBIGUOUS_KEY, TOO_LONG, UNRESOLVED_KEY, is_too_long
 from medtally.sources.staging import materialize
 from medtally.tables import ARRIVAL_ORDER
@@ -33,18 +34,19 @@ def new_facilities(checked: DataFrame) -> DataFrame:
     return first_wins(usable.select("mflcode", *ARRIVAL_ORDER, "facility_name", "county_id"), ["mflcode"])
 
 
-def reject_ambiguous_counties(checked: DataFrame) -> DataFrame:
-    """Reject the listings that would have registered a code, had their county been clear.
+def judge_listings(checked: DataFrame) -> DataFrame:
+    """Give each checked listing its ``outcome`` and its final ``reason``.
 
-    Once a code is registered its county is no longer looked at, so later listings are just skipped.
+    An ambiguous county rejects a listing only while its code is unregistered. Once an earlier listing
+    has registered the code, the county is no longer looked at.
     """
-    position = F.struct(*ARRIVAL_ORDER)
-    doubtful = _has_new_code() & _has_ambiguous_county()
+    position, registered_at = F.struct(*ARRIVAL_ORDER), F.col("registered_at")
     registered = new_facilities(checked).select("mflcode", position.alias("registered_at"))
-    too_early = F.isnull("registered_at") | (position < F.col("registered_at"))
-    judged = skew_safe_join(checked.where(doubtful), registered, ["mflcode"], "left")
-    judged = judged.withColumn("reason", F.when(too_early, AMBIGUOUS_KEY)).drop("registered_at")
-    return checked.where(~doubtful).unionByName(judged)
+    candidates = skew_safe_join(checked.where(_has_new_code()), registered, ["mflcode"], "left")
+    reason = F.when(registered_at.isNull() | (position < registered_at), AMBIGUOUS_KEY)
+    judged = union_all([candidates.withColumn("reason", reason), checked.where(~_has_new_code())])
+    outcome = F.when(F.isnotnull("reason"), REJECTED).when(position == registered_at, INSERTED).otherwise(SKIPPED)
+    return judged.withColumn("outcome", outcome).drop("registered_at")
 
 
 def default_subcounties(subcounties: DataFrame) -> DataFrame:

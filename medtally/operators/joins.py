@@ -1,13 +1,14 @@
-"""Joins and partitioning that hold up when one key has a large share of the rows."""
+"""Ways of combining frames that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SIEVE_SLOTS = 2**21
+SIEVE_BITS = 21
 
 _KEY_HASH = "_key_hash"
 
@@ -26,22 +27,28 @@ def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark the side of a join that is as long as the facts are, so that both sides are shuffled.
+    """Mark a side of a join that grows with the reports or facts, so that both sides are shuffled.
 
     Such rows compress so well that the size of their files would talk Spark into broadcasting millions.
     """
     return rows.hint("merge")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Thin out ``rows`` ahead of a shuffle, keeping at least all that agree with a row of ``wanted``.
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without a shuffle, into those that may agree with a row of ``wanted`` and the rest.
 
-    Keys are hashed to ``SIEVE_SLOTS`` slots, and only the slots in use are broadcast. That bounds the
-    broadcast whatever ``wanted`` holds; the more it holds, the more needless rows get through.
+    Keys are hashed to ``2 ** SIEVE_BITS`` slots, and only the slots in use are broadcast. That bounds
+    the broadcast whatever ``wanted`` holds; the more it holds, the more rows land in the first part.
     """
-    slot = F.pmod(_hash_of(rows, on), SIEVE_SLOTS)
+    slot = F.shiftrightunsigned(_hash_of(rows, on), 64 - SIEVE_BITS)
     used = F.broadcast(wanted.select(slot.alias(_KEY_HASH)).distinct())
-    return rows.withColumn(_KEY_HASH, slot).join(used, _KEY_HASH, "left_semi").drop(_KEY_HASH)
+    slotted = rows.withColumn(_KEY_HASH, slot)
+    return tuple(slotted.join(used, _KEY_HASH, how).drop(_KEY_HASH) for how in ("left_semi", "left_anti"))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def use_all_cores(scan: DataFrame, *unique_key: str) -> DataFrame:

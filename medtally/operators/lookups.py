@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.logic import any_of
 from medtally.functions.text import drug_label
 from medtally.layouts import Layout
 from medtally.operators.joins import skew_safe_join
 from medtally.operators.reshape import unpivot
 from medtally.operators.sheets import names_in
-from medtally.operators.validation import AMBIGUOUS_KEY, UNRESOLVED_KEY, any_of, validate_records
+from medtally.operators.validation import AMBIGUOUS_KEY, UNRESOLVED_KEY, validate_records
 from medtally.tables import COUNTY, DRUG, FACILITY, REGIMEN, Table
 
 

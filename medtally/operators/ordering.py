@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from medtally.operators.joins import never_broadcast
 from medtally.sources.staging import materialize
 
 
@@ -21,6 +22,7 @@ def with_previous(
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
     piece = [*group, "_range"]
     ends = ranged.groupBy(piece).agg(F.max_by(value, F.struct(*order)).alias("_last"))
-    handed = ends.select(*piece, F.lag("_last").over(Window.partitionBy(*group).orderBy("_range")).alias("_handed"))
+    end_before = F.lag("_last").over(Window.partitionBy(*group).orderBy("_range"))
+    handed = ranged.join(never_broadcast(ends.select(*piece, end_before.alias("_handed"))), piece, "left")
     previous = F.coalesce(F.lag(value).over(Window.partitionBy(piece).orderBy(*order)), F.col("_handed"))
-    return ranged.join(handed, piece, "left").withColumn(name, previous).drop("_range", "_handed")
+    return handed.withColumn(name, previous).drop("_range", "_handed")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from medtally.functions.messages import file_message, reject_message, sheet_message
 from medtally.functions.periods import is_badly_named
 from medtally.layouts import TARGETS, Layout, sheet_names
-from medtally.operators.joins import never_broadcast
+from medtally.operators.joins import never_broadcast, union_all
 from medtally.operators.validation import BAD_FILE_NAME, UNREADABLE_FILE
 from medtally.tables import POSITION
 
@@ -21,11 +20,6 @@ COMPLETED, FAILED = "completed", "failed"
 _COUNTS = ("record_count", "inserted", "rejected", "inserted_total", "formula_cells", "unsaved_formulas")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with null in the columns that a frame lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def rejected_arguments(layouts: Sequence[Layout]) -> Column:
     """The cleaned texts of a rejected record, in the order of its log entry; null for a valid record."""
     arguments = F.when(F.isnull("reason"), None)

@@ -12,14 +12,13 @@ from medtally.functions.numbers import to_integer
 from medtally.functions.periods import file_month, file_year
 from medtally.layouts import MEASURE_TEXT, Layout
 from medtally.operators import sheets
-from medtally.operators.joins import skew_safe_join
 from medtally.operators.sheets import SHEET
 
 
 def facility_records(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One record per named facility on the listing sheets, with codes in upper and names in lower case."""
     lines = sheets.project_fields(sheets.numbered_rows(rows, layouts), layouts).drop("cells")
-    listed = skew_safe_join(lines.where(F.col("facility_name") != ""), _dated_outlines(rows, layouts), SHEET)
+    listed = sheets.join_outlines(lines.where(F.col("facility_name") != ""), _dated_outlines(rows, layouts))
     return listed.where(F.col("row_no") <= sheets.last_row_read(layouts)).select(
         "file_name",
         "sheet_name",
@@ -67,8 +66,7 @@ def unpivot(
         place = F.col(f"places.{measure}")
         picked |= {MEASURE_TEXT[measure]: cell_at("texts", place), measure: cell_at("integers", place)}
 
-    # Both sides grow with the reports, so neither is ever broadcast.
-    cells = skew_safe_join(lines, columns.withColumnsRenamed(in_header).hint("merge"), SHEET)
+    cells = sheets.join_outlines(lines, columns.withColumnsRenamed(in_header))
     records = cells.where("row_no <= last_row").withColumns(picked)
     return records.drop("texts", "integers", "places", "layout_no", "last_row", *in_header.values())
 

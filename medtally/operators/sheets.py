@@ -6,20 +6,23 @@ sheet's layout, and ``setting`` turns a coordinate of that layout into a column.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.functions.cells import cell_at, cell_text, is_row_id
+from medtally.functions.logic import all_of
 from medtally.functions.text import clean_key, clean_label, month_label
 from medtally.layouts import Layout, sheet_names
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join
 
 SHEET = ("file_name", "sheet_name", "layout_no")
 
+# A long sheet is dealt out in bands of rows, so that no workbook is too big for the tasks that get it.
+BAND_ROWS, BANDS = 1_024, 64
+_BAND = f"CAST(pmod(row_no DIV {BAND_ROWS}, {BANDS}) AS int)"
+
 CLEANING: dict[str, Callable[[Column], Column]] = {
     "mflcode": clean_key,
     "facility_name": clean_key,
@@ -66,7 +69,7 @@ def names_in(coordinates: Iterable[Iterable[str]]) -> list[str]:
 
 
 def sheet_outlines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """One row per sheet: ``last_row``, ``last_col`` and the cells of each of its header rows.
+    """One row per sheet: ``last_row``, ``last_col``, the ``bands`` it has rows in, and its header rows.
 
     The extent is the one that the sheet declares, right or wrong, and only otherwise that of its cells.
     """
@@ -81,11 +84,20 @@ def sheet_outlines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         .agg(
             F.coalesce(F.max("declared_rows"), F.max("row_no")).alias("last_row"),
             F.coalesce(F.max("declared_cols"), F.max(F.size("cells"))).alias("last_col"),
+            F.expr(f"bit_or(shiftleft(1L, {_BAND}))").alias("bands"),
             *map(header_row, names_in(layout.headers for layout in layouts)),
         )
+        .withColumn("bands", F.expr(f"filter(sequence(0, {BANDS - 1}), band -> bit_get(bands, band) = 1)"))
     )
 
 
+def join_outlines(rows: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Join selected rows to their sheet's outline, or to the columns made from it, band by band."""
+    copies = outlines.withColumn("band", F.explode("bands")).drop("bands")
+    banded = rows.withColumn("band", F.expr(_BAND))
+    return skew_safe_join(banded, never_broadcast(copies), [*SHEET, "band"]).drop("band")
+
+
 def labelled_columns(outlines: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """One row per column of a cross-tab that has all its headers, with their cleaned texts.
 
@@ -108,7 +120,7 @@ def labelled_columns(outlines: DataFrame, layouts: Sequence[Layout]) -> DataFram
         outlines.withColumns({name: cleaned(name) for name in names})
         .withColumn("col_no", F.explode(F.sequence(F.lit(1), width)))
         .withColumns({name: cell_at(name, col_no) for name in names})
-        .where(reduce(operator.and_, map(is_labelled, names), in_range))
+        .where(in_range & all_of(map(is_labelled, names)))
     )
 
 
@@ -139,9 +151,9 @@ def project_fields(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 def sheet_extents(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Each sheet's last row and column, and the number of data rows that a load reads from it."""
-    outlines = sheet_outlines(rows, layouts).select(*SHEET, "last_row", "last_col")
+    outlines = sheet_outlines(rows, layouts).select(*SHEET, "last_row", "last_col", "bands")
     numbered = numbered_rows(rows, layouts).select(*SHEET, "row_no")
-    read = skew_safe_join(numbered, outlines, SHEET).where(F.col("row_no") <= last_row_read(layouts))
+    read = join_outlines(numbered, outlines).where(F.col("row_no") <= last_row_read(layouts))
     return (
         read.unionByName(outlines, allowMissingColumns=True)
         .groupBy("file_name", "sheet_name", "last_row", "last_col")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.logic import any_of
 from medtally.layouts import MEASURE_TEXT, Layout
 from medtally.operators.sheets import names_in
 
@@ -20,6 +19,7 @@ TOO_LONG = "too_long"
 BAD_INTEGER = "bad_integer"
 AMBIGUOUS_KEY = "ambiguous_key"
 UNRESOLVED_KEY = "unresolved_key"
+RECORD_REASONS = (SHORT_BLOCK, TOO_LONG, BAD_INTEGER, AMBIGUOUS_KEY, UNRESOLVED_KEY)
 
 # The most characters that the store accepts in each text.
 MAX_LENGTH = {
@@ -33,10 +33,6 @@ MAX_LENGTH = {
 }
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def is_too_long(records: DataFrame) -> Column:
     """True where any text of a record exceeds its limit."""
     return any_of(F.length(name) > MAX_LENGTH[name] for name in records.columns if name in MAX_LENGTH)

@@ -100,16 +100,14 @@ def resolve_against(
 class ReportCheck:
     """What a load of some sheet rows would accept and reject.
 
-    Checked records are computed once and kept in ``staging``. Leaving a ``with`` block removes them.
+    Intermediate tables go to ``staging``. Leaving a ``with`` block removes them.
     """
 
-    def __init__(
-        self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, staging: Staging | None = None
-    ) -> None:
+    def __init__(self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> None:
         self.rows = DECODED_ROWS.conform(rows if options.by_arrival else rows.drop("arrived_at"))
         self.store = store
         self.options = options
-        self.staging = staging or Staging(store.spark)
+        self.staging = Staging(store.spark)
 
     def __enter__(self) -> Self:
         return self
@@ -127,38 +125,48 @@ class ReportCheck:
     def facts(self) -> DataFrame:
         """The records of the cross-tabs. Only the rejected ones keep their texts, as ``arguments``."""
         layouts, options = self.options.cross_tabs, self.options
-        indexes = {dimension.name: self._index(dimension) for dimension in dimensions_of(layouts)}
+        indexes = dict(self._item_indexes)
+        if FACILITIES in dimensions_of(layouts):
+            indexes[FACILITIES.name] = self._facility_index()
         records = resolve_records(self.rows, layouts, indexes, options.blank_as_zero, options.keep_unresolved)
         stored_columns = names_in((*layout.table.ids, *layout.table.measures) for layout in layouts)
         arguments = outcomes.rejected_arguments(layouts).alias("arguments")
         kept = (*ARRIVAL_ORDER, "target", "period_year", "period_month", *stored_columns, "reason")
-        return self.staging.save(records.select(*kept, arguments))
+        return records.select(*kept, arguments)
 
+    @cached_property
     def records(self) -> DataFrame:
         """Every record's position and target and, if it is rejected, its reason and texts."""
         parts = [self.facts] if self.options.cross_tabs else []
         if self.options.listings:
-            judged = facilities.reject_ambiguous_counties(self.listings)
+            judged = facilities.judge_listings(self.listings)
             parts.append(judged.withColumn("arguments", outcomes.rejected_arguments(self.options.listings)))
         return outcomes.union_all(part.select(*POSITION, "target", "reason", "arguments") for part in parts)
 
     def rejects(self) -> DataFrame:
         """The rejected records and files with their log entries."""
-        return outcomes.union_all([outcomes.rejected_records(self.records()), outcomes.rejected_files(self.rows)])
+        return outcomes.union_all([outcomes.rejected_records(self.records), outcomes.rejected_files(self.rows)])
 
-    def sheets(self) -> DataFrame:
-        """The status of each sheet and of its workbook."""
-        return outcomes.sheet_status(outcomes.workbook_status(self.rows, self.options.layouts, self.records()))
+    def workbooks(self) -> DataFrame:
+        """Each file's status, its numbers of records and rejects, and a map of its sheets."""
+        files = outcomes.workbook_status(self.rows, self.options.layouts, self.records)
+        return files.select("file_name", "status", "file_error", "record_count", "rejected", "sheets")
 
     @cached_property
     def _register(self) -> DataFrame:
         """The facilities that were known before these reports."""
         return self.store.read(FACILITY)
 
-    def _index(self, dimension: Dimension) -> DataFrame:
-        if dimension is FACILITIES and self.options.listings:
-            return FACILITIES.index_with_newcomers(self._register, self._newcomers(), self.options.by_arrival)
-        return read_index(self.store, dimension, self.staging)
+    @cached_property
+    def _item_indexes(self) -> dict[str, DataFrame]:
+        """The indexes of regimens and drugs, which no load changes."""
+        needed = [dimension for dimension in dimensions_of(self.options.cross_tabs) if dimension is not FACILITIES]
+        return {dimension.name: read_index(self.store, dimension, self.staging) for dimension in needed}
+
+    def _facility_index(self) -> DataFrame:
+        if not self.options.listings:
+            return read_index(self.store, FACILITIES, self.staging)
+        return FACILITIES.index_with_newcomers(self._register, self._newcomers(), self.options.by_arrival)
 
     def _newcomers(self) -> DataFrame:
         """The facilities that these reports add. They have no ids until a load stores them."""

@@ -48,7 +48,7 @@ def ingest_files(
     pending = pending_files(files, store, retry_failed)
     with Staging(store.spark) as staging:
         rows = staging.save(decode_workbooks(pending, sheet_names(options.layouts), options.saved_results))
-        return store.read(MANIFEST).limit(0) if rows.isEmpty() else load_reports(rows, store, options)
+        return MANIFEST.empty(store.spark) if rows.isEmpty() else load_reports(rows, store, options)
 
 
 def pending_files(files: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.operators.joins import skew_safe_join
-from medtally.operators.outcomes import union_all
+from medtally.operators.joins import skew_safe_join, union_all
 from medtally.sources.store import Store
 from medtally.tables import DRUG_TOTALS, FACILITY, MANIFEST, NATIONAL_STOCK, PATIENT_TOTALS, REJECTS
 

@@ -29,17 +29,15 @@ class LoadRun(ReportCheck):
     writes only what is still missing and reports the run as if it had never been disturbed.
     """
 
-    def __init__(
-        self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, staging: Staging | None = None
-    ) -> None:
-        super().__init__(rows, store, options, staging)
+    def __init__(self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> None:
+        super().__init__(rows, store, options)
         self.run_no = store.version(MANIFEST) + 1
         self.attempt_id = uuid.uuid4().hex
         self._periods: dict[Table, list[int]] = {}
 
     def execute(self) -> Self:
         if self.options.listings:
-            self.register_facilities()
+            run_together(self.store.spark, self.register_facilities, lambda: self._item_indexes)
         rejects = self.rejects()
         tables = dict.fromkeys(layout.table for layout in self.options.cross_tabs)
         writes = [partial(self.store_facts, table) for table in tables]
@@ -47,6 +45,11 @@ class LoadRun(ReportCheck):
         self.record_manifest()
         return self
 
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Checked once and written down, since every later step of the run reads them."""
+        return self.staging.save(super().facts)
+
     def register_facilities(self) -> None:
         register = self.store.read(FACILITY)
         unknown = facilities.new_facilities(self.listings)
@@ -67,7 +70,7 @@ class LoadRun(ReportCheck):
         self._append(table, missing)
 
     def record_manifest(self) -> None:
-        files = outcomes.workbook_status(self.rows, self.options.layouts, self.records(), self._all_stored())
+        files = outcomes.workbook_status(self.rows, self.options.layouts, self.records, self._all_stored())
         stamp = {"attempt_id": F.lit(self.attempt_id), "recorded_at": F.current_timestamp()}
         self._append(MANIFEST, files.withColumns(stamp))
 
@@ -92,7 +95,7 @@ class LoadRun(ReportCheck):
 
     def record_outcomes(self) -> DataFrame:
         """Every record as inserted, skipped or rejected."""
-        return outcomes.record_outcomes(self.records(), self._all_stored())
+        return outcomes.record_outcomes(self.records, self._all_stored())
 
     @cached_property
     def _register(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from medtally.analytics.consumption import yearly_consumption
 from medtally.analytics.figures import LEDGERS, SERIES, as_date, drug_figures, has_calendar_month
-from medtally.operators.validation import any_of
+from medtally.functions.logic import any_of
 from medtally.plans.checks import read_catalog
 from medtally.plans.concurrency import run_together
 from medtally.sources.staging import Staging

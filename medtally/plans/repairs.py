@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally.operators.dedupe import fact_key, with_month_key
-from medtally.operators.joins import never_broadcast, skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 from medtally.operators.lookups import DIMENSIONS, FACILITIES, Dimension
-from medtally.operators.outcomes import union_all
 from medtally.plans.checks import read_entries
 from medtally.plans.concurrency import run_together
 from medtally.sources.staging import Staging, materialize

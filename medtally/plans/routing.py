@@ -24,15 +24,14 @@ from medtally.sources import folders
 from medtally.sources.files import file_summary, write_files
 from medtally.sources.inbox import with_digest
 from medtally.sources.store import Store
-from medtally.tables import REJECTS
+from medtally.tables import MANIFEST, REJECTS
 
 
 def route_files(files: DataFrame, store: Store, outbox: str) -> None:
     """File those of ``files`` that the manifest has a status for. Doing it again changes nothing."""
     root = folders.qualify(store.spark, outbox)
-    entries = latest_entries(store).select("file_name", "sha256", "attempt_id", _folder().alias("folder"))
-    workbooks = with_digest(files).join(entries, ["file_name", "sha256"])
-    workbooks = workbooks.withColumnsRenamed({"file_name": "name", "file_bytes": "content"})
+    entries = _entries(store).select("file_name", "sha256", "attempt_id", "name", _folder().alias("folder"))
+    workbooks = with_digest(files).join(entries, ["file_name", "sha256"]).withColumnRenamed("file_bytes", "content")
 
     present = entries.join(files.select("file_name"), "file_name", "left_semi")
     line = F.encode(F.concat(single_line("message"), F.lit("\n")), "utf-8")
@@ -50,11 +49,11 @@ def route_files(files: DataFrame, store: Store, outbox: str) -> None:
 def filed_workbooks(store: Store, outbox: str) -> DataFrame:
     """Look for each recorded workbook in both folders of its run, and describe what is really there."""
     root = folders.qualify(store.spark, outbox)
-    places = latest_entries(store).withColumn("status", F.explode(F.lit([COMPLETED, FAILED])))
+    places = _entries(store).withColumn("status", F.explode(F.lit([COMPLETED, FAILED])))
     found = places.select(
         "file_name",
         "status",
-        file_summary(root, _folder(), F.col("file_name")).alias("workbook"),
+        file_summary(root, _folder(), F.col("name")).alias("workbook"),
         file_summary(root, _folder(), _log_name()).alias("log"),
     )
     has_log = F.isnotnull("log") & (F.col("status") == FAILED)
@@ -68,6 +67,18 @@ def filed_workbooks(store: Store, outbox: str) -> DataFrame:
     )
 
 
+def _entries(store: Store) -> DataFrame:
+    """The latest manifest entries, each with the ``name`` under which its file is filed.
+
+    That is its own, unless it is a log that was sent back and a new log needs the name.
+    """
+    entries = latest_entries(store)
+    logs = store.read(MANIFEST).where(F.col("status") == FAILED)
+    logs = logs.select("run_no", "status", _log_name().alias("file_name"), F.md5("file_name").alias("suffix"))
+    named = entries.join(logs, ["run_no", "status", "file_name"], "left")
+    return named.withColumn("name", F.concat_ws("~", "file_name", "suffix"))
+
+
 def _folder() -> Column:
     return F.format_string("run-%05d/%s", "run_no", "status")
 

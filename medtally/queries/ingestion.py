@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medtally.operators.outcomes import union_all
+from medtally.audits import inbox
+from medtally.operators import facilities, outcomes
+from medtally.operators.joins import union_all
 from medtally.plans.checks import LoadOptions, ReportCheck
 from medtally.plans.ingest import drain_inbox, ingest_files
 from medtally.plans.journal import log_rejects
@@ -15,7 +17,7 @@ from medtally.plans.routing import filed_workbooks
 from medtally.queries.inputs import backlog, inbox_files
 from medtally.sources.staging import fresh_folder
 from medtally.sources.store import Store
-from medtally.tables import DRUG_TOTALS, INBOX_FILES, MANIFEST, NATIONAL_STOCK, PATIENT_TOTALS, POSITION, REJECTS
+from medtally.tables import DRUG_TOTALS, INBOX_FILES, NATIONAL_STOCK, PATIENT_TOTALS, POSITION, REJECTS, SUBCOUNTY
 
 _COUNTS = ("inserted", "skipped", "rejected")
 
@@ -42,9 +44,10 @@ def ingest_incremental(spark: SparkSession, data_dir: str, first_run_at: str = "
     """
     store, files = Store.copy_of(spark, data_dir), inbox_files(spark, data_dir)
     early_files = files.where(F.col("modified_at") < F.lit(first_run_at).cast("timestamp_ntz"))
-    for inbox in (early_files, files, files):
-        ingest_files(inbox, store)
-    return store.read(MANIFEST).select("file_name", "run_no", "status", *_COUNTS)
+    # The manifest numbers only the runs that found work, so the three are numbered here.
+    runs = enumerate((early_files, files, files), start=1)
+    entries = union_all(ingest_files(seen, store).withColumn("run_no", F.lit(number)) for number, seen in runs)
+    return entries.select("file_name", "run_no", "status", *_COUNTS)
 
 
 def route_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +102,27 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sheet of the backlog, and its workbook, would import without a rejected record."""
-    return ReportCheck(backlog(spark, data_dir), Store.copy_of(spark, data_dir)).sheets()
+    return outcomes.sheet_status(_check(spark, data_dir).workbooks())
+
+
+def workbook_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file of the backlog would complete, badly named ones and those without sheets included."""
+    return _check(spark, data_dir).workbooks().withColumn("sheets", F.size("sheets"))
+
+
+def resolve_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the facility load: each listing's ids, the subcounty it implies, and its outcome."""
+    check = _check(spark, data_dir)
+    placed = facilities.place_facilities(facilities.judge_listings(check.listings), check.store.read(SUBCOUNTY))
+    ids = ("facility_id", "county_id", "subcounty_id")
+    return placed.select("file_name", "row_no", "mflcode", *ids, "outcome", "reason")
+
+
+def sender_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's failed files, share of rejected records and commonest fault, to tell who needs help."""
+    check = _check(spark, data_dir)
+    return inbox.sender_scorecard(check.rows, check.records)
+
+
+def _check(spark: SparkSession, data_dir: str) -> ReportCheck:
+    return ReportCheck(backlog(spark, data_dir), Store.open(spark, data_dir))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medtally.analytics import consumption
 from medtally.audits import facts, inbox, labels, register, sheets
-from medtally.layouts import CENTRAL_STOCK, DRUG_LAYOUTS, FACILITY_FACT_LAYOUTS, FACT_LAYOUTS
+from medtally.layouts import CENTRAL_STOCK, CONSUMPTION, DRUG_LAYOUTS, FACILITY_FACT_LAYOUTS, FACT_LAYOUTS
+from medtally.operators.joins import union_all
 from medtally.operators.lookups import DIMENSIONS, DRUGS
-from medtally.operators.outcomes import union_all
 from medtally.operators.reshape import unpivot
 from medtally.plans.checks import read_catalog, read_entries, resolve_against
 from medtally.queries.inputs import backlog
@@ -69,7 +70,7 @@ def approx_frequent_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that several facilities, counties, regimens or drugs hold."""
-    store = Store.copy_of(spark, data_dir)
+    store = Store.open(spark, data_dir)
     return union_all(
         labels.ambiguous_keys(read_entries(store, dimension), dimension) for dimension in DIMENSIONS.values()
     )
@@ -77,29 +78,36 @@ def ambiguous_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and drug labels that reports use and the dimensions lack, with the records each blocks."""
-    resolved = resolve_against(backlog(spark, data_dir), Store.copy_of(spark, data_dir), FACT_LAYOUTS)
+    resolved = resolve_against(backlog(spark, data_dir), Store.open(spark, data_dir), FACT_LAYOUTS)
     return labels.unresolved_labels(resolved, FACT_LAYOUTS)
 
 
 def suggest_drug_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue entry that each misspelt drug label most likely means."""
-    store, layouts = Store.copy_of(spark, data_dir), (*DRUG_LAYOUTS, CENTRAL_STOCK)
+    store, layouts = Store.open(spark, data_dir), (*DRUG_LAYOUTS, CENTRAL_STOCK)
     resolved = resolve_against(backlog(spark, data_dir), store, layouts)
     return labels.suggest_drug_matches(labels.unresolved_labels(resolved, layouts, [DRUGS]), read_catalog(store))
 
 
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts for which a load keeps the first figure and silently ignores a different one."""
-    store = Store.copy_of(spark, data_dir)
+    store = Store.open(spark, data_dir)
     resolved = resolve_against(backlog(spark, data_dir), store, FACILITY_FACT_LAYOUTS)
     reported = materialize(facts.reported_totals(resolved))
     periods = partitions_of(reported, DRUG_TOTALS)
     return facts.conflicting_reports(reported, store.read(PATIENT_TOTALS, periods), store.read(DRUG_TOTALS, periods))
 
 
+def implausible_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the backlog whose consumption is valid, but far from all that the facility reported before."""
+    store = Store.open(spark, data_dir)
+    resolved = resolve_against(backlog(spark, data_dir), store, [CONSUMPTION])
+    return consumption.implausible_records(resolved, store.read(DRUG_TOTALS))
+
+
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """By fact table and year, the null and dangling ids, odd months, negative figures and repeated keys."""
-    store = Store.copy_of(spark, data_dir)
+    store = Store.open(spark, data_dir)
     dimensions = {name: store.read(dimension.table) for name, dimension in DIMENSIONS.items()}
     return union_all(facts.integrity_audit(store.read(table), table, dimensions) for table in FACT_TABLES)
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medtally.layouts import CENTRAL_STOCK, DRUG_LAYOUTS, FACT_LAYOUTS, ORDERING_POINTS, PATIENTS, STANDARD_LAYOUTS, sheet_names
+from medtally.layouts import (
+    CENTRAL_STOCK,
+    DRUG_LAYOUTS,
+    FACT_LAYOUTS,
+    ORDERING_POINTS,
+    PATIENTS,
+    STANDARD_LAYOUTS,
+    sheet_names,
+)
 from medtally.operators import outcomes, reshape, sheets, validation
 from medtally.plans.checks import read_catalog, resolve_against
 from medtally.plans.journal import log_rejects
@@ -31,6 +39,12 @@ def sheet_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.sheet_extents(backlog(spark, data_dir), STANDARD_LAYOUTS)
 
 
+def sheet_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of each cross-tab that a load reads, with their cleaned headers."""
+    columns = reshape.measure_columns(backlog(spark, data_dir), FACT_LAYOUTS)
+    return columns.select("file_name", "sheet_name", "col_no", "regimen_code", "drug_name", "pack_size", "period_month")
+
+
 def facility_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned code, name and county of every facility that an ordering sheet lists."""
     records = reshape.facility_records(backlog(spark, data_dir), [ORDERING_POINTS])
@@ -65,10 +79,10 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug under the name and pack size that reports must use for it."""
-    return read_catalog(Store.copy_of(spark, data_dir))
+    return read_catalog(Store.open(spark, data_dir))
 
 
 def resolve_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the fact loads: each record's ids, and why it would be rejected."""
-    records = resolve_against(backlog(spark, data_dir), Store.copy_of(spark, data_dir), FACT_LAYOUTS)
+    records = resolve_against(backlog(spark, data_dir), Store.open(spark, data_dir), FACT_LAYOUTS)
     return records.select(*_RECORD, "facility_id", "regimen_id", "drug_id", "reason")

@@ -2,7 +2,9 @@
 -- uses: facility_records, dimension_keys
 WITH checked AS (
     SELECT r.*, f.entries IS NOT NULL AS is_known, coalesce(c.entries, 0) > 1 AS county_is_ambiguous,
-        (SELECT min(subcounty_id) FROM subcounty WHERE county_id = c.lowest_id) AS subcounty_id,
+        IF(f.entries = 1, f.lowest_id, NULL) AS facility_id, IF(c.entries = 1, c.lowest_id, NULL) AS county_id,
+        (SELECT min(s.subcounty_id) FROM subcounty s WHERE s.county_id = c.lowest_id AND c.entries = 1)
+            AS subcounty_id,
         CASE
             WHEN length(mflcode) > 20 OR length(facility_name) > 150 OR length(county_name) > 30
                 THEN 'too_long'
@@ -18,7 +20,7 @@ WITH checked AS (
     ), false) AS is_registered
     FROM checked
 )
-SELECT file_name, row_no, mflcode, facility_name, county_name, subcounty_id,
+SELECT file_name, row_no, mflcode, facility_name, county_name, facility_id, county_id, subcounty_id,
     coalesce(fault, IF(county_is_ambiguous AND NOT is_registered, 'ambiguous_key', NULL)) AS reason,
     CASE WHEN reason IS NOT NULL THEN 'rejected' WHEN is_registered THEN 'skipped' ELSE 'inserted' END
         AS outcome

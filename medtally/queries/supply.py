@@ -18,6 +18,11 @@ def facility_months_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.facility_months_of_stock(*_read(spark, data_dir, DRUG_TOTALS))
 
 
+def resupply_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many packs of each drug each facility should be sent to hold three months of its demand."""
+    return stock.resupply_quantities(*_read(spark, data_dir, DRUG_TOTALS))
+
+
 def national_months_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months of national use lie with the central store, the suppliers and the facilities."""
     return stock.national_months_of_stock(*_read(spark, data_dir, NATIONAL_STOCK, DRUG_TOTALS))

@@ -48,6 +48,8 @@ def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
         for file in file_system.get_file_info(FileSelector(path))
         if file.is_file and _is_passed_over(file.base_name, file.size)
     ]
+    if not found:
+        return INBOX_FILES.empty(spark)
     return spark.createDataFrame(found, "file_name string, modified_at timestamp").select(
         "file_name",
         F.date_trunc("millisecond", "modified_at").cast("timestamp_ntz").alias("modified_at"),

@@ -12,18 +12,14 @@ behind that a reader sees, and a plan can write the table that it reads.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable
-from functools import reduce
-from itertools import groupby
+from collections.abc import Collection
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from medtally.functions.periods import in_years_of
 from medtally.sources import folders
 from medtally.sources.staging import fresh_folder
-from medtally.tables import FactTable, Table
+from medtally.tables import Table
 
 APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "replace_partitions"
 
@@ -31,11 +27,7 @@ APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "replace_partitions"
 class Write(NamedTuple):
     version: int
     mode: str
-    table_folder: str
-
-    @property
-    def path(self) -> str:
-        return f"{self.table_folder}/version={self.version}/mode={self.mode}"
+    path: str
 
 
 class Store:
@@ -64,22 +56,25 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of ``table`` as they stand now, optionally only those of some partitions."""
-        writes = self._writes(table)
-        scans = self._scans(table, writes)
-        plain = self.plain_path(table)
-        if not any(write.mode == REPLACE for write in writes) and folders.exists(self.spark, plain):
-            first_rows = self.spark.read.schema(table.schema).parquet(plain)
-            scans.append(_partitioned(first_rows, table).withColumn("version", F.lit(0)))
-        if not scans and table.is_required:
-            raise FileNotFoundError(f"The store has no {table.name} table; expected it at {plain}.")
-        return self._current(scans, table, writes, partitions)
+        writes, plain = self._writes(table), self.plain_path(table)
+        paths, replaced = self._current_folders(table, writes, partitions)
+        if any(write.mode == REPLACE for write in writes) or not folders.exists(self.spark, plain):
+            if table.is_required and not writes:
+                raise FileNotFoundError(f"The store has no {table.name} table; expected it at {plain}.")
+            return self._scan(table, paths)
+        first_rows = self._scan(table, [plain])
+        if partitions is not None:
+            first_rows = first_rows.where(table.in_partitions(partitions))
+        if replaced:
+            first_rows = first_rows.where(~table.in_partitions(replaced))
+        return first_rows.unionByName(self._scan(table, paths)) if paths else first_rows
 
     def added(self, table: Table, partitions: Collection[int] | None = None, after: int | None = None) -> DataFrame:
         """The current rows that were written after a version; by default all that went to ``folder``."""
-        if after is None:
-            after = min((write.version for write in self._finished(self.folder, table)), default=2**31) - 1
-        writes = [write for write in self._writes(table) if write.version > after]
-        return self._current(self._scans(table, writes), table, writes, partitions)
+        own = self._finished(self.folder, table) if after is None else None
+        writes = [write for write in self._writes(table) if (write in own if after is None else write.version > after)]
+        paths, _ = self._current_folders(table, writes, partitions)
+        return self._scan(table, paths)
 
     def version(self, table: Table) -> int:
         """The number of the last finished write to ``table``, or 0."""
@@ -111,20 +106,19 @@ class Store:
         self._write(table, rows, REPLACE_PARTITIONS)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        table_folder = f"{self.folder}/{table.name}"
-        begun = map(_folder_value, folders.glob(self.spark, f"{table_folder}/version=*"))
-        write = Write(1 + max([self.version(table), *begun]), mode, table_folder)
-        rows = _partitioned(table.conform(rows), table)
-        levels = [table.partitioning.name] if table.partitioning else []
-        # Rebalancing splits a partition that holds most rows and merges the slivers of the others.
-        writer = (rows.hint("rebalance", *levels) if levels else rows).write.partitionBy(levels)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path)
+        begun = map(_folder_value, folders.glob(self.spark, f"{self.folder}/{table.name}/version=*"))
+        path = f"{self.folder}/{table.name}/version={1 + max([self.version(table), *begun])}/mode={mode}"
+        rows, levels = table.conform(rows), []
+        if table.partitioning:
+            levels = [table.partitioning.name]
+            # Rebalancing splits a partition that holds most rows and merges the slivers of the others.
+            rows = rows.withColumn(*levels, table.partitioning.value()).hint("rebalance", *levels)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(levels).parquet(path)
 
     def _finished(self, folder: str, table: Table) -> list[Write]:
-        table_folder = f"{folder}/{table.name}"
-        markers = folders.glob(self.spark, f"{table_folder}/version=*/mode=*/_SUCCESS")
-        found = (re.search(r"/version=(\d+)/mode=(\w+)/_SUCCESS\Z", marker) for marker in markers)
-        return sorted(Write(int(match[1]), match[2], table_folder) for match in found)
+        markers = folders.glob(self.spark, f"{folder}/{table.name}/version=*/mode=*/_SUCCESS")
+        found = (re.fullmatch(r"(.*/version=(\d+)/mode=(\w+))/_SUCCESS", marker) for marker in markers)
+        return sorted(Write(int(match[2]), match[3], match[1]) for match in found)
 
     def _writes(self, table: Table) -> list[Write]:
         """The finished writes that still matter: the last replacement and all that followed."""
@@ -134,35 +128,26 @@ class Store:
         start = max((write.version for write in writes if write.mode == REPLACE), default=0)
         return [write for write in writes if write.version >= start]
 
-    def _scans(self, table: Table, writes: list[Write]) -> list[DataFrame]:
-        level = f", {table.partitioning.name} int" if table.partitioning else ""
-        reader = self.spark.read.schema(f"{table.schema}{level}, version int")
-        return [
-            reader.option("basePath", table_folder).parquet(*(write.path for write in same_folder)).drop("mode")
-            for table_folder, same_folder in groupby(writes, lambda write: write.table_folder)
-        ]
-
-    def _current(
-        self, scans: list[DataFrame], table: Table, writes: list[Write], partitions: Collection[int] | None
-    ) -> DataFrame:
-        """Drop what later writes replaced. These filters prune folders, so no such file is opened."""
-        if not scans:
-            return table.conform(self.spark.range(1).limit(0))
-        rows = reduce(DataFrame.unionByName, scans)
-        renewed_at = {
-            _folder_value(folder): write.version
-            for write in writes
-            if write.mode == REPLACE_PARTITIONS
-            for folder in folders.glob(self.spark, f"{write.path}/*=*")
-        }
-        if renewed_at:
-            pairs = ", ".join(f"{partition}, {version}" for partition, version in renewed_at.items())
-            rows = rows.where(f"version >= coalesce(try_element_at(map({pairs}), {table.partitioning.name}), 0)")
-        if partitions is not None:
-            rows = rows.where(_is_among(table.partitioning.name, partitions))
-            if isinstance(table, FactTable):
-                rows = rows.where(in_years_of(partitions))
-        return rows.selectExpr(*table.columns)
+    def _current_folders(
+        self, table: Table, writes: list[Write], partitions: Collection[int] | None
+    ) -> tuple[list[str], set[int]]:
+        """The wanted folders that no later write has replaced, and the partitions that were replaced.
+
+        Spark is given only these, so it doesn't even list the files of the others.
+        """
+        if table.partitioning is None:
+            return [write.path for write in writes], set()
+        current, replaced = [], set()
+        for write in reversed(writes):
+            held = {_folder_value(path): path for path in folders.glob(self.spark, f"{write.path}/*=*")}
+            wanted = held.keys() if partitions is None else held.keys() & partitions
+            current += [held[partition] for partition in sorted(wanted - replaced)]
+            if write.mode == REPLACE_PARTITIONS:
+                replaced |= held.keys()
+        return current, replaced
+
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -175,14 +160,5 @@ def partitions_of(rows: DataFrame, table: Table) -> list[int]:
     return sorted(row[0] for row in rows.select(table.partitioning.value()).distinct().collect())
 
 
-def _partitioned(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumn(table.partitioning.name, table.partitioning.value()) if table.partitioning else rows
-
-
 def _folder_value(path: str) -> int:
     return int(path.rpartition("=")[2])
-
-
-def _is_among(column: str, values: Iterable[int]) -> str:
-    listed = ", ".join(str(int(value)) for value in values)
-    return f"{column} IN ({listed})" if listed else "FALSE"

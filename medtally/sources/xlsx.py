@@ -12,6 +12,7 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 MAX_COLUMNS = 16_384
+SMALL_MEMBER_BYTES = 1 << 20
 
 # The built-in number formats that show a date or time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
@@ -68,7 +69,7 @@ class Workbook:
                 yield name, row_no, *extent, cells, formulas, unsaved
 
     def _cells(self, row: Element) -> tuple[list[Cell | None], int, int]:
-        namespace = row.tag.removesuffix("row")
+        namespace = _namespace(row)
         cells: list[Cell | None] = []
         col_no = formulas = unsaved = 0
         for element in row.findall(namespace + "c"):
@@ -137,7 +138,11 @@ class Workbook:
         }
 
     def _stream(self, path: str, *names: str) -> Iterator[Element]:
-        """The elements with the given names, one at a time, so that a sheet is never in memory whole."""
+        """The elements with the given names. A large member is never in memory whole."""
+        if self._archive.getinfo(path).file_size <= SMALL_MEMBER_BYTES:
+            root = ElementTree.fromstring(self._archive.read(path))
+            yield from (element for name in names for element in root.iter(_namespace(root) + name))
+            return
         wanted: dict[str, bool] = {}
         with self._archive.open(path) as member:
             for _, element in ElementTree.iterparse(member):
@@ -161,7 +166,7 @@ def _date_styles(stylesheet: bytes) -> set[str]:
 
 def _joined_runs(item: Element) -> str:
     """The text of a string, plain or in formatted runs, without its phonetic guides."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
+    namespace = _namespace(item)
     parts = (part for part in item if part.tag != namespace + "rPh")
     return "".join(text.text or "" for part in parts for text in part.iter(namespace + "t"))
 
@@ -174,5 +179,9 @@ def _date_text(moment: datetime.datetime) -> str:
     return moment.replace(tzinfo=None).isoformat(" ", "seconds")
 
 
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.rfind("}") + 1]
+
+
 def _local_name(tag: str) -> str:
     return tag.rpartition("}")[2]

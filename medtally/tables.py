@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from medtally.functions.periods import period_of_date, period_of_fact
+from medtally.functions.periods import in_years_of, period_of_date, period_of_fact
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,14 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def in_partitions(self, partitions: Collection[int]) -> Column:
+        """Whether a row falls into one of some partitions."""
+        return self.partitioning.value().isin(sorted(partitions))
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """No rows, in a form that the optimizer knows to be empty."""
+        return self.conform(spark.range(1).limit(0))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns, with null for those that they lack."""
         present = {name.lower() for name in rows.columns}
@@ -58,6 +66,9 @@ class FactTable(Table):
     def ids(self) -> tuple[str, ...]:
         return tuple(f"{dimension}_id" for dimension in self.dimensions)
 
+    def in_partitions(self, partitions: Collection[int]) -> Column:
+        return in_years_of(partitions) & super().in_partitions(partitions)
+
 
 # Where a stored row came from. Rows that predate the library have nulls here.
 PROVENANCE = {

@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from medtally.queries.catalogue import all_queries
 from medtally.session import build_session
 from tests.support.building import write_tables
 from tests.support.odd_tables import odd_tables
@@ -31,6 +33,23 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The future results of the queries that a module's selected tests ``name``.
+
+    On small tables a query mostly waits for its next stage, so several are run at once.
+    """
+    tests = (test for test in request.session.items if test.module is request.module and "results" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str):
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for the length of one test."""

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
-from medtally.layouts import STANDARD_LAYOUTS, Layout, sheet_names
+from medtally.layouts import ORDERING_POINTS, STANDARD_LAYOUTS, Layout, sheet_names
 from tests.support.building import read_tables
 from tests.support.comparing import run_sql
 from tests.support.plain_xlsx import read_cells
@@ -101,7 +101,7 @@ class OneByOne:
                     key = (dimension, *(entry[label].rstrip(" ").upper() for label in labels))
                     self.ids[key].append(entry[f"{dimension}_id"])
         self.keys = {
-            (layout.target, *(fact[name] for name in layout.table.ids), fact["period_year"], fact["period_month"].upper())
+            (layout.target, *map(fact.get, layout.table.ids), fact["period_year"], fact["period_month"].upper())
             for layout in STANDARD_LAYOUTS[1:]
             for fact in self.tables[layout.table.name]
             if fact.get("ledger", layout.target) == layout.target
@@ -118,7 +118,8 @@ class OneByOne:
         records.sort(key=lambda record: (record.layout.is_cross_tab, record.file_name, record.row_no, record.col_no))
         for record in records:
             verdict = self._store_fact(record) if record.layout.is_cross_tab else self._register(record)
-            record.outcome, record.reason = (verdict, None) if verdict in ("inserted", "skipped") else ("rejected", verdict)
+            record.reason = None if verdict in ("inserted", "skipped") else verdict
+            record.outcome = "rejected" if record.reason else verdict
         return records
 
     def ingest(self, files: list[dict], saved_results: bool = False) -> dict[str, Counter]:
@@ -134,6 +135,24 @@ class OneByOne:
             entry["status"] = "failed" if entry["file_error"] or entry["rejected"] else "completed"
         return entries
 
+    def arrivals(self) -> list[dict]:
+        return sorted(self.tables["inbox_files"], key=lambda file: (file["modified_at"], file["file_name"]))
+
+    def ingest_in_turn(self) -> list[Counter]:
+        """Load the inbox one file at a time, in order of arrival."""
+        return [self.ingest([file])[file["file_name"]] for file in self.arrivals()]
+
+    def verdict_counts(self) -> list[dict]:
+        """The inbox's fact records and their files by target and verdict, if no facility is registered."""
+        grids, _ = grids_of_files(self.tables["inbox_files"])
+        files = defaultdict(Counter)
+        for record in self.load({sheet: grid for sheet, grid in grids.items() if sheet[1] != ORDERING_POINTS.sheet}):
+            files[record.layout.target, record.reason or "valid"][record.file_name] += 1
+        return [
+            {"target": target, "verdict": verdict, "record_count": counts.total(), "file_count": len(counts)}
+            for (target, verdict), counts in files.items()
+        ]
+
     def keep_lowest_ids(self) -> None:
         for ids in self.ids.values():
             ids[:] = sorted(ids)[:1]

@@ -31,7 +31,8 @@ def _cells(archive: zipfile.ZipFile, sheet_names: list[str]):
     for link in elements(f"{folder}/_rels/{name}.rels", "Relationship"):
         member = posixpath.join(folder, link.getAttribute("Target")).lstrip("/")
         members[link.getAttribute("Id")] = members[link.getAttribute("Type").split("/")[-1]] = member
-    strings = [_text(item, "t") for item in elements(members["sharedStrings"], "si")] if "sharedStrings" in members else []
+    shared = elements(members["sharedStrings"], "si") if "sharedStrings" in members else []
+    strings = [_text(item, "t") for item in shared]
     date_formats = {"14"} | {
         custom.getAttribute("numFmtId")
         for custom in elements(members["styles"], "numFmt")

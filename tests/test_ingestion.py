@@ -4,100 +4,107 @@ import datetime
 import hashlib
 from collections import Counter
 
+import pytest
+
 from medtally.layouts import STANDARD_LAYOUTS, sheet_names
 from medtally.plans.ingest import drain_inbox
-from medtally.queries import ingestion, records, streams
 from medtally.sources.store import Store
-from tests.support.building import deliver, read_tables
+from tests.support.building import deliver
 from tests.support.comparing import assert_same_rows
 from tests.support.one_by_one import OneByOne, grids_of_rows, pick
 from tests.support.plain_xlsx import read_cells
 
 
-def test_decoded_cells_match_a_naive_reader(spark, data_dir):
-    result = records.decode_workbooks(spark, data_dir)
-    expected = [
-        (file["file_name"], cell["sheet_name"], *cell["place"], *(cell["formula"] or cell["value"]), *cell["declared"])
-        for file in read_tables(data_dir)["inbox_files"]
-        for cell in read_cells(file["file_bytes"], sheet_names(STANDARD_LAYOUTS)) or []
-    ]
-    assert_same_rows(result, [dict(zip(result.columns, cell)) for cell in expected])
-
-
-def test_inbox(spark, data_dir):
-    model, result = OneByOne(data_dir), ingestion.ingest_inbox(spark, data_dir)
-    assert_same_rows(result, pick(model.ingest(model.tables["inbox_files"]).values(), *result.columns))
-
-
-def test_inbox_as_a_folder_with_empty_hidden_and_awkwardly_named_files(spark, odd_dir, tmp_path):
-    model = OneByOne(odd_dir)
+def cells(model: OneByOne):
     for file in model.tables["inbox_files"]:
-        deliver(tmp_path / "in box", file["file_name"], file["file_bytes"])
-    deliver(tmp_path / "in box" / "archive", "old-Jan_2020.xlsx", b"in a subfolder")
+        for cell in read_cells(file["file_bytes"], sheet_names(STANDARD_LAYOUTS)) or []:
+            found = (*cell["place"], *(cell["formula"] or cell["value"]), *cell["declared"])
+            columns = ("row_no", "col_no", "kind", "cell_text", "declared_rows", "declared_cols")
+            yield file | cell | dict(zip(columns, found))
 
-    entries = drain_inbox(str(tmp_path / "in box"), Store(spark, str(tmp_path / "my store"), odd_dir))
 
-    columns = ("file_name", "status", "file_error", "inserted", "skipped", "rejected", "inserted_total")
-    assert_same_rows(entries.select(*columns), pick(model.ingest(model.tables["inbox_files"]).values(), *columns))
+def one_run(model: OneByOne):
+    return model.ingest(model.tables["inbox_files"]).values()
 
 
-def test_saved_formula_results(spark, data_dir):
-    model, result = OneByOne(data_dir), ingestion.ingest_formula_results(spark, data_dir)
-    entries = model.ingest(model.tables["inbox_files"], saved_results=True)
-    assert_same_rows(result, pick(entries.values(), *result.columns))
+def one_run_with_saved_results(model: OneByOne):
+    return model.ingest(model.tables["inbox_files"], saved_results=True).values()
 
 
-def test_growing_inbox(spark, data_dir):
-    model, result, expected = OneByOne(data_dir), ingestion.ingest_incremental(spark, data_dir), []
+def two_runs(model: OneByOne):
+    july = datetime.datetime(2023, 7, 1)
     for run_no in (1, 2):
-        july = datetime.datetime(2023, 7, 1)
         files = [file for file in model.tables["inbox_files"] if (file["modified_at"] < july) == (run_no == 1)]
         for entry in model.ingest(files).values():
             entry["run_no"] = run_no
-            expected.append(entry)
-    assert_same_rows(result, pick(expected, *result.columns))
+            yield entry
 
 
-def test_stream_equals_one_file_at_a_time(spark, data_dir):
-    model, result = OneByOne(data_dir), streams.ingest_inbox_stream(spark, data_dir)
-    arrivals = sorted(model.tables["inbox_files"], key=lambda file: (file["modified_at"], file["file_name"]))
-    entries = [model.ingest([file])[file["file_name"]] for file in arrivals]
-    assert_same_rows(result, pick([entry for entry in entries if entry["inserted"]], *result.columns))
+def files_that_add_rows_in_turn(model: OneByOne):
+    return [entry for entry in model.ingest_in_turn() if entry["inserted"]]
 
 
-def test_routing(spark, data_dir):
-    model = OneByOne(data_dir)
-    entries, expected = model.ingest(model.tables["inbox_files"]), []
+def filed_copies(model: OneByOne):
+    entries = model.ingest(model.tables["inbox_files"])
     for file in model.tables["inbox_files"]:
         name, entry = file["file_name"], entries[file["file_name"]]
-        expected.append(
-            {
-                "file_name": name,
-                "folder": entry["status"],
-                "size_bytes": len(file["file_bytes"]),
-                "sha256": hashlib.sha256(file["file_bytes"]).hexdigest(),
-                "log_name": f"Failed_{name}.log" if entry["status"] == "failed" else None,
-                "log_lines": 1 if entry["file_error"] else entry["rejected"],
-            }
-        )
-    assert_same_rows(ingestion.route_workbooks(spark, data_dir), expected)
-
-
-def test_retry_after_repair(spark, data_dir):
-    model = OneByOne(data_dir)
+        yield {
+            "file_name": name,
+            "folder": entry["status"],
+            "size_bytes": len(file["file_bytes"]),
+            "sha256": hashlib.sha256(file["file_bytes"]).hexdigest(),
+            "log_name": f"Failed_{name}.log" if entry["status"] == "failed" else None,
+            "log_lines": 1 if entry["file_error"] else entry["rejected"],
+        }
+
+
+def backlog_outcomes(model: OneByOne):
+    for record in model.load(grids_of_rows(model.tables["sheet_rows"])):
+        yield vars(record) | {"sheet_name": record.layout.sheet, "target": record.layout.target}
+
+
+def retry_after_repair(model: OneByOne):
     grids = grids_of_rows(model.tables["sheet_rows"])
     before = Counter(record.file_name for record in model.load(grids) if record.reason)
     model.keep_lowest_ids()
     retried = model.load({sheet: grid for sheet, grid in grids.items() if sheet[0] in before})
+    assert any(record.outcome == "inserted" for record in retried)
     after = Counter((record.file_name, record.outcome) for record in retried)
-    expected = [
-        {
+    for name, rejected in before.items():
+        yield {
             "file_name": name,
             "rejected_before": rejected,
             **{outcome: after[name, outcome] for outcome in ("inserted", "skipped", "rejected")},
             "status": "failed" if after[name, "rejected"] else "completed",
         }
-        for name, rejected in before.items()
-    ]
-    assert any(entry["inserted"] for entry in expected)
-    assert_same_rows(ingestion.retry_failed_workbooks(spark, data_dir), expected)
+
+
+EXPECTED = {
+    "retry_failed_workbooks": retry_after_repair,
+    "ingest_incremental": two_runs,
+    "route_workbooks": filed_copies,
+    "ingest_inbox": one_run,
+    "ingest_formula_results": one_run_with_saved_results,
+    "ingest_inbox_stream": files_that_add_rows_in_turn,
+    "ingest_backlog": backlog_outcomes,
+    "stream_reject_counts": OneByOne.verdict_counts,
+    "decode_workbooks": cells,
+}
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_query_matches_loading_one_record_at_a_time(results, data_dir, name):
+    result = results[name].result()
+    assert_same_rows(result, pick(EXPECTED[name](OneByOne(data_dir)), *result.column_names))
+
+
+def test_inbox_as_a_folder_with_empty_hidden_and_awkwardly_named_files(spark, odd_dir, tmp_path):
+    model = OneByOne(odd_dir)
+    for file in model.tables["inbox_files"]:
+        deliver(tmp_path / "in box", file["file_name"], file["file_bytes"])
+    deliver(tmp_path / "in box" / "archive", "old-Jan_2020.xlsx", b"in a subfolder")
+
+    entries = drain_inbox(str(tmp_path / "in box"), Store(spark, str(tmp_path / "my store"), odd_dir))
+
+    columns = ("file_name", "status", "file_error", "inserted", "skipped", "rejected", "inserted_total")
+    assert_same_rows(entries.select(*columns), pick(one_run(model), *columns))

@@ -122,7 +122,8 @@ def test_the_clean_series_and_the_quarantine_account_for_every_row(spark, odd_di
         publish_drug_series(store)
     behind_series = store.read(DRUG_SERIES).groupBy().sum("source_rows").first()[0]
     assert behind_series + store.read(DRUG_QUARANTINE).count() == store.read(DRUG_TOTALS).count()
-    assert set(values(store.read(DRUG_QUARANTINE), "fault")) == {("null_id",), ("unknown_ledger",), ("unusable_period",)}
+    faults = {row.fault for row in store.read(DRUG_QUARANTINE).collect()}
+    assert faults == {"null_id", "unknown_ledger", "unusable_period"}
     assert set(values(store.read(DRUG_SERIES, [202207]), "month_start")) == {(datetime.date(2022, 7, 1),)}
 
 
@@ -135,7 +136,9 @@ def test_exported_csv_reads_back_exactly_and_never_overwrites(spark, tmp_path):
 
     (file,) = (tmp_path / "csv" / "year=2017").glob("*.csv")
     with file.open(newline="", encoding="utf-8") as text:
-        assert list(csv.reader(text)) == [exported.columns, ["1", "1", "2017", code, ALFA, "60", "0", *[""] * 10, "-4", "-4"]]
+        header, line = csv.reader(text)
+    assert header == exported.columns
+    assert line == ["1", "1", "2017", code, ALFA, "60", "0", *[""] * 10, "-4", "-4"]
     assert (tmp_path / "csv" / "year=2018").is_dir()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         export_consumption(store, str(tmp_path / "csv"))

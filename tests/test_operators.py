@@ -105,4 +105,4 @@ def test_joins_agree_on_keys_of_different_widths(spark):
     wide = spark.createDataFrame([(1,), (2,), (None,)], "id bigint")
     narrow = spark.createDataFrame([(1, "one"), (None, "none")], "id int, name string")
     assert values(skew_safe_join(wide, narrow, ["id"], "left")) == [(None, None), (1, "one"), (2, None)]
-    assert (1,) in values(sieve(wide, narrow, ["id"])) and (2,) not in values(sieve(wide, narrow, ["id"]))
+    assert list(map(values, sieve(wide, narrow, ["id"]))) == [[(None,), (1,)], [(2,)]]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from medtally.layouts import CONSUMPTION
 from medtally.operators.joins import skew_safe_join
+from medtally.operators.reshape import unpivot
 from medtally.plans.checks import resolve_against
 from medtally.queries import quality, records, supply
 from medtally.sources.store import Store
@@ -44,7 +45,10 @@ def plan(capsys):
     ],
 )
 def test_no_cross_join_no_python_and_no_single_partition(spark, odd_dir, plan, query):
-    assert not re.search("Cartesian|NestedLoop|EvalPython|MapInArrow|SinglePartition", plan(query(spark, odd_dir)).split("Subquery")[0])
+    text = plan(query(spark, odd_dir))
+    assert not re.search("Cartesian|NestedLoop|EvalPython|MapInArrow", text)
+    # Only the partial results of a total may meet in one task.
+    assert all("keys=[], functions=[partial_" in below for below in re.findall(r"SinglePartition.*\n(.*)", text))
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, plan):
@@ -56,14 +60,22 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
     assert "skew=true" in plan(result)
 
 
-def test_a_hot_code_and_a_hot_workbook_are_both_split(spark, configure, plan, tmp_path):
+def test_a_hot_code_is_split(spark, configure, plan, tmp_path):
     configure(EAGER_TO_SPLIT)
     reports = {f"s{n}-Jan_2017.xlsx": consumption(*((f"C{n}{m}", m) for m in range(20))) for n in range(60)}
     reports["big-Jan_2017.xlsx"] = consumption(*(("F001", m) for m in range(3_000)))
     rows = decoded(spark, reports).repartition(8)
     result = resolve_against(rows, small_store(spark, tmp_path), [CONSUMPTION]).groupBy("reason").count()
     assert dict(result.collect()) == {None: 3_000, "unresolved_key": 1_200}
-    assert plan(result).count("skew=true") == 2
+    assert re.search(r"skew=true.*mflcode_key", plan(result))
+
+
+def test_one_long_sheet_is_unpivoted_by_all_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = decoded(spark, {"big-Jan_2017.xlsx": consumption(*(("F001", n) for n in range(70_000)))})
+    tasks = unpivot(rows, [CONSUMPTION]).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("total")).collect()
+    assert sum(total for *_, total in tasks) == sum(range(70_000))
+    assert max(count for _, count, _ in tasks) < 70_000 / 4
 
 
 def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, odd_dir, configure, plan):
@@ -86,8 +98,9 @@ def test_reading_some_periods_prunes_folders_and_row_groups(spark, odd_dir, conf
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     store = Store.copy_of(spark, odd_dir)
     store.append(DRUG_TOTALS, store.read(DRUG_TOTALS))
-    text = plan(store.read(DRUG_TOTALS, [202207, 202208]).select("total"))
-    assert re.search(r"PartitionFilters: \[period#\d+ IN \(202207,202208\)\]", text)
+    totals = store.read(DRUG_TOTALS, [202207, 202208]).select("total")
+    assert set(re.findall(r"period=(\d+)", " ".join(totals.inputFiles()))) == {"202207", "202208"}
+    text = plan(totals)
     assert "EqualTo(period_year,2022)" in text and "file_name" not in text
 
 

@@ -8,14 +8,12 @@ from medtally.queries.statements import has_sql
 from tests.support.building import read_tables
 from tests.support.comparing import assert_same_rows, rows_of, run_sql
 
-QUERIES = all_queries()
 
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
+@pytest.mark.parametrize("name", [name for name in all_queries() if has_sql(name)])
+def test_query_matches_its_sql(results, data_dir, name):
     expected = run_sql(data_dir, name)
     assert expected, "the tables give this query nothing to find"
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_new_facilities_match_their_sql_and_get_unused_ids(spark, data_dir):

@@ -1,5 +1,7 @@
 """Running loads again: after success, after a stop, and after something was repaired."""
 
+import datetime
+
 import pytest
 
 from medtally.layouts import CONSUMPTION, ORDERING_POINTS
@@ -7,8 +9,9 @@ from medtally.plans.checks import LoadOptions, ReportCheck
 from medtally.plans.ingest import drain_inbox
 from medtally.plans.journal import current_rejects, latest_entries
 from medtally.plans.loads import load_reports
-from medtally.tables import DRUG_TOTALS, FACILITY, MANIFEST
-from tests.support.building import deliver, workbook
+from medtally.plans.routing import filed_workbooks
+from medtally.tables import DRUG_TOTALS, FACILITY, INBOX_FILES, MANIFEST
+from tests.support.building import deliver, workbook, write_table
 from tests.support.comparing import values
 from tests.support.small_store import (
     REPORT,
@@ -117,6 +120,20 @@ def test_an_unchanged_failed_file_is_retried_on_request(spark, tmp_path):
     ]
 
 
+def test_files_whose_names_cannot_be_used_are_filed_all_the_same(spark, tmp_path):
+    store, outbox = small_store(spark, tmp_path / "store"), tmp_path / "site" / "outbox"
+    names = ["x", "Failed_x.log", "../../../escape", "é" * 200]
+    inbox = [(name, datetime.datetime(2023, 6, 1), b"?" * size) for size, name in enumerate(names)]
+    write_table(tmp_path / "inbox.parquet", INBOX_FILES, inbox)
+
+    drain_inbox(str(tmp_path / "inbox.parquet"), store, ONLY_CONSUMPTION, str(outbox))
+
+    found = values(filed_workbooks(store, str(outbox)), "size_bytes", "file_name", "log_lines")
+    assert found == [(size, name, 1) for size, name in enumerate(names)]
+    written = [path.parent for path in (tmp_path / "site").rglob("*") if path.is_file()]
+    assert written == [outbox / "run-00001" / "failed"] * 8
+
+
 def test_an_empty_inbox_is_no_error(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     store = small_store(spark, tmp_path / "store")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from medtally.sources.workbooks import decode_workbooks, workbook_cells
-from medtally.sources.xlsx import Workbook
+from medtally.sources.xlsx import SMALL_MEMBER_BYTES, Workbook
 from medtally.tables import INBOX_FILES
 from tests.support.building import Declared, Formula, as_cell, package, workbook
 from tests.support.comparing import values
@@ -78,6 +78,12 @@ def test_cells_beyond_the_declared_extent_are_kept():
     assert rows == [("S", 0, None, None, [], 0, 0), ("S", 9, 2, 28, [None, None, ("number", "1")], 0, 0)]
 
 
+def test_a_large_sheet_is_streamed_with_the_same_result():
+    sheet = {row_no: [row_no, "text"] for row_no in range(1, SMALL_MEMBER_BYTES // 100)}
+    rows = list(Workbook(workbook({"S": Declared(sheet, 5, 2)})).rows(["S"]))[1:]
+    assert rows == [("S", row_no, 5, 2, list(map(as_cell, row)), 0, 0) for row_no, row in sheet.items()]
+
+
 TEXTS = st.text(st.characters(codec="utf-8", exclude_categories=["Cc", "Cn"]) | st.sampled_from("\t\n\r"))
 VALUES = TEXTS | st.integers() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False)
 ROWS = st.builds(lambda first, last: [*first, last], st.lists(st.none() | VALUES, max_size=30), VALUES)
