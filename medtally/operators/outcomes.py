@@ -17,7 +17,7 @@ from medtally.tables import POSITION
 INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
 COMPLETED, FAILED = "completed", "failed"
 
-_COUNTS = ("record_count", "inserted", "rejected", "inserted_total", "formula_cells", "unsaved_formulas")
+_COUNTS = ("row_count", "record_count", "inserted", "rejected", "inserted_total", "formula_cells", "unsaved_formulas")
 
 
 def rejected_arguments(layouts: Sequence[Layout]) -> Column:
@@ -58,45 +58,30 @@ def workbook_status(
     A sheet fails if any of its records is rejected. A file fails if it is unreadable or badly named, or
     if any of its sheets fails; one without a known sheet is completed.
     """
-    known_sheet = F.when(F.col("sheet_name").isin(sheet_names(layouts)), F.col("sheet_name"))
-    tallies = [
-        rows.select(
-            "file_name", known_sheet.alias("sheet_name"), "sha256", "damage", "formula_cells", "unsaved_formulas"
-        ),
-        records.selectExpr(
-            "file_name",
-            "sheet_name",
-            "1 AS record_count",
-            "CAST(reason IS NOT NULL AS int) AS rejected",
-            "0 AS inserted",
-            "0 AS inserted_total",
-        ),
-    ]
-    if stored is not None:
-        total = "total" if "total" in stored.columns else "0"
-        tallies.append(stored.selectExpr("file_name", "sheet_name", "1 AS inserted", f"{total} AS inserted_total"))
-
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
-    per_sheet = union_all(tallies).groupBy("file_name", "sheet_name", "sha256", "damage").agg(*sums)
-    sheet_ok = F.col("rejected") == 0
-    status = F.struct(
+    sheet_ok, loadable = F.col("rejected") == 0, F.isnull("file_error")
+    sheet = F.struct(
         "record_count", "inserted", "rejected", sheet_ok.alias("sheet_ok"), sheet_message(sheet_ok).alias("message")
     )
     was_read = F.isnotnull("sheet_name") & ~is_badly_named("file_name")
-    sheets = F.map_from_entries(F.sort_array(F.collect_list(F.when(was_read, F.struct("sheet_name", status)))))
-    files = (
-        per_sheet.groupBy("file_name")
+    # The map has at most one entry per layout.
+    sheets = F.map_from_entries(F.sort_array(F.collect_list(F.when(was_read, F.struct("sheet_name", sheet)))))
+    return (
+        _tallies(rows, layouts, records, stored)
+        .groupBy("file_name", "sheet_name", "sha256", "damage")
+        .agg(*sums)
+        .groupBy("file_name")
         .agg(F.max("sha256").alias("sha256"), F.max("damage").alias("damage"), sheets.alias("sheets"), *sums)
+        .where(F.col("row_count") > 0)
         .withColumn("file_error", _file_error())
-    )
-    loadable = F.isnull("file_error")
-    return files.withColumns(
-        {
-            "status": F.when(loadable & (F.col("rejected") == 0), COMPLETED).otherwise(FAILED),
-            "skipped": F.col("record_count") - F.col("inserted") - F.col("rejected"),
-            "formula_cells": F.when(loadable, F.col("formula_cells")).otherwise(0),
-            "unsaved_formulas": F.when(loadable, F.col("unsaved_formulas")).otherwise(0),
-        }
+        .withColumns(
+            {
+                "status": F.when(loadable & sheet_ok, COMPLETED).otherwise(FAILED),
+                "skipped": F.col("record_count") - F.col("inserted") - F.col("rejected"),
+                "formula_cells": F.when(loadable, F.col("formula_cells")).otherwise(0),
+                "unsaved_formulas": F.when(loadable, F.col("unsaved_formulas")).otherwise(0),
+            }
+        )
     )
 
 
@@ -108,5 +93,21 @@ def sheet_status(workbooks: DataFrame) -> DataFrame:
     return sheets.select("file_name", "sheet_name", *details, "workbook_ok")
 
 
+def _tallies(rows: DataFrame, layouts: Sequence[Layout], records: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What each sheet row, record and stored row adds to the ``_COUNTS`` of its sheet."""
+    known_sheet = F.when(F.col("sheet_name").isin(sheet_names(layouts)), F.col("sheet_name"))
+    sheet = ("file_name", "sheet_name")
+    of_file = ("sha256", "damage", "1 AS row_count", "formula_cells", "unsaved_formulas")
+    of_record = ("1 AS record_count", "IF(reason IS NULL, 0, 1) AS rejected", "0 AS inserted", "0 AS inserted_total")
+    tallies = [
+        rows.withColumn("sheet_name", known_sheet).selectExpr(*sheet, *of_file),
+        records.selectExpr(*sheet, *of_record),
+    ]
+    if stored is not None:
+        total = "total" if "total" in stored.columns else "0"
+        tallies.append(stored.selectExpr(*sheet, "1 AS inserted", f"{total} AS inserted_total"))
+    return union_all(tallies)
+
+
 def _file_error() -> Column:
     return F.when(F.isnotnull("damage"), UNREADABLE_FILE).when(is_badly_named("file_name"), BAD_FILE_NAME)

@@ -73,6 +73,19 @@ def test_a_check_finds_the_rejects_of_a_load_and_writes_nothing(spark, tmp_path,
     assert set(tmp_path.rglob("*")) == before
 
 
+def test_the_reports_may_change_between_two_attempts(spark, tmp_path):
+    store = small_store(spark, tmp_path)
+    kept = {"b-Feb_2017.xlsx": consumption(("F001", 1))}
+    withdrawn, new = {"c-Feb_2017.xlsx": consumption(("F002", 2))}, {"a-Feb_2017.xlsx": consumption(("F001", 3))}
+    store.append(FACILITY, spark.sql("SELECT 2 AS facility_id, 'F002' AS mflcode"))
+    with pytest.raises(Outage):
+        load_reports(decoded(spark, kept | withdrawn), fail_on_write(store, "manifest"), ONLY_CONSUMPTION)
+
+    entries = load_reports(decoded(spark, kept | new), store, ONLY_CONSUMPTION)
+
+    assert values(entries, "file_name", "inserted", "skipped") == [("a-Feb_2017.xlsx", 0, 1), ("b-Feb_2017.xlsx", 1, 0)]
+
+
 def test_a_stopped_lenient_run_stores_null_ids_once(spark, tmp_path):
     store, options = small_store(spark, tmp_path), LoadOptions([CONSUMPTION], keep_unresolved=True)
     rows = decoded(spark, {"a-Feb_2017.xlsx": consumption(("F404", 1), ("F404", 1))})
