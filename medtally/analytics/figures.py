@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from medtally.functions.periods import FIRST_YEAR, LAST_YEAR, MONTHS, month_index, month_start
 from medtally.operators.joins import skew_safe_join
-from medtally.tables import DRUG_TOTALS, NATIONAL_STOCK, PATIENT_TOTALS
+from medtally.tables import DRUG_TOTALS, LEDGERS, NATIONAL_STOCK, PATIENT_TOTALS
 
-LEDGERS = ("consumption", "stock")
 SERIES = DRUG_TOTALS.ids
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.analytics.figures import LEDGERS, as_date, by_month, dated
+from medtally.analytics.figures import as_date, by_month, dated
 from medtally.operators.joins import skew_safe_join
 from medtally.sources.staging import materialize
+from medtally.tables import LEDGERS
 
 _SORTS = ("patient", *LEDGERS)
 

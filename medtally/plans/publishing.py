@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally.analytics.consumption import yearly_consumption
-from medtally.analytics.figures import LEDGERS, SERIES, as_date, drug_figures, has_calendar_month
+from medtally.analytics.figures import SERIES, as_date, drug_figures, has_calendar_month
 from medtally.functions.logic import any_of
 from medtally.plans.checks import read_catalog
 from medtally.plans.concurrency import run_together
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store
-from medtally.tables import BY_MONTH_START, DRUG_TOTALS, FACILITY, Table
+from medtally.tables import BY_MONTH_START, DRUG_TOTALS, FACILITY, LEDGERS, Table
 
 DRUG_SERIES = Table(
     "drug_series",

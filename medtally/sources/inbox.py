@@ -32,9 +32,10 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 def ordinary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The files of a folder that Spark's binary source can read."""
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder)
+    # Conditions on ``_metadata`` are tested on the listing, so the files that fail them are never opened.
     return files.where(~F.col("_metadata.file_name").contains(":")).select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 

@@ -71,8 +71,9 @@ class Store:
 
     def added(self, table: Table, partitions: Collection[int] | None = None, after: int | None = None) -> DataFrame:
         """The current rows that were written after a version; by default all that went to ``folder``."""
-        own = self._finished(self.folder, table) if after is None else None
-        writes = [write for write in self._writes(table) if (write in own if after is None else write.version > after)]
+        if after is None:
+            return Store(self.spark, self.folder).added(table, partitions, after=0)
+        writes = [write for write in self._writes(table) if write.version > after]
         paths, _ = self._current_folders(table, writes, partitions)
         return self._scan(table, paths)
 

@@ -45,7 +45,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns, with null for those that they lack."""
-        present = {name.lower() for name in rows.columns}
+        present = set(rows.columns)
         return rows.selectExpr(
             *(
                 f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
@@ -151,6 +151,9 @@ NATIONAL_STOCK = _fact_table(
     "national_stock", ("drug",), ("issue_total", "soh_total", "supplier_total", "received_total")
 )
 
+# The two series in ``drug_totals``: packs used in a month, and packs on hand at its end.
+LEDGERS = ("consumption", "stock")
+
 DIMENSION_TABLES = (FACILITY, COUNTY, SUBCOUNTY, REGIMEN, DRUG, DRUG_GENERIC, DRUG_FORMULATION)
 FACT_TABLES = (PATIENT_TOTALS, DRUG_TOTALS, NATIONAL_STOCK)
 
