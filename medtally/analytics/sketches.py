@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from medtally.analytics.figures import ledger_rows
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+MERGE_SALTS = 256
 
 
 def dispensing_facilities(drug_totals: DataFrame, log_sketch_size: int = 14) -> DataFrame:
@@ -19,7 +20,9 @@ def dispensing_facilities(drug_totals: DataFrame, log_sketch_size: int = 14) ->
     quarters = (
         ledger_rows(drug_totals, "consumption")
         .where(F.col("total") > 0)
-        .groupBy("drug_id", "period_year", F.expr("month % 12 DIV 3 + 1").alias("quarter"))
+        # Without a salt, one task would merge every other task's sketch of the most used drug.
+        .withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
+        .groupBy("drug_id", "period_year", F.expr("month % 12 DIV 3 + 1").alias("quarter"), "salt")
         .agg(F.theta_sketch_agg("facility_id", log_sketch_size).alias("sketch"))
     )
     year = F.col("period_year").cast("string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from medtally.layouts import STANDARD_LAYOUTS, Layout
 from medtally.plans.checks import LoadOptions
 from medtally.plans.ingest import drain_inbox
+from medtally.plans.publishing import export_consumption, publish_drug_series
+from medtally.plans.repairs import compact_store, drop_ambiguous_entries, merge_facilities
+from medtally.plans.summaries import refresh_summary
 from medtally.queries.catalogue import all_queries
 from medtally.session import build_session
 from medtally.sources.database import Database, DatabaseStore
@@ -25,6 +28,13 @@ _SWITCHES = {
     "saved_results": "read formulas as their saved results",
     "replace_stored": "let the reports' figures replace stored ones",
 }
+_UPKEEP = {
+    "merge-facilities": merge_facilities,
+    "drop-ambiguous": drop_ambiguous_entries,
+    "refresh-summary": refresh_summary,
+    "publish-series": publish_drug_series,
+    "compact": compact_store,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,22 +54,32 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="medtally", description="Load and analyse medicine-supply reports.")
     commands = parser.add_subparsers(required=True)
 
-    ingest = commands.add_parser("ingest", parents=[loading], help="load the pending workbooks")
+    ingest = commands.add_parser("ingest", parents=[loading], help="Load the pending workbooks.")
     ingest.add_argument("--retry-failed", action="store_true", help="also load the workbooks that failed before")
     ingest.set_defaults(run=_ingest)
 
-    watch = commands.add_parser("watch", parents=[loading], help="load workbooks in order of arrival, as a stream")
+    watch = commands.add_parser("watch", parents=[loading], help="Load workbooks in order of arrival, as a stream.")
     watch.add_argument("--interval", help="such as '5 minutes'; without it, stop after catching up")
     watch.add_argument("--max-files", type=int, help="the most files in one batch")
     watch.set_defaults(run=_watch)
 
-    query = commands.add_parser("query", help="run a query on a store, which it leaves unchanged")
+    for name, job in _UPKEEP.items():
+        upkeep = commands.add_parser(name, help=_summary(job))
+        upkeep.add_argument("store", help="the store's folder")
+        upkeep.set_defaults(run=lambda arguments, job=job: job(_open(arguments)))
+
+    export = commands.add_parser("export", help=_summary(export_consumption))
+    export.add_argument("store", help="the store's folder")
+    export.add_argument("folder", help="a new folder for the CSV files")
+    export.set_defaults(run=lambda arguments: export_consumption(_open(arguments), arguments.folder))
+
+    query = commands.add_parser("query", help="Run a query on a store, which it leaves unchanged.")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("store", help="the store's folder")
     query.add_argument("--output", help="a new folder for the result as Parquet; without it, show the first rows")
     query.set_defaults(run=_query)
 
-    commands.add_parser("list", help="list the queries").set_defaults(run=_list)
+    commands.add_parser("list", help="List the queries.").set_defaults(run=_list)
     return parser
 
 
@@ -84,7 +104,15 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     for name, query in all_queries().items():
-        print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        print(f"{name:30} {_summary(query)}")
+
+
+def _summary(job: Callable) -> str:
+    return job.__doc__.splitlines()[0]
+
+
+def _open(arguments: argparse.Namespace) -> Store:
+    return Store.open(build_session(), arguments.store)
 
 
 def _store_and_options(arguments: argparse.Namespace) -> tuple[Store, LoadOptions]:
@@ -93,4 +121,4 @@ def _store_and_options(arguments: argparse.Namespace) -> tuple[Store, LoadOption
     options = LoadOptions(layouts, **{switch: getattr(arguments, switch) for switch in _SWITCHES})
     if "database" in settings:
         return DatabaseStore(build_session(), Database(**settings["database"]), arguments.store), options
-    return Store.open(build_session(), arguments.store), options
+    return _open(arguments), options

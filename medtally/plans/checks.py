@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from medtally.layouts import STANDARD_LAYOUTS, Layout
 from medtally.operators import facilities, outcomes
+from medtally.operators.joins import union_all
 from medtally.operators.lookups import DRUGS, FACILITIES, Dimension, dimensions_of, drug_catalog, resolve_records
 from medtally.operators.reshape import facility_records
 from medtally.operators.sheets import names_in
@@ -113,7 +114,7 @@ class ReportCheck:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self.staging.__exit__(*failure)
+        self.staging.close()
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -141,11 +142,11 @@ class ReportCheck:
         if self.options.listings:
             judged = facilities.judge_listings(self.listings)
             parts.append(judged.withColumn("arguments", outcomes.rejected_arguments(self.options.listings)))
-        return outcomes.union_all(part.select(*POSITION, "target", "reason", "arguments") for part in parts)
+        return union_all(part.select(*POSITION, "target", "reason", "arguments") for part in parts)
 
     def rejects(self) -> DataFrame:
         """The rejected records and files with their log entries."""
-        return outcomes.union_all([outcomes.rejected_records(self.records), outcomes.rejected_files(self.rows)])
+        return union_all([outcomes.rejected_records(self.records), outcomes.rejected_files(self.rows)])
 
     def workbooks(self) -> DataFrame:
         """Each file's status, its numbers of records and rejects, and a map of its sheets."""

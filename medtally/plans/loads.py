@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from medtally.operators import facilities, outcomes
 from medtally.operators.dedupe import new_facts
-from medtally.operators.joins import never_broadcast, skew_safe_join
+from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, ReportCheck
 from medtally.plans.concurrency import run_together
 from medtally.plans.corrections import merge_facts
@@ -36,8 +36,10 @@ class LoadRun(ReportCheck):
         self._periods: dict[Table, list[int]] = {}
 
     def execute(self) -> Self:
+        """Run all steps in order."""
         if self.options.listings:
             run_together(self.store.spark, self.register_facilities, lambda: self._item_indexes)
+        # Asking for the rejects checks and stages the facts, before the writes that share them begin.
         rejects = self.rejects()
         tables = dict.fromkeys(layout.table for layout in self.options.cross_tabs)
         writes = [partial(self.store_facts, table) for table in tables]
@@ -51,6 +53,7 @@ class LoadRun(ReportCheck):
         return self.staging.save(super().facts)
 
     def register_facilities(self) -> None:
+        """Append the listed facilities that the register lacks."""
         register = self.store.read(FACILITY)
         unknown = facilities.new_facilities(self.listings)
         missing = unknown.join(self.stored(FACILITY).select("mflcode"), "mflcode", "left_anti")
@@ -70,6 +73,7 @@ class LoadRun(ReportCheck):
         self._append(table, missing)
 
     def record_manifest(self) -> None:
+        """Record each file's status and counts, which ends the run."""
         files = outcomes.workbook_status(self.rows, self.options.layouts, self.records, self._all_stored())
         stamp = {"attempt_id": F.lit(self.attempt_id), "recorded_at": F.current_timestamp()}
         self._append(MANIFEST, files.withColumns(stamp))
@@ -106,7 +110,7 @@ class LoadRun(ReportCheck):
         return self.stored(FACILITY)
 
     def _all_stored(self) -> DataFrame:
-        return outcomes.union_all(map(self.stored, dict.fromkeys(layout.table for layout in self.options.layouts)))
+        return union_all(map(self.stored, dict.fromkeys(layout.table for layout in self.options.layouts)))
 
     def _append(self, table: Table, rows: DataFrame) -> None:
         self.store.append(table, rows.withColumn("run_no", F.lit(self.run_no)))

@@ -1,4 +1,4 @@
-"""Repairing dimensions in which several entries hold one key."""
+"""Putting a store in order: entries that share a key, and tables that are spread over many writes."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from medtally.plans.checks import read_entries
 from medtally.plans.concurrency import run_together
 from medtally.sources.staging import Staging, materialize
 from medtally.sources.store import Store, partitions_of
-from medtally.tables import DRUG_TOTALS, FACILITY, PATIENT_TOTALS, FactTable, Table
+from medtally.tables import DRUG_TOTALS, FACILITY, FACT_TABLES, MANIFEST, PATIENT_TOTALS, REJECTS, FactTable, Table
 
 FACILITY_MERGES = Table(
     "facility_merges",
@@ -65,6 +65,11 @@ def merge_facilities(store: Store) -> DataFrame:
     return store.read(FACILITY_MERGES).join(removed, "facility_id", "left_semi")
 
 
+def compact_store(store: Store) -> None:
+    """Gather the many writes of each table that loads append to into one. No row changes."""
+    run_together(store.spark, *(partial(store.compact, table) for table in (FACILITY, *FACT_TABLES, REJECTS, MANIFEST)))
+
+
 def _orphaned_facts(facts: DataFrame, table: FactTable, members: DataFrame, staging: Staging) -> DataFrame:
     """The facts of the facilities that will be removed, and for each whether it ``is_dropped``."""
     slot = ["survivor_id" if name == "facility_id" else name for name in fact_key(table)]

@@ -49,12 +49,16 @@ class Staging:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def close(self) -> None:
+        """Remove the folder that this object made, with the tables that it saved."""
+        file_system, own_folder = folders.locate(self._spark, self._folder)
+        file_system.delete(own_folder, True)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        file_system, own_folder = folders.locate(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        self.close()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

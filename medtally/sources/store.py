@@ -106,6 +106,11 @@ class Store:
             raise ValueError(f"Table {table.name} has no partitions.")
         self._write(table, rows, REPLACE_PARTITIONS)
 
+    def compact(self, table: Table) -> None:
+        """Gather many small writes into one, so that readers have fewer folders to look through."""
+        if len(self._writes(table)) > 1:
+            self.replace(table, self.read(table))
+
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         begun = map(_folder_value, folders.glob(self.spark, f"{self.folder}/{table.name}/version=*"))
         path = f"{self.folder}/{table.name}/version={1 + max([self.version(table), *begun])}/mode={mode}"

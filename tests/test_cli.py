@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from medtally.cli import main
 from medtally.layouts import STANDARD_LAYOUTS, Layout
 from medtally.queries.catalogue import all_queries
+from medtally.sources.store import Store
+from medtally.tables import DRUG_TOTALS
 from tests.support.building import deliver, workbook
 from tests.support.small_store import ALFA, small_store
 
@@ -34,10 +36,15 @@ def test_ingest_and_watch_with_a_layout_from_settings_then_query(spark, tmp_path
         main([command, str(inbox), store, "--settings", str(settings), "--blank-as-zero"])
     assert "completed" in capsys.readouterr().out
 
+    main(["compact", store])
+    main(["export", store, str(tmp_path / "csv")])
     main(["query", "export_yearly_consumption", store, "--output", str(tmp_path / "result")])
 
     (year,) = pq.read_table(tmp_path / "result").to_pylist()
     assert (year["m01"], year["m02"], year["m03"], year["m04"]) == (5, 7, 0, None)
+    assert ",5,7,0,," in next((tmp_path / "csv").rglob("*.csv")).read_text()
+    current_files = Store.open(spark, store).read(DRUG_TOTALS).inputFiles()
+    assert all("/version=3/mode=replace/" in path for path in current_files)
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from medtally.analytics.segments import MAX_REGIMENS, regimen_shares
 from medtally.analytics.sketches import dispensing_facilities
 from medtally.audits.labels import frequent_bad_values
 from medtally.queries import quality, supply
@@ -152,3 +153,17 @@ def test_equal_mixes_share_a_segment_even_if_there_are_too_few_for_four(spark, t
     facts = [(facility, regimen, 2022, "Jan", facility * regimen) for facility in (1, 2, 3) for regimen in (1, 2)]
     result = supply.segment_facilities(spark, write_tables(tmp_path, patient_totals=facts))
     assert values(result) == [(1, 3, 0), (2, 6, 0), (3, 9, 0)]
+
+
+def test_very_many_regimens_share_a_mix_of_fixed_width(spark):
+    facts = spark.range(3 * MAX_REGIMENS).selectExpr(
+        "id % 2 AS facility_id", "id AS regimen_id", "2022 AS period_year", "'Jan' AS period_month", "1 AS total"
+    )
+    mixes = [row.mix.toArray() for row in regimen_shares(facts, 2022).collect()]
+    assert [(len(mix), mix.sum()) for mix in mixes] == [(MAX_REGIMENS, pytest.approx(1))] * 2
+
+
+def test_without_history_the_risk_is_even_and_the_forecast_is_the_only_figure(spark, tmp_path):
+    folder = write_tables(tmp_path, drug_totals=[(1, 1, ledger, 2022, "Nov", 9) for ledger in ("consumption", "stock")])
+    assert values(supply.predict_stockouts(spark, folder)) == [(1, 1, 9, None, 0.5)]
+    assert values(supply.forecast_consumption(spark, folder)) == [(1, 1, 9, None, pytest.approx(9))]

@@ -106,6 +106,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_local_session_without_a_shared_folder_sets_its_own_once():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+
+
 def test_names_are_escaped_only_if_no_file_can_have_them():
     ordinary = ["~$a révisé (1).xlsx", "100%: *?.xlsx", "_x", "n" * 255]
     assert list(map(storable_name, ordinary)) == ordinary
