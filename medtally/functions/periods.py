@@ -50,7 +50,7 @@ def is_badly_named(file_name: Column | str) -> Column:
 
 def month_number(month: Column | str) -> Column:
     """1 to 12 for ``Jan`` to ``Dec`` in any case, and 0 for any other text."""
-    return F.array_position(F.split(F.lit(" ".join(MONTHS)), " "), F.upper(month)).cast("int")
+    return F.array_position(F.lit(list(MONTHS)), F.upper(month)).cast("int")
 
 
 def month_index(year: Column, month: Column | str) -> Column:

@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
     staging = Staging(edges.sparkSession)
     while True:
-        edges = staging.save(edges.distinct().mapInArrow(_contract, "node bigint, root bigint").distinct())
+        edges = staging.save(edges.distinct().mapInArrow(_link_locally, "node bigint, root bigint").distinct())
         if _is_settled(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -57,7 +57,7 @@ def _is_settled(edges: DataFrame) -> bool:
     return roles.where("as_node = 1 AND edges > 1").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node to the lowest that it can reach within one partition. This only saves passes."""
     pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     if not pairs:

@@ -34,7 +34,7 @@ def new_facilities(checked: DataFrame) -> DataFrame:
     return first_wins(usable.select("mflcode", *ARRIVAL_ORDER, "facility_name", "county_id"), ["mflcode"])
 
 
-def judge_listings(checked: DataFrame) -> DataFrame:
+def listing_outcomes(checked: DataFrame) -> DataFrame:
     """Give each checked listing its ``outcome`` and its final ``reason``.
 
     An ambiguous county rejects a listing only while its code is unregistered. Once an earlier listing
@@ -44,9 +44,9 @@ def judge_listings(checked: DataFrame) -> DataFrame:
     registered = new_facilities(checked).select("mflcode", position.alias("registered_at"))
     candidates = skew_safe_join(checked.where(_has_new_code()), registered, ["mflcode"], "left")
     reason = F.when(registered_at.isNull() | (position < registered_at), AMBIGUOUS_KEY)
-    judged = union_all([candidates.withColumn("reason", reason), checked.where(~_has_new_code())])
+    decided = union_all([candidates.withColumn("reason", reason), checked.where(~_has_new_code())])
     outcome = F.when(F.isnotnull("reason"), REJECTED).when(position == registered_at, INSERTED).otherwise(SKIPPED)
-    return judged.withColumn("outcome", outcome).drop("registered_at")
+    return decided.withColumn("outcome", outcome).drop("registered_at")
 
 
 def default_subcounties(subcounties: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def unpivot(
     Headers are data and differ from file to file, so they form a table of their own that is joined to
     the data rows. A column may be labelled by one header row or several, and may start a block of
     measures; ``short_block`` tells that the block runs over the sheet's edge. The year and each measure
-    come both as text and as an integer, which is null if the text is none.
+    come both as text and as an integer, which is null if the text is no number.
 
     All real work is done on the rows and the headers before they meet. The step that runs per record
     only picks values, and so stays small enough for the JVM to compile. ``annotate`` joins in that work:
@@ -72,6 +72,7 @@ def unpivot(
 
 
 def _parsed_lines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The numbered rows with their labels, and their cells both as ``texts`` and as ``integers``."""
     lines = sheets.project_fields(sheets.numbered_rows(rows, layouts), layouts)
     integers = F.transform("cells.text", to_integer)
     return lines.withColumns({"texts": cell_texts("cells"), "integers": integers}).drop("cells")

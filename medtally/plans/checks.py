@@ -140,8 +140,8 @@ class ReportCheck:
         """Every record's position and target and, if it is rejected, its reason and texts."""
         parts = [self.facts] if self.options.cross_tabs else []
         if self.options.listings:
-            judged = facilities.judge_listings(self.listings)
-            parts.append(judged.withColumn("arguments", outcomes.rejected_arguments(self.options.listings)))
+            decided = facilities.listing_outcomes(self.listings)
+            parts.append(decided.withColumn("arguments", outcomes.rejected_arguments(self.options.listings)))
         return union_all(part.select(*POSITION, "target", "reason", "arguments") for part in parts)
 
     def rejects(self) -> DataFrame:

@@ -113,7 +113,7 @@ def workbook_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the facility load: each listing's ids, the subcounty it implies, and its outcome."""
     check = _check(spark, data_dir)
-    placed = facilities.place_facilities(facilities.judge_listings(check.listings), check.store.read(SUBCOUNTY))
+    placed = facilities.place_facilities(facilities.listing_outcomes(check.listings), check.store.read(SUBCOUNTY))
     ids = ("facility_id", "county_id", "subcounty_id")
     return placed.select("file_name", "row_no", "mflcode", *ids, "outcome", "reason")
 

@@ -1,6 +1,6 @@
 -- What a full load does with each fact record, once the new facilities are registered.
 -- uses: matched_records, new_facilities, stored_facts
-WITH judged AS (
+WITH decided AS (
     SELECT r.* EXCLUDE (reason), n.mflcode AS new_code, n.subcounty_id AS new_subcounty_id,
         IF(r.reason = 'unresolved_key' AND n.mflcode IS NOT NULL AND item_matches = 1, NULL, r.reason)
             AS reason,
@@ -23,4 +23,4 @@ SELECT *,
         ) > 1 THEN 'skipped'
         ELSE 'inserted'
     END AS outcome
-FROM judged
+FROM decided
