@@ -64,6 +64,8 @@ class Layout:
         measures: How many columns to the right of its header each measure stands.
         skip_last_row: Whether the sheet ends in a totals row, which is not read.
         skip_last_col: Whether it ends in a totals column, which is not read.
+        months_look_back: Whether a month header that comes later in the year than the file's own month
+            means the year before. Otherwise every month is in the file's year.
     """
 
     sheet: str
@@ -76,6 +78,7 @@ class Layout:
     measures: Mapping[str, int] = field(default_factory=dict)
     skip_last_row: bool = True
     skip_last_col: bool = True
+    months_look_back: bool = False
 
     def __post_init__(self) -> None:
         self._require(self.target in TARGETS, f"a target among {sorted(TARGETS)}")
@@ -89,6 +92,7 @@ class Layout:
         places = [self.first_row, self.first_col, self.row_id_col, *self.fields.values(), *self.headers.values()]
         self._require(all(place is None or place >= 1 for place in places), "rows and columns from 1")
         self._require(all(offset >= 0 for offset in self.measures.values()), "measure offsets from 0")
+        self._require("period_month" in self.headers or not self.months_look_back, "month headers to look back from")
 
     def _require(self, holds: bool, need: str) -> None:
         if not holds:

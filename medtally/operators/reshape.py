@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from medtally.functions.cells import cell_at, cell_texts
 from medtally.functions.numbers import to_integer
-from medtally.functions.periods import file_month, file_year
+from medtally.functions.periods import file_month, file_year, month_number
 from medtally.layouts import MEASURE_TEXT, Layout
 from medtally.operators import sheets
 from medtally.operators.sheets import SHEET
@@ -94,6 +94,10 @@ def _located_measures(columns: DataFrame, layouts: Sequence[Layout]) -> DataFram
         "last_row": sheets.last_row_read(layouts),
         "period_month": month.otherwise(F.col("period_month")) if "period_month" in columns.columns else month,
     }
+    if any(layout.months_look_back for layout in layouts):
+        is_later = month_number("period_month") > F.nullif(month_number("file_month"), F.lit(0))
+        years_back = F.when(is_later, sheets.setting(layouts, lambda layout: layout.months_look_back)).otherwise(0)
+        located["period_year"] = F.try_subtract("period_year", years_back)
     return columns.withColumns(located).drop("last_col", "file_month")
 
 
