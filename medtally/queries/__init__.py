@@ -1,6 +1,6 @@
 """Every job, ready to run on a folder of Parquet tables.
 
-Each query is a function of ``(spark, data_dir)``, where the folder is a store: ``<table>.parquet`` for
-the tables in ``medtally.tables``, and whatever loads have added since. None changes that folder: a query that
+Each query is a function of ``(spark, data_dir)``, where the folder is a store: ``<table>.parquet`` for the
+tables in ``medtally.tables``, and whatever loads have added since. None changes that folder. A query that
 writes does so to a copy of the store in the cluster's shared folder, and reads its result back from there.
 """

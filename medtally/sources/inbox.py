@@ -25,10 +25,21 @@ def is_packed(inbox: str) -> bool:
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Every file of the inbox, whatever its name or size. Subfolders are not searched."""
     if is_packed(inbox):
-        return spark.read.schema(INBOX_FILES.schema).parquet(inbox)
+        return latest_versions(spark.read.schema(INBOX_FILES.schema).parquet(inbox))
     return ordinary_files(spark.read, inbox).unionByName(passed_over_files(spark, inbox))
 
 
+def latest_versions(files: DataFrame) -> DataFrame:
+    """Of packed files that share a name, only the last to arrive, just as it would be in a folder.
+
+    The names alone are looked at first, so the contents are not shuffled unless a name is repeated.
+    """
+    if files.groupBy("file_name").count().where(F.col("count") > 1).isEmpty():
+        return files
+    latest = F.max(F.struct("modified_at", "file_bytes")).alias("latest")
+    return files.groupBy("file_name").agg(latest).select("file_name", "latest.*")
+
+
 def ordinary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The files of a folder that Spark's binary source can read."""
     files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 from collections import deque
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -44,8 +45,8 @@ def decode_workbooks(
                 yield from ((name, *row, arrived_at, None, None) for row in rows)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = decoded_rows(batches)
-        while chunk := _take(rows, cells_in_memory, cells_at=row_type.get_field_index("cells")):
+        rows, cells_of = decoded_rows(batches), itemgetter(row_type.get_field_index("cells"))
+        while chunk := _take(rows, cells_in_memory, cells_of):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     digest = F.col("sha256") if "sha256" in files.columns else F.sha2("file_bytes", 256)
@@ -77,7 +78,7 @@ def _all_or_nothing(
     try:
         workbook = xlsx.Workbook(content, saved_results)
         rows = workbook.rows(sheets)
-        first_rows = _take(rows, cells_in_memory, cells_at=4)
+        first_rows = _take(rows, cells_in_memory, attrgetter("cells"))
         has_more = bool(deque(rows, maxlen=1))
         return (workbook.rows(sheets) if has_more else first_rows), None
     except MemoryError:
@@ -87,12 +88,12 @@ def _all_or_nothing(
         return (), f"{type(damage).__name__}: {damage}"
 
 
-def _take(rows: Iterator[tuple], cell_count: int, cells_at: int) -> list[tuple]:
+def _take(rows: Iterator[tuple], cell_count: int, cells_of: Callable[[tuple], list]) -> list[tuple]:
     """The next rows, until they hold ``cell_count`` cells between them."""
     taken = []
     for row in rows:
         taken.append(row)
-        cell_count -= 1 + len(row[cells_at])
+        cell_count -= 1 + len(cells_of(row))
         if cell_count <= 0:
             break
     return taken

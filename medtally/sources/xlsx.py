@@ -8,6 +8,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Collection, Iterator
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -21,8 +22,16 @@ _DATE_CODES = re.compile("[dmyhs]", re.IGNORECASE)
 _LAST_CELL = re.compile(r"([A-Za-z]{1,3})\$?([0-9]{1,9})\Z")
 
 Cell = tuple[str, str | None]
-# Sheet name, row number, declared rows, declared columns, cells, formulas, formulas without a saved result.
-Row = tuple[str, int, int | None, int | None, list[Cell | None], int, int]
+
+
+class Row(NamedTuple):
+    sheet_name: str
+    row_no: int
+    declared_rows: int | None
+    declared_cols: int | None
+    cells: list[Cell | None]
+    formula_cells: int
+    unsaved_formulas: int
 
 
 class Workbook:
@@ -32,16 +41,17 @@ class Workbook:
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         self._saved_results = saved_results
         self._column_numbers: dict[str, int] = {}
+
         book_path = dict(self._relationships("").values()).get("officeDocument", "xl/workbook.xml")
         book = ElementTree.fromstring(self._archive.read(book_path))
         if _local_name(book.tag) != "workbook":
             raise ValueError("the document is no workbook")
         self._links = self._relationships(book_path)
-        parts = dict(self._links.values())
         sheets = [{_local_name(k): v for k, v in item.items()} for item in book.iterfind("{*}sheets/{*}sheet")]
         self._sheet_links = {sheet.get("name"): sheet.get("id") for sheet in sheets}
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
-        members = set(self._archive.namelist())
+
+        parts, members = dict(self._links.values()), set(self._archive.namelist())
         strings, styles = parts.get("sharedStrings", "xl/sharedStrings.xml"), parts.get("styles", "xl/styles.xml")
         self._strings = [_joined_runs(item) for item in self._stream(strings, "si")] if strings in members else []
         self._date_styles = _date_styles(self._archive.read(styles)) if styles in members else set()
@@ -50,7 +60,7 @@ class Workbook:
         """The non-empty rows of the named sheets, each sheet announced by an empty row 0."""
         for name, link in self._sheet_links.items():
             if name in sheet_names:
-                yield name, 0, None, None, [], 0, 0
+                yield Row(name, 0, None, None, [], 0, 0)
                 yield from self._sheet_rows(name, self._links[link][1])
 
     def _sheet_rows(self, name: str, path: str) -> Iterator[Row]:
@@ -66,7 +76,7 @@ class Workbook:
             seen.add(row_no)
             cells, formulas, unsaved = self._cells(element)
             if cells:
-                yield name, row_no, *extent, cells, formulas, unsaved
+                yield Row(name, row_no, *extent, cells, formulas, unsaved)
 
     def _cells(self, row: Element) -> tuple[list[Cell | None], int, int]:
         namespace = _namespace(row)
@@ -119,7 +129,7 @@ class Workbook:
 
     def _column(self, letters: str) -> int:
         if letters not in self._column_numbers:
-            if not (letters.isalpha() and _column_number(letters) <= MAX_COLUMNS):
+            if not (letters.isalpha() and len(letters) <= 3 and _column_number(letters) <= MAX_COLUMNS):
                 raise ValueError(f"no sheet has a column {letters!r}")
             self._column_numbers[letters] = _column_number(letters)
         return self._column_numbers[letters]

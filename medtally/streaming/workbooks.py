@@ -14,7 +14,7 @@ from medtally.operators.joins import use_all_cores
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, resolve_against
 from medtally.plans.ingest import ingest_files
 from medtally.plans.routing import route_files
-from medtally.sources.inbox import is_packed, ordinary_files, passed_over_files
+from medtally.sources.inbox import is_packed, latest_versions, ordinary_files, passed_over_files
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store
 from medtally.sources.workbooks import decode_workbooks
@@ -41,7 +41,7 @@ def start_ingestion(
     options = replace(options, by_arrival=True)
 
     def load(batch: DataFrame, _: int) -> None:
-        files = use_all_cores(batch, "file_name")
+        files = _files_of(batch)
         if not is_packed(inbox):
             files = _with_stragglers(files, inbox)
         ingest_files(files, store, options)
@@ -60,11 +60,12 @@ def start_verdict_counts(
     """
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counted = store.read(VERDICT_COUNTS)
+        # A copy of a store starts its streams afresh, so counts that it inherited are no basis.
+        counted = store.added(VERDICT_COUNTS)
         if not counted.where(F.col("batch_id") >= batch_id).isEmpty():
             return
         with Staging(store.spark) as staging:
-            rows = staging.save(decode_workbooks(use_all_cores(batch, "file_name"), sheet_names(layouts)))
+            rows = staging.save(decode_workbooks(_files_of(batch), sheet_names(layouts)))
             per_file = (
                 resolve_against(rows, store, layouts, staging)
                 .groupBy("target", F.coalesce("reason", F.lit(VALID)).alias("verdict"), "file_name")
@@ -77,6 +78,10 @@ def start_verdict_counts(
     return start(stream_inbox(store.spark, inbox, pace), VERDICT_COUNTS.name, store, count, pace)
 
 
+def _files_of(batch: DataFrame) -> DataFrame:
+    return use_all_cores(latest_versions(batch), "file_name")
+
+
 def _with_stragglers(batch: DataFrame, folder: str) -> DataFrame:
     """Add the folder's files that belong with a batch, though Spark left them out of it.
 

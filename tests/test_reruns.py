@@ -118,6 +118,19 @@ def test_only_new_content_is_pending_again(spark, tmp_path):
     assert current_rejects(store).isEmpty()
 
 
+def test_a_packed_inbox_that_repeats_a_name_holds_its_latest_file(spark, tmp_path):
+    store, inbox, outbox = small_store(spark, tmp_path / "store"), tmp_path / "inbox.parquet", tmp_path / "outbox"
+    versions = [
+        ("a-Feb_2017.xlsx", datetime.datetime(2023, 6, day), workbook(consumption(("F001", day)))) for day in (2, 1, 2)
+    ]
+    write_table(inbox, INBOX_FILES, versions)
+
+    runs = [drain_inbox(str(inbox), store, ONLY_CONSUMPTION, str(outbox)) for _ in range(2)]
+
+    assert [values(entries, "inserted", "skipped", "inserted_total") for entries in runs] == [[(1, 0, 2)], []]
+    assert [path.read_bytes() for path in outbox.rglob("*.xlsx")] == [versions[0][2]]
+
+
 def test_an_unchanged_failed_file_is_retried_on_request(spark, tmp_path):
     store, inbox = small_store(spark, tmp_path / "store"), tmp_path / "inbox"
     deliver(inbox, "a-Feb_2017.xlsx", workbook(consumption(("F001", 1), ("F002", 2))))

@@ -2,6 +2,7 @@
 
 import datetime
 import io
+import random
 import zipfile
 
 import pytest
@@ -120,3 +121,22 @@ def test_an_unreadable_file_gives_no_cells_and_harms_no_other(spark, cells_in_me
     assert values(decoded.where("damage IS NOT NULL"), "file_name") == [(name,) for name in sorted(unreadable)]
     cells = values(workbook_cells(decoded), "file_name", "row_no", "cell_text")
     assert cells == [(name, n + 1, str(n)) for name in readable for n in range(20)]
+
+
+def test_no_damage_of_any_sort_fails_the_job(spark):
+    chance, files = random.Random(0), {}
+    cells = '<c r="A1" s="1"><v>45047</v></c><c r="B1" t="s"><v>0</v></c><c r="C1" t="b"><f>A1</f><v>1</v></c>'
+    sheet = f'<dimension ref="A1:C1"/><sheetData><row r="1">{cells}</row></sheetData>'
+    for number in range(1_000):
+        at, noise = chance.randrange(len(sheet)), chance.choice(["", "9" * 12, "-", "é", "e", "d", " ", "<"])
+        content = bytearray(package({"S": sheet[:at] + noise + sheet[at + 1 :]}, "<si><t>a</t></si>", STYLES))
+        if number % 2:
+            content[chance.randrange(len(content))] = chance.randrange(256)
+        files[str(number)] = bytes(content)
+
+    decoded = decode_workbooks(inbox(spark, files), ["S"])
+
+    verdicts = dict(values(decoded.where("sheet_name IS NULL"), "file_name", "damage"))
+    with_cells = {name for (name,) in values(workbook_cells(decoded), "file_name")}
+    assert verdicts.keys() == files.keys()
+    assert with_cells and not any(verdicts[name] for name in with_cells)
