@@ -21,6 +21,7 @@ SERIES = DRUG_TOTALS.ids
 
 
 def has_calendar_month() -> Column:
+    """Whether a fact is for January to December, in any case, of a calendar year."""
     return F.col("period_year").between(FIRST_YEAR, LAST_YEAR) & F.upper("period_month").isin(*MONTHS)
 
 
@@ -72,6 +73,7 @@ def with_area(rows: DataFrame, register: DataFrame, subcounties: DataFrame) -> D
 
 
 def by_month(*series: str) -> WindowSpec:
+    """A window over one series of figures, in calendar order."""
     return Window.partitionBy(*series).orderBy("month")
 
 
@@ -84,4 +86,5 @@ def months_ago(figure: str, months: int, series: WindowSpec) -> Column:
 
 
 def as_date(month: str = "month", name: str = "month_start") -> Column:
+    """A month index as the first day of that month."""
     return month_start(F.col(month)).alias(name)

@@ -104,6 +104,7 @@ class Layout:
 
     @property
     def is_cross_tab(self) -> bool:
+        """Whether the sheet holds facts. Otherwise it is a listing of facilities."""
         return isinstance(self.table, FactTable)
 
 

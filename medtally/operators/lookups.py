@@ -33,10 +33,12 @@ class Dimension:
 
     @property
     def matches(self) -> str:
+        """The column that counts the entries found by a lookup."""
         return f"{self.name}_matches"
 
     @property
     def keys(self) -> list[str]:
+        """The columns that hold the labels in the form in which they are compared."""
         return [f"{label}_key" for label in self.labels]
 
     def keyed(self, entries: DataFrame) -> DataFrame:

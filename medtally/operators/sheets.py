@@ -56,10 +56,12 @@ def target_of_sheet(layouts: Sequence[Layout]) -> Column:
 
 
 def last_row_read(layouts: Sequence[Layout]) -> Column:
+    """The last row of an outlined sheet that is data and not totals."""
     return F.col("last_row").cast("long") - setting(layouts, lambda layout: layout.skip_last_row)
 
 
 def last_col_read(layouts: Sequence[Layout]) -> Column:
+    """The last column of an outlined sheet that is data and not totals."""
     return F.col("last_col").cast("long") - setting(layouts, lambda layout: layout.skip_last_col)
 
 

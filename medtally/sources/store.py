@@ -25,6 +25,8 @@ APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "replace_partitions"
 
 
 class Write(NamedTuple):
+    """A finished write to a table."""
+
     version: int
     mode: str
     path: str

@@ -25,6 +25,8 @@ Cell = tuple[str, str | None]
 
 
 class Row(NamedTuple):
+    """A sheet row. Its fields are in the order of the decoded table."""
+
     sheet_name: str
     row_no: int
     declared_rows: int | None
