@@ -21,19 +21,31 @@ from medtally.sources.staging import Staging
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, staging: Staging | None = None) -> DataFrame:
     """Turn edges between two ``bigint`` columns into rows of ``node`` and its component's lowest, ``root``.
 
-    A root has no row of its own.
+    A root has no row of its own. Only the result stays in ``staging``; each pass removes the one before.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    staging = Staging(edges.sparkSession)
+    staging, earlier = staging or Staging(edges.sparkSession), []
     while True:
         edges = staging.save(edges.distinct().mapInArrow(_link_locally, "node bigint, root bigint").distinct())
+        staging.discard(*earlier)
         if _is_settled(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges, earlier = _small_star(_large_star(edges)), [edges]
+
+
+def lowest_linked(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For a graph in memory, given as two rows of edge ends: the lowest node that each node can reach."""
+    root = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return root
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -63,11 +75,6 @@ def _link_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     if not pairs:
         return
     ids, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(ids))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
+    root = lowest_linked(len(ids), ends.reshape(2, -1))
     linked = root != np.arange(len(ids))
     yield pa.record_batch({"node": ids[linked], "root": ids[root[linked]]})

@@ -42,17 +42,32 @@ class Staging:
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
         self._folder = fresh_folder(spark, "staging")
+        self._paths: dict[DataFrame, str] = {}
+
+    def new_path(self) -> str:
+        """An unused path inside the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as a scan of the written table."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``save`` returned and nothing will read again."""
+        for table in tables:
+            self._remove(self._paths.pop(table))
 
     def close(self) -> None:
         """Remove the folder that this object made, with the tables that it saved."""
-        file_system, own_folder = folders.locate(self._spark, self._folder)
-        file_system.delete(own_folder, True)
+        self._remove(self._folder)
+
+    def _remove(self, own_path: str) -> None:
+        file_system, path = folders.locate(self._spark, own_path)
+        file_system.delete(path, True)
 
     def __enter__(self) -> Self:
         return self
