@@ -7,6 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from medtally.llm.pieces import PieceModel
+from medtally.sources import folders
+
+_SMALL_SHARE_BYTES = 4 << 20
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,8 +19,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. Only a table of fewer small files than there are cores is shuffled, to give each core a part."""
     docs, cores = table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    is_small = docs.rdd.getNumPartitions() <= cores and len(docs.inputFiles()) < cores
-    return docs.repartition(cores, "doc_id") if is_small else docs
+    file_system, path = folders.locate(spark, f"{data_dir}/documents.parquet")
+    if len(docs.inputFiles()) < cores and file_system.getContentSummary(path).getLength() < cores * _SMALL_SHARE_BYTES:
+        return docs.repartition(cores, "doc_id")
+    return docs
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
