@@ -6,6 +6,7 @@ MapReduce and Beyond" (2014). They never add edges, and a chain of n nodes takes
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -21,20 +22,23 @@ from medtally.sources.staging import Staging
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, staging: Staging | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, staging: Staging | None = None, task_edges: int = 1_000_000) -> DataFrame:
     """Turn edges between two ``bigint`` columns into rows of ``node`` and its component's lowest, ``root``.
 
-    A root has no row of its own. Only the result stays in ``staging``; each pass removes the one before.
+    A root has no row of its own. In each pass a task also links what it can among its share of about
+    ``task_edges``; that bounds its memory and has no effect on the result. Only the result stays in ``staging``.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    staging, earlier = staging or Staging(edges.sparkSession), []
+    staging = staging or Staging(edges.sparkSession)
+    edges = earlier = staging.save(edges.distinct())
+    tasks = max(math.ceil(edges.count() / task_edges), 1)
     while True:
-        edges = staging.save(edges.distinct().mapInArrow(_link_locally, "node bigint, root bigint").distinct())
-        staging.discard(*earlier)
+        edges = staging.save(edges.coalesce(tasks).mapInArrow(_link_locally, "node bigint, root bigint").distinct())
+        staging.discard(earlier)
         if _is_settled(edges):
             return edges
-        edges, earlier = _small_star(_large_star(edges)), [edges]
+        edges, earlier = _small_star(_large_star(edges)).repartition(tasks, "node", "root").distinct(), edges
 
 
 def lowest_linked(nodes: int, ends: np.ndarray) -> np.ndarray:

@@ -25,8 +25,8 @@ def edit_distance(one: str, other: str) -> int:
     return costs[-1]
 
 
-@pytest.mark.parametrize("partitions_merge", ["true", "false"])
-def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, partitions_merge):
+@pytest.mark.parametrize(("partitions_merge", "task_edges"), [("true", 10_000), ("false", 230)])
+def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, partitions_merge, task_edges):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": partitions_merge})
     chance = random.Random(3)
     chain = chance.sample(range(600), 600)
@@ -37,7 +37,7 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, configure, par
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups |= dict.fromkeys(merged, merged)
 
-    found = values(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")))
+    found = values(connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), task_edges=task_edges))
 
     assert found == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
