@@ -2,12 +2,13 @@
 
 Every set is known by a fixed number of sampled tokens. A run starts with all sets in one bucket. A bucket draws,
 on average, one over the threshold of the sample places, and splits on the token that its sets have there; two
-similar sets thus stay together in one child or more, on average. What happens to a child depends on what it holds:
+similar sets thus stay together in one child or more, on average. Splitting needs no shuffle, but counting does,
+so buckets are counted only after a *stride* of several splits. What happens to one depends on what it holds:
 
 - one set: nothing;
 - few sets: all their samples are compared, and those that agree enough are linked;
 - many sets that are mostly alike: no split would part them, so all are linked to the first;
-- many others: it is split again.
+- many others: it takes another stride, in two ways, so that going deep costs little recall.
 
 Runs are repeated until a pair at the threshold is linked with the wanted probability, given the depth reached.
 Links are handed on as forests, so a bucket never gives more links than it has sets.
@@ -28,10 +29,12 @@ from medtally.llm.arrays import lists, raw_bytes, strings, structs, whole_groups
 from medtally.llm.frames import Workspace
 from medtally.llm.shingles import SAMPLES, sample_tokens, shingles_of
 from medtally.operators.components import lowest_linked
-from medtally.operators.joins import never_broadcast, union_all
+from medtally.operators.joins import never_broadcast, sieve, union_all
 
 SKETCH = "struct<size: bigint, tokens: array<int>, brief: binary, bits: bigint>"
 
+_SPLITS_PER_STRIDE = 3
+_WAYS_ONWARD = 2
 _PLANNED_DEPTH = 4
 _ALIKE_SHARE_OF_THRESHOLD = 0.6
 
@@ -61,7 +64,7 @@ class Odds:
         return int(np.searchsorted(self._agreements().cumsum(), (1 - self.recall) / 2, "right"))
 
     def missed(self, depths: list[int]) -> float:
-        """The chance that runs of these depths all miss. They draw from the same samples, so it is summed by those."""
+        """The chance that runs of so many strides all miss. They draw from the same samples, so it is summed by those."""
         by_agreement = np.ones(SAMPLES + 1)
         for depth in set(depths):
             by_agreement *= (1 - self._together(depth)) ** depths.count(depth)
@@ -81,12 +84,15 @@ class Odds:
         return np.array([math.comb(SAMPLES, n) * p**n * (1 - p) ** (SAMPLES - n) for n in range(SAMPLES + 1)])
 
     def _together(self, depth: int) -> np.ndarray:
-        """By agreement, the chance of sharing a bucket after this many splits."""
-        agreement, together = np.arange(SAMPLES + 1) / SAMPLES, np.ones(SAMPLES + 1)
+        """By agreement, the chance of sharing a bucket after this many strides. It is worked out from the last."""
+        agreement, onward = np.arange(SAMPLES + 1) / SAMPLES, np.ones(SAMPLES + 1)
         draws, one_more = divmod(1 / self.threshold, 1)
         for _ in range(depth):
-            lost = 1 - agreement * together
-            together = 1 - lost**draws * (1 - one_more + one_more * lost)
+            together = onward
+            for _ in range(_SPLITS_PER_STRIDE):
+                lost = 1 - agreement * together
+                together = 1 - lost**draws * (1 - one_more + one_more * lost)
+            onward = 1 - (1 - together) ** _WAYS_ONWARD
         return together
 
 
@@ -96,44 +102,53 @@ def candidate_links(sets: DataFrame, odds: Odds, bucket_limit: int, workspace: W
     small_buckets, links = [], []
     while runs := odds.runs_to_add(depths):
         roots = F.sequence(F.lit(len(depths)).cast("bigint"), F.lit(len(depths) + runs - 1))
-        walking, depth = sets.select("node", "tokens", "bits", roots.alias("paths")), 0
+        walking, depth = sets.select("node", "tokens", F.explode(roots).alias("path")), 0
         while walking is not None:
-            small, alike, walking = _split(walking, odds.threshold, bucket_limit, workspace)
-            small_buckets.append(small)
+            placed = _in_shared_buckets(_stride(walking, odds.threshold), workspace)
+            small_buckets.append(placed.where(F.col("count") <= bucket_limit).drop("count"))
+            crowded = placed.where(F.col("count") > bucket_limit).drop("count")
+            alike, walking = _sort_out(crowded, sets, odds.threshold, workspace)
             links.append(alike)
             depth += 1
         depths += [depth] * runs
     return union_all([*links, _compare_samples(union_all(small_buckets), sets, odds.least_agreement())])
 
 
-def _split(
-    walking: DataFrame, threshold: float, limit: int, workspace: Workspace
-) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Take one step on all paths. Returns the small buckets, the links of alike ones, and the sets that walk on."""
-    steps = _steps(walking, threshold)
+def _stride(walking: DataFrame, threshold: float) -> DataFrame:
+    """The buckets that each set reaches from its ``path``. That decides the draws, so all sets on it draw alike."""
+    luck = F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30)
+    token = F.get("tokens", F.pmod(F.xxhash64("path", "draw"), F.lit(SAMPLES)).cast("int"))
+    for _ in range(_SPLITS_PER_STRIDE):
+        draws = walking.withColumn("draw", F.explode(F.lit(list(range(math.ceil(1 / threshold))))))
+        taken = draws.where(F.col("draw") + luck < 1 / threshold)
+        walking = taken.select("node", "tokens", F.xxhash64("path", "draw", token).alias("path"))
+    return walking.select("node", F.col("path").alias("bucket"))
+
+
+def _in_shared_buckets(steps: DataFrame, workspace: Workspace) -> DataFrame:
+    """The steps into buckets of more than one set, each with its bucket's ``count``."""
     sizes = workspace.save(steps.groupBy("bucket").count().where("count > 1"))
     placed = workspace.save(steps.join(sizes, "bucket"))
-    small = placed.where(F.col("count") <= limit).select("bucket", "node")
+    workspace.discard(sizes)
+    return placed
 
-    in_large = placed.where(F.col("count") > limit).groupBy("node").agg(F.collect_list("bucket").alias("paths"))
-    crowd = workspace.save(walking.drop("paths").join(in_large, "node"))
-    members = crowd.select("node", "bits", F.explode("paths").alias("bucket"))
+
+def _sort_out(
+    crowded: DataFrame, sets: DataFrame, threshold: float, workspace: Workspace
+) -> tuple[DataFrame, DataFrame | None]:
+    """Part the members of large buckets into the links of alike ones and the sets that walk on, if any do."""
+    if crowded.isEmpty():
+        return crowded.limit(0).withColumnRenamed("bucket", "other"), None
     is_alike = _mean_similarity() >= _ALIKE_SHARE_OF_THRESHOLD * threshold
-    large = workspace.save(members.groupBy("bucket").agg(F.min("node").alias("other"), is_alike.alias("alike")))
-    alike = members.join(large.where("alike"), "bucket").select("node", "other")
-    if large.where("NOT alike").isEmpty():
-        return small, alike, None
-    going_on = members.join(large.where("NOT alike"), "bucket").groupBy("node").agg(F.collect_list("bucket").alias("paths"))
-    return small, alike, workspace.save(crowd.drop("paths").join(going_on, "node"))
-
-
-def _steps(walking: DataFrame, threshold: float) -> DataFrame:
-    """The child buckets of each set. A path's hash decides its draws, so all sets on it draw alike."""
-    draws = walking.select("node", "tokens", F.explode("paths").alias("path"))
-    draws = draws.withColumn("draw", F.explode(F.lit(list(range(math.ceil(1 / threshold))))))
-    luck = F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30)
-    token = F.get("tokens", F.pmod(F.xxhash64("path", "draw"), F.lit(SAMPLES)).cast("int"))
-    return draws.where(F.col("draw") + luck < 1 / threshold).select("node", F.xxhash64("path", "draw", token).alias("bucket"))
+    by_bucket = crowded.join(never_broadcast(sets.select("node", "bits")), "node").groupBy("bucket")
+    buckets = workspace.save(by_bucket.agg(F.min("node").alias("other"), is_alike.alias("alike")))
+    alike = crowded.join(buckets.where("alike"), "bucket").select("node", "other")
+    if buckets.where("NOT alike").isEmpty():
+        return alike, None
+    going_on = crowded.join(buckets.where("NOT alike"), "bucket")
+    going_on = going_on.join(never_broadcast(sieve(sets.select("node", "tokens"), going_on, ["node"])[0]), "node")
+    ways = F.array(*(F.xxhash64("bucket", F.lit(way)) for way in range(_WAYS_ONWARD)))
+    return alike, going_on.select("node", "tokens", F.explode(ways).alias("path"))
 
 
 def _mean_similarity() -> Column:
