@@ -2,9 +2,8 @@
 
 1. Exact copies become one set, with their number.
 2. ``chosen_path`` gathers the sets that may be similar into groups. Most sets are in none, and are done.
-3. Each group's whole shingle sets are compared exactly. A large group is cut into blocks, and a task takes two.
-
-A task hands on each set's number of links and a forest that connects them, never the pairs themselves.
+3. ``group_links`` decides on whole shingle sets which texts of a group are linked, and counts their links.
+4. The classes are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -12,20 +11,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.llm.chosen_path import SKETCH, Odds, candidate_links, sketch
 from medtally.llm.frames import Workspace, keep, per_text, unused_name, whole_text, with_findings
-from medtally.llm.shingles import shingles_of, similarities
-from medtally.operators.components import connected_components, lowest_linked
+from medtally.llm.group_links import Comparison, links_within_groups
+from medtally.operators.components import connected_components
 from medtally.operators.joins import never_broadcast, sieve, skew_safe_join
 
 
 @dataclass(frozen=True)
-class JoinSettings:
+class JoinSettings(Comparison):
     """Two texts are linked if their sets of ``words`` consecutive words have a similarity of ``threshold`` or more.
 
     Every reported link is exact. A pair just at the threshold is found with probability ``recall``, and a more
@@ -33,12 +30,8 @@ class JoinSettings:
     and about how many documents and shingles a block has.
     """
 
-    threshold: float = 0.8
-    words: int = 5
     recall: float = 0.999999
     bucket_sets: int = 256
-    block_docs: int = 512
-    block_shingles: int = 500_000
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.words > 0 and self.bucket_sets > 0):
@@ -78,8 +71,8 @@ def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     with Workspace(docs.sparkSession) as workspace:
         sets = workspace.save(_distinct_sets(texts, settings.words))
         links = candidate_links(sets, Odds(settings.threshold, settings.recall), settings.bucket_sets, workspace)
-        members = workspace.save(_blocks(connected_components(links, workspace), sets, settings))
-        compared = workspace.save(_compare_blocks(members, texts, settings))
+        members = workspace.save(_members(connected_components(links, workspace), sets, settings))
+        compared = workspace.save(links_within_groups(workspace.save(_with_texts(members, texts)), settings, workspace))
         return keep(_classes(sets, compared, connected_components(compared.select("node", "other"), workspace)))
 
 
@@ -93,34 +86,21 @@ def _distinct_sets(texts: DataFrame, words: int) -> DataFrame:
     return distinct.where("sketch.size > 0").select(node, "key", "doc_id", "copies", "sketch.*")
 
 
-def _blocks(components: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that are in a ``group``, each dealt to a ``block`` of as many ``blocks`` as its group needs."""
+def _members(components: DataFrame, sets: DataFrame, comparison: Comparison) -> DataFrame:
+    """The sets that are in a ``group``, each with the number of ``blocks`` that its group fills."""
     roots = components.select(F.col("root").alias("node"), "root").distinct()
     members = components.unionByName(roots).withColumnRenamed("root", "group")
     members = members.join(sets.select("node", "key", "doc_id", "copies", "size"), "node")
-    needed = F.ceil(F.greatest(F.count("*") / settings.block_docs, F.sum("size") / settings.block_shingles))
-    members = skew_safe_join(members, members.groupBy("group").agg(needed.alias("blocks")), ["group"])
-    return members.withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-
-
-def _compare_blocks(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each set and each block of its group: its ``links`` to rows there, and an ``other`` set that it reaches."""
+    groups = members.groupBy("group").agg(comparison.blocks_for(F.col("size")).alias("blocks"))
+    return skew_safe_join(members, groups, ["group"])
 
-    def compare(tile: pa.Table) -> pa.Table:
-        nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        linked = similarities(*shingles_of(tile["text"].combine_chunks(), settings.words)) >= settings.threshold
-        linked &= nodes[:, None] != nodes if tile["low"][0] == tile["high"][0] else block[:, None] != block
-        other = nodes[lowest_linked(len(nodes), np.array(np.nonzero(np.triu(linked))))]
-        return pa.table({"node": nodes, "other": other, "links": linked @ copies}).filter(linked.any(axis=1))
 
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch each member's text from one of its rows. Most other texts are dropped before they are shuffled."""
     row = F.struct("key", "doc_id").alias("row")
-    wanted = members.select(row, "node", "copies", "group", "block", "blocks")
+    wanted = members.select(row, "node", "copies", "group", "blocks")
     their_texts = sieve(texts.select(row, "text"), wanted, ["row"])[0].dropDuplicates(["row"])
-    paired = their_texts.join(never_broadcast(wanted), "row")
-    paired = paired.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    tiles = paired.select("group", low, high, "block", "node", "copies", "text").groupBy("group", "low", "high")
-    return tiles.applyInArrow(compare, "node bigint, other bigint, links bigint")
+    return their_texts.join(never_broadcast(wanted), "row").drop("row")
 
 
 def _classes(sets: DataFrame, compared: DataFrame, components: DataFrame) -> DataFrame:

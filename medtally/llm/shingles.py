@@ -51,14 +51,23 @@ def sample_tokens(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(lowest.T)
 
 
-def similarities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of every two sets, from the product of their incidence matrix with itself."""
+def distinct_sets(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Each text's shingles in order, without repeats."""
+    ordered = (np.sort(hashes[start:stop]) for start, stop in zip(offsets[:-1], offsets[1:]))
+    return [own[run_offsets(own)[:-1]] for own in ordered]
+
+
+def similarities(hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+    """The Jaccard similarity of every two sets, from the product of their incidence matrix with itself.
+
+    Given their true ``sizes``, the sets may be stated as their symmetric differences from any one common set.
+    """
     count = len(offsets) - 1
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], owners_of(offsets)[order]
     once = run_offsets(hashes, owners)[:-1]
     hashes, owners = hashes[once], owners[once]
-    sizes = np.bincount(owners, minlength=count)
+    stated = np.bincount(owners, minlength=count)
 
     holders = np.diff(run_offsets(hashes))
     owners, starts = owners[np.repeat(holders > 1, holders)], offsets_of(holders[holders > 1])
@@ -68,5 +77,8 @@ def similarities(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         incidence = np.zeros((count, len(columns) - 1), np.float32)
         incidence[owners[columns[0] : columns[-1]], owners_of(columns)] = 1
         shared += incidence @ incidence.T
-    np.fill_diagonal(shared, sizes)
-    return shared / np.maximum(sizes[:, None] + sizes - shared, 1)
+    np.fill_diagonal(shared, stated)
+
+    sizes = stated if sizes is None else sizes
+    both, apart = sizes[:, None] + sizes, stated[:, None] + stated - 2 * shared
+    return (both - apart) / np.maximum(both + apart, 1)

@@ -7,8 +7,9 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from medtally.llm import queries
+from medtally.llm import group_links, queries
 from medtally.llm.chosen_path import Odds
 from medtally.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_classes
 from medtally.llm.shingles import sample_tokens, shingles_of, similarities
@@ -72,6 +73,20 @@ def test_all_links_are_found(spark, settings):
     assert sorted(result.collect()) == brute_force(rows, settings.threshold, settings.words)
 
 
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    rim_links, rim_sizes = group_links._rim_links, []
+
+    def watched(members, threshold):
+        rim_sizes.append(members.where("NOT in_core").count())
+        return rim_links(members, threshold)
+
+    monkeypatch.setattr(group_links, "_rim_links", watched)
+    page = prose(60, "page")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{page} no. "), "id").alias("text"))
+    assert jaccard_classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
+    assert rim_sizes == [0]
+
+
 def test_odd_rows(spark):
     long, nine = prose(300_000, "long"), words(9, "nine")
     expected = [
