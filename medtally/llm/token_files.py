@@ -130,7 +130,12 @@ def _write_drafts(texts: DataFrame, folder: str, definition: str, end_id: int) -
 
 def _rank_tokens(drafts: DataFrame) -> pa.Table:
     """The ids that occur, commonest first; of ties, the lower. There is at most a row per id of the vocabulary."""
-    counts = drafts.select(F.posexplode("counts").alias("token_id", "count")).where("count > 0")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((row.values.to_numpy() for batch in batches for row in batch["counts"]), np.zeros(1, np.int64))
+        yield pa.record_batch({"token_id": np.arange(len(counts), dtype=np.int32), "count": counts}).filter(counts > 0)
+
+    counts = drafts.select("counts").mapInArrow(add_up, "token_id int, count bigint")
     ranks = counts.groupBy("token_id").agg(F.sum("count").alias("occurrences")).toArrow()
     ranks = ranks.sort_by([("occurrences", "descending"), ("token_id", "ascending")])
     return ranks.add_column(0, "rank", [np.arange(len(ranks), dtype=np.int32)])
