@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import os
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from medtally.llm.arrays import raw_bytes
+from medtally.llm.arrays import lists, offsets_of, raw_bytes
 from medtally.llm.chunks import ChunkTable, cut_chunks
 
 # What a byte can be known to be, as bits.
@@ -19,6 +21,8 @@ _ALPHANUMERIC, _PUNCTUATION, _SPACE, _LINE_BREAK, _STARTS_VISIBLE = 1, 2, 4, 8,
 # First bytes of the white space characters beyond ASCII.
 _MAY_START_SPACE = b"\xc2\xe1\xe2\xe3"
 
+_CHUNKS_PER_CALL = 128
+
 
 class TextEncoder:
     """Gives the ids that the library gives each whole text, without special tokens added, padding or truncation.
@@ -33,8 +37,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._classes = _byte_classes(json.loads(definition))
-        self._table = ChunkTable(self._encode)
+        parsed = json.loads(definition)
+        self._classes, self._token_bytes = _byte_classes(parsed), _token_lengths(parsed)
+        self._table = ChunkTable(self._encode_each if self._token_bytes is None else self._encode_together)
 
     def ids_of(self, texts: pa.Array) -> pa.Array:
         """One list of ids per text."""
@@ -51,24 +56,46 @@ class TextEncoder:
         starts_chunk[1:] |= pairs(_LINE_BREAK, _STARTS_VISIBLE) | pairs(_ALPHANUMERIC, _PUNCTUATION)
         return self._table.ids_of(cut_chunks(data, offsets, starts_chunk))
 
-    def _encode(self, chunks: list[str]) -> list[list[int]]:
+    def _encode_each(self, chunks: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
+    def _encode_together(self, chunks: list[str]) -> pa.Array:
+        """A call costs as much as a word, so many chunks share one, and their ids are parted again by length."""
+        calls = [chunks[first : first + _CHUNKS_PER_CALL] for first in range(0, len(chunks), _CHUNKS_PER_CALL)]
+        encodings = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), raw_bytes(pa.array(chunks))[1]))
 
-def _byte_classes(definition: dict) -> bytes:
-    """The class of each byte. Where a cut could change the ids, bytes get none, and so there is no cut."""
+
+def _splits_by_pattern(definition: dict) -> bool:
+    """Whether a tokenizer leaves all bytes as they are, and splits them by the byte-level pattern alone."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    reserved = set("".join(token["content"] for token in added).encode())
-    splits_by_pattern = (
+    return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not reserved & set(b" \n")
+        and not any(set(token["content"]) & set(" \n") for token in added)
     )
-    classes = np.zeros(256, np.uint8)
-    if splits_by_pattern:
+
+
+def _token_lengths(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, if every byte of a text is sure to be in exactly one token."""
+    model = definition["model"]
+    is_plain = model.get("type") == "BPE" and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+    if not (_splits_by_pattern(definition) and is_plain and model["vocab"].keys() >= set(ByteLevel.alphabet())):
+        return None
+    by_id = {number: len(token) for token, number in model["vocab"].items()}
+    by_id |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([by_id.get(number, 0) for number in range(max(by_id) + 1)])
+
+
+def _byte_classes(definition: dict) -> bytes:
+    """The class of each byte. Where a cut could change the ids, bytes get none, and so there is no cut."""
+    classes, added = np.zeros(256, np.uint8), definition["added_tokens"]
+    if _splits_by_pattern(definition):
+        reserved = set("".join(token["content"] for token in added).encode())
         # An added token is taken out before the pattern applies, so blanks before it end their text.
         openers = {token["content"].encode()[0] for token in added}
         classes[list((string.ascii_letters + string.digits).encode())] |= _ALPHANUMERIC
