@@ -53,8 +53,8 @@ def top_products(
 
     with Workspace(spark) as workspace:
         shards = workspace.save(by_length.withColumn("shard", F.spark_partition_id()))
-        blocks = workspace.save(_usable(queries, number).distinct().withColumn("block", block))
-        among_longest = workspace.save(search(blocks.withColumn("shard", F.lit(0))))
+        blocks = workspace.save(_usable(queries, number).distinct().withColumns({"block": block, "shard": F.lit(0)}))
+        among_longest = workspace.save(search(blocks))
         among_others = search(_further_visits(blocks, among_longest.where(F.col("rank") == k), shards, shard_count))
         return keep(_best(among_longest.unionByName(among_others), k))
 
