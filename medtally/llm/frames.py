@@ -18,6 +18,8 @@ from medtally.sources.staging import Staging
 
 Built = TypeVar("Built")
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_800_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleanup_lock = threading.Lock()
 _cleanup_users: Counter[SparkSession] = Counter()
@@ -42,11 +44,19 @@ def unused_name() -> str:
 def per_text(
     work: Callable[[pa.Array], pa.Array], returns: str, text: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
-    """Apply ``work`` to a column of texts without nulls, about ``slice_bytes`` of them at a time."""
+    """Apply ``work`` to a column of texts without nulls, about ``slice_bytes`` of them at a time.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given a small one. Spark's default
+    is 64 MB, and the JVM and every worker keep a few copies of a batch outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, _BATCH_BYTES)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(work, text_slices(texts, slice_bytes))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, returns)(text)
 
