@@ -7,13 +7,15 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Collection, Iterator
+import zlib
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-MAX_COLUMNS = 16_384
-SMALL_MEMBER_BYTES = 1 << 20
+MAX_COLUMNS, MAX_ROWS = 16_384, 1_048_576
 
 # The built-in number formats that show a date or time.
 _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
@@ -21,6 +23,15 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_CODES = re.compile("[dmyhs]", re.IGNORECASE)
 _LAST_CELL = re.compile(r"([A-Za-z]{1,3})\$?([0-9]{1,9})\Z")
 
+# A cell, a range of columns or a range of rows in a formula; or else quoted or bracketed text, which has none.
+_COLUMN, _ROW = r"\$?[A-Z]{1,3}", r"\$?[0-9]{1,7}"
+_REFERENCE = re.compile(
+    rf"""  "[^"]*" | '[^']*' | \[[^\]]*\]
+    | (?<![\w.$]) ({_COLUMN}{_ROW} | {_COLUMN}:{_COLUMN} | {_ROW}:{_ROW}) (?![\w.(!\[])""",
+    re.VERBOSE,
+)
+_COORDINATE = re.compile(f"{_COLUMN}|{_ROW}")
+
 Cell = tuple[str, str | None]
 
 
@@ -36,6 +47,29 @@ class Row(NamedTuple):
     unsaved_formulas: int
 
 
+class SharedStrings:
+    """A workbook's table of strings, in about as much memory as it takes in the compressed file.
+
+    Strings are numbered as they are first used, so a sheet seldom needs more than a few blocks of them at a time.
+    """
+
+    def __init__(self, strings: Iterable[str], block_chars: int = 1 << 16, open_blocks: int = 256) -> None:
+        self._starts, self._last_block = [0], []
+        packed, chars = [], 0
+        for string in strings:
+            self._last_block.append(string)
+            if (chars := chars + len(string) + 1) >= block_chars:
+                # XML cannot hold a zero character.
+                packed.append(zlib.compress("\0".join(self._last_block).encode(), 1))
+                self._starts.append(self._starts[-1] + len(self._last_block))
+                self._last_block, chars = [], 0
+        self._unpack = lru_cache(open_blocks)(lambda block: zlib.decompress(packed[block]).decode().split("\0"))
+
+    def __getitem__(self, number: int) -> str:
+        block = bisect_right(self._starts, number) - 1
+        return (self._last_block if number >= self._starts[-1] else self._unpack(block))[number - self._starts[block]]
+
+
 class Workbook:
     """An xlsx file. With ``saved_results`` a formula reads as the value saved with it, not as its text."""
 
@@ -55,7 +89,7 @@ class Workbook:
 
         parts, members = dict(self._links.values()), set(self._archive.namelist())
         strings, styles = parts.get("sharedStrings", "xl/sharedStrings.xml"), parts.get("styles", "xl/styles.xml")
-        self._strings = [_joined_runs(item) for item in self._stream(strings, "si")] if strings in members else []
+        self._strings = SharedStrings(map(_joined_runs, self._stream(strings, "si") if strings in members else ()))
         self._date_styles = _date_styles(self._archive.read(styles)) if styles in members else set()
 
     def rows(self, sheet_names: Collection[str]) -> Iterator[Row]:
@@ -66,33 +100,37 @@ class Workbook:
                 yield from self._sheet_rows(name, self._links[link][1])
 
     def _sheet_rows(self, name: str, path: str) -> Iterator[Row]:
-        extent, row_no, seen = (None, None), 0, set()
+        extent, row_no, seen, shared_formulas = None, 0, set(), {}
         for element in self._stream(path, "dimension", "row"):
             if element.tag.endswith("dimension"):
-                if last := _LAST_CELL.search(element.get("ref", "")):
-                    extent = int(last[2]), _column_number(last[1])
+                extent = extent or _extent(element)
                 continue
+            # A sheet that has declared no extent before its rows may yet do so after them.
+            extent = extent or _extent(next(self._stream(path, "dimension", dropping=["row"]), None))
             row_no = int(element.get("r") or row_no + 1)
             if not 0 < row_no < 2**31 or row_no in seen:
                 raise ValueError(f"sheet {name!r} has a misnumbered row {row_no}")
             seen.add(row_no)
-            cells, formulas, unsaved = self._cells(element)
+            cells, formulas, unsaved = self._cells(element, row_no, shared_formulas)
             if cells:
                 yield Row(name, row_no, *extent, cells, formulas, unsaved)
 
-    def _cells(self, row: Element) -> tuple[list[Cell | None], int, int]:
+    def _cells(self, row: Element, row_no: int, shared_formulas: dict) -> tuple[list[Cell | None], int, int]:
         namespace = _namespace(row)
         cells: list[Cell | None] = []
         col_no = formulas = unsaved = 0
         for element in row.findall(namespace + "c"):
             letters = element.get("r", "").rstrip("0123456789")
             col_no = self._column(letters) if letters else col_no + 1
-            cell, formula = self._value(element, namespace), element.findtext(namespace + "f")
+            cell, formula = self._value(element, namespace), element.find(namespace + "f")
             if formula is not None:
                 formulas += 1
                 unsaved += cell is None
-                # An unsaved result is blank, yet still counts towards the extent of the sheet.
-                cell = (cell or ("formula", None)) if self._saved_results else ("formula", "=" + formula)
+                if self._saved_results:
+                    # An unsaved result is blank, yet still counts towards the extent of the sheet.
+                    cell = cell or ("formula", None)
+                else:
+                    cell = "formula", "=" + _formula_text(formula, row_no, col_no, shared_formulas)
             if cell is not None:
                 cells.extend([None] * (col_no - len(cells)))
                 cells[col_no - 1] = cell
@@ -149,21 +187,51 @@ class Workbook:
             for link in links
         }
 
-    def _stream(self, path: str, *names: str) -> Iterator[Element]:
-        """The elements with the given names. A large member is never in memory whole."""
-        if self._archive.getinfo(path).file_size <= SMALL_MEMBER_BYTES:
-            root = ElementTree.fromstring(self._archive.read(path))
-            yield from (element for name in names for element in root.iter(_namespace(root) + name))
-            return
-        wanted: dict[str, bool] = {}
+    def _stream(self, path: str, *names: str, dropping: Iterable[str] = ()) -> Iterator[Element]:
+        """The elements of a member's own namespace with these names. They, and those it is ``dropping``, are not kept."""
+        namespace = self._namespace_of(path)
+        is_wanted = {namespace + name: name in names for name in (*names, *dropping)}
         with self._archive.open(path) as member:
             for _, element in ElementTree.iterparse(member):
-                if (tag := element.tag) not in wanted:
-                    wanted[tag] = _local_name(tag) in names
-                if wanted[tag]:
-                    yield element
+                if element.tag in is_wanted:
+                    if is_wanted[element.tag]:
+                        yield element
                     element.clear()
 
+    def _namespace_of(self, path: str) -> str:
+        parser = ElementTree.XMLPullParser(["start"])
+        with self._archive.open(path) as member:
+            while opening := member.read(256):
+                parser.feed(opening)
+                for _, root in parser.read_events():
+                    return _namespace(root)
+        parser.close()
+        return _namespace(next(parser.read_events())[1])
+
+
+def _extent(dimension: Element | None) -> tuple[int | None, int | None]:
+    last = None if dimension is None else _LAST_CELL.search(dimension.get("ref", ""))
+    return (int(last[2]), _column_number(last[1])) if last else (None, None)
+
+
+def _formula_text(formula: Element, row_no: int, col_no: int, shared: dict[str, tuple[str, int, int]]) -> str:
+    """A cell's formula. Of a filled range only the first cell spells it out, and the others are worked out from that."""
+    text, number = formula.text or "", formula.get("si")
+    if text and number is not None:
+        shared[number] = text, row_no, col_no
+    if text or number not in shared:
+        return text
+    text, first_row, first_col = shared[number]
+
+    def moved(match: re.Match) -> str:
+        if match[0].isdigit():
+            return str((int(match[0]) + row_no - first_row - 1) % MAX_ROWS + 1)
+        if match[0].isalpha():
+            return _column_letters((_column_number(match[0]) + col_no - first_col - 1) % MAX_COLUMNS + 1)
+        return match[0]
+
+    return _REFERENCE.sub(lambda found: _COORDINATE.sub(moved, found[1]) if found[1] else found[0], text)
+
 
 def _date_styles(stylesheet: bytes) -> set[str]:
     """The numbers of the cell styles that show a number as a date."""
@@ -187,6 +255,11 @@ def _column_number(letters: str) -> int:
     return sum((int(letter, 36) - 9) * 26**place for place, letter in enumerate(reversed(letters)))
 
 
+def _column_letters(number: int) -> str:
+    before, last = divmod(number - 1, 26)
+    return (_column_letters(before) if before else "") + chr(ord("A") + last)
+
+
 def _date_text(moment: datetime.datetime) -> str:
     return moment.replace(tzinfo=None).isoformat(" ", "seconds")
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from medtally.sources.workbooks import decode_workbooks, workbook_cells
-from medtally.sources.xlsx import SMALL_MEMBER_BYTES, Workbook
+from medtally.sources.xlsx import SharedStrings, Workbook
 from medtally.tables import INBOX_FILES
 from tests.support.building import Declared, Formula, as_cell, package, workbook
 from tests.support.comparing import values
@@ -80,11 +80,42 @@ def test_cells_beyond_the_declared_extent_are_kept():
 
 
 def test_a_large_sheet_is_streamed_with_the_same_result():
-    sheet = {row_no: [row_no, "text"] for row_no in range(1, SMALL_MEMBER_BYTES // 100)}
+    sheet = {row_no: [row_no, "text"] for row_no in range(1, 11_000)}
     rows = list(Workbook(workbook({"S": Declared(sheet, 5, 2)})).rows(["S"]))[1:]
     assert rows == [("S", row_no, 5, 2, list(map(as_cell, row)), 0, 0) for row_no, row in sheet.items()]
 
 
+@pytest.mark.parametrize("padding", [0, 2 << 20])
+def test_a_sheet_reads_alike_at_any_size(padding):
+    rows = '<row r="2"><c><v>2</v></c></row><row r="1"><c><v>1</v></c></row>'
+    control = '<controls xmlns:xdr="urn:drawing"><xdr:row>1</xdr:row></controls>'
+    content = package({"S": f'<sheetData>{rows}</sheetData>{" " * padding}{control}<dimension ref="A1:C7"/>'})
+    assert [row[1:4] for row in Workbook(content).rows(["S"])] == [(0, None, None), (2, 7, 3), (1, 7, 3)]
+
+
+@pytest.mark.parametrize(
+    ("first", "filled"),
+    [
+        ("SUM(D9:Z20)*$A1+B$2-$C$3", "SUM(E11:AA22)*$A3+C$2-$C$3"),
+        ("SUM(A:$B,1:$2)", "SUM(B:$B,3:$2)"),
+        ("LOG10(A1)&\"A1\"&'Q1 A1'!A1&FY23!A1&1E5&Table1[A1]", "LOG10(B3)&\"A1\"&'Q1 A1'!B3&FY23!B3&1E5&Table1[A1]"),
+    ],
+)
+def test_a_shared_formula_moves_its_relative_references(first, filled):
+    rows = f'<row r="1"><c r="B1"><f t="shared" si="0" ref="B1:C3">{first.replace("&", "&amp;")}</f></c></row>'
+    rows += '<row r="3"><c r="C3"><f t="shared" si="0"/></c></row>'
+    read = list(Workbook(package({"S": f"<sheetData>{rows}</sheetData>"})).rows(["S"]))
+    assert [row.cells[-1] for row in read[1:]] == [("formula", f"={first}"), ("formula", f"={filled}")]
+
+
+def test_shared_strings_come_back_from_their_blocks_in_any_order():
+    strings = [f"é{number}" * (number % 5) for number in range(500)]
+    table, order = SharedStrings(strings, block_chars=40, open_blocks=2), random.Random(0).sample(range(500), 500)
+    assert [table[number] for number in order] == [strings[number] for number in order]
+    with pytest.raises(IndexError):
+        table[500]
+
+
 TEXTS = st.text(st.characters(codec="utf-8", exclude_categories=["Cc", "Cn"]) | st.sampled_from("\t\n\r"))
 VALUES = TEXTS | st.integers() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False)
 ROWS = st.builds(lambda first, last: [*first, last], st.lists(st.none() | VALUES, max_size=30), VALUES)
