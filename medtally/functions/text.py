@@ -27,8 +27,12 @@ def clean_label(text: Column | str) -> Column:
 
 
 def month_label(text: Column | str) -> Column:
-    """A month as it is stored: ``' JAN'`` becomes ``'Jan'``."""
-    return F.initcap(strip(text))
+    """A month as it is stored: ``' JAN'`` becomes ``'Jan'``. Each word starts in upper case, not in title case."""
+
+    def capitalised(word: Column) -> Column:
+        return F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
+
+    return F.array_join(F.transform(F.split(F.lower(strip(text)), " "), capitalised), " ")
 
 
 def stored_key(text: Column | str) -> Column:

@@ -56,6 +56,7 @@ def test_labels_halve_their_spaces_once(spark):
 
 def test_month_labels(spark):
     check(spark, text.month_label, {" JAN\t": "Jan", "jan.feb": "Jan.feb", "a b": "A B", " ": "", "1ST": "1st"})
+    check(spark, text.month_label, {"ǆa": "Ǆa", "ﬁn": "FIn", "a  b": "A  B", None: None})
 
 
 def test_only_numbers_lose_their_decimals(spark):
