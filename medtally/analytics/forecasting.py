@@ -20,17 +20,17 @@ from medtally.sources.staging import materialize
 
 LEVEL_MONTHS = 12
 ACTIVE_MONTHS = 3
-MIN_EXAMPLES = 30
 
 _SITUATION = ("cover_band", "used_none", "months_ahead")
 
 
-def forecast_consumption(drug_totals: DataFrame, month: datetime.date) -> DataFrame:
+def forecast_consumption(drug_totals: DataFrame, month: datetime.date, min_examples: int = 30) -> DataFrame:
     """Forecast ``month`` for every series with a consumption figure in the three months before it.
 
     The forecast is the series' level times a factor learnt for its situation: how much cover it had,
     whether it last used nothing, and how old that news is. A facility without stock, for one, is learnt
-    to dispense nothing. Each factor is a median, since the aim is a small absolute error in logs.
+    to dispense nothing. Each factor is a median, since the aim is a small absolute error in logs. A
+    situation that was seen fewer than ``min_examples`` times has the factor 1.
     """
     target, series = month_index_of(month), by_month(*SERIES)
     is_recent = F.col("month") >= target - ACTIVE_MONTHS
@@ -48,7 +48,7 @@ def forecast_consumption(drug_totals: DataFrame, month: datetime.date) -> DataFr
     factors = (
         history.where((F.col("next.month") < target) & (F.col("next.consumption") >= 0) & (F.col("level") > 0))
         .groupBy(*_SITUATION)
-        .agg(F.when(F.count("*") >= MIN_EXAMPLES, F.median(seen_ratio)).alias("factor"))
+        .agg(F.when(F.count("*") >= min_examples, F.median(seen_ratio)).alias("factor"))
     )
     forecast = F.expm1(F.col("level") * F.coalesce("factor", F.lit(1.0)))
     # There are at most 48 situations: 8 bands, 2 flags and 3 distances.

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from medtally.analytics.figures import patient_figures
+from medtally.operators.joins import skew_safe_join
+from medtally.operators.ordering import with_running_sum
 from medtally.sources.staging import materialize
 
-MAX_REGIMENS = 1_024
-
 
 def segment_facilities(patient_totals: DataFrame, year: int, segments: int = 4, starts: int = 3) -> DataFrame:
     """Give each facility with patients in ``year`` a segment, by k-means on its regimens' shares.
@@ -30,8 +31,7 @@ def segment_facilities(patient_totals: DataFrame, year: int, segments: int = 4,
 def regimen_shares(patient_totals: DataFrame, year: int) -> DataFrame:
     """Each facility's ``patient_months`` in a year, and their shares by regimen as the vector ``mix``.
 
-    Every regimen has its own place in the vector, unless there are more than ``MAX_REGIMENS`` of them;
-    then they are hashed onto that many places.
+    Every regimen has its own place in the vector, which is sparse, so a facility takes room only for its own.
     """
     yearly = materialize(
         patient_figures(patient_totals.where(F.col("period_year") == year))
@@ -39,22 +39,19 @@ def regimen_shares(patient_totals: DataFrame, year: int) -> DataFrame:
         .groupBy("facility_id", "regimen_id")
         .agg(F.sum("patients").alias("patients"))
     )
-    regimens = sorted(row[0] for row in yearly.select("regimen_id").distinct().take(MAX_REGIMENS + 1))
-    if 0 < len(regimens) <= MAX_REGIMENS:
-        width, place = len(regimens), F.array_position(F.lit(regimens), F.col("regimen_id"))
-    else:
-        width, place = MAX_REGIMENS, F.pmod(F.xxhash64("regimen_id"), MAX_REGIMENS) + 1
-    shares = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda number: F.coalesce(F.try_element_at("by_place", number), F.lit(0)) / F.col("patient_months"),
-    )
-    return (
-        yearly.groupBy("facility_id", place.alias("place"))
-        .agg(F.sum("patients").alias("patients"))
+    places = with_running_sum(yearly.select("regimen_id").distinct(), [], ["regimen_id"], F.lit(1), "place")
+    entry = F.struct((F.col("place") - 1).cast("int").alias("place"), "patients")
+    by_facility = (
+        skew_safe_join(yearly, places, ["regimen_id"])
         .groupBy("facility_id")
-        .agg(
-            F.sum("patients").alias("patient_months"),
-            F.map_from_entries(F.collect_list(F.struct("place", "patients"))).alias("by_place"),
-        )
-        .select("facility_id", "patient_months", array_to_vector(shares).alias("mix"))
+        .agg(F.sum("patients").alias("patient_months"), F.sort_array(F.collect_list(entry)).alias("entries"))
     )
+    shares = F.transform("entries.patients", lambda patients: patients / F.col("patient_months"))
+    mix = _sparse_vector(places.count(), F.col("entries.place"), shares)
+    return by_facility.select("facility_id", "patient_months", mix.alias("mix"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """No built-in function makes a sparse vector, but one can be read from the JSON of its fields."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT())).vector

@@ -1,8 +1,12 @@
-"""Looking back one row within groups of any size."""
+"""Window functions for groups of any size.
+
+A window sends a whole group to one task. Here the rows are cut into even ranges of their order instead, and
+each range is handed what it needs to know of the ranges before it. No column of a group may be null.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,15 +18,47 @@ from medtally.sources.staging import materialize
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add ``value`` of the group's previous row as ``name``. Neither it nor the group may be null.
-
-    This is ``lag`` without sending a whole group to one task. The rows are cut into even ranges of
-    their order, and each range is handed the last value of the range before it.
-    """
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    """Add ``value`` of the group's previous row as ``name``. It may not be null."""
+    ranged = _in_ranges(rows, group, order)
     piece = [*group, "_range"]
     ends = ranged.groupBy(piece).agg(F.max_by(value, F.struct(*order)).alias("_last"))
     end_before = F.lag("_last").over(Window.partitionBy(*group).orderBy("_range"))
     handed = ranged.join(never_broadcast(ends.select(*piece, end_before.alias("_handed"))), piece, "left")
     previous = F.coalesce(F.lag(value).over(Window.partitionBy(piece).orderBy(*order)), F.col("_handed"))
     return handed.withColumn(name, previous).drop("_range", "_handed")
+
+
+def with_running_sum(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add as ``name`` the sum of ``value``, which may not be null, over the group's rows up to this one."""
+    return _running(rows, group, order, {name: value}, F.sum, lambda own, before: own + F.coalesce(before, F.lit(0)))
+
+
+def with_running_least(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **values: Column
+) -> DataFrame:
+    """Add under each name the least of its value over the group's rows up to this one. Nulls are passed over."""
+    return _running(rows, group, order, values, F.min, F.least)
+
+
+def _running(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    values: dict[str, Column],
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    ranged, piece = _in_ranges(rows, group, order), [*group, "_range"]
+    totals = ranged.groupBy(piece).agg(*(aggregate(value).alias(name) for name, value in values.items()))
+    earlier_ranges = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(aggregate(name).over(earlier_ranges).alias(name) for name in values))
+    handed = ranged.join(never_broadcast(totals.select(*piece, before.alias("_handed"))), piece)
+    so_far = Window.partitionBy(piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    added = {name: combine(aggregate(value).over(so_far), F.col("_handed")[name]) for name, value in values.items()}
+    return handed.withColumns(added).drop("_range", "_handed")
+
+
+def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    return materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))

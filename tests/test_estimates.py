@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from medtally.analytics.segments import MAX_REGIMENS, regimen_shares
+from medtally.analytics.segments import regimen_shares
 from medtally.analytics.sketches import dispensing_facilities
 from medtally.audits.labels import frequent_bad_values
 from medtally.queries import quality, supply
@@ -155,12 +155,13 @@ def test_equal_mixes_share_a_segment_even_if_there_are_too_few_for_four(spark, t
     assert values(result) == [(1, 3, 0), (2, 6, 0), (3, 9, 0)]
 
 
-def test_very_many_regimens_share_a_mix_of_fixed_width(spark):
-    facts = spark.range(3 * MAX_REGIMENS).selectExpr(
-        "id % 2 AS facility_id", "id AS regimen_id", "2022 AS period_year", "'Jan' AS period_month", "1 AS total"
+def test_each_of_very_many_regimens_has_a_place_of_its_own(spark):
+    facts = spark.range(6_000).selectExpr(
+        "id % 2 AS facility_id", "7 * id AS regimen_id", "2022 AS period_year", "'Jan' AS period_month", "1 AS total"
     )
-    mixes = [row.mix.toArray() for row in regimen_shares(facts, 2022).collect()]
-    assert [(len(mix), mix.sum()) for mix in mixes] == [(MAX_REGIMENS, pytest.approx(1))] * 2
+    mixes = {row.facility_id: row.mix for row in regimen_shares(facts, 2022).collect()}
+    found = [(mixes[n].size, mixes[n].indices.tolist(), set(mixes[n].values)) for n in (0, 1)]
+    assert found == [(6_000, list(range(n, 6_000, 2)), {1 / 3_000}) for n in (0, 1)]
 
 
 def test_without_history_the_risk_is_even_and_the_forecast_is_the_only_figure(spark, tmp_path):
