@@ -85,6 +85,17 @@ def months_ago(figure: str, months: int, series: WindowSpec) -> Column:
     return F.max(figure).over(series.rangeBetween(-months, -months))
 
 
+def with_latest(figures: DataFrame, figure: Column, count: int) -> DataFrame:
+    """Add the sum (``packs``) and the number (``months``) of a series' latest ``count`` values of ``figure``.
+
+    They are from each row's month or any earlier one, however old. Nulls are no values.
+    """
+    numbered = figures.withColumn("_values_so_far", F.count(figure).over(by_month(*SERIES)))
+    latest = Window.partitionBy(*SERIES).orderBy("_values_so_far").rangeBetween(1 - count, 0)
+    added = {"packs": F.sum(figure).over(latest), "months": F.count(figure).over(latest)}
+    return numbered.withColumns(added).drop("_values_so_far")
+
+
 def as_date(month: str = "month", name: str = "month_start") -> Column:
     """A month index as the first day of that month."""
     return month_start(F.col(month)).alias(name)

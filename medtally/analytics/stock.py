@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.analytics.figures import SERIES, as_date, by_month, drug_figures, months_ago, national_figures
+from medtally.analytics.figures import (
+    SERIES,
+    as_date,
+    by_month,
+    drug_figures,
+    months_ago,
+    national_figures,
+    with_latest,
+)
 from medtally.functions.numbers import ratio
 
 RECENT_MONTHS = 3
@@ -24,24 +32,15 @@ def resupply_quantities(
 ) -> DataFrame:
     """The packs that would bring each facility's latest stock of a drug up to some months of demand.
 
-    Demand is the mean consumption of the recent months that ended with stock in hand. What a facility
-    dispenses while it is out says nothing about what it needs.
+    Demand is the mean consumption of the latest ``recent_months`` that ended with stock in hand, however
+    long ago. What a facility dispenses while it is out says nothing about what it needs.
     """
-    series = by_month(*SERIES)
-    recent = series.rangeBetween(1 - recent_months, 0)
     demand = F.when((F.col("stock") > 0) & (F.col("consumption") >= 0), F.col("consumption"))
     wanted = F.ceil(ratio(months_to_hold * F.col("packs"), "months"))
     shortfall = F.when(F.col("months") > 0, F.greatest(wanted - F.greatest("stock", F.lit(0)), F.lit(0)))
     return (
-        drug_figures(drug_totals)
-        .where(F.isnotnull("stock"))
-        .withColumns(
-            {
-                "packs": F.sum(demand).over(recent),
-                "months": F.count(demand).over(recent),
-                "is_latest": F.lead("month").over(series).isNull(),
-            }
-        )
+        with_latest(drug_figures(drug_totals).where(F.isnotnull("stock")), demand, recent_months)
+        .withColumn("is_latest", F.lead("month").over(by_month(*SERIES)).isNull())
         .where("is_latest")
         .select(*SERIES, as_date(), "stock", ratio("packs", "months").alias("demand"), shortfall.alias("order_packs"))
     )

@@ -1,9 +1,13 @@
--- The packs that bring each latest stock up to three months of the demand of the last six.
+-- The packs that bring each latest stock up to three months of the demand of its last six stocked months.
 -- uses: drug_figures
 WITH latest AS (
     SELECT facility_id, drug_id, month_start, stock FROM drug_figures
     WHERE stock IS NOT NULL
     QUALIFY month_start = max(month_start) OVER (PARTITION BY facility_id, drug_id)
+), stocked AS (
+    SELECT * FROM drug_figures
+    WHERE stock > 0 AND consumption >= 0
+    QUALIFY row_number() OVER (PARTITION BY facility_id, drug_id ORDER BY month_start DESC) <= 6
 )
 SELECT l.*, avg(f.consumption) AS demand,
     IF(
@@ -12,6 +16,5 @@ SELECT l.*, avg(f.consumption) AS demand,
         NULL
     )::BIGINT AS order_packs
 FROM latest l
-LEFT JOIN drug_figures f ON f.facility_id = l.facility_id AND f.drug_id = l.drug_id
-    AND date_diff('month', f.month_start, l.month_start) < 6 AND f.stock > 0 AND f.consumption >= 0
+LEFT JOIN stocked f ON f.facility_id = l.facility_id AND f.drug_id = l.drug_id
 GROUP BY l.facility_id, l.drug_id, l.month_start, l.stock

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medtally.analytics import consumption, forecasting, patients, reporting, segments, sketches, stock
+from medtally.analytics import consumption, forecasting, patients, reporting, segments, sketches, stock, transfers
 from medtally.sources.store import read_table
 from medtally.tables import DRUG_TOTALS, FACILITY, NATIONAL_STOCK, PATIENT_TOTALS, REGIMEN, SUBCOUNTY, Table
 
@@ -23,6 +23,11 @@ def resupply_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.resupply_quantities(*_read(spark, data_dir, DRUG_TOTALS))
 
 
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which facilities should pass how many spare packs to those of their county that are out of the drug."""
+    return transfers.stock_transfers(*_read(spark, data_dir, DRUG_TOTALS, FACILITY, SUBCOUNTY))
+
+
 def national_months_of_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months of national use lie with the central store, the suppliers and the facilities."""
     return stock.national_months_of_stock(*_read(spark, data_dir, NATIONAL_STOCK, DRUG_TOTALS))
