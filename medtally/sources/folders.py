@@ -22,6 +22,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def create(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, hadoop_path = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]

@@ -11,18 +11,22 @@ behind that a reader sees, and a plan can write the table that it reads.
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Collection
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from medtally.sources import folders
-from medtally.sources.staging import fresh_folder
+from medtally.sources.staging import Staging, fresh_folder
 from medtally.tables import Table
 
 APPEND, REPLACE, REPLACE_PARTITIONS = "append", "replace", "replace_partitions"
 
+UPSERTS_BEFORE_COMPACTION = 16
+
 
 class Write(NamedTuple):
     """A finished write to a table."""
@@ -59,6 +63,8 @@ class Store:
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of ``table`` as they stand now, optionally only those of some partitions."""
         writes, plain = self._writes(table), self.plain_path(table)
+        if table.key:
+            return self._latest_rows(table, writes, partitions)
         paths, replaced = self._current_folders(table, writes, partitions)
         if any(write.mode == REPLACE for write in writes) or not folders.exists(self.spark, plain):
             if table.is_required and not writes:
@@ -71,6 +77,10 @@ class Store:
             first_rows = first_rows.where(~table.in_partitions(replaced))
         return first_rows.unionByName(self._scan(table, paths)) if paths else first_rows
 
+    def snapshot(self, table: Table, staging: Staging) -> DataFrame:
+        """The rows of ``table`` as they stand now, which later writes will not change. Files never do."""
+        return self.read(table)
+
     def added(self, table: Table, partitions: Collection[int] | None = None, after: int | None = None) -> DataFrame:
         """The current rows that were written after a version; by default all that went to ``folder``."""
         if after is None:
@@ -87,14 +97,15 @@ class Store:
         """Whether all rows that ``table`` had at version ``after`` are still as they were."""
         return all(write.mode == APPEND for write in self._writes(table) if write.version > after)
 
+    def replaced(self, table: Table, after: int = 0) -> set[int] | None:
+        """The partitions that were replaced after a version, or None if the whole table was."""
+        writes = [write for write in self._writes(table) if write.version > after and write.mode != APPEND]
+        return None if any(write.mode == REPLACE for write in writes) else self._current_folders(table, writes, ())[1]
+
     def plain_path(self, table: Table) -> str:
         """Where the rows lie that ``table`` started with, if it had any."""
         return f"{self.base or self.folder}/{table.name}.parquet"
 
-    def append_patterns(self, table: Table) -> list[str]:
-        """Patterns for the partition folders of all appends to ``table``, past and future."""
-        return [f"{root}/{table.name}/version=*/mode={APPEND}/*=*" for root in (self.base, self.folder) if root]
-
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, rows, APPEND)
 
@@ -102,39 +113,60 @@ class Store:
         """Make ``rows`` the whole table."""
         self._write(table, rows, REPLACE)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into; the others stay."""
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions that they fall into, and of any further ``partitions``."""
         if table.partitioning is None:
             raise ValueError(f"Table {table.name} has no partitions.")
-        self._write(table, rows, REPLACE_PARTITIONS)
+        self._write(table, rows, REPLACE_PARTITIONS, partitions)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Write the rows that change in a table with a key, and compact it before reads have many writes to open."""
+        self.append(table, rows)
+        if len(self._writes(table)) > UPSERTS_BEFORE_COMPACTION:
+            self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Gather many small writes into one, so that readers have fewer folders to look through."""
         if len(self._writes(table)) > 1:
             self.replace(table, self.read(table))
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        begun = map(_folder_value, folders.glob(self.spark, f"{self.folder}/{table.name}/version=*"))
-        path = f"{self.folder}/{table.name}/version={1 + max([self.version(table), *begun])}/mode={mode}"
+    def _write(self, table: Table, rows: DataFrame, mode: str, partitions: Collection[int] = ()) -> None:
+        version = 1 + max([self.version(table), *self._begun(self.folder, table)])
+        path = f"{self.folder}/{table.name}/version={version}/mode={mode}"
+        for partition in partitions:
+            folders.create(self.spark, f"{path}/{table.partitioning.name}={partition}")
         rows, levels = table.conform(rows), []
         if table.partitioning:
             levels = [table.partitioning.name]
             # Rebalancing splits a partition that holds most rows and merges the slivers of the others.
             rows = rows.withColumn(*levels, table.partitioning.value()).hint("rebalance", *levels)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(levels).parquet(path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").partitionBy(levels)
+        writer.mode("append" if partitions else "errorifexists").parquet(path)
 
-    def _finished(self, folder: str, table: Table) -> list[Write]:
-        markers = folders.glob(self.spark, f"{folder}/{table.name}/version=*/mode=*/_SUCCESS")
-        found = (re.fullmatch(r"(.*/version=(\d+)/mode=(\w+))/_SUCCESS", marker) for marker in markers)
-        return sorted(Write(int(match[2]), match[3], match[1]) for match in found)
+    def _begun(self, folder: str, table: Table) -> dict[int, str]:
+        return {_folder_value(path): path for path in folders.glob(self.spark, f"{folder}/{table.name}/version=*")}
 
     def _writes(self, table: Table) -> list[Write]:
-        """The finished writes that still matter: the last replacement and all that followed."""
-        own = self._finished(self.folder, table)
-        inherited = self._finished(self.base, table) if self.base else []
-        writes = [write for write in inherited if not own or write.version < own[0].version] + own
-        start = max((write.version for write in writes if write.mode == REPLACE), default=0)
-        return [write for write in writes if write.version >= start]
+        """The finished writes that still matter: the last replacement and all that followed. No other is opened."""
+        writes: list[Write] = []
+        for folder in filter(None, (self.folder, self.base)):
+            first_own = writes[0].version if writes else math.inf
+            for version, path in sorted(self._begun(folder, table).items(), reverse=True):
+                if version < first_own and (markers := folders.glob(self.spark, f"{path}/mode=*/_SUCCESS")):
+                    finished = markers[0].removesuffix("/_SUCCESS")
+                    writes.insert(0, Write(version, finished.rpartition("=")[2], finished))
+                    if writes[0].mode == REPLACE:
+                        return writes
+        return writes
+
+    def _latest_rows(self, table: Table, writes: list[Write], partitions: Collection[int] | None) -> DataFrame:
+        values = [name for name in table.columns if name not in table.key]
+        scans = [self._scan(table, self._current_folders(table, [write], partitions)[0]) for write in writes]
+        if len(scans) > 1:
+            rows = reduce(DataFrame.union, (scan.withColumn("_write", F.lit(n)) for n, scan in enumerate(scans)))
+            latest = rows.groupBy(*table.key).agg(F.max_by(F.struct(*values), "_write").alias("row"))
+            scans = [table.conform(latest.select(*table.key, "row.*"))]
+        return scans[0].dropna(how="all", subset=values) if scans else table.empty(self.spark)
 
     def _current_folders(
         self, table: Table, writes: list[Write], partitions: Collection[int] | None

@@ -97,9 +97,9 @@ def fail_on_write(store: Store, table_name: str, after_writing: bool = False) ->
     """The same store, except that a write to one table fails, either before or just after it is done."""
 
     class Failing(type(store)):
-        def _write(self, table, rows, mode):
+        def _write(self, table, *content):
             if table.name != table_name or after_writing:
-                super()._write(table, rows, mode)
+                super()._write(table, *content)
             if table.name == table_name:
                 raise Outage(table_name)
 
