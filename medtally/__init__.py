@@ -3,8 +3,9 @@
 from medtally.layouts import Layout
 from medtally.plans.checks import LoadOptions, ReportCheck
 from medtally.plans.ingest import drain_inbox
-from medtally.plans.journal import current_rejects, latest_entries
+from medtally.plans.journal import current_rejects, latest_entries, present_states
 from medtally.plans.loads import load_reports
+from medtally.plans.withdrawals import withdraw_files
 from medtally.session import build_session
 from medtally.sources.database import Database, DatabaseStore
 from medtally.sources.store import Store
@@ -22,5 +23,7 @@ __all__ = [
     "drain_inbox",
     "latest_entries",
     "load_reports",
+    "present_states",
     "start_ingestion",
+    "withdraw_files",
 ]

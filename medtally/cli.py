@@ -7,20 +7,27 @@ import tomllib
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medtally.layouts import STANDARD_LAYOUTS, Layout
+from medtally.layouts import STANDARD_LAYOUTS, Layout, sheet_names
 from medtally.plans.checks import LoadOptions
 from medtally.plans.ingest import drain_inbox
+from medtally.plans.journal import latest_entries, present_states
 from medtally.plans.publishing import export_consumption, publish_drug_series
 from medtally.plans.repairs import compact_store, drop_ambiguous_entries, merge_facilities
 from medtally.plans.summaries import refresh_summary
+from medtally.plans.withdrawals import withdraw_files
 from medtally.queries.catalogue import all_queries
 from medtally.session import build_session
 from medtally.sources.database import Database, DatabaseStore
+from medtally.sources.inbox import open_inbox
+from medtally.sources.staging import Staging
 from medtally.sources.store import Store
+from medtally.sources.workbooks import decode_workbooks
 from medtally.streaming.feeds import Pace
 from medtally.streaming.workbooks import start_ingestion
+from medtally.tables import DECODED_ROWS
 
 _SWITCHES = {
     "blank_as_zero": "count a blank measure cell as 0",
@@ -63,6 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--max-files", type=int, help="the most files in one batch")
     watch.set_defaults(run=_watch)
 
+    status = commands.add_parser("status", help="Show each loaded file's present status, and where it is filed.")
+    status.add_argument("store", help="the store's folder")
+    status.set_defaults(run=lambda arguments: _print_states(present_states(_open(arguments))))
+
+    withdraw = commands.add_parser("withdraw", parents=[loading], help="Take the facts of some workbooks back out.")
+    withdraw.add_argument("names", nargs="+", help="the files to withdraw; the inbox's other loaded files fill in")
+    withdraw.set_defaults(run=_withdraw)
+
     for name, job in _UPKEEP.items():
         upkeep = commands.add_parser(name, help=_summary(job))
         upkeep.add_argument("store", help="the store's folder")
@@ -84,7 +99,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    entries = drain_inbox(arguments.inbox, *_store_and_options(arguments), arguments.outbox, arguments.retry_failed)
+    store, options = _store_and_options(arguments)
+    entries = drain_inbox(arguments.inbox, store, options, arguments.outbox, arguments.retry_failed)
+    _print_states(present_states(store).join(entries, "file_name", "left_semi"))
     sums = (F.sum(outcome).alias(outcome) for outcome in ("inserted", "skipped", "rejected"))
     entries.groupBy("run_no", "status").agg(F.count("*").alias("files"), *sums).orderBy("status").show()
 
@@ -94,6 +111,23 @@ def _watch(arguments: argparse.Namespace) -> None:
     start_ingestion(arguments.inbox, *_store_and_options(arguments), pace, arguments.outbox).awaitTermination()
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    store, options = _store_and_options(arguments)
+    inbox, rows = open_inbox(store.spark, arguments.inbox), DECODED_ROWS.empty(store.spark)
+    names = store.spark.createDataFrame([(name,) for name in arguments.names], "file_name string")
+    with Staging(store.spark) as staging:
+        loaded = inbox.listing.join(latest_entries(store), ["file_name", "delivery"], "left_semi")
+        if (files := inbox.fetch(staging.save(loaded))) is not None:
+            rows = staging.save(decode_workbooks(files, sheet_names(options.layouts), options.saved_results))
+        removed = withdraw_files(names, rows, store, options)
+    removed.groupBy("file_name").agg(F.count("*").alias("removed"), F.count("new_file").alias("replaced")).show()
+
+
+def _print_states(states: DataFrame) -> None:
+    for file in states.orderBy("file_name").toLocalIterator():
+        print(*filter(None, (f"{file.status:9}", file.file_name, file.file_error, file.filed_in)), sep="  ")
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = all_queries()[arguments.name](build_session(), arguments.store)
     if arguments.output:

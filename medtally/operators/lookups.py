@@ -98,6 +98,7 @@ def resolve_records(
     indexes: Mapping[str, DataFrame],
     blank_as_zero: bool = False,
     keep_unresolved: bool = False,
+    outlines: DataFrame | None = None,
 ) -> DataFrame:
     """The validated records of the cross-tabs with their ids. ``reason`` is null for the valid ones.
 
@@ -113,7 +114,7 @@ def resolve_records(
                 labelled = _hide_later_entries(labelled, dimension)
         return labelled
 
-    records = validate_records(unpivot(rows, layouts, with_ids), layouts, blank_as_zero)
+    records = validate_records(unpivot(rows, layouts, with_ids, outlines), layouts, blank_as_zero)
     fault = F.when(any_of(F.col(dimension.matches) > 1 for dimension in dimensions), AMBIGUOUS_KEY)
     if not keep_unresolved:
         fault = fault.when(any_of(is_unmatched(dimension, layouts) for dimension in dimensions), UNRESOLVED_KEY)

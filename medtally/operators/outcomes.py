@@ -12,7 +12,7 @@ from medtally.functions.periods import is_badly_named
 from medtally.layouts import TARGETS, Layout, sheet_names
 from medtally.operators.joins import never_broadcast, union_all
 from medtally.operators.validation import BAD_FILE_NAME, UNREADABLE_FILE
-from medtally.tables import POSITION
+from medtally.tables import OF_FILE, POSITION
 
 INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
 COMPLETED, FAILED = "completed", "failed"
@@ -45,15 +45,15 @@ def rejected_files(rows: DataFrame) -> DataFrame:
 def record_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Say of each record whether it was inserted, skipped or rejected, given the rows that it became."""
     written = stored.select(*POSITION, F.lit(INSERTED).alias("outcome"))
-    outcome = F.when(F.isnotnull("reason"), REJECTED).otherwise(F.coalesce("outcome", F.lit(SKIPPED)))
-    joined = records.join(never_broadcast(written), list(POSITION), "left")
-    return joined.select(*POSITION, "target", outcome.alias("outcome"), "reason")
+    valid = records.where(F.isnull("reason")).join(never_broadcast(written), list(POSITION), "left")
+    rejected = records.where(F.isnotnull("reason")).select(*POSITION, "target", F.lit(REJECTED).alias("outcome"), "reason")
+    return union_all([valid.select(*POSITION, "target", F.coalesce("outcome", F.lit(SKIPPED)).alias("outcome")), rejected])
 
 
 def workbook_status(
     rows: DataFrame, layouts: Sequence[Layout], records: DataFrame, stored: DataFrame | None = None
 ) -> DataFrame:
-    """One row per file of the decoded ``rows``: its status, its counts and a map of its sheets.
+    """One row per file of the decoded ``rows``, or of their outlines: its status, its counts and a map of its sheets.
 
     A sheet fails if any of its records is rejected. A file fails if it is unreadable or badly named, or
     if any of its sheets fails; one without a known sheet is completed.
@@ -68,10 +68,10 @@ def workbook_status(
     sheets = F.map_from_entries(F.sort_array(F.collect_list(F.when(was_read, F.struct("sheet_name", sheet)))))
     return (
         _tallies(rows, layouts, records, stored)
-        .groupBy("file_name", "sheet_name", "sha256", "damage")
+        .groupBy("file_name", "sheet_name", *OF_FILE)
         .agg(*sums)
         .groupBy("file_name")
-        .agg(F.max("sha256").alias("sha256"), F.max("damage").alias("damage"), sheets.alias("sheets"), *sums)
+        .agg(*(F.max(name).alias(name) for name in OF_FILE), sheets.alias("sheets"), *sums)
         .where(F.col("row_count") > 0)
         .withColumn("file_error", _file_error())
         .withColumns(
@@ -97,7 +97,7 @@ def _tallies(rows: DataFrame, layouts: Sequence[Layout], records: DataFrame, sto
     """What each sheet row, record and stored row adds to the ``_COUNTS`` of its sheet."""
     known_sheet = F.when(F.col("sheet_name").isin(sheet_names(layouts)), F.col("sheet_name"))
     sheet = ("file_name", "sheet_name")
-    of_file = ("sha256", "damage", "1 AS row_count", "formula_cells", "unsaved_formulas")
+    of_file = (*OF_FILE, "1 AS row_count", "formula_cells", "unsaved_formulas")
     of_record = ("1 AS record_count", "IF(reason IS NULL, 0, 1) AS rejected", "0 AS inserted", "0 AS inserted_total")
     tallies = [
         rows.withColumn("sheet_name", known_sheet).selectExpr(*sheet, *of_file),

@@ -1,4 +1,7 @@
-"""Turning sheets into records: listings row by row, cross-tabs cell by cell."""
+"""Turning sheets into records: listings row by row, cross-tabs cell by cell.
+
+A caller that has the ``workbook_outlines`` of the rows already may pass them as ``outlines``, which saves a scan.
+"""
 
 from __future__ import annotations
 
@@ -15,10 +18,10 @@ from medtally.operators import sheets
 from medtally.operators.sheets import SHEET
 
 
-def facility_records(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def facility_records(rows: DataFrame, layouts: Sequence[Layout], outlines: DataFrame | None = None) -> DataFrame:
     """One record per named facility on the listing sheets, with codes in upper and names in lower case."""
     lines = sheets.project_fields(sheets.numbered_rows(rows, layouts), layouts).drop("cells")
-    listed = sheets.join_outlines(lines.where(F.col("facility_name") != ""), _dated_outlines(rows, layouts))
+    listed = sheets.join_outlines(lines.where(F.col("facility_name") != ""), _dated_outlines(rows, layouts, outlines))
     return listed.where(F.col("row_no") <= sheets.last_row_read(layouts)).select(
         "file_name",
         "sheet_name",
@@ -32,15 +35,18 @@ def facility_records(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
-def measure_columns(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def measure_columns(rows: DataFrame, layouts: Sequence[Layout], outlines: DataFrame | None = None) -> DataFrame:
     """The labelled columns that a load reads, with their sheet's extent and their file's period."""
-    columns = sheets.labelled_columns(_dated_outlines(rows, layouts), layouts)
+    columns = sheets.labelled_columns(_dated_outlines(rows, layouts, outlines), layouts)
     read = columns.where(F.col("col_no") <= sheets.last_col_read(layouts))
     return read.withColumn("target", sheets.target_of_sheet(layouts))
 
 
 def unpivot(
-    rows: DataFrame, layouts: Sequence[Layout], annotate: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame,
+    layouts: Sequence[Layout],
+    annotate: Callable[[DataFrame], DataFrame] | None = None,
+    outlines: DataFrame | None = None,
 ) -> DataFrame:
     """One record per data row and labelled column of the cross-tabs, blank cells included.
 
@@ -54,7 +60,7 @@ def unpivot(
     it is applied to both sides, to add columns that depend only on labels, such as ids.
     """
     measures = sheets.names_in(layout.measures for layout in layouts)
-    lines, columns = _parsed_lines(rows, layouts), _located_measures(measure_columns(rows, layouts), layouts)
+    lines, columns = _parsed_lines(rows, layouts), _located_measures(measure_columns(rows, layouts, outlines), layouts)
     if annotate:
         lines, columns = annotate(lines), annotate(columns)
 
@@ -101,8 +107,9 @@ def _located_measures(columns: DataFrame, layouts: Sequence[Layout]) -> DataFram
     return columns.withColumns(located).drop("last_col", "file_month")
 
 
-def _dated_outlines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+def _dated_outlines(rows: DataFrame, layouts: Sequence[Layout], outlines: DataFrame | None) -> DataFrame:
     """Sheet outlines with the period of their file. A file whose name has no period drops out."""
     period = {"file_month": file_month("file_name"), "year_text": file_year("file_name")}
-    dated = sheets.sheet_outlines(rows, layouts).withColumns(period).where(F.isnotnull("year_text"))
+    own = sheets.sheet_outlines(rows, layouts) if outlines is None else sheets.outlines_among(outlines, layouts)
+    dated = own.withColumns(period).where(F.isnotnull("year_text"))
     return dated.withColumn("period_year", to_integer(F.col("year_text")))

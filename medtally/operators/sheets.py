@@ -16,6 +16,7 @@ from medtally.functions.logic import all_of
 from medtally.functions.text import clean_key, clean_label, month_label
 from medtally.layouts import Layout, sheet_names
 from medtally.operators.joins import never_broadcast, skew_safe_join
+from medtally.tables import OF_FILE
 
 SHEET = ("file_name", "sheet_name", "layout_no")
 
@@ -41,8 +42,7 @@ _NO_DRUG_HEADER = ("None", "")
 def select_sheets(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """The rows of the sheets that have a layout, by exact name, with that layout's number."""
     names = sheet_names(layouts)
-    layout_no = F.array_position(F.lit(names), F.col("sheet_name")).cast("int")
-    return rows.where(F.col("sheet_name").isin(names)).withColumn("layout_no", layout_no)
+    return rows.where(F.col("sheet_name").isin(names)).withColumn("layout_no", _layout_no(names))
 
 
 def setting(layouts: Sequence[Layout], pick: Callable[[Layout], int | None]) -> Column:
@@ -75,22 +75,24 @@ def sheet_outlines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
     The extent is the one that the sheet declares, right or wrong, and only otherwise that of its cells.
     """
+    return _outlines(select_sheets(rows, layouts), layouts, {})
 
-    def header_row(name: str) -> Column:
-        is_header = F.col("row_no") == setting(layouts, lambda layout: layout.headers.get(name))
-        return F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias(name)
 
-    return (
-        select_sheets(rows, layouts)
-        .groupBy(*SHEET)
-        .agg(
-            F.coalesce(F.max("declared_rows"), F.max("row_no")).alias("last_row"),
-            F.coalesce(F.max("declared_cols"), F.max(F.size("cells"))).alias("last_col"),
-            F.expr(f"bit_or(shiftleft(1L, {_BAND}))").alias("bands"),
-            *map(header_row, names_in(layout.headers for layout in layouts)),
-        )
-        .withColumn("bands", F.expr(f"filter(sequence(0, {BANDS - 1}), band -> bit_get(bands, band) = 1)"))
-    )
+def workbook_outlines(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """All that a load needs of decoded workbooks besides their data rows, from one scan.
+
+    That is each sheet's outline with its counts of formulas, and without a sheet name what is known of the file.
+    """
+    names = sheet_names(layouts)
+    known = rows.withColumn("sheet_name", F.when(F.col("sheet_name").isin(names), F.col("sheet_name")))
+    of_file = dict.fromkeys(OF_FILE, F.max) | dict.fromkeys(("formula_cells", "unsaved_formulas"), F.sum)
+    return _outlines(known.withColumn("layout_no", _layout_no(names)), layouts, of_file)
+
+
+def outlines_among(workbooks: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The ``sheet_outlines`` of some of the layouts that ``workbook_outlines`` was given."""
+    headers = names_in(layout.headers for layout in layouts)
+    return select_sheets(workbooks, layouts).select(*SHEET, "last_row", "last_col", "bands", *headers)
 
 
 def join_outlines(rows: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -161,3 +163,29 @@ def sheet_extents(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         .groupBy("file_name", "sheet_name", "last_row", "last_col")
         .agg(F.count("row_no").alias("data_rows"))
     )
+
+
+def _layout_no(names: list[str]) -> Column:
+    return F.array_position(F.lit(names), F.col("sheet_name")).cast("int")
+
+
+def _outlines(rows: DataFrame, layouts: Sequence[Layout], further: dict[str, Callable[[str], Column]]) -> DataFrame:
+    """Sum up numbered sheets, and some ``further`` columns. Only header rows take their cells into the aggregate."""
+
+    def header_row(name: str) -> Column:
+        is_header = F.col("row_no") == setting(layouts, lambda layout: layout.headers.get(name))
+        return F.when(is_header, F.col("cells"))
+
+    headers = {name: header_row(name) for name in names_in(layout.headers for layout in layouts)}
+    return (
+        rows.withColumns({"width": F.size("cells"), **headers})
+        .groupBy(*SHEET)
+        .agg(
+            F.coalesce(F.max("declared_rows"), F.max("row_no")).alias("last_row"),
+            F.coalesce(F.max("declared_cols"), F.max("width")).alias("last_col"),
+            F.expr(f"bit_or(shiftleft(1L, {_BAND}))").alias("bands"),
+            *(F.first(name, ignorenulls=True).alias(name) for name in headers),
+            *(aggregate(name).alias(name) for name, aggregate in further.items()),
+        )
+        .withColumn("bands", F.expr(f"filter(sequence(0, {BANDS - 1}), band -> bit_get(bands, band) = 1)"))
+    )

@@ -8,13 +8,14 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from medtally.layouts import STANDARD_LAYOUTS, Layout
 from medtally.operators import facilities, outcomes
 from medtally.operators.joins import union_all
 from medtally.operators.lookups import DRUGS, FACILITIES, Dimension, dimensions_of, drug_catalog, resolve_records
 from medtally.operators.reshape import facility_records
-from medtally.operators.sheets import names_in
+from medtally.operators.sheets import names_in, workbook_outlines
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store
 from medtally.tables import (
@@ -26,6 +27,7 @@ from medtally.tables import (
     DRUG_GENERIC,
     FACILITY,
     POSITION,
+    FactTable,
 )
 
 
@@ -66,6 +68,9 @@ class LoadOptions:
     def cross_tabs(self) -> list[Layout]:
         return [layout for layout in self.layouts if layout.is_cross_tab]
 
+    def targets_in(self, table: FactTable) -> list[str]:
+        return [layout.target for layout in self.layouts if layout.table is table]
+
 
 DEFAULT_OPTIONS = LoadOptions()
 
@@ -116,10 +121,15 @@ class ReportCheck:
     def __exit__(self, *failure: object) -> None:
         self.staging.close()
 
+    @cached_property
+    def outlines(self) -> DataFrame:
+        """The files and their sheets. With these written down, ``rows`` are scanned only for their data."""
+        return self.staging.save(workbook_outlines(self.rows, self.options.layouts))
+
     @cached_property
     def listings(self) -> DataFrame:
         """The facility listings with their lookups."""
-        listed = facility_records(self.rows, self.options.listings)
+        listed = facility_records(self.rows, self.options.listings, self.outlines)
         return self.staging.save(facilities.check_listings(listed, self._register, self.store.read(COUNTY)))
 
     @cached_property
@@ -129,7 +139,8 @@ class ReportCheck:
         indexes = dict(self._item_indexes)
         if FACILITIES in dimensions_of(layouts):
             indexes[FACILITIES.name] = self._facility_index()
-        records = resolve_records(self.rows, layouts, indexes, options.blank_as_zero, options.keep_unresolved)
+        leniencies = options.blank_as_zero, options.keep_unresolved
+        records = resolve_records(self.rows, layouts, indexes, *leniencies, self.outlines)
         stored_columns = names_in((*layout.table.ids, *layout.table.measures) for layout in layouts)
         arguments = outcomes.rejected_arguments(layouts).alias("arguments")
         kept = (*ARRIVAL_ORDER, "target", "period_year", "period_month", *stored_columns, "reason")
@@ -144,13 +155,18 @@ class ReportCheck:
             parts.append(decided.withColumn("arguments", outcomes.rejected_arguments(self.options.listings)))
         return union_all(part.select(*POSITION, "target", "reason", "arguments") for part in parts)
 
+    def valid_facts(self, table: FactTable) -> DataFrame:
+        """The valid records that are meant for ``table``, in its columns."""
+        valid = self.facts.where(F.isnull("reason") & F.col("target").isin(self.options.targets_in(table)))
+        return table.conform(valid.withColumnRenamed("target", "ledger")).drop("run_no")
+
     def rejects(self) -> DataFrame:
         """The rejected records and files with their log entries."""
-        return union_all([outcomes.rejected_records(self.records), outcomes.rejected_files(self.rows)])
+        return union_all([outcomes.rejected_records(self.records), outcomes.rejected_files(self.outlines)])
 
     def workbooks(self) -> DataFrame:
         """Each file's status, its numbers of records and rejects, and a map of its sheets."""
-        files = outcomes.workbook_status(self.rows, self.options.layouts, self.records)
+        files = outcomes.workbook_status(self.outlines, self.options.layouts, self.records)
         return files.select("file_name", "status", "file_error", "record_count", "rejected", "sheets")
 
     @cached_property

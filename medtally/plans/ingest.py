@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally.layouts import sheet_names
-from medtally.operators.joins import use_all_cores
 from medtally.operators.outcomes import COMPLETED
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions
 from medtally.plans.journal import latest_entries
 from medtally.plans.loads import load_reports
 from medtally.plans.routing import route_files
-from medtally.sources.inbox import read_inbox, with_digest
+from medtally.sources.inbox import Inbox, open_inbox
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store
 from medtally.sources.workbooks import decode_workbooks
@@ -31,7 +30,7 @@ def drain_inbox(
     The inbox is never changed: it is the manifest that takes a file out of the pending set. With an
     ``outbox``, each workbook is also filed there as completed or failed.
     """
-    files = use_all_cores(read_inbox(store.spark, inbox), "file_name")
+    files = open_inbox(store.spark, inbox)
     entries = ingest_files(files, store, options, retry_failed)
     if outbox is not None:
         route_files(files, store, outbox)
@@ -39,21 +38,31 @@ def drain_inbox(
 
 
 def ingest_files(
-    files: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, retry_failed: bool = False
+    inbox: Inbox,
+    store: Store,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    retry_failed: bool = False,
+    run_no: int | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Load those of ``files`` that are pending, and return their manifest entries.
+    """Load the pending files in one run, and return their manifest entries.
 
-    Each file is decoded once. If none is pending, nothing is written.
+    With ``max_files`` the run takes those that arrived first, and the others stay pending. Each file is
+    decoded once. If none is pending, none is opened and nothing is written.
     """
-    pending = pending_files(files, store, retry_failed)
+    pending = pending_files(inbox.listing, store, retry_failed)
+    if max_files:
+        pending = pending.orderBy("modified_at", "file_name").limit(max_files)
     with Staging(store.spark) as staging:
-        rows = staging.save(decode_workbooks(pending, sheet_names(options.layouts), options.saved_results))
-        return MANIFEST.empty(store.spark) if rows.isEmpty() else load_reports(rows, store, options)
+        if (files := inbox.fetch(staging.save(pending))) is None:
+            return MANIFEST.empty(store.spark)
+        rows = staging.save(decode_workbooks(files, sheet_names(options.layouts), options.saved_results))
+        return load_reports(rows, store, options, run_no)
 
 
-def pending_files(files: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:
-    """The files whose present content no run has recorded and, with ``retry_failed``, those that failed."""
+def pending_files(listing: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:
+    """The listed files whose present delivery no run has recorded and, with ``retry_failed``, those that failed."""
     done = latest_entries(store)
     if retry_failed:
         done = done.where(F.col("status") == COMPLETED)
-    return with_digest(files).join(done, ["file_name", "sha256"], "left_anti")
+    return listing.join(done, ["file_name", "delivery"], "left_anti")

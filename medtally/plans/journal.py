@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from medtally.operators.joins import skew_safe_join, union_all
 from medtally.sources.store import Store
-from medtally.tables import DRUG_TOTALS, FACILITY, MANIFEST, NATIONAL_STOCK, PATIENT_TOTALS, REJECTS
+from medtally.tables import (
+    DRUG_TOTALS,
+    FACILITY,
+    FILE_STATES,
+    MANIFEST,
+    NATIONAL_STOCK,
+    PATIENT_TOTALS,
+    REJECTS,
+    WITHDRAWN_FILES,
+)
+
+WITHDRAWN = "withdrawn"
 
 
 def log_rejects(store: Store, rejects: DataFrame, attempt_id: str | None = None) -> None:
@@ -16,6 +27,11 @@ def log_rejects(store: Store, rejects: DataFrame, attempt_id: str | None = None)
     store.append(REJECTS, rejects.withColumns(stamp))
 
 
+def last_run(store: Store) -> int:
+    """The number of the last finished run, or 0."""
+    return store.version(MANIFEST) and store.read(MANIFEST).agg(F.max("run_no")).first()[0] or 0
+
+
 def latest_entries(store: Store) -> DataFrame:
     """Each file's most recent manifest entry."""
     manifest = store.read(MANIFEST)
@@ -23,6 +39,36 @@ def latest_entries(store: Store) -> DataFrame:
     return manifest.join(latest, ["file_name", "run_no"], "left_semi")
 
 
+def numbered_entries(store: Store) -> DataFrame:
+    """All manifest entries, with a ``delivery_no`` that counts each file's loads from 1."""
+    delivery_no = F.row_number().over(Window.partitionBy("file_name").orderBy("run_no"))
+    return store.read(MANIFEST).withColumn("delivery_no", delivery_no)
+
+
+def file_histories(store: Store) -> DataFrame:
+    """For each file: its ``attempts`` and all that they ``inserted``, how the first ended and how the latest did."""
+    return (
+        store.read(MANIFEST)
+        .groupBy("file_name")
+        .agg(
+            F.max("run_no").alias("run_no"),
+            F.count("*").alias("attempts"),
+            F.sum("inserted").alias("inserted"),
+            F.min_by("status", "run_no").alias("first_status"),
+            *(F.max_by(name, "run_no").alias(name) for name in ("status", "file_error")),
+        )
+    )
+
+
+def present_states(store: Store) -> DataFrame:
+    """``file_histories`` with the status of withdrawn files, and the folder that each is ``filed_in``, if any."""
+    latest_load = ["file_name", "run_no"]
+    filed = store.read(FILE_STATES).select(*latest_load, "filed_in")
+    withdrawn = store.read(WITHDRAWN_FILES).withColumn("since", F.lit(WITHDRAWN))
+    states = file_histories(store).join(filed, latest_load, "left").join(withdrawn, latest_load, "left")
+    return states.withColumn("status", F.coalesce("since", "status")).drop("since")
+
+
 def current_rejects(store: Store) -> DataFrame:
     """The rejects of each file's most recent finished run. Those of abandoned attempts don't count."""
     attempt = ["attempt_id", "file_name"]

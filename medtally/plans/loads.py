@@ -9,15 +9,16 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medtally.functions.periods import period_of_fact
 from medtally.operators import facilities, outcomes
 from medtally.operators.dedupe import new_facts
 from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, ReportCheck
 from medtally.plans.concurrency import run_together
 from medtally.plans.corrections import merge_facts
-from medtally.plans.journal import latest_entries, log_rejects
+from medtally.plans.journal import last_run, latest_entries, log_rejects
 from medtally.sources.staging import Staging
-from medtally.sources.store import Store, partitions_of
+from medtally.sources.store import Store
 from medtally.tables import FACILITY, MANIFEST, POSITION, SUBCOUNTY, FactTable, Table
 
 
@@ -27,22 +28,28 @@ class LoadRun(ReportCheck):
     It writes the new facilities, then the new facts and the rejects, and last the manifest, which ends
     the run. An attempt that stops earlier needs no clean-up: the next one takes the same ``run_no``,
     writes only what is still missing and reports the run as if it had never been disturbed.
+
+    A caller that counts runs itself, such as a scheduler, may give ``run_no``. It must exceed all earlier ones.
     """
 
-    def __init__(self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> None:
+    def __init__(
+        self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, run_no: int | None = None
+    ) -> None:
         super().__init__(rows, store, options)
-        self.run_no = store.version(MANIFEST) + 1
+        earlier = last_run(store)
+        self.run_no = earlier + 1 if run_no is None else run_no
+        if self.run_no <= earlier:
+            raise ValueError(f"Run {run_no} cannot follow run {earlier}.")
         self.attempt_id = uuid.uuid4().hex
-        self._periods: dict[Table, list[int]] = {}
 
     def execute(self) -> Self:
         """Run all steps in order."""
+        run_together(self.store.spark, lambda: self.outlines, lambda: self._item_indexes)
         if self.options.listings:
-            run_together(self.store.spark, self.register_facilities, lambda: self._item_indexes)
+            self.register_facilities()
         # Asking for the rejects checks and stages the facts, before the writes that share them begin.
         rejects = self.rejects()
-        tables = dict.fromkeys(layout.table for layout in self.options.cross_tabs)
-        writes = [partial(self.store_facts, table) for table in tables]
+        writes = [partial(self.store_facts, table) for table in self.periods]
         run_together(self.store.spark, *writes, partial(log_rejects, self.store, rejects, self.attempt_id))
         self.record_manifest()
         return self
@@ -64,9 +71,9 @@ class LoadRun(ReportCheck):
         """Write the facts that ``table`` lacks. Only its periods that the reports touch are read."""
         facts, null_ids = self.valid_facts(table), self.options.keep_unresolved
         if self.options.replace_stored:
-            merge_facts(self.store, table, facts.withColumn("run_no", F.lit(self.run_no)), self.periods(table))
+            merge_facts(self.store, table, facts.withColumn("run_no", F.lit(self.run_no)), self.periods[table])
             return
-        missing = new_facts(facts, self.store.read(table, self.periods(table)), table, null_ids)
+        missing = new_facts(facts, self.store.read(table, self.periods[table]), table, null_ids)
         if null_ids:
             # No key tells that an earlier attempt has stored such a fact, but its position does.
             missing = missing.join(never_broadcast(self.stored(table)), list(POSITION), "left_anti")
@@ -74,25 +81,24 @@ class LoadRun(ReportCheck):
 
     def record_manifest(self) -> None:
         """Record each file's status and counts, which ends the run."""
-        files = outcomes.workbook_status(self.rows, self.options.layouts, self.records, self._all_stored())
+        files = outcomes.workbook_status(self.outlines, self.options.layouts, self.records, self._all_stored())
         stamp = {"attempt_id": F.lit(self.attempt_id), "recorded_at": F.current_timestamp()}
         self._append(MANIFEST, files.withColumns(stamp))
 
-    def valid_facts(self, table: FactTable) -> DataFrame:
-        """The valid records that are meant for ``table``, in its columns."""
-        targets = [layout.target for layout in self.options.layouts if layout.table is table]
-        valid = self.facts.where(F.isnull("reason") & F.col("target").isin(targets))
-        return table.conform(valid.withColumnRenamed("target", "ledger")).drop("run_no")
-
-    def periods(self, table: FactTable) -> list[int]:
-        """The partitions of ``table`` that these reports have valid records for."""
-        if table not in self._periods:
-            self._periods[table] = partitions_of(self.valid_facts(table), table)
-        return self._periods[table]
+    @cached_property
+    def periods(self) -> dict[Table, set[int]]:
+        """The partitions of each fact table that these reports have valid records for. There are few."""
+        if not self.options.cross_tabs:
+            return {}
+        found = self.facts.where(F.isnull("reason")).select("target", period_of_fact()).distinct().collect()
+        return {
+            layout.table: {period for target, period in found if target in self.options.targets_in(layout.table)}
+            for layout in self.options.cross_tabs
+        }
 
     def stored(self, table: Table) -> DataFrame:
         """The rows that this run has put into ``table``, in this attempt or an earlier one."""
-        periods = self.periods(table) if isinstance(table, FactTable) else None
+        periods = self.periods[table] if isinstance(table, FactTable) else None
         rows = self.store.added(table, periods, after=0).where(F.col("run_no") == self.run_no)
         # A correction takes over every stored repeat of its key, yet is one record.
         return rows.dropDuplicates(list(POSITION)) if self.options.replace_stored else rows
@@ -104,7 +110,7 @@ class LoadRun(ReportCheck):
     @cached_property
     def _register(self) -> DataFrame:
         earlier_attempts = self.stored(FACILITY).select("facility_id")
-        return self.store.read(FACILITY).join(earlier_attempts, "facility_id", "left_anti")
+        return self.store.snapshot(FACILITY, self.staging).join(earlier_attempts, "facility_id", "left_anti")
 
     def _newcomers(self) -> DataFrame:
         return self.stored(FACILITY)
@@ -116,11 +122,14 @@ class LoadRun(ReportCheck):
         self.store.append(table, rows.withColumn("run_no", F.lit(self.run_no)))
 
 
-def load_reports(rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+def load_reports(
+    rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, run_no: int | None = None
+) -> DataFrame:
     """Load decoded workbooks and return their manifest entries."""
-    with LoadRun(rows, store, options) as run:
+    before = store.version(MANIFEST)
+    with LoadRun(rows, store, options, run_no) as run:
         run.execute()
-    return store.added(MANIFEST, after=run.run_no - 1)
+    return store.added(MANIFEST, after=before)
 
 
 def retry_failed(rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:

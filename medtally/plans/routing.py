@@ -6,6 +6,8 @@ earlier one::
     <outbox>/run-00001/completed/<file name>
     <outbox>/run-00001/failed/<file name>
     <outbox>/run-00001/failed/Failed_<file name>.log
+
+The store's ``FILE_STATES`` table tells which of these is a file's present place.
 """
 
 from __future__ import annotations
@@ -16,34 +18,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.functions.messages import single_line
-from medtally.operators.joins import skew_safe_join
+from medtally.operators.joins import skew_safe_join, use_all_cores
 from medtally.operators.outcomes import COMPLETED, FAILED
 from medtally.plans.concurrency import run_together
-from medtally.plans.journal import latest_entries
+from medtally.plans.journal import file_histories, latest_entries
 from medtally.sources import folders
 from medtally.sources.files import file_summary, write_files
-from medtally.sources.inbox import with_digest
+from medtally.sources.inbox import Inbox
+from medtally.sources.staging import Staging
 from medtally.sources.store import Store
-from medtally.tables import MANIFEST, REJECTS
+from medtally.tables import FILE_STATES, MANIFEST, REJECTS
 
 
-def route_files(files: DataFrame, store: Store, outbox: str) -> None:
-    """File those of ``files`` that the manifest has a status for. Doing it again changes nothing."""
-    root = folders.qualify(store.spark, outbox)
-    entries = _entries(store).select("file_name", "sha256", "attempt_id", "name", _folder().alias("folder"))
-    workbooks = with_digest(files).join(entries, ["file_name", "sha256"]).withColumnRenamed("file_bytes", "content")
+def route_files(inbox: Inbox, store: Store, outbox: str) -> None:
+    """File the loaded workbooks that are not filed yet, and record their states. Doing it again changes nothing.
 
-    present = entries.join(files.select("file_name"), "file_name", "left_semi")
-    line = F.encode(F.concat(single_line("message"), F.lit("\n")), "utf-8")
-    # A log is one file, so one task writes it. It streams from a sort that spills, and no log can be
-    # longer than its workbook has cells.
-    logs = (
-        skew_safe_join(store.read(REJECTS), present, ["attempt_id", "file_name"])
-        .withColumns({"name": _log_name(), "content": line})
-        .repartition("name")
-        .sortWithinPartitions("name", "sheet_name", "row_no", "col_no")
-    )
-    run_together(store.spark, partial(write_files, workbooks, root), partial(write_files, logs, root))
+    One that left the inbox before it could be filed gets its log and its state all the same.
+    """
+    root = folders.qualify(store.spark, outbox)
+    is_filed = F.coalesce(F.col("filed_in").startswith(f"{root}/"), F.lit(False)).alias("is_filed")
+    states = store.read(FILE_STATES).select("file_name", "run_no", is_filed)
+    entries = _entries(store).select("file_name", "delivery", "run_no", "attempt_id", "name", _folder().alias("folder"))
+    entries = entries.join(states, ["file_name", "run_no"], "left").join(inbox.listing, ["file_name", "delivery"], "left")
+    with Staging(store.spark) as staging:
+        due = staging.save(entries.where("is_filed IS NULL OR NOT is_filed AND size_bytes IS NOT NULL"))
+        if due.isEmpty():
+            return
+        pieces = [_log_lines(store, due)]
+        if (workbooks := inbox.fetch(due.where(F.isnotnull("size_bytes")))) is not None:
+            pieces.append(workbooks.withColumnRenamed("file_bytes", "content"))
+        run_together(store.spark, *(partial(write_files, files, root) for files in pieces))
+        store.upsert(FILE_STATES, file_histories(store).join(_places(due, root), "file_name"))
 
 
 def filed_workbooks(store: Store, outbox: str) -> DataFrame:
@@ -67,6 +72,31 @@ def filed_workbooks(store: Store, outbox: str) -> DataFrame:
     )
 
 
+def _log_lines(store: Store, entries: DataFrame) -> DataFrame:
+    """A log is one file, so one task writes it, from a sort that spills. None is longer than its workbook has cells."""
+    line = F.encode(F.concat(single_line("message"), F.lit("\n")), "utf-8")
+    return (
+        skew_safe_join(store.read(REJECTS), entries, ["attempt_id", "file_name"])
+        .withColumns({"name": _log_name(), "content": line})
+        .repartition("name")
+        .sortWithinPartitions("name", "sheet_name", "row_no", "col_no")
+    )
+
+
+def _places(entries: DataFrame, root: str) -> DataFrame:
+    """What really lies in the outbox for some entries."""
+    folder = F.col("folder")
+    found = use_all_cores(entries, "file_name").withColumns(
+        {"workbook": file_summary(root, folder, F.col("name")), "log": file_summary(root, folder, _log_name())}
+    )
+    return found.select(
+        "file_name",
+        "workbook.sha256",
+        F.when(folder.endswith(FAILED), F.col("log.lines")).otherwise(0).alias("log_lines"),
+        F.when(F.isnotnull("workbook"), F.concat(F.lit(f"{root}/"), folder)).alias("filed_in"),
+    )
+
+
 def _entries(store: Store) -> DataFrame:
     """The latest manifest entries, each with the ``name`` under which its file is filed.
 

@@ -14,10 +14,20 @@ from medtally.plans.journal import log_rejects
 from medtally.plans.loads import LoadRun, load_reports, retry_failed
 from medtally.plans.repairs import drop_ambiguous_entries
 from medtally.plans.routing import filed_workbooks
-from medtally.queries.inputs import backlog, inbox_files
+from medtally.queries.inputs import backlog
+from medtally.sources.inbox import packed_inbox
 from medtally.sources.staging import fresh_folder
 from medtally.sources.store import Store
-from medtally.tables import DRUG_TOTALS, INBOX_FILES, NATIONAL_STOCK, PATIENT_TOTALS, POSITION, REJECTS, SUBCOUNTY
+from medtally.tables import (
+    DRUG_TOTALS,
+    INBOX_FILES,
+    MANIFEST,
+    NATIONAL_STOCK,
+    PATIENT_TOTALS,
+    POSITION,
+    REJECTS,
+    SUBCOUNTY,
+)
 
 _COUNTS = ("inserted", "skipped", "rejected")
 
@@ -42,12 +52,12 @@ def ingest_incremental(spark: SparkSession, data_dir: str, first_run_at: str = "
     The first sees the files that came before ``first_run_at``, the second all, and the third finds
     nothing pending.
     """
-    store, files = Store.copy_of(spark, data_dir), inbox_files(spark, data_dir)
+    store = Store.copy_of(spark, data_dir)
+    files = store.read(INBOX_FILES)
     early_files = files.where(F.col("modified_at") < F.lit(first_run_at).cast("timestamp_ntz"))
-    # The manifest numbers only the runs that found work, so the three are numbered here.
-    runs = enumerate((early_files, files, files), start=1)
-    entries = union_all(ingest_files(seen, store).withColumn("run_no", F.lit(number)) for number, seen in runs)
-    return entries.select("file_name", "run_no", "status", *_COUNTS)
+    for run_no, seen in enumerate((early_files, files, files), start=1):
+        ingest_files(packed_inbox(seen), store, run_no=run_no)
+    return store.read(MANIFEST).select("file_name", "run_no", "status", *_COUNTS)
 
 
 def route_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

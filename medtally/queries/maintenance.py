@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from medtally.analytics.gaps import COMPLETED_CONSUMPTION, complete_consumption, unreported_consumption
 from medtally.audits.register import LISTING_HISTORY, listing_history
 from medtally.layouts import CONSUMPTION, ORDERING_POINTS
 from medtally.operators.reshape import facility_records
@@ -12,9 +13,11 @@ from medtally.plans.loads import load_reports
 from medtally.plans.publishing import DRUG_SERIES, export_consumption, publish_drug_series
 from medtally.plans.repairs import merge_facilities
 from medtally.plans.summaries import refresh_summary
+from medtally.plans.withdrawals import withdraw_files
 from medtally.queries.inputs import backlog
 from medtally.sources.staging import fresh_folder
 from medtally.sources.store import Store
+from medtally.tables import DRUG_TOTALS
 
 
 def facility_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,19 @@ def compact_drug_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(DRUG_SERIES)
 
 
+def fill_consumption_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish consumption with missing months estimated, and sum up by drug and month what went unreported."""
+    store = Store.copy_of(spark, data_dir)
+    store.replace(COMPLETED_CONSUMPTION, complete_consumption(store.read(DRUG_TOTALS)))
+    return unreported_consumption(store.read(COMPLETED_CONSUMPTION))
+
+
+def withdraw_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog, withdraw the files that had a record rejected, and list their facts and what replaced them."""
+    store, rows = Store.copy_of(spark, data_dir), backlog(spark, data_dir)
+    return withdraw_files(load_reports(rows, store).where("rejected > 0"), rows, store)
+
+
 def export_yearly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export consumption for spreadsheets: CSV files by year, with labels and a column per month."""
     return export_consumption(Store.copy_of(spark, data_dir), fresh_folder(spark, "export"))

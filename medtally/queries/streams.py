@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from medtally.plans.journal import contributions
 from medtally.sources.store import Store
 from medtally.streaming import facts, workbooks
-from medtally.streaming.feeds import stream_appends
-from medtally.tables import DRUG_TOTALS, INBOX_FILES
+from medtally.tables import INBOX_FILES
 
 
 def ingest_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,18 +21,18 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the arriving records that are valid, and of those with each fault."""
     store = Store.copy_of(spark, data_dir)
     workbooks.start_verdict_counts(store.plain_path(INBOX_FILES), store).awaitTermination()
-    return store.read(workbooks.VERDICT_COUNTS).drop("batch_id")
+    return store.read(workbooks.VERDICT_COUNTS)
 
 
 def stream_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """National consumption per drug and month, kept current however late or often facts come."""
     store = Store.copy_of(spark, data_dir)
-    facts.start_monthly_consumption(stream_appends(store, DRUG_TOTALS), store).awaitTermination()
+    facts.start_monthly_consumption(store).awaitTermination()
     return store.read(facts.MONTHLY_CONSUMPTION)
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's latest known stock of each drug, which a late report never sets back."""
     store = Store.copy_of(spark, data_dir)
-    facts.start_current_stock(stream_appends(store, DRUG_TOTALS), store).awaitTermination()
+    facts.start_current_stock(store).awaitTermination()
     return store.read(facts.CURRENT_STOCK)

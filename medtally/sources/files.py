@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -51,14 +52,14 @@ def write_files(pieces: DataFrame, root: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_folder(root)
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (folder, name), parts in itertools.groupby(rows, lambda row: (row["folder"], row["name"])):
+        runs = itertools.chain.from_iterable(map(_runs_by_file, batches))
+        for (folder, name), parts in itertools.groupby(runs, lambda run: run[:2]):
             path, draft = f"{base}/{folder}/{storable_name(name)}", f"{base}/.{uuid.uuid4().hex}.part"
             if not file_system.get_file_info(path).is_file:
                 file_system.create_dir(f"{base}/{folder}")
                 with file_system.open_output_stream(draft, compression=None) as file:
-                    for part in parts:
-                        file.write(part["content"])
+                    for *_, content in parts:
+                        file.write(content)
                 file_system.move(draft, path)
         yield from ()
 
@@ -66,13 +67,19 @@ def write_files(pieces: DataFrame, root: str) -> None:
 
 
 def file_content(root: str, name: Column) -> Column:
-    """The bytes of the file ``name`` in the folder ``root``."""
+    """The bytes of the file ``name`` in the folder ``root``, or null if it is gone."""
+
+    def content(file_system: FileSystem, path: str) -> bytes | None:
+        try:
+            return b"".join(_chunks(file_system, path))
+        except FileNotFoundError:
+            return None
 
     def read(names: pa.Array) -> pa.Array:
         file_system, base = open_folder(root)
-        return pa.array([b"".join(_chunks(file_system, f"{base}/{name}")) for name in names.to_pylist()], pa.binary())
+        return pa.array([content(file_system, f"{base}/{name}") for name in names.to_pylist()], pa.binary())
 
-    return F.arrow_udf(read, "binary")(name)
+    return F.arrow_udf(read, "binary").asNondeterministic()(name)
 
 
 def file_summary(root: str, folder: Column, name: Column) -> Column:
@@ -88,6 +95,14 @@ def file_summary(root: str, folder: Column, name: Column) -> Column:
     return summary.asNondeterministic()(folder, name)
 
 
+def _runs_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, str, pa.Buffer]]:
+    """The folder and name of each run of rows that belong to one file, and their contents as one buffer."""
+    ends = sorted({end for column in ("folder", "name") for end in pc.run_end_encode(batch[column]).run_ends.to_pylist()})
+    contents = pc.binary_join(pa.ListArray.from_arrays([0, *ends], batch["content"]), pa.scalar(b"", batch["content"].type))
+    for end, content in zip(ends, contents):
+        yield batch["folder"][end - 1].as_py(), batch["name"][end - 1].as_py(), content.as_buffer()
+
+
 def _summary(file_system: FileSystem, path: str) -> tuple[int, str, int] | None:
     if not file_system.get_file_info(path).is_file:
         return None

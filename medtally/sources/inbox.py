@@ -1,80 +1,110 @@
 """The inbox: a flat folder of workbooks, or a Parquet table that packs many of them.
 
-Either way it reads as ``INBOX_FILES``. A path that ends in ``.parquet`` is a table. That is the better
-form for millions of workbooks, since no folder of that size has to be listed.
+A path that ends in ``.parquet`` is a table. That is the better form for millions of workbooks, since no
+folder of that size has to be listed.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pyarrow as pa
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
+from medtally.operators.joins import sieve
 from medtally.sources import folders
 from medtally.sources.files import file_content, open_folder
 from medtally.tables import INBOX_FILES
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LISTING = "file_name string, modified_at timestamp_ntz, delivery string, size_bytes bigint"
+
+_BYTES_PER_TASK = 32 << 20
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """The files of an inbox, kept apart from their contents so that only the wanted ones are moved.
+
+    Attributes:
+        listing: One row of ``LISTING`` per name. ``delivery`` is a stamp that changes when a file is sent again.
+        attach: Adds ``file_bytes`` to rows of the listing, in a given number of tasks.
+    """
+
+    listing: DataFrame
+    attach: Callable[[DataFrame, int], DataFrame]
+
+    def fetch(self, wanted: DataFrame) -> DataFrame | None:
+        """Some rows of the listing with their ``file_bytes``, less any file that has gone; None if there are none."""
+        count, size = wanted.agg(F.count("*"), F.sum("size_bytes")).first()
+        cores = wanted.sparkSession.sparkContext.defaultParallelism
+        return self.attach(wanted, max(min(count, cores), math.ceil((size or 0) / _BYTES_PER_TASK))) if count else None
 
 
 def is_packed(inbox: str) -> bool:
     return inbox.rstrip("/").endswith(".parquet")
 
 
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every file of the inbox, whatever its name or size. Subfolders are not searched."""
+def open_inbox(spark: SparkSession, inbox: str) -> Inbox:
+    """Every file of a folder or table, whatever its name or size. Subfolders are not searched."""
     if is_packed(inbox):
-        return latest_versions(spark.read.schema(INBOX_FILES.schema).parquet(inbox))
-    return ordinary_files(spark.read, inbox).unionByName(passed_over_files(spark, inbox))
+        return packed_inbox(spark.read.schema(INBOX_FILES.schema).parquet(inbox))
+    if not folders.is_folder(spark, inbox):
+        raise FileNotFoundError(f"There is no inbox folder at {inbox}.")
+    folder = folders.qualify(spark, inbox)
+    return folder_inbox(folder, spark.range(1, numPartitions=1).mapInArrow(lambda _: list_folder(folder), LISTING))
 
 
-def latest_versions(files: DataFrame) -> DataFrame:
-    """Of packed files that share a name, only the last to arrive, just as it would be in a folder.
+def packed_inbox(files: DataFrame) -> Inbox:
+    """Rows of ``INBOX_FILES``. Of those that share a name only the last to arrive counts, as it would in a folder."""
+    stamp = F.concat_ws("/", F.col("modified_at").cast("string"), F.sha2("file_bytes", 256))
+    stamped = files.withColumns({"delivery": stamp, "size_bytes": F.octet_length("file_bytes").cast("bigint")})
+    latest = stamped.groupBy("file_name").agg(F.max(F.struct("modified_at", "delivery", "size_bytes")).alias("latest"))
 
-    The names alone are looked at first, so the contents are not shuffled unless a name is repeated.
-    """
-    if files.groupBy("file_name").count().where(F.col("count") > 1).isEmpty():
-        return files
-    latest = F.max(F.struct("modified_at", "file_bytes")).alias("latest")
-    return files.groupBy("file_name").agg(latest).select("file_name", "latest.*")
-
-
-def ordinary_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files of a folder that Spark's binary source can read."""
-    files = reader.format("binaryFile").schema(_BINARY_FILE).load(folder)
-    # Conditions on ``_metadata`` are tested on the listing, so the files that fail them are never opened.
-    return files.where(~F.col("_metadata.file_name").contains(":")).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The other files: empty ones, and those whose name Spark takes for hidden or cannot open."""
-    folder = folders.qualify(spark, folder)
+    def attach(wanted: DataFrame, tasks: int) -> DataFrame:
+        key = ["file_name", "delivery"]
+        likely = sieve(stamped, wanted, ["file_name"])[0].select(*key, "file_bytes")
+        return likely.repartition(tasks, *key).dropDuplicates(key).join(wanted.hint("shuffle_hash"), key)
+
+    return Inbox(latest.select("file_name", "latest.*"), attach)
+
+
+def folder_inbox(folder: str, listing: DataFrame) -> Inbox:
+    """The files that ``list_folder`` found in a folder, which is written with its scheme."""
+
+    def attach(wanted: DataFrame, tasks: int) -> DataFrame:
+        spread = wanted.repartition(tasks, "file_name")
+        return spread.withColumn("file_bytes", file_content(folder, F.col("file_name"))).where(F.isnotnull("file_bytes"))
+
+    return Inbox(listing, attach)
+
+
+def list_folder(folder: str) -> Iterator[pa.RecordBatch]:
+    """The ``LISTING`` of a folder's own files, by name. None is opened: its stamp is its time and its length."""
     file_system, path = open_folder(folder)
-    found = [
-        (file.base_name, file.mtime)
-        for file in file_system.get_file_info(FileSelector(path))
-        if file.is_file and _is_passed_over(file.base_name, file.size)
-    ]
-    if not found:
-        return INBOX_FILES.empty(spark)
-    return spark.createDataFrame(found, "file_name string, modified_at timestamp").select(
-        "file_name",
-        F.date_trunc("millisecond", "modified_at").cast("timestamp_ntz").alias("modified_at"),
-        file_content(folder, F.col("file_name")).alias("file_bytes"),
-    )
+    children = file_system.get_file_info(FileSelector(path))
+    files = [file for file in children if file.is_file and not _is_plumbing(file.base_name)]
+    columns = {
+        "file_name": pa.array([file.base_name for file in files], pa.string()),
+        "modified_at": pa.array([file.mtime_ns // 1_000 for file in files], pa.timestamp("us")),
+        "delivery": pa.array([f"{file.mtime_ns}/{file.size}" for file in files], pa.string()),
+        "size_bytes": pa.array([file.size for file in files], pa.int64()),
+    }
+    return iter(pa.table(columns).sort_by("file_name").to_batches(10_000))
 
 
 def with_digest(files: DataFrame) -> DataFrame:
-    """Add ``sha256``, by which a file that is sent again with new content is told from the old one."""
+    """Add the ``sha256`` of each file's content."""
     return files.withColumn("sha256", F.sha2("file_bytes", 256))
 
 
-def _is_passed_over(name: str, size: int) -> bool:
-    """Hadoop's own checksum files and unfinished uploads are not part of the inbox at all."""
-    is_plumbing = name.endswith("._COPYING_") or (name.startswith(".") and name.endswith(".crc"))
-    return not is_plumbing and (size == 0 or name[0] in "._" or ":" in name)
+def _is_plumbing(name: str) -> bool:
+    """Hadoop's own checksum files and unfinished uploads are not part of the inbox."""
+    return name.endswith("._COPYING_") or (name.startswith(".") and name.endswith(".crc"))

@@ -39,18 +39,19 @@ def decode_workbooks(
     def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for file in zip(*batch.columns):
-                name, arrived_at, sha256, content = (value.as_py() for value in file)
+                name, arrived_at, sha256, delivery, content = (value.as_py() for value in file)
                 rows, damage = _all_or_nothing(content, wanted, saved_results, cells_in_memory)
-                yield name, None, 0, None, None, [], 0, 0, arrived_at, sha256, damage
-                yield from ((name, *row, arrived_at, None, None) for row in rows)
+                yield name, None, 0, None, None, [], 0, 0, arrived_at, sha256, delivery, damage
+                yield from ((name, *row, arrived_at, None, None, None) for row in rows)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, cells_of = decoded_rows(batches), itemgetter(row_type.get_field_index("cells"))
         while chunk := _take(rows, cells_in_memory, cells_of):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
-    digest = F.col("sha256") if "sha256" in files.columns else F.sha2("file_bytes", 256)
-    return files.select("file_name", "modified_at", digest, "file_bytes").mapInArrow(decode, schema)
+    delivery = F.col("delivery") if "delivery" in files.columns else F.lit(None).cast("string")
+    described = files.select("file_name", "modified_at", F.sha2("file_bytes", 256), delivery, "file_bytes")
+    return described.mapInArrow(decode, schema)
 
 
 def workbook_cells(rows: DataFrame) -> DataFrame:

@@ -1,30 +1,29 @@
-"""Tables that follow the drug facts as they are appended."""
+"""Tables that follow a store's drug facts through loads, corrections and repairs.
+
+A repeat of any fact may come at any time, so a stream would have to remember all that it ever saw. The store
+does so already. These streams therefore keep no state of their own, and a batch writes only the rows that change.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from medtally.analytics.figures import SERIES, as_date, consumption_figures, ledger_rows
-from medtally.operators.joins import never_broadcast
+from medtally.analytics.figures import SERIES, as_date, ledger_rows
+from medtally.operators.joins import never_broadcast, sieve, union_all
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store, partitions_of
-from medtally.streaming.feeds import CATCH_UP, Pace, start
-from medtally.tables import BY_MONTH_START, Partitioning, Table
-
-STOCK_BUCKETS = 32
+from medtally.streaming.feeds import CATCH_UP, FactChanges, Pace, fact_changes, start, stream_facts
+from medtally.tables import BY_MONTH_START, DRUG_TOTALS, Table
 
-# The figures that have streamed in, each batch's own. A key may recur; its greatest value counts.
-STREAMED_FIGURES = Table(
-    "streamed_figures",
-    {"facility_id": "bigint", "drug_id": "bigint", "month_start": "date", "consumption": "int"},
-    BY_MONTH_START,
-)
 MONTHLY_CONSUMPTION = Table(
     "monthly_consumption",
     {"drug_id": "bigint", "month_start": "date", "consumption": "bigint", "facilities": "bigint"},
     BY_MONTH_START,
+    key=("drug_id", "month_start"),
 )
 CURRENT_STOCK = Table(
     "current_stock",
@@ -36,60 +35,71 @@ CURRENT_STOCK = Table(
         "out_of_stock": "boolean",
         "last_stocked": "date",
     },
-    Partitioning("bucket", lambda: F.pmod(F.hash("facility_id"), STOCK_BUCKETS)),
+    key=SERIES,
 )
 
 
-def start_monthly_consumption(drug_totals: DataFrame, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ``MONTHLY_CONSUMPTION`` current from a stream of drug facts.
+def start_monthly_consumption(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep ``MONTHLY_CONSUMPTION`` current. A batch sums up again just the drugs and months that it touches."""
+    return _follow(store, MONTHLY_CONSUMPTION, _changed_totals, pace)
 
-    A repeat of any fact may come at any time, so all figures ever seen are state. That is too much for
-    a state store; they are kept in a table by month instead, and a batch sums its own months again.
+
+def start_current_stock(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep ``CURRENT_STOCK`` at each facility's latest month by the calendar.
+
+    New facts only compete with their series' row. A write that replaces facts may have taken any series' latest
+    away, so after one the stored facts are read again.
     """
+    return _follow(store, CURRENT_STOCK, _changed_stock, pace)
+
 
+def _follow(
+    store: Store, table: Table, changed_rows: Callable[[FactChanges, Store, Staging], DataFrame], pace: Pace
+) -> StreamingQuery:
     def update(batch: DataFrame, _: int) -> None:
-        before = store.version(STREAMED_FIGURES)
-        store.append(STREAMED_FIGURES, consumption_figures(batch).select("*", as_date()))
-        months = partitions_of(store.added(STREAMED_FIGURES, after=before), STREAMED_FIGURES)
-        totals = (
-            store.read(STREAMED_FIGURES, months)
-            .groupBy(*SERIES, "month_start")
-            .agg(F.max("consumption").alias("consumption"))
-            .groupBy("drug_id", "month_start")
-            .agg(F.sum("consumption").alias("consumption"), F.count("*").alias("facilities"))
-        )
-        store.replace_partitions(MONTHLY_CONSUMPTION, totals)
-
-    return start(drug_totals.where(F.col("ledger") == "consumption"), MONTHLY_CONSUMPTION.name, store, update, pace)
-
-
-def start_current_stock(drug_totals: DataFrame, store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep ``CURRENT_STOCK`` at each facility's latest month by the calendar, from a stream of drug facts.
-
-    Spark's state holds one small row per facility and drug, and a batch rewrites only the buckets of
-    the facilities that it mentions.
-    """
-    latest = (
-        ledger_rows(drug_totals, "stock")
-        .groupBy(*SERIES)
-        .agg(
-            F.max(F.struct("month", "total")).alias("latest"),
-            F.max(F.when(F.col("total") > 0, F.col("month"))).alias("stocked"),
-        )
-        .select(
-            *SERIES,
-            as_date("latest.month"),
-            F.col("latest.total").alias("stock"),
-            (F.col("latest.total") <= 0).alias("out_of_stock"),
-            as_date("stocked", "last_stocked"),
-        )
+        with Staging(store.spark) as staging:
+            store.upsert(table, changed_rows(fact_changes(batch, store, DRUG_TOTALS, staging), store, staging))
+
+    return start(stream_facts(store, DRUG_TOTALS, pace), table.name, store, update, pace)
+
+
+def _changed_totals(changes: FactChanges, store: Store, staging: Staging) -> DataFrame:
+    key = list(MONTHLY_CONSUMPTION.key)
+    suspects = _dated(changes.arrived, "consumption"), store.read(MONTHLY_CONSUMPTION, changes.replaced)
+    touched = staging.save(union_all(rows.select(key) for rows in suspects).distinct())
+    months = partitions_of(touched, MONTHLY_CONSUMPTION)
+    totals = (
+        sieve(_dated(store.read(DRUG_TOTALS, months), "consumption"), touched, key)[0]
+        .groupBy(*key, "facility_id")
+        .agg(F.max("total").alias("consumption"))
+        .groupBy(key)
+        .agg(F.sum("consumption").alias("consumption"), F.count("*").alias("facilities"))
     )
+    return touched.join(totals, key, "left").subtract(store.read(MONTHLY_CONSUMPTION, months))
+
+
+def _changed_stock(changes: FactChanges, store: Store, staging: Staging) -> DataFrame:
+    known = store.read(CURRENT_STOCK)
+    if changes.replaced == set():
+        news = staging.save(_latest(_stock_reports(changes.arrived)))
+        known = never_broadcast(sieve(known, news, SERIES)[0])
+        return _latest(news.unionByName(known)).subtract(known)
+    fresh = staging.save(_latest(_stock_reports(store.read(DRUG_TOTALS))))
+    gone = known.select(*SERIES).join(never_broadcast(fresh), list(SERIES), "left_anti")
+    return union_all([fresh.subtract(never_broadcast(known)), gone])
+
+
+def _dated(drug_totals: DataFrame, ledger: str) -> DataFrame:
+    return ledger_rows(drug_totals, ledger).select(*SERIES, as_date(), "total")
+
+
+def _stock_reports(drug_totals: DataFrame) -> DataFrame:
+    stocked = "IF(total > 0, month_start, NULL) AS last_stocked"
+    return _dated(drug_totals, "stock").selectExpr(*SERIES, "month_start", "total AS stock", stocked)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        with Staging(store.spark) as staging:
-            changed = staging.save(batch)
-            stored = store.read(CURRENT_STOCK, partitions_of(changed, CURRENT_STOCK))
-            unchanged = stored.join(never_broadcast(changed), list(SERIES), "left_anti")
-            store.replace_partitions(CURRENT_STOCK, unchanged.unionByName(changed))
 
-    return start(latest, CURRENT_STOCK.name, store, upsert, pace, output_mode="update")
+def _latest(reports: DataFrame) -> DataFrame:
+    """Reduce stock reports, or rows that were reduced before, to one row of ``CURRENT_STOCK`` per series."""
+    latest = F.max(F.struct("month_start", "stock")).alias("latest")
+    by_series = reports.groupBy(*SERIES).agg(latest, F.max("last_stocked").alias("last_stocked"))
+    return by_series.select(*SERIES, "latest.*", (F.col("latest.stock") <= 0).alias("out_of_stock"), "last_stocked")

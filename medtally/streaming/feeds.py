@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from medtally.operators.joins import union_all
 from medtally.sources import folders
-from medtally.sources.inbox import is_packed, ordinary_files
+from medtally.sources.inbox import Inbox, folder_inbox, is_packed, packed_inbox
+from medtally.sources.staging import Staging
 from medtally.sources.store import Store
+from medtally.streaming.sources import FinishedWrites, FolderListings
 from medtally.tables import INBOX_FILES, FactTable, Table
 
 
@@ -22,7 +28,7 @@ class Pace:
     Attributes:
         interval: How often to look for new files, such as ``"5 minutes"``. Without one the job takes
             what has arrived and stops, ready to be started again by a scheduler.
-        max_files: The most files in one batch. The others wait for the next.
+        max_files: The most files that are taken at once. The others wait their turn.
     """
 
     interval: str | None = None
@@ -41,18 +47,43 @@ def stream_table(spark: SparkSession, path: str, table: Table, pace: Pace = CATC
     return reader.parquet(path)
 
 
-def stream_appends(store: Store, table: FactTable, pace: Pace = CATCH_UP) -> DataFrame:
-    """The rows that a fact table started with, and those that loads append. Corrections are not followed."""
-    plain = store.plain_path(table)
-    paths = ([plain] if folders.exists(store.spark, plain) else []) + store.append_patterns(table)
-    return reduce(DataFrame.unionByName, (stream_table(store.spark, path, table, pace) for path in paths))
+def stream_facts(store: Store, table: FactTable, pace: Pace = CATCH_UP) -> DataFrame:
+    """The facts in a table's plain files, and among them word of its finished writes. ``fact_changes`` reads a batch."""
+    spark, plain = store.spark, store.plain_path(table)
+    written = [folders.qualify(spark, f"{root}/{table.name}") for root in (store.base, store.folder) if root]
+    writes = _custom_stream(spark, FinishedWrites, folders=json.dumps(written))
+    return union_all([stream_table(spark, plain, table, pace), writes]) if folders.exists(spark, plain) else writes
+
+
+class FactChanges(NamedTuple):
+    """The facts that have ``arrived`` and still stand, and the partitions that were ``replaced``; None for all."""
+
+    arrived: DataFrame
+    replaced: set[int] | None
+
+
+def fact_changes(batch: DataFrame, store: Store, table: FactTable, staging: Staging) -> FactChanges:
+    """What has happened to a table according to a batch of ``stream_facts``. It may tell of later writes too."""
+    batch, replaced_ever = staging.save(batch), store.replaced(table)
+    plain = table.conform(batch.where(F.isnull("written_after")))
+    plain = table.empty(store.spark) if replaced_ever is None else plain.where(~table.in_partitions(replaced_ever))
+    if (after := batch.agg(F.min("written_after")).first()[0]) is None:
+        return FactChanges(plain, set())
+    return FactChanges(plain.unionByName(store.added(table, after=after)), store.replaced(table, after))
 
 
 def stream_inbox(spark: SparkSession, inbox: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The workbooks that appear in an inbox. They must be moved in whole, each under a new name."""
+    """What arrives in an inbox, for ``arrivals`` to read. Files must be moved into a folder whole."""
     if is_packed(inbox):
         return stream_table(spark, inbox, INBOX_FILES, pace)
-    return ordinary_files(_reader(spark, pace), inbox)
+    return _custom_stream(spark, FolderListings, folder=folders.qualify(spark, inbox))
+
+
+def arrivals(batch: DataFrame, inbox: str, staging: Staging) -> Inbox:
+    """The files of a batch of ``stream_inbox``. Some may have been in earlier batches, with the same stamp."""
+    if is_packed(inbox):
+        return packed_inbox(batch)
+    return folder_inbox(folders.qualify(batch.sparkSession, inbox), staging.save(batch))
 
 
 def start(
@@ -69,6 +100,11 @@ def start(
     return writer.option("checkpointLocation", f"{store.folder}/stream_progress/{name}").start()
 
 
+def _custom_stream(spark: SparkSession, source: type[DataSource], **options: str) -> DataFrame:
+    spark.dataSource.register(source)
+    return spark.readStream.format(source.name()).options(**options).load()
+
+
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
     # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
     reader = spark.readStream.option("maxFileAge", "36500d")

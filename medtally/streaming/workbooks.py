@@ -10,23 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medtally.layouts import FACT_LAYOUTS, Layout, sheet_names
-from medtally.operators.joins import use_all_cores
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, resolve_against
 from medtally.plans.ingest import ingest_files
 from medtally.plans.routing import route_files
-from medtally.sources.inbox import is_packed, latest_versions, ordinary_files, passed_over_files
+from medtally.sources.inbox import is_packed
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store
 from medtally.sources.workbooks import decode_workbooks
-from medtally.streaming.feeds import CATCH_UP, Pace, start, stream_inbox
+from medtally.streaming.feeds import CATCH_UP, Pace, arrivals, start, stream_inbox
 from medtally.tables import Table
 
 VALID = "valid"
 
-# ``batch_id`` is the last batch that the counts include.
 VERDICT_COUNTS = Table(
-    "verdict_counts",
-    {"target": "string", "verdict": "string", "record_count": "bigint", "file_count": "bigint", "batch_id": "bigint"},
+    "verdict_counts", {"target": "string", "verdict": "string", "record_count": "bigint", "file_count": "bigint"}
+)
+
+# What the latest delivery of each file adds to those counts.
+FILE_VERDICTS = Table(
+    "file_verdicts",
+    {
+        "file_name": "string",
+        "delivery": "string",
+        "verdicts": "array<struct<target: string, verdict: string, record_count: bigint>>",
+    },
+    key=("file_name",),
 )
 
 
@@ -36,17 +44,20 @@ def start_ingestion(
     """Load workbooks as they arrive, with the result of loading them one at a time in that order.
 
     A batch is still loaded as a whole: the arrival order decides which record of a key wins, and from
-    which file on a new facility is known. The manifest keeps a replayed batch from loading again.
+    which file on a new facility is known. The manifest keeps a replayed batch from loading again. A file
+    that is sent again under its name is a new arrival, whatever it holds.
     """
     options = replace(options, by_arrival=True)
+    max_files = None if is_packed(inbox) else pace.max_files
 
     def load(batch: DataFrame, _: int) -> None:
-        files = _files_of(batch)
-        if not is_packed(inbox):
-            files = _with_stragglers(files, inbox)
-        ingest_files(files, store, options)
-        if outbox is not None:
-            route_files(files, store, outbox)
+        with Staging(store.spark) as staging:
+            files, has_more = arrivals(batch, inbox, staging), True
+            while has_more:
+                entries = ingest_files(files, store, options, max_files=max_files)
+                if outbox is not None:
+                    route_files(files, store, outbox)
+                has_more = max_files and entries.count() == max_files
 
     return start(stream_inbox(store.spark, inbox, pace), "ingestion", store, load, pace)
 
@@ -56,42 +67,28 @@ def start_verdict_counts(
 ) -> StreamingQuery:
     """Keep ``VERDICT_COUNTS`` current: how many arriving records are valid, and why the others are not.
 
-    Nothing is loaded. A file lies in exactly one batch, so the counts of batches simply add up.
+    Nothing is loaded. A file that is sent again counts once, as it is now.
     """
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        # A copy of a store starts its streams afresh, so counts that it inherited are no basis.
-        counted = store.added(VERDICT_COUNTS)
-        if not counted.where(F.col("batch_id") >= batch_id).isEmpty():
-            return
+    def count(batch: DataFrame, _: int) -> None:
         with Staging(store.spark) as staging:
-            rows = staging.save(decode_workbooks(_files_of(batch), sheet_names(layouts)))
-            per_file = (
-                resolve_against(rows, store, layouts, staging)
-                .groupBy("target", F.coalesce("reason", F.lit(VALID)).alias("verdict"), "file_name")
-                .agg(F.count("*").alias("record_count"), F.lit(1).alias("file_count"))
-            )
-            sums = (F.sum(name).alias(name) for name in ("record_count", "file_count"))
-            grouped = per_file.unionByName(counted, allowMissingColumns=True).groupBy("target", "verdict")
-            store.replace(VERDICT_COUNTS, grouped.agg(*sums, F.lit(batch_id).alias("batch_id")))
+            arrived, counted = arrivals(batch, inbox, staging), store.read(FILE_VERDICTS)
+            uncounted = staging.save(arrived.listing.join(counted, ["file_name", "delivery"], "left_anti"))
+            if (files := arrived.fetch(uncounted)) is not None:
+                rows = staging.save(decode_workbooks(files, sheet_names(layouts)))
+                verdicts = _verdicts_by_file(resolve_against(rows, store, layouts, staging))
+                store.upsert(FILE_VERDICTS, uncounted.join(verdicts, "file_name", "left"))
+        grouped = store.read(FILE_VERDICTS).select(F.inline("verdicts")).groupBy("target", "verdict")
+        sums = F.sum("record_count").alias("record_count"), F.count("*").alias("file_count")
+        store.replace(VERDICT_COUNTS, grouped.agg(*sums))
 
     return start(stream_inbox(store.spark, inbox, pace), VERDICT_COUNTS.name, store, count, pace)
 
 
-def _files_of(batch: DataFrame) -> DataFrame:
-    return use_all_cores(latest_versions(batch), "file_name")
-
-
-def _with_stragglers(batch: DataFrame, folder: str) -> DataFrame:
-    """Add the folder's files that belong with a batch, though Spark left them out of it.
-
-    Spark may cut a batch between files of the same time stamp, whatever their names, and it never
-    delivers empty or hidden files.
-    """
-    spark = batch.sparkSession
-    until = F.lit(batch.agg(F.max("modified_at").cast("string")).first()[0]).cast("timestamp_ntz")
-    tied = ordinary_files(spark.read, folder).where(F.col("modified_at") == until)
-    # An empty file loads nothing, so it need not wait for its turn.
-    is_due = (F.col("modified_at") <= until) | (F.octet_length("file_bytes") == 0)
-    passed_over = passed_over_files(spark, folder).where(is_due)
-    return batch.unionByName(tied.join(batch, "file_name", "left_anti")).unionByName(passed_over)
+def _verdicts_by_file(records: DataFrame) -> DataFrame:
+    return (
+        records.groupBy("file_name", "target", F.coalesce("reason", F.lit(VALID)).alias("verdict"))
+        .agg(F.count("*").alias("record_count"))
+        .groupBy("file_name")
+        .agg(F.collect_list(F.struct("target", "verdict", "record_count")).alias("verdicts"))
+    )

@@ -24,12 +24,16 @@ BY_MONTH_START = Partitioning("period", lambda: period_of_date("month_start"))
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named set of typed columns. A table that a store lacks is empty, unless it ``is_required``."""
+    """A named set of typed columns. A table that a store lacks is empty, unless it ``is_required``.
+
+    A table with a ``key`` has one row for each, the last that was written, and none if that is otherwise all null.
+    """
 
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
     is_required: bool = False
+    key: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -112,6 +116,9 @@ SHEET_ROWS = _given_table(
     cells="array<struct<kind: string, text: string>>",
 )
 
+# What is known of a decoded file as a whole.
+OF_FILE = ("sha256", "delivery", "damage")
+
 # Sheet rows as they come out of a workbook. Row 0 stands for a sheet and, without a sheet name, for the
 # file itself, so that empty sheets and unreadable files (``damage``) are accounted for as well.
 DECODED_ROWS = Table(
@@ -121,8 +128,7 @@ DECODED_ROWS = Table(
         "formula_cells": "int",
         "unsaved_formulas": "int",
         "arrived_at": "timestamp_ntz",
-        "sha256": "string",
-        "damage": "string",
+        **dict.fromkeys(OF_FILE, "string"),
     },
 )
 
@@ -174,7 +180,7 @@ REJECTS = Table(
     },
 )
 
-# One row per file and finished run.
+# One row per file and finished run. ``delivery`` is the stamp that the inbox gave the file.
 MANIFEST = Table(
     "manifest",
     {
@@ -182,6 +188,7 @@ MANIFEST = Table(
         "attempt_id": "string",
         "file_name": "string",
         "sha256": "string",
+        "delivery": "string",
         "status": "string",
         "file_error": "string",
         "inserted": "bigint",
@@ -197,3 +204,24 @@ MANIFEST = Table(
         "recorded_at": "timestamp",
     },
 )
+
+# Each filed workbook's present state. ``inserted`` sums up all of its ``attempts``.
+FILE_STATES = Table(
+    "file_states",
+    {
+        "file_name": "string",
+        "run_no": "int",
+        "attempts": "bigint",
+        "inserted": "bigint",
+        "first_status": "string",
+        "status": "string",
+        "file_error": "string",
+        "sha256": "string",
+        "log_lines": "bigint",
+        "filed_in": "string",
+    },
+    key=("file_name",),
+)
+
+# The files whose facts were taken out of the store, each with the last run that had loaded it by then.
+WITHDRAWN_FILES = Table("withdrawn_files", {"file_name": "string", "run_no": "int"})

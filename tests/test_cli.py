@@ -34,7 +34,7 @@ def test_ingest_and_watch_with_a_layout_from_settings_then_query(spark, tmp_path
         sheet = {1: [None, ALFA], 2: [None, 60], 3: ["F001", figure]}
         deliver(inbox, f"a-{month}_2017.xlsx", workbook({"Used": sheet}))
         main([command, str(inbox), store, "--settings", str(settings), "--blank-as-zero"])
-    assert "completed" in capsys.readouterr().out
+    assert "completed  a-Feb_2017.xlsx\n" in capsys.readouterr().out
 
     main(["compact", store])
     main(["export", store, str(tmp_path / "csv")])
@@ -46,6 +46,10 @@ def test_ingest_and_watch_with_a_layout_from_settings_then_query(spark, tmp_path
     current_files = Store.open(spark, store).read(DRUG_TOTALS).inputFiles()
     assert all("/version=3/mode=replace/" in path for path in current_files)
 
+    main(["withdraw", str(inbox), store, "a-Mar_2017.xlsx", "--settings", str(settings)])
+    main(["status", store])
+    assert capsys.readouterr().out.endswith("completed  a-Feb_2017.xlsx\nwithdrawn  a-Mar_2017.xlsx\n")
+
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])

@@ -9,10 +9,13 @@ from medtally.layouts import CONSUMPTION
 from medtally.operators.joins import skew_safe_join
 from medtally.operators.reshape import unpivot
 from medtally.plans.checks import resolve_against
+from medtally.plans.loads import LoadRun
 from medtally.queries import quality, records, supply
+from medtally.sources.inbox import open_inbox
+from medtally.sources.staging import materialize
 from medtally.sources.store import Store
 from medtally.tables import DRUG_TOTALS
-from tests.support.small_store import consumption, decoded, small_store
+from tests.support.small_store import REPORT, REPORT_NAME, consumption, decoded, small_store
 
 EAGER_TO_SPLIT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -113,3 +116,22 @@ def test_facts_that_are_used_twice_are_scanned_once(spark, odd_dir, plan, query)
     result = query(spark, odd_dir)
     result.collect()
     assert len(re.findall(r"FileScan parquet \[[^\]]*total#", plan(result))) == 1
+
+
+def test_only_the_bytes_of_wanted_workbooks_are_shuffled(spark, odd_dir, configure, plan):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inbox = open_inbox(spark, f"{odd_dir}/inbox_files.parquet")
+    above_the_scan = re.split(r"FileScan parquet \[[^\]]*file_bytes", plan(inbox.fetch(materialize(inbox.listing.limit(1)))))
+    assert len(above_the_scan) == 2
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_the_scan[0].rpartition("Exchange")[2])
+
+
+def test_a_load_goes_through_its_rows_three_times(spark, tmp_path):
+    rows, passes = decoded(spark, {REPORT_NAME: REPORT}), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        return batches
+
+    run = LoadRun(rows.mapInArrow(counted, rows.schema), small_store(spark, tmp_path)).execute()
+    assert (run.record_outcomes().count(), passes.value) == (18, 3)

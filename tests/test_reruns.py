@@ -7,10 +7,12 @@ import pytest
 from medtally.layouts import CONSUMPTION, ORDERING_POINTS
 from medtally.plans.checks import LoadOptions, ReportCheck
 from medtally.plans.ingest import drain_inbox
-from medtally.plans.journal import current_rejects, latest_entries
+from medtally.plans.journal import current_rejects, latest_entries, present_states
 from medtally.plans.loads import load_reports
 from medtally.plans.routing import filed_workbooks
-from medtally.tables import DRUG_TOTALS, FACILITY, INBOX_FILES, MANIFEST
+from medtally.plans.withdrawals import withdraw_files
+from medtally.sources import inbox as inboxes
+from medtally.tables import DRUG_TOTALS, FACILITY, FILE_STATES, INBOX_FILES, MANIFEST
 from tests.support.building import deliver, workbook, write_table
 from tests.support.comparing import values
 from tests.support.small_store import (
@@ -95,7 +97,7 @@ def test_a_stopped_lenient_run_stores_null_ids_once(spark, tmp_path):
     assert values(store.added(DRUG_TOTALS), "facility_id", "row_no") == [(None, 9), (None, 10)]
 
 
-def test_only_new_content_is_pending_again(spark, tmp_path):
+def test_only_new_content_is_pending_again(spark, tmp_path, monkeypatch):
     store, inbox, outbox = small_store(spark, tmp_path / "store"), tmp_path / "inbox", tmp_path / "outbox"
 
     def run() -> list[tuple]:
@@ -108,14 +110,53 @@ def test_only_new_content_is_pending_again(spark, tmp_path):
     deliver(inbox, "a-Mar_2017.xlsx", workbook(consumption(("F001", 3))))
     assert run() == [("a-Feb_2017.xlsx", 1, "failed"), ("a-Mar_2017.xlsx", 1, "completed")]
     after_first = filed()
-    assert run() == []
-    assert (filed(), store.version(MANIFEST)) == (after_first, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(inboxes, "file_content", lambda *_: pytest.fail("A workbook was opened."))
+        assert run() == []
+    assert (filed(), store.version(MANIFEST), store.version(FILE_STATES)) == (after_first, 1, 1)
 
     deliver(inbox, "a-Feb_2017.xlsx", workbook(consumption(("F001", 2))))
     assert run() == [("a-Feb_2017.xlsx", 2, "completed")]
     assert filed().keys() - after_first.keys() == {"run-00002/completed/a-Feb_2017.xlsx"}
     assert values(store.added(DRUG_TOTALS), "period_month", "total") == [("Feb", 2), ("Mar", 3)]
     assert current_rejects(store).isEmpty()
+    assert values(store.read(FILE_STATES), "attempts", "first_status", "status", "log_lines", "filed_in") == [
+        (1, "completed", "completed", 0, f"file:{outbox}/run-00001/completed"),
+        (2, "failed", "completed", 0, f"file:{outbox}/run-00002/completed"),
+    ]
+
+
+def test_each_file_of_a_folder_is_loaded_once_whatever_lies_beside_it(spark, tmp_path):
+    store, inbox = small_store(spark, tmp_path / "store"), tmp_path / "inbox"
+    for folder, name in ((inbox, "a-Feb_2017.xlsx"), (inbox, "_a=b-Mar_2017.xlsx"), (inbox / "year=2016", "a-Feb_2016.xlsx")):
+        deliver(folder, name, workbook(consumption(("F001", 1), ("F404", 1))))
+    entries = drain_inbox(str(inbox), store, ONLY_CONSUMPTION)
+    counts = values(entries, "file_name", "inserted", "skipped", "rejected")
+    assert counts == [("_a=b-Mar_2017.xlsx", 1, 0, 1), ("a-Feb_2017.xlsx", 1, 0, 1)]
+
+
+def test_a_run_is_stored_under_the_number_that_its_caller_gives(spark, tmp_path):
+    store, rows = small_store(spark, tmp_path), decoded(spark, {"a-Feb_2017.xlsx": consumption(("F001", 1))})
+    assert values(load_reports(rows, store, ONLY_CONSUMPTION, run_no=7), "run_no", "inserted") == [(7, 1)]
+    assert values(load_reports(rows, store, ONLY_CONSUMPTION), "run_no", "inserted") == [(8, 0)]
+    with pytest.raises(ValueError):
+        load_reports(rows, store, ONLY_CONSUMPTION, run_no=8)
+
+
+def test_withdrawn_facts_give_way_to_those_they_blocked(spark, tmp_path):
+    reports = {f"{sender}-Feb_2017.xlsx": consumption(("F001", total)) for sender, total in zip("abc", (1, "x", 3))}
+    store, rows = small_store(spark, tmp_path), decoded(spark, reports)
+    entries = load_reports(rows, store, ONLY_CONSUMPTION)
+
+    def withdraw(sender: str, target=store) -> tuple[list, list]:
+        removed = withdraw_files(entries.where(f"file_name LIKE '{sender}%'"), rows, target, ONLY_CONSUMPTION)
+        return values(removed, "old_total", "new_file", "new_total"), values(store.read(DRUG_TOTALS), "total")
+
+    with pytest.raises(Outage):
+        withdraw("a", fail_on_write(store, "drug_totals"))
+    assert withdraw("a") == withdraw("a") == ([(1, "c-Feb_2017.xlsx", 3)], [(3,), (5,)])
+    assert withdraw("c") == ([(3, None, None)], [(5,)])
+    assert [row[1] for row in values(present_states(store), "file_name", "status")] == ["withdrawn", "failed", "withdrawn"]
 
 
 def test_a_packed_inbox_that_repeats_a_name_holds_its_latest_file(spark, tmp_path):
