@@ -83,7 +83,8 @@ def _splits_by_pattern(definition: dict) -> bool:
 def _token_lengths(definition: dict) -> np.ndarray | None:
     """How many bytes each id stands for, if every byte of a text is sure to be in exactly one token."""
     model = definition["model"]
-    is_plain = model.get("type") == "BPE" and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    is_plain = model.get("type") == "BPE" and not has_affixes
     if not (_splits_by_pattern(definition) and is_plain and model["vocab"].keys() >= set(ByteLevel.alphabet())):
         return None
     by_id = {number: len(token) for token, number in model["vocab"].items()}

@@ -64,7 +64,7 @@ class Odds:
         return int(np.searchsorted(self._agreements().cumsum(), (1 - self.recall) / 2, "right"))
 
     def missed(self, depths: list[int]) -> float:
-        """The chance that runs of so many strides all miss. They draw from the same samples, so it is summed by those."""
+        """The chance that runs of so many strides all miss. They share their samples, so it is summed by those."""
         by_agreement = np.ones(SAMPLES + 1)
         for depth in set(depths):
             by_agreement *= (1 - self._together(depth)) ** depths.count(depth)

@@ -57,7 +57,8 @@ def links_within_groups(members: DataFrame, comparison: Comparison, workspace: W
         similar = similarities(*shingles_of(group["text"].combine_chunks(), comparison.words))
         return _links(group, similar >= comparison.threshold)
 
-    in_small, large = members.where("blocks = 1").groupBy("group").applyInArrow(compare, _LINKS), members.where("blocks > 1")
+    in_small = members.where("blocks = 1").groupBy("group").applyInArrow(compare, _LINKS)
+    large = members.where("blocks > 1")
     if large.isEmpty():
         return in_small
     centred = skew_safe_join(large, never_broadcast(_centres(large, comparison.words)), ["group"], "left")
@@ -97,7 +98,8 @@ def _differences(members: DataFrame, comparison: Comparison) -> DataFrame:
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (subtract(batch[part]) for part in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES))
+            sizes = pc.binary_length(batch["text"]).to_numpy()
+            yield from (subtract(batch[part]) for part in slices(sizes, SLICE_BYTES))
 
     returns = "group bigint, node bigint, copies bigint, size bigint, difference array<bigint>, in_core boolean"
     centre = F.coalesce("centre", F.array()).alias("centre")

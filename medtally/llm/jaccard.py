@@ -66,7 +66,7 @@ def _digest() -> Column:
 
 
 def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For the digest (``key``) of each text with a link: ``class_id``, ``n_links`` and whether it ``leads`` its class."""
+    """For the digest (``key``) of each linked text: ``class_id``, ``n_links`` and whether it ``leads`` its class."""
     texts = docs.select(_digest().alias("key"), "doc_id", whole_text().alias("text"))
     with Workspace(docs.sparkSession) as workspace:
         sets = workspace.save(_distinct_sets(texts, settings.words))

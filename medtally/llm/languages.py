@@ -126,7 +126,8 @@ def _count_grams(sample: DataFrame, orders: tuple[int, ...]) -> DataFrame:
                 for texts in text_slices(batch["text"].filter(pc.equal(batch["language"], language))):
                     for hashes, _, inside in _grams(*_letters(texts, letter_table()), orders):
                         grams, uses = np.unique(hashes[inside].view(np.int64), return_counts=True)
-                        yield pa.record_batch({"language": pa.repeat(language, len(grams)), "gram": grams, "uses": uses})
+                        languages = pa.repeat(language, len(grams))
+                        yield pa.record_batch({"language": languages, "gram": grams, "uses": uses})
 
     counted = sample.select("language", "text").mapInArrow(count, "language int, gram bigint, uses bigint")
     return counted.groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
@@ -158,7 +159,8 @@ def _hit_rates(letters: np.ndarray, offsets: np.ndarray, model: LanguageModel) -
     """For each text and language, the share of n-grams that the language's filter reports."""
     masks_seen = np.zeros((len(model.planes), (len(offsets) - 1) * 256))
     for hashes, owners, inside in _grams(letters, offsets, model.orders):
-        one, other = ((hashes.view(np.int64) >> n) & ((1 << model.slot_bits) - 1) for n in _slot_shifts(model.slot_bits))
+        last_slot = (1 << model.slot_bits) - 1
+        one, other = ((hashes.view(np.int64) >> shift) & last_slot for shift in _slot_shifts(model.slot_bits))
         for plane, seen in zip(model.planes, masks_seen):
             tally = np.bincount(((owners - owners[0]) * 256 + (plane.take(one) & plane.take(other)))[inside])
             seen[owners[0] * 256 :][: len(tally)] += tally

@@ -62,7 +62,9 @@ class TopProducts:
         """Which vectors are long enough for each query."""
         return np.outer(self._lengths[rows] * (1 + SLACK), lengths) >= self.scores[rows, -1:]
 
-    def _by_coordinates(self, rows: np.ndarray, cosines: np.ndarray, vectors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _by_coordinates(
+        self, rows: np.ndarray, cosines: np.ndarray, vectors: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """Which vectors make about the same angle as each query with the axes of its largest coordinates."""
         directions = np.ascontiguousarray((vectors / np.where(lengths > 0, lengths, 1)[:, None]).T)
         own, leeway = self._queries[rows] / self._lengths[rows, None], np.arccos(cosines)
@@ -97,7 +99,8 @@ class TopProducts:
         better = (scores > last) | ((scores == last) & (ids < self.ids[rows, -1]))
         filled = self.filled
         rows = np.concatenate([np.nonzero(filled)[0], rows[better]])
-        ids, scores = np.concatenate([self.ids[filled], ids[better]]), np.concatenate([self.scores[filled], scores[better]])
+        ids = np.concatenate([self.ids[filled], ids[better]])
+        scores = np.concatenate([self.scores[filled], scores[better]])
         order = np.lexsort((ids, -scores, rows))
         rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
         order, rank = order[rank < self._k], rank[rank < self._k]

@@ -59,7 +59,8 @@ class Recognizer:
                 around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
                 words = set(regex.findall(r"\p{L}+", around.lower()))
                 supported, doubted = (not words.isdisjoint(some.split()) for some in (self.supporting, self.doubting))
-                yield Span(self.kind, start, end, round(min(1.0, self.score + SUPPORT * supported - DOUBT * doubted), 6))
+                score = min(1.0, self.score + SUPPORT * supported - DOUBT * doubted)
+                yield Span(self.kind, start, end, round(score, 6))
 
 
 def passes_luhn(digits: str) -> bool:

@@ -108,7 +108,8 @@ def word_table(docs: DataFrame, model: PieceModel, limit: int) -> pa.Table:
     counted = docs.select(whole_text()).mapInArrow(repeated_nearby, "chunk string, uses bigint")
     with Workspace(docs.sparkSession) as workspace:
         words = workspace.save(counted.groupBy("chunk").agg(F.floor(4 * F.log2(F.sum("uses"))).alias("level")))
-        return words.where(F.col("level") > _highest_level_left_out(words, limit)).select("chunk", ids.alias("ids")).toArrow()
+        commonest = words.where(F.col("level") > _highest_level_left_out(words, limit))
+        return commonest.select("chunk", ids.alias("ids")).toArrow()
 
 
 def _highest_level_left_out(words: DataFrame, limit: int) -> int:

@@ -111,7 +111,7 @@ def _cut(pieces: DataFrame, window: int) -> DataFrame:
 def _buckets(
     fragments: DataFrame, window: int, longer_anchors: list[int], limit: int, workspace: Workspace
 ) -> DataFrame:
-    """The fragments, cut further until no anchor has more than ``limit``, and whether each is ``alone`` with its own."""
+    """The fragments, cut further until no anchor has more than ``limit``, and whether each has its anchor ``alone``."""
     fragments = workspace.save(fragments)
     sizes = workspace.save(fragments.groupBy("anchor").count().where("count > 1"))
     sized = fragments.join(sizes, "anchor", "left").withColumn("alone", F.isnull("count"))

@@ -44,7 +44,8 @@ def sample_tokens(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     all_owners = owners_of(offsets)
     for first in range(0, len(hashes), _SAMPLED_AT_ONCE):
         block = slice(first, first + _SAMPLED_AT_ONCE)
-        tokens, starts = ((hashes[block] * GOLDEN) >> np.uint64(32)).astype(np.uint32), run_offsets(all_owners[block])[:-1]
+        tokens = ((hashes[block] * GOLDEN) >> np.uint64(32)).astype(np.uint32)
+        starts = run_offsets(all_owners[block])[:-1]
         sets = all_owners[block][starts]
         found = [np.minimum.reduceat(tokens * multiplier, starts) for multiplier in multipliers]
         lowest[:, sets] = np.minimum(lowest[:, sets], found)

@@ -74,7 +74,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), settings: TreeSetti
     located = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     shape = _shape(F.col("path")).alias("shape")
     with Workspace(pages.sparkSession) as workspace:
-        counts = F.count("*").alias("pages"), F.count("unwanted").alias("labelled"), F.count_if("unwanted").alias("unwanted")
+        tallies = F.count("*"), F.count("unwanted"), F.count_if("unwanted")
+        counts = (tally.alias(name) for tally, name in zip(tallies, _COUNTS))
         shapes = workspace.save(located.groupBy("host", shape).agg(*counts))
         scored = _purities(_fold(shapes, settings, workspace), settings.smoothing)
         templates = keep(scored.select(F.struct("host", "shape").alias("key"), "template", "purity"))

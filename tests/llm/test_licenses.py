@@ -94,11 +94,18 @@ def test_odd_rows(spark, model):
 def test_an_empty_table(spark):
     model = train_licenses(corpus(spark, []))
     assert scan_licenses(corpus(spark, []), model).collect() == []
-    assert confirmed(scan_licenses(corpus(spark, ["Licensed under the MIT License."]), model).first()) == [("mit", "MIT")]
+    scanned = scan_licenses(corpus(spark, ["Licensed under the MIT License."]), model)
+    assert confirmed(scanned.first()) == [("mit", "MIT")]
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
-    signs = {"Apache": "apache", "CC BY-NC": "cc-by-nc", "GNU General": "gpl", "MIT Lic": "mit", "rights res": "proprietary"}
+    signs = {
+        "Apache": "apache",
+        "CC BY-NC": "cc-by-nc",
+        "GNU General": "gpl",
+        "MIT Lic": "mit",
+        "rights res": "proprietary",
+    }
     result = by_id(queries.declared_licenses(spark, sample_dir))
     expected = {
         doc["doc_id"]: ",".join(family for sign, family in signs.items() if sign in doc["text"])

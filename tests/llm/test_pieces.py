@@ -62,7 +62,8 @@ def test_the_shared_table_is_bounded_and_holds_the_commonest_words(spark, model,
 
 @pytest.mark.parametrize("shared_words", [0, 100])
 def test_odd_rows(spark, model, library, shared_words):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, " "), (4, "twin"), (4, "twin"), (5, prose(700_000, 1)), (6, "x" * 50_000)]
+    rows = [(None, "no id"), (1, None), (2, ""), (3, " "), (4, "twin"), (4, "twin")]
+    rows += [(5, prose(700_000, 1)), (6, "x" * 50_000)]
     encoded = encode_pieces(corpus(spark, rows, **clashing("ids", "chunk")), model, shared_words)
     result = decode_pieces(encoded, model).toArrow().to_pylist()
     assert [(row["doc_id"], row["ids"], row["decoded"], row["chunk"]) for row in result] == [

@@ -47,7 +47,9 @@ def assert_finds_all(spark, texts, window, **options):
 def test_longest_previous_factors_are_those_of_the_definition(text):
     padded = np.frombuffer(text.encode() + bytes(len(text) - 1), np.uint8)
     factors = longest_previous_factors(*suffix_array(sliding_window_view(padded, len(text)).copy()))
-    expected = [max(n for n in range(len(text) - i + 1) if not n or text.find(text[i : i + n]) < i) for i in range(len(text))]
+    expected = [
+        max(n for n in range(len(text) - i + 1) if not n or text.find(text[i : i + n]) < i) for i in range(len(text))
+    ]
     assert factors.tolist() == expected
 
 
@@ -92,7 +94,8 @@ def test_crowded_buckets_are_split_without_changing_the_result(spark, window):
 
 
 def test_the_first_copy_stays_and_other_columns_are_left_alone(spark):
-    rows = [(7, "éone two threeé"), (None, "Ãone two threeè"), (8, None), (9, "twin twins"), (9, "twin twins"), (9, "other")]
+    rows = [(7, "éone two threeé"), (None, "Ãone two threeè"), (8, None)]
+    rows += [(9, "twin twins"), (9, "twin twins"), (9, "other")]
     result = remove_repeats(corpus(spark, rows, **clashing("key", "content", "removed")), min_bytes=8).collect()
     assert Counter((row.doc_id, row.text, bytes(row.kept)) for row in result) == Counter(
         [

@@ -21,7 +21,7 @@ def pages(spark, rows, **more_columns):
 def shop(spark):
     rows = [
         *((f"http://shop.test/{part}/{n}.html", n == 0) for part in ("books", "music", "toys") for n in range(30)),
-        *((f"http://shop.test/{part}/tag/{slug}", True) for part in ("books", "music", "toys") for slug in words(8, part)),
+        *((f"http://shop.test/{n}/tag/{slug}", True) for n in ("books", "music", "toys") for slug in words(8, n)),
         *((f"http://news.test/story/{n}", False) for n in range(40)),
         *((f"http://news.test/promo/{n:032x}", True) for n in range(40)),
         ("http://shop.test/toys/tag/unlabelled", None),
@@ -46,7 +46,8 @@ def test_branches_that_differ_stay_apart(shop):
     host_share = (40 + 10 * 68 / 195) / (80 + 10)
     assert (promotion.template, promotion.verdict) == ("/promo/{id}", "block")
     assert promotion.purity == pytest.approx((40 + 10 * host_share) / (40 + 10))
-    assert (shop["http://news.test/story/1"].template, shop["http://news.test/story/1"].verdict) == ("/story/{n}", "allow")
+    story = shop["http://news.test/story/1"]
+    assert (story.template, story.verdict) == ("/story/{n}", "allow")
     assert shop["http://news.test/promo/00000000000000000000000000000aaa/a/b/c"].template == "/promo/{id}/*/**"
 
 
@@ -82,5 +83,6 @@ def test_an_empty_table(spark):
 def test_the_query_matches_its_sql_where_rules_decide(spark, sample_dir):
     database = duckdb.connect().register("pages", pq.read_table(f"{sample_dir}/pages.parquet"))
     result = queries.url_verdicts(spark, sample_dir).collect()
-    assert sorted((*row[:4], row.rule and row.verdict) for row in result) == sorted(database.execute(URL_RULE_VERDICTS).fetchall())
+    expected = database.execute(URL_RULE_VERDICTS).fetchall()
+    assert sorted((*row[:4], row.rule and row.verdict) for row in result) == sorted(expected)
     assert all(row.verdict == ("block" if row.purity >= 0.6 else "allow") for row in result if not row.rule)
