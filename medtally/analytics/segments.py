@@ -53,5 +53,6 @@ def regimen_shares(patient_totals: DataFrame, year: int) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """No built-in function makes a sparse vector, but one can be read from the JSON of its fields."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    form = F.lit(0).alias("type"), F.lit(size).alias("size")
+    fields = F.struct(*form, indices.alias("indices"), values.alias("values"))
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT())).vector

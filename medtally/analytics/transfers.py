@@ -24,7 +24,8 @@ def stock_transfers(
     overlap, and each overlap ends where a stretch does, so no donor is ever paired with every receiver.
     """
     used = with_latest(drug_figures(drug_totals), F.when(F.col("consumption") > 0, F.col("consumption")), figures)
-    targets = used.where("months > 0").withColumn("target", F.expr(f"({months_to_hold} * packs + months - 1) DIV months"))
+    rounded_up = F.expr(f"({months_to_hold} * packs + months - 1) DIV months")
+    targets = used.withColumn("target", F.when(F.col("months") > 0, rounded_up)).where("months > 0")
     placed = with_area(targets.where("stock <= 0 OR stock > target"), register, subcounties)
     parties = placed.where(F.isnotnull("county_id")).selectExpr(
         *_PLAN, "facility_id", "stock > 0 AS gives", "IF(stock > 0, stock - target, target) AS amount"

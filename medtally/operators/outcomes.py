@@ -46,8 +46,9 @@ def record_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Say of each record whether it was inserted, skipped or rejected, given the rows that it became."""
     written = stored.select(*POSITION, F.lit(INSERTED).alias("outcome"))
     valid = records.where(F.isnull("reason")).join(never_broadcast(written), list(POSITION), "left")
-    rejected = records.where(F.isnotnull("reason")).select(*POSITION, "target", F.lit(REJECTED).alias("outcome"), "reason")
-    return union_all([valid.select(*POSITION, "target", F.coalesce("outcome", F.lit(SKIPPED)).alias("outcome")), rejected])
+    valid = valid.select(*POSITION, "target", F.coalesce("outcome", F.lit(SKIPPED)).alias("outcome"), "reason")
+    rejected = records.where(F.isnotnull("reason")).withColumn("outcome", F.lit(REJECTED))
+    return valid.union(rejected.select(valid.columns))
 
 
 def workbook_status(

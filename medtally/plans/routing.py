@@ -39,7 +39,8 @@ def route_files(inbox: Inbox, store: Store, outbox: str) -> None:
     is_filed = F.coalesce(F.col("filed_in").startswith(f"{root}/"), F.lit(False)).alias("is_filed")
     states = store.read(FILE_STATES).select("file_name", "run_no", is_filed)
     entries = _entries(store).select("file_name", "delivery", "run_no", "attempt_id", "name", _folder().alias("folder"))
-    entries = entries.join(states, ["file_name", "run_no"], "left").join(inbox.listing, ["file_name", "delivery"], "left")
+    entries = entries.join(states, ["file_name", "run_no"], "left")
+    entries = entries.join(inbox.listing, ["file_name", "delivery"], "left")
     with Staging(store.spark) as staging:
         due = staging.save(entries.where("is_filed IS NULL OR NOT is_filed AND size_bytes IS NOT NULL"))
         if due.isEmpty():

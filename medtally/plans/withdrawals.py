@@ -23,7 +23,9 @@ def withdrawn_facts(table: FactTable) -> Table:
     return Table(f"{table.name}_withdrawn", {**table.columns, "new_file": "string", "new_total": "int"})
 
 
-def withdraw_files(files: DataFrame, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
+def withdraw_files(
+    files: DataFrame, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Remove the facts that came from any ``file_name`` of ``files``, and let those they had blocked take their place.
 
     ``rows`` are the sheet rows of the loaded workbooks. Of the skipped records with a removed fact's key, the first
@@ -31,8 +33,9 @@ def withdraw_files(files: DataFrame, rows: DataFrame, store: Store, options: Loa
     withdrawal that stops halfway is finished by running it again. Returns a row per removed fact.
     """
     with ReportCheck(rows, store, replace(options, layouts=options.cross_tabs)) as check:
-        names, loaded = check.staging.save(files.select("file_name")), latest_entries(store).select(*WITHDRAWN_FILES.columns)
-        unrecorded = check.staging.save(loaded.join(names, "file_name", "left_semi").subtract(store.read(WITHDRAWN_FILES)))
+        names = check.staging.save(files.select("file_name"))
+        loaded = latest_entries(store).select(*WITHDRAWN_FILES.columns)
+        unrecorded = loaded.join(names, "file_name", "left_semi").subtract(store.read(WITHDRAWN_FILES))
         if not unrecorded.isEmpty():
             store.append(WITHDRAWN_FILES, unrecorded)
         standing = check.staging.save(loaded.subtract(store.read(WITHDRAWN_FILES)))

@@ -97,8 +97,9 @@ def file_summary(root: str, folder: Column, name: Column) -> Column:
 
 def _runs_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, str, pa.Buffer]]:
     """The folder and name of each run of rows that belong to one file, and their contents as one buffer."""
-    ends = sorted({end for column in ("folder", "name") for end in pc.run_end_encode(batch[column]).run_ends.to_pylist()})
-    contents = pc.binary_join(pa.ListArray.from_arrays([0, *ends], batch["content"]), pa.scalar(b"", batch["content"].type))
+    ends = sorted({end for name in ("folder", "name") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()})
+    runs = pa.ListArray.from_arrays([0, *ends], batch["content"])
+    contents = pc.binary_join(runs, pa.scalar(b"", batch["content"].type))
     for end, content in zip(ends, contents):
         yield batch["folder"][end - 1].as_py(), batch["name"][end - 1].as_py(), content.as_buffer()
 

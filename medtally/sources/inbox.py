@@ -81,7 +81,7 @@ def folder_inbox(folder: str, listing: DataFrame) -> Inbox:
 
     def attach(wanted: DataFrame, tasks: int) -> DataFrame:
         spread = wanted.repartition(tasks, "file_name")
-        return spread.withColumn("file_bytes", file_content(folder, F.col("file_name"))).where(F.isnotnull("file_bytes"))
+        return spread.withColumn("file_bytes", file_content(folder, F.col("file_name"))).dropna(subset="file_bytes")
 
     return Inbox(listing, attach)
 

@@ -188,7 +188,7 @@ class Workbook:
         }
 
     def _stream(self, path: str, *names: str, dropping: Iterable[str] = ()) -> Iterator[Element]:
-        """The elements of a member's own namespace with these names. They, and those it is ``dropping``, are not kept."""
+        """The elements of a member's own namespace with these names. Neither they nor those it is ``dropping`` stay."""
         namespace = self._namespace_of(path)
         is_wanted = {namespace + name: name in names for name in (*names, *dropping)}
         with self._archive.open(path) as member:
@@ -215,7 +215,7 @@ def _extent(dimension: Element | None) -> tuple[int | None, int | None]:
 
 
 def _formula_text(formula: Element, row_no: int, col_no: int, shared: dict[str, tuple[str, int, int]]) -> str:
-    """A cell's formula. Of a filled range only the first cell spells it out, and the others are worked out from that."""
+    """A cell's formula. Of a filled range only the first cell spells it out, and the others follow from that."""
     text, number = formula.text or "", formula.get("si")
     if text and number is not None:
         shared[number] = text, row_no, col_no

@@ -48,7 +48,7 @@ def stream_table(spark: SparkSession, path: str, table: Table, pace: Pace = CATC
 
 
 def stream_facts(store: Store, table: FactTable, pace: Pace = CATCH_UP) -> DataFrame:
-    """The facts in a table's plain files, and among them word of its finished writes. ``fact_changes`` reads a batch."""
+    """The facts in a table's plain files, and among them word of its finished writes, for ``fact_changes`` to read."""
     spark, plain = store.spark, store.plain_path(table)
     written = [folders.qualify(spark, f"{root}/{table.name}") for root in (store.base, store.folder) if root]
     writes = _custom_stream(spark, FinishedWrites, folders=json.dumps(written))

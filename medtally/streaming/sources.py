@@ -82,7 +82,8 @@ class _WritesReader(DataSourceStreamReader):
 def _last_finished_version(table_folder: str) -> int:
     file_system, path = open_folder(table_folder)
     children = file_system.get_file_info(FileSelector(path, allow_not_found=True))
-    begun = (int(child.base_name.removeprefix("version=")) for child in children if child.base_name.startswith("version="))
+    names = (child.base_name.partition("=") for child in children)
+    begun = (int(number) for level, _, number in names if level == "version")
     for version in sorted(begun, reverse=True):
         modes = file_system.get_file_info(FileSelector(f"{path}/version={version}"))
         if any(file_system.get_file_info(f"{mode.path}/_SUCCESS").is_file for mode in modes):

@@ -121,7 +121,8 @@ def test_facts_that_are_used_twice_are_scanned_once(spark, odd_dir, plan, query)
 def test_only_the_bytes_of_wanted_workbooks_are_shuffled(spark, odd_dir, configure, plan):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     inbox = open_inbox(spark, f"{odd_dir}/inbox_files.parquet")
-    above_the_scan = re.split(r"FileScan parquet \[[^\]]*file_bytes", plan(inbox.fetch(materialize(inbox.listing.limit(1)))))
+    fetched = inbox.fetch(materialize(inbox.listing.limit(1)))
+    above_the_scan = re.split(r"FileScan parquet \[[^\]]*file_bytes", plan(fetched))
     assert len(above_the_scan) == 2
     assert re.search("BroadcastHashJoin .* LeftSemi", above_the_scan[0].rpartition("Exchange")[2])
 

@@ -128,7 +128,8 @@ def test_only_new_content_is_pending_again(spark, tmp_path, monkeypatch):
 
 def test_each_file_of_a_folder_is_loaded_once_whatever_lies_beside_it(spark, tmp_path):
     store, inbox = small_store(spark, tmp_path / "store"), tmp_path / "inbox"
-    for folder, name in ((inbox, "a-Feb_2017.xlsx"), (inbox, "_a=b-Mar_2017.xlsx"), (inbox / "year=2016", "a-Feb_2016.xlsx")):
+    places = [(inbox, "a-Feb_2017.xlsx"), (inbox, "_a=b-Mar_2017.xlsx"), (inbox / "year=2016", "a-Feb_2016.xlsx")]
+    for folder, name in places:
         deliver(folder, name, workbook(consumption(("F001", 1), ("F404", 1))))
     entries = drain_inbox(str(inbox), store, ONLY_CONSUMPTION)
     counts = values(entries, "file_name", "inserted", "skipped", "rejected")
@@ -156,7 +157,8 @@ def test_withdrawn_facts_give_way_to_those_they_blocked(spark, tmp_path):
         withdraw("a", fail_on_write(store, "drug_totals"))
     assert withdraw("a") == withdraw("a") == ([(1, "c-Feb_2017.xlsx", 3)], [(3,), (5,)])
     assert withdraw("c") == ([(3, None, None)], [(5,)])
-    assert [row[1] for row in values(present_states(store), "file_name", "status")] == ["withdrawn", "failed", "withdrawn"]
+    statuses = [status for _, status in values(present_states(store), "file_name", "status")]
+    assert statuses == ["withdrawn", "failed", "withdrawn"]
 
 
 def test_a_packed_inbox_that_repeats_a_name_holds_its_latest_file(spark, tmp_path):

@@ -63,7 +63,8 @@ def test_gaps_lie_on_the_line_between_their_neighbours(spark, winter):
 def test_a_facility_that_has_long_been_out_is_resupplied_by_its_old_demand(spark, tmp_path):
     long_ago = date(2019, 5, 1)
     facts = series(1, "consumption", {long_ago: 7, JAN: 0}) + series(1, "stock", {long_ago: 2, JAN: 0})
-    assert values(supply.resupply_quantities(spark, write_tables(tmp_path, drug_totals=facts))) == [(1, 1, JAN, 0, 7, 21)]
+    orders = supply.resupply_quantities(spark, write_tables(tmp_path, drug_totals=facts))
+    assert values(orders) == [(1, 1, JAN, 0, 7, 21)]
 
 
 @pytest.mark.parametrize("partitions_merge", ["true", "false"])
@@ -74,11 +75,13 @@ def test_the_greatest_need_takes_from_the_greatest_surplus(spark, tmp_path, conf
     facts = [
         fact
         for facility, (use, stock) in use_and_stock.items()
-        for fact in series(facility, "consumption", {NOV: use, DEC: 0, MAR: 50}) + series(facility, "stock", {JAN: stock})
+        for ledger, totals in {"consumption": {NOV: use, DEC: 0, MAR: 50}, "stock": {JAN: stock}}.items()
+        for fact in series(facility, ledger, totals)
     ]
     register = [(facility, "", "", 20 if facility == 8 else 10) for facility in use_and_stock]
     folder = write_tables(tmp_path, **TABLES | {"drug_totals": facts, "facility": register})
-    assert [row[3:] for row in values(supply.stock_transfers(spark, folder))] == [(4, 1, 20), (5, 1, 10), (5, 2, 6), (6, 3, 1)]
+    transfers = values(supply.stock_transfers(spark, folder), "from_facility_id", "to_facility_id", "packs")
+    assert transfers == [(4, 1, 20), (5, 1, 10), (5, 2, 6), (6, 3, 1)]
 
 
 def test_only_a_different_figure_conflicts(spark, tmp_path):
@@ -89,7 +92,8 @@ def test_only_a_different_figure_conflicts(spark, tmp_path):
         "a-Mar_2017.xlsx": consumption(("F001", 4), ("F001", 4)),
     }
     found = values(quality.conflicting_reports(spark, write_tables(tmp_path, **TABLES, sheet_rows=sheet_rows(reports))))
-    assert [row[4:] for row in found] == [("Feb", False, 1, 2, 3, "b-Feb_2017.xlsx"), ("Jan", True, 5, 1, 6, "a-JAN_2017.xlsx")]
+    expected = [("Feb", False, 1, 2, 3, "b-Feb_2017.xlsx"), ("Jan", True, 5, 1, 6, "a-JAN_2017.xlsx")]
+    assert [row[4:] for row in found] == expected
 
 
 def test_headers_drift_in_calendar_order(spark, tmp_path):
@@ -97,7 +101,8 @@ def test_headers_drift_in_calendar_order(spark, tmp_path):
         rows = {7: [None] * 3 + [*drugs, "Total"], 8: [None] * 3 + [60] * len(drugs), 9: [1, None, "F001"], 10: ["End"]}
         return {CONSUMPTION.sheet: rows}
 
-    reports = {"a-Dec_2016.xlsx": form(ALFA), "A-Apr_2017.xlsx": form(BRAVA), "a-Jan_2017.xlsx": form(ALFA.lower(), ALFA)}
+    reports = {"a-Dec_2016.xlsx": form(ALFA), "a-Jan_2017.xlsx": form(ALFA.lower(), ALFA)}
+    reports["A-Apr_2017.xlsx"] = form(BRAVA)
     assert values(quality.header_drift(spark, write_tables(tmp_path, sheet_rows=sheet_rows(reports)))) == [
         ("A-Apr_2017.xlsx", "consumption", ALFA.upper(), "60", "a-Jan_2017.xlsx", "dropped"),
         ("A-Apr_2017.xlsx", "consumption", BRAVA.upper(), "60", "a-Jan_2017.xlsx", "added"),
