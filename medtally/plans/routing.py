@@ -33,12 +33,13 @@ from medtally.tables import FILE_STATES, MANIFEST, REJECTS
 def route_files(inbox: Inbox, store: Store, outbox: str) -> None:
     """File the loaded workbooks that are not filed yet, and record their states. Doing it again changes nothing.
 
-    One that left the inbox before it could be filed gets its log and its state all the same.
+    One that was removed or replaced before it could be filed gets its log and its state all the same.
     """
     root = folders.qualify(store.spark, outbox)
     is_filed = F.coalesce(F.col("filed_in").startswith(f"{root}/"), F.lit(False)).alias("is_filed")
     states = store.read(FILE_STATES).select("file_name", "run_no", is_filed)
-    entries = _entries(store).select("file_name", "delivery", "run_no", "attempt_id", "name", _folder().alias("folder"))
+    of_load = ("file_name", "delivery", "sha256", "run_no", "attempt_id")
+    entries = _entries(store).select(*of_load, "name", _folder().alias("folder"))
     entries = entries.join(states, ["file_name", "run_no"], "left")
     entries = entries.join(inbox.listing, ["file_name", "delivery"], "left")
     with Staging(store.spark) as staging:
@@ -47,7 +48,8 @@ def route_files(inbox: Inbox, store: Store, outbox: str) -> None:
             return
         pieces = [_log_lines(store, due)]
         if (workbooks := inbox.fetch(due.where(F.isnotnull("size_bytes")))) is not None:
-            pieces.append(workbooks.withColumnRenamed("file_bytes", "content"))
+            as_loaded = workbooks.where(F.sha2("file_bytes", 256) == F.col("sha256"))
+            pieces.append(as_loaded.withColumnRenamed("file_bytes", "content"))
         run_together(store.spark, *(partial(write_files, files, root) for files in pieces))
         store.upsert(FILE_STATES, file_histories(store).join(_places(due, root), "file_name"))
 

@@ -35,13 +35,13 @@ def withdraw_files(
     with ReportCheck(rows, store, replace(options, layouts=options.cross_tabs)) as check:
         names = check.staging.save(files.select("file_name"))
         loaded = latest_entries(store).select(*WITHDRAWN_FILES.columns)
-        unrecorded = loaded.join(names, "file_name", "left_semi").subtract(store.read(WITHDRAWN_FILES))
-        if not unrecorded.isEmpty():
-            store.append(WITHDRAWN_FILES, unrecorded)
-        standing = check.staging.save(loaded.subtract(store.read(WITHDRAWN_FILES)))
+        standing = loaded.subtract(store.read(WITHDRAWN_FILES))
+        staying = check.staging.save(standing.join(names, "file_name", "left_anti"))
         tables = dict.fromkeys(layout.table for layout in options.cross_tabs)
-        candidates = [skew_safe_join(check.valid_facts(table), standing, ["file_name"]) for table in tables]
+        candidates = [skew_safe_join(check.valid_facts(table), staying, ["file_name"]) for table in tables]
         run_together(store.spark, *(partial(_withdraw, check, names, *pair) for pair in zip(tables, candidates)))
+        if not (unrecorded := standing.join(names, "file_name", "left_semi")).isEmpty():
+            store.append(WITHDRAWN_FILES, unrecorded)
 
     sides = (store.read(withdrawn_facts(table)).withColumn("old_total", F.col(table.measures[0])) for table in tables)
     removed = select_sheets(union_all(sides).join(files, "file_name", "left_semi"), options.layouts)
