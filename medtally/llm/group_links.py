@@ -6,6 +6,10 @@ few shingles. Jaccard distance obeys the triangle inequality, so the texts withi
 centre, its *core*, are all linked to each other without any comparison. Only the others, its *rim*, are compared
 with each other and with the core, two blocks to a task.
 
+That is costly for a group of very many blocks, such as pages that fill in one template. There, a shingle in which
+only one text differs is merely counted. Texts with too many of those can have no link, and those that are left
+with equal differences and counts are of one *kind*, which is compared only once.
+
 A task hands on each text's number of links and a forest that connects them, never the pairs themselves.
 """
 
@@ -27,6 +31,7 @@ from medtally.operators.components import lowest_linked
 from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 
 _LINKS = "node bigint, other bigint, links bigint"
+_KIND = ["group", "size", "difference", "unshared", "in_core"]
 
 # The core stops this far short of its radius, so that rounding never links a pair below the threshold.
 _SLACK = 1e-9
@@ -34,12 +39,16 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Comparison:
-    """What links two texts, and about how many documents and shingles a block may have."""
+    """What links two texts, and about how many documents and shingles a block may have.
+
+    Beyond ``kinds_above`` blocks, a group's texts are first merged into kinds. That has no effect on the result.
+    """
 
     threshold: float = 0.8
     words: int = 5
     block_docs: int = 512
     block_shingles: int = 500_000
+    kinds_above: int = 16
 
     def blocks_for(self, shingles: Column) -> Column:
         """An aggregate: how many blocks the rows fill whose number of ``shingles`` is not null."""
@@ -62,9 +71,42 @@ def links_within_groups(members: DataFrame, comparison: Comparison, workspace: W
     if large.isEmpty():
         return in_small
     centred = skew_safe_join(large, never_broadcast(_centres(large, comparison.words)), ["group"], "left")
-    dealt = _deal(workspace.save(_differences(centred, comparison)), comparison)
+    differences = workspace.save(_differences(centred, comparison))
+    is_huge = F.col("blocks") > comparison.kinds_above
+    links = [in_small, _links_around_centres(differences.where(~is_huge).withColumn("unshared", F.lit(0)), comparison)]
+    if not differences.where(is_huge).isEmpty():
+        links.append(_links_by_kind(differences.where(is_huge), comparison, workspace))
+    return union_all(links)
+
+
+def _links_around_centres(members: DataFrame, comparison: Comparison) -> DataFrame:
+    dealt = _deal(members, comparison)
     in_core = dealt.where("in_core").selectExpr("node", "first_of_core AS other", "core_copies - copies AS links")
-    return union_all([in_small, in_core, _rim_links(dealt, comparison.threshold)])
+    return in_core.unionByName(_rim_links(dealt, comparison.threshold))
+
+
+def _links_by_kind(members: DataFrame, comparison: Comparison, workspace: Workspace) -> DataFrame:
+    """Compare the first text of each kind for all of its copies, and hand its links on to the others."""
+    size, unshared = F.col("size"), F.col("unshared")
+    members = workspace.save(_count_unshared(members).where(size / (size + unshared) >= comparison.threshold))
+    kinds = workspace.save(members.groupBy(_KIND).agg(F.min("node").alias("node"), F.sum("copies").alias("copies")))
+    of_firsts = workspace.save(_links_around_centres(kinds, comparison))
+    kinds = kinds.join(of_firsts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    members = skew_safe_join(members, kinds.withColumnsRenamed({"node": "other", "copies": "of_kind"}), _KIND)
+    abroad = F.expr("IF(node = other, 0, coalesce(links, 0))")
+    at_home = F.when((size - unshared) / (size + unshared) >= comparison.threshold, F.expr("of_kind - copies"))
+    handed_on = members.select("node", "other", (abroad + at_home.otherwise(0)).alias("links"))
+    return of_firsts.unionByName(handed_on.where("links > 0"))
+
+
+def _count_unshared(members: DataFrame) -> DataFrame:
+    """Take out of each ``difference`` the shingles that no other of its group has, and count them as ``unshared``."""
+    shingles = members.select("group", "node", F.explode("difference").alias("shingle"))
+    holders = shingles.groupBy("group", "shingle").agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+    own = holders.where("holders = 1").groupBy("node").agg(F.collect_list("shingle").alias("own"))
+    members = members.join(never_broadcast(own), "node", "left").withColumn("own", F.coalesce("own", F.array()))
+    parted = {"difference": F.array_except("difference", "own"), "unshared": F.size("own")}
+    return members.withColumns(parted).drop("own")
 
 
 def _centres(members: DataFrame, words: int) -> DataFrame:
@@ -94,16 +136,16 @@ def _differences(members: DataFrame, comparison: Comparison) -> DataFrame:
             "difference": lists(np.concatenate(found), offsets_of(apart)),
             "in_core": distance <= (1 - comparison.threshold) / 2 - _SLACK,
         }
-        return pa.record_batch({name: rows[name] for name in ("group", "node", "copies")} | added)
+        return pa.record_batch({name: rows[name] for name in ("group", "blocks", "node", "copies")} | added)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             yield from (subtract(batch[part]) for part in slices(sizes, SLICE_BYTES))
 
-    returns = "group bigint, node bigint, copies bigint, size bigint, difference array<bigint>, in_core boolean"
-    centre = F.coalesce("centre", F.array()).alias("centre")
-    return members.select("group", "node", "copies", "text", centre).mapInArrow(in_slices, returns)
+    added = "size bigint, difference array<bigint>, in_core boolean"
+    given = members.select("group", "blocks", "node", "copies", "text", F.coalesce("centre", F.array()).alias("centre"))
+    return given.mapInArrow(in_slices, f"group bigint, blocks bigint, node bigint, copies bigint, {added}")
 
 
 def _deal(members: DataFrame, comparison: Comparison) -> DataFrame:
@@ -125,13 +167,14 @@ def _rim_links(members: DataFrame, threshold: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         differences, block = tile["difference"].combine_chunks(), tile["block"].to_numpy()
         offsets = offsets_of(pc.list_value_length(differences).to_numpy())
-        linked = similarities(differences.flatten().to_numpy(), offsets, tile["size"].to_numpy()) >= threshold
+        counts = (tile[name].to_numpy() for name in ("size", "unshared"))
+        linked = similarities(differences.flatten().to_numpy(), offsets, *counts) >= threshold
         return _links(tile, linked if tile["low"][0] == tile["high"][0] else linked & (block[:, None] != block))
 
     partners = F.expr("sequence(0, rim_blocks + IF(in_core, 0, core_blocks) - 1)")
     paired = members.where("rim_blocks > 0").withColumn("partner", F.explode(partners))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    tiles = paired.select("group", low, high, "block", "node", "copies", "size", "difference")
+    tiles = paired.select("group", low, high, "block", "node", "copies", "size", "unshared", "difference")
     return tiles.groupBy("group", "low", "high").applyInArrow(compare, _LINKS)
 
 

@@ -58,17 +58,20 @@ def distinct_sets(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [own[run_offsets(own)[:-1]] for own in ordered]
 
 
-def similarities(hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray | None = None) -> np.ndarray:
+def similarities(
+    hashes: np.ndarray, offsets: np.ndarray, sizes: np.ndarray | None = None, unshared: np.ndarray | int = 0
+) -> np.ndarray:
     """The Jaccard similarity of every two sets, from the product of their incidence matrix with itself.
 
     Given their true ``sizes``, the sets may be stated as their symmetric differences from any one common set.
+    Elements that only one of those has may be left out, and given by their number as ``unshared``.
     """
     count = len(offsets) - 1
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], owners_of(offsets)[order]
     once = run_offsets(hashes, owners)[:-1]
     hashes, owners = hashes[once], owners[once]
-    stated = np.bincount(owners, minlength=count)
+    stated = np.bincount(owners, minlength=count) + unshared
 
     holders = np.diff(run_offsets(hashes))
     owners, starts = owners[np.repeat(holders > 1, holders)], offsets_of(holders[holders > 1])

@@ -87,6 +87,14 @@ def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spar
     assert rim_sizes == [0]
 
 
+def test_pages_of_one_template_are_compared_by_kind_and_lose_no_link(spark):
+    draw, template = random.Random(2), words(100, "template")
+    texts = [edited(template, draw.randrange(4) // 3, draw) + words(draw.randrange(45), n % 250) for n in range(300)]
+    rows = list(enumerate(map(" ".join, texts + texts[:20])))
+    result = jaccard_classes(corpus(spark, rows), JoinSettings(block_docs=40, kinds_above=2))
+    assert sorted(result.select("doc_id", "class_id", "n_links").collect()) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     long, nine = prose(300_000, "long"), words(9, "nine")
     expected = [
