@@ -84,7 +84,8 @@ def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spar
     page = prose(60, "page")
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{page} no. "), "id").alias("text"))
     assert jaccard_classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
-    assert rim_sizes == [0]
+    # Neither the texts that are compared as they are nor the kinds leave a rim.
+    assert rim_sizes == [0, 0]
 
 
 def test_pages_of_one_template_are_compared_by_kind_and_lose_no_link(spark):
