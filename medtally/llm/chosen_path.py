@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +97,15 @@ class Odds:
         return together
 
 
-def candidate_links(sets: DataFrame, odds: Odds, bucket_limit: int, workspace: Workspace) -> DataFrame:
-    """Links between ``node`` and ``other`` that connect the similar ones of ``sets``, which have a ``sketch`` each."""
+class Candidates(NamedTuple):
+    """The ``links`` of ``node`` and ``other`` that connect similar sets, and each ``bucket`` a ``node`` ended in."""
+
+    links: DataFrame
+    buckets: DataFrame
+
+
+def find_candidates(sets: DataFrame, odds: Odds, bucket_limit: int, workspace: Workspace) -> Candidates:
+    """Walk the paths of ``sets``, which have a ``sketch`` each. By the ``odds``, two similar ones share a bucket."""
     depths: list[int] = []
     small_buckets, links = [], []
     while runs := odds.runs_to_add(depths):
@@ -111,7 +119,11 @@ def candidate_links(sets: DataFrame, odds: Odds, bucket_limit: int, workspace: W
             links.append(alike)
             depth += 1
         depths += [depth] * runs
-    return union_all([*links, _compare_samples(union_all(small_buckets), sets, odds.least_agreement())])
+    small, alike = union_all(small_buckets), union_all(links)
+    return Candidates(
+        links=alike.unionByName(_compare_samples(small, sets, odds.least_agreement())),
+        buckets=small.unionByName(alike.withColumnRenamed("other", "bucket").distinct()),
+    )
 
 
 def _stride(walking: DataFrame, threshold: float) -> DataFrame:

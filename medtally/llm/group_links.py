@@ -10,6 +10,10 @@ That is costly for a group of very many blocks, such as pages that fill in one t
 only one text differs is merely counted. Texts with too many of those can have no link, and those that are left
 with equal differences and counts are of one *kind*, which is compared only once.
 
+A rim may still be very wide, as when each revision of a page resembles only the next few. Texts that shared a
+bucket of the chosen paths are then put into the same block, and a text meets only the blocks of those that it
+shared one with. So the work follows a text's neighbours, and not the size of its group.
+
 A task hands on each text's number of links and a forest that connects them, never the pairs themselves.
 """
 
@@ -33,6 +37,9 @@ from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 _LINKS = "node bigint, other bigint, links bigint"
 _KIND = ["group", "size", "difference", "unshared", "in_core"]
 
+# Neighbours are dealt to blocks in lots of this many to a block, so that the blocks come out about even.
+_LOTS_PER_BLOCK = 4
+
 # The core stops this far short of its radius, so that rounding never links a pair below the threshold.
 _SLACK = 1e-9
 
@@ -42,6 +49,7 @@ class Comparison:
     """What links two texts, and about how many documents and shingles a block may have.
 
     Beyond ``kinds_above`` blocks, a group's texts are first merged into kinds. That has no effect on the result.
+    Beyond ``neighbours_above`` blocks of rim, texts that shared no bucket need not meet. That keeps the recall.
     """
 
     threshold: float = 0.8
@@ -49,17 +57,20 @@ class Comparison:
     block_docs: int = 512
     block_shingles: int = 500_000
     kinds_above: int = 16
+    neighbours_above: int = 16
 
-    def blocks_for(self, shingles: Column) -> Column:
-        """An aggregate: how many blocks the rows fill whose number of ``shingles`` is not null."""
-        return F.ceil(F.greatest(F.count(shingles) / self.block_docs, F.sum(shingles) / self.block_shingles))
+    def blocks_for(self, shingles: Column, parts: int = 1) -> Column:
+        """An aggregate: how many blocks, or ``parts`` of one, the rows fill whose ``shingles`` are not null."""
+        return F.ceil(parts * F.greatest(F.count(shingles) / self.block_docs, F.sum(shingles) / self.block_shingles))
 
 
-def links_within_groups(members: DataFrame, comparison: Comparison, workspace: Workspace) -> DataFrame:
+def links_within_groups(
+    members: DataFrame, buckets: DataFrame, comparison: Comparison, workspace: Workspace
+) -> DataFrame:
     """Rows of a ``node``, an ``other`` that it reaches, and a part of its ``links``. The parts add up to all.
 
     Each of ``members`` is a ``node`` with its ``text``, the number of ``copies`` that a link to it counts for, its
-    ``group`` and the number of ``blocks`` that the group fills.
+    ``group`` and the number of ``blocks`` that the group fills. In ``buckets``, similar nodes share a ``bucket``.
     """
 
     def compare(group: pa.Table) -> pa.Table:
@@ -73,24 +84,23 @@ def links_within_groups(members: DataFrame, comparison: Comparison, workspace: W
     centred = skew_safe_join(large, never_broadcast(_centres(large, comparison.words)), ["group"], "left")
     differences = workspace.save(_differences(centred, comparison))
     is_huge = F.col("blocks") > comparison.kinds_above
-    links = [in_small, _links_around_centres(differences.where(~is_huge).withColumn("unshared", F.lit(0)), comparison)]
+    dealt = _deal(differences.where(~is_huge).withColumn("unshared", F.lit(0)), comparison)
+    links = [in_small, _core_links(dealt), _rim_links(_meet_all(dealt), comparison.threshold)]
     if not differences.where(is_huge).isEmpty():
-        links.append(_links_by_kind(differences.where(is_huge), comparison, workspace))
+        links.append(_links_by_kind(differences.where(is_huge), buckets, comparison, workspace))
     return union_all(links)
 
 
-def _links_around_centres(members: DataFrame, comparison: Comparison) -> DataFrame:
-    dealt = _deal(members, comparison)
-    in_core = dealt.where("in_core").selectExpr("node", "first_of_core AS other", "core_copies - copies AS links")
-    return in_core.unionByName(_rim_links(dealt, comparison.threshold))
-
-
-def _links_by_kind(members: DataFrame, comparison: Comparison, workspace: Workspace) -> DataFrame:
+def _links_by_kind(members: DataFrame, buckets: DataFrame, comparison: Comparison, workspace: Workspace) -> DataFrame:
     """Compare the first text of each kind for all of its copies, and hand its links on to the others."""
     size, unshared = F.col("size"), F.col("unshared")
     members = workspace.save(_count_unshared(members).where(size / (size + unshared) >= comparison.threshold))
     kinds = workspace.save(members.groupBy(_KIND).agg(F.min("node").alias("node"), F.sum("copies").alias("copies")))
-    of_firsts = workspace.save(_links_around_centres(kinds, comparison))
+    dealt, is_wide = workspace.save(_deal(kinds, comparison)), F.col("rim_blocks") > comparison.neighbours_above
+    meetings = [_meet_all(dealt.where(~is_wide))]
+    if not dealt.where(is_wide).isEmpty():
+        meetings.append(_meet_neighbours(dealt.where(is_wide), buckets, comparison, workspace))
+    of_firsts = workspace.save(_core_links(dealt).unionByName(_rim_links(union_all(meetings), comparison.threshold)))
     kinds = kinds.join(of_firsts.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     members = skew_safe_join(members, kinds.withColumnsRenamed({"node": "other", "copies": "of_kind"}), _KIND)
     abroad = F.expr("IF(node = other, 0, coalesce(links, 0))")
@@ -157,12 +167,46 @@ def _deal(members: DataFrame, comparison: Comparison) -> DataFrame:
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("first_of_core"),
     )
-    block = F.expr("IF(in_core, rim_blocks, 0) + pmod(xxhash64(node), IF(in_core, core_blocks, rim_blocks))")
-    return skew_safe_join(members, groups, ["group"]).withColumn("block", block)
+    return skew_safe_join(members, groups, ["group"]).withColumn("block", _block(F.xxhash64("node")))
+
+
+def _block(draw: Column) -> Column:
+    of_core = F.col("rim_blocks") + F.pmod(draw, "core_blocks")
+    return F.when(F.col("in_core"), of_core).otherwise(F.pmod(draw, "rim_blocks"))
+
+
+def _meet_all(dealt: DataFrame) -> DataFrame:
+    """Each text once for every ``partner``: all blocks of the rim, and for a text of the rim those of the core too."""
+    partners = F.expr("sequence(0, rim_blocks + IF(in_core, 0, core_blocks) - 1)")
+    return dealt.where("rim_blocks > 0").withColumn("partner", F.explode(partners))
+
+
+def _meet_neighbours(dealt: DataFrame, buckets: DataFrame, comparison: Comparison, workspace: Workspace) -> DataFrame:
+    """Like ``_meet_all``, but a block is a ``partner`` only if it holds a text that shares a bucket with this one."""
+    blocks = workspace.save(_deal_by_home(dealt, buckets, comparison))
+    placed = buckets.join(never_broadcast(blocks), "node")
+    present = placed.groupBy("group", "bucket").agg(F.collect_set("block").alias("partners"))
+    visits = skew_safe_join(placed, never_broadcast(present), ["group", "bucket"])
+    partners = visits.withColumn("partner", F.explode("partners")).where("NOT in_core OR partner < rim_blocks")
+    return never_broadcast(dealt.drop("block")).join(partners.select("node", "block", "partner").distinct(), "node")
+
 
+def _deal_by_home(dealt: DataFrame, buckets: DataFrame, comparison: Comparison) -> DataFrame:
+    """A ``block`` for each node by its *home*: the bucket that hashes lowest, on which neighbours tend to agree."""
+    homes = buckets.groupBy("node").agg(F.min(F.xxhash64("bucket")).alias("home"))
+    nodes = dealt.select("node", "group", "in_core", "rim_blocks", "core_blocks", F.size("difference").alias("weight"))
+    nodes = nodes.join(never_broadcast(homes), "node")
+    lots = nodes.groupBy("home").agg(comparison.blocks_for(F.col("weight"), _LOTS_PER_BLOCK).alias("lots"))
+    block = _block(F.xxhash64("home", F.pmod(F.xxhash64("node"), "lots"))).alias("block")
+    return skew_safe_join(nodes, lots, ["home"]).select("node", "group", "in_core", "rim_blocks", block)
 
-def _rim_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Compare each block of a rim with itself and with every other block of its group."""
+
+def _core_links(dealt: DataFrame) -> DataFrame:
+    return dealt.where("in_core").selectExpr("node", "first_of_core AS other", "core_copies - copies AS links")
+
+
+def _rim_links(meetings: DataFrame, threshold: float) -> DataFrame:
+    """Compare the texts of each ``block`` with those of their ``partner``. No two texts meet more than once."""
 
     def compare(tile: pa.Table) -> pa.Table:
         differences, block = tile["difference"].combine_chunks(), tile["block"].to_numpy()
@@ -171,10 +215,8 @@ def _rim_links(members: DataFrame, threshold: float) -> DataFrame:
         linked = similarities(differences.flatten().to_numpy(), offsets, *counts) >= threshold
         return _links(tile, linked if tile["low"][0] == tile["high"][0] else linked & (block[:, None] != block))
 
-    partners = F.expr("sequence(0, rim_blocks + IF(in_core, 0, core_blocks) - 1)")
-    paired = members.where("rim_blocks > 0").withColumn("partner", F.explode(partners))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    tiles = paired.select("group", low, high, "block", "node", "copies", "size", "unshared", "difference")
+    tiles = meetings.select("group", low, high, "block", "node", "copies", "size", "unshared", "difference")
     return tiles.groupBy("group", "low", "high").applyInArrow(compare, _LINKS)
 
 

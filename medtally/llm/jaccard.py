@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medtally.llm.chosen_path import SKETCH, Odds, candidate_links, sketch
+from medtally.llm.chosen_path import SKETCH, Odds, find_candidates, sketch
 from medtally.llm.frames import Workspace, keep, per_text, unused_name, whole_text, with_findings
 from medtally.llm.group_links import Comparison, links_within_groups
 from medtally.operators.components import connected_components
@@ -70,9 +70,10 @@ def _linked_texts(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = docs.select(_digest().alias("key"), "doc_id", whole_text().alias("text"))
     with Workspace(docs.sparkSession) as workspace:
         sets = workspace.save(_distinct_sets(texts, settings.words))
-        links = candidate_links(sets, Odds(settings.threshold, settings.recall), settings.bucket_sets, workspace)
-        members = workspace.save(_members(connected_components(links, workspace), sets, settings))
-        compared = workspace.save(links_within_groups(workspace.save(_with_texts(members, texts)), settings, workspace))
+        candidates = find_candidates(sets, Odds(settings.threshold, settings.recall), settings.bucket_sets, workspace)
+        members = workspace.save(_members(connected_components(candidates.links, workspace), sets, settings))
+        members = workspace.save(_with_texts(members, texts))
+        compared = workspace.save(links_within_groups(members, candidates.buckets, settings, workspace))
         return keep(_classes(sets, compared, connected_components(compared.select("node", "other"), workspace)))
 
 

@@ -73,14 +73,20 @@ def test_all_links_are_found(spark, settings):
     assert sorted(result.collect()) == brute_force(rows, settings.threshold, settings.words)
 
 
-def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
-    rim_links, rim_sizes = group_links._rim_links, []
+@pytest.fixture
+def rim_sizes(monkeypatch) -> list[int]:
+    """How many rows each comparison of blocks is sent."""
+    rim_links, sizes = group_links._rim_links, []
 
-    def watched(members, threshold):
-        rim_sizes.append(members.where("NOT in_core").count())
-        return rim_links(members, threshold)
+    def watched(meetings, threshold):
+        sizes.append(meetings.count())
+        return rim_links(meetings, threshold)
 
     monkeypatch.setattr(group_links, "_rim_links", watched)
+    return sizes
+
+
+def test_a_large_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, rim_sizes):
     page = prose(60, "page")
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{page} no. "), "id").alias("text"))
     assert jaccard_classes(docs).groupBy("class_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
@@ -96,6 +102,26 @@ def test_pages_of_one_template_are_compared_by_kind_and_lose_no_link(spark):
     assert sorted(result.select("doc_id", "class_id", "n_links").collect()) == brute_force(rows)
 
 
+def test_a_long_chain_of_revisions_costs_a_few_comparisons_each(spark, rim_sizes):
+    story = words(6 * 3000 + 98, "story")
+    # Of 100 shingles, a revision shares 94 with the next and 88 with the one after, which is just too few.
+    docs = corpus(spark, [" ".join(story[6 * n : 6 * n + 104]) for n in range(3000)])
+    result = jaccard_classes(docs, JoinSettings(block_docs=50)).groupBy("class_id", "n_links").count()
+    assert sorted(result.collect()) == [(0, 1, 2), (0, 2, 2998)]
+    # Meeting all blocks would take 60 rows a text.
+    assert sum(rim_sizes) < 10 * 3000
+
+
+def test_meeting_only_neighbours_loses_no_link_of_crowds_chains_and_cores(spark):
+    draw, base = random.Random(3), words(150, "base")
+    texts = list(itertools.accumulate(range(60), lambda text, _: edited(text, 1, draw), initial=base))
+    texts += [edited(text, draw.randrange(3), draw) for text in [base] * 150 + texts[-1:] * 40]
+    rows = list(enumerate(map(" ".join, texts)))
+    settings = JoinSettings(bucket_sets=30, block_docs=10, kinds_above=1, neighbours_above=1)
+    result = jaccard_classes(corpus(spark, rows), settings)
+    assert sorted(result.select("doc_id", "class_id", "n_links").collect()) == brute_force(rows)
+
+
 def test_odd_rows(spark):
     long, nine = prose(300_000, "long"), words(9, "nine")
     expected = [
