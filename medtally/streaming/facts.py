@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medtally.analytics.figures import SERIES, as_date, ledger_rows
+from medtally.functions.logic import any_of
+from medtally.functions.periods import period_of_date
 from medtally.operators.joins import never_broadcast, sieve, union_all
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store, partitions_of
@@ -47,8 +49,8 @@ def start_monthly_consumption(store: Store, pace: Pace = CATCH_UP) -> StreamingQ
 def start_current_stock(store: Store, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``CURRENT_STOCK`` at each facility's latest month by the calendar.
 
-    New facts only compete with their series' row. A write that replaces facts may have taken any series' latest
-    away, so after one the stored facts are read again.
+    New and corrected facts only compete with their series' row. Older facts are read again just for the series
+    from which a correction takes the latest month, or the latest with stock, and when the whole table is replaced.
     """
     return _follow(store, CURRENT_STOCK, _changed_stock, pace)
 
@@ -79,8 +81,10 @@ def _changed_totals(changes: FactChanges, store: Store, staging: Staging) -> Dat
 
 
 def _changed_stock(changes: FactChanges, store: Store, staging: Staging) -> DataFrame:
+    if changes.replaced:
+        return _corrected_stock(changes, store, staging)
     known = store.read(CURRENT_STOCK)
-    if changes.replaced == set():
+    if changes.replaced is not None:
         news = staging.save(_latest(_stock_reports(changes.arrived)))
         known = never_broadcast(sieve(known, news, SERIES)[0])
         return _latest(news.unionByName(known)).subtract(known)
@@ -89,6 +93,24 @@ def _changed_stock(changes: FactChanges, store: Store, staging: Staging) -> Data
     return union_all([fresh.subtract(never_broadcast(known)), gone])
 
 
+def _corrected_stock(changes: FactChanges, store: Store, staging: Staging) -> DataFrame:
+    """Forget what the replaced months said, and let their new facts compete. If no date goes back, that is all."""
+    key, dates = list(SERIES), ("month_start", "last_stocked")
+    known = never_broadcast(store.read(CURRENT_STOCK))
+    standing = {date: F.when(~period_of_date(date).isin(sorted(changes.replaced)), F.col(date)) for date in dates}
+    reports = union_all([_stock_reports(changes.arrived), known.withColumns(standing)])
+    changed = staging.save(_latest(reports).subtract(known))
+
+    compared = changed.join(known.select(*key, F.struct(*dates).alias("before")), key)
+    went_back = any_of(F.expr(f"coalesce({date} < before.{date}, before.{date} IS NOT NULL)") for date in dates)
+    unsure = staging.save(compared.where(went_back).select(key))
+    if unsure.isEmpty():
+        return changed
+    history = _latest(sieve(_stock_reports(store.read(DRUG_TOTALS)), unsure, key)[0])
+    looked_up = unsure.join(never_broadcast(history), key, "left")
+    return changed.join(never_broadcast(unsure), key, "left_anti").unionByName(looked_up)
+
+
 def _dated(drug_totals: DataFrame, ledger: str) -> DataFrame:
     return ledger_rows(drug_totals, ledger).select(*SERIES, as_date(), "total")
 
