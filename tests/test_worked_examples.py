@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from medtally.layouts import CONSUMPTION
-from medtally.queries import maintenance, quality, supply
+from medtally.layouts import CENTRAL_STOCK, CONSUMPTION, FACILITY_STOCK, PATIENTS
+from medtally.queries import ingestion, loads, maintenance, quality, records, supply
 from tests.support.building import sheet_rows, write_tables
 from tests.support.comparing import values
-from tests.support.small_store import ALFA, BRAVA, TABLES, consumption
+from tests.support.small_store import ALFA, BRAVA, REPORT, REPORT_NAME, TABLES, consumption, listing
 
 NOV, DEC, JAN, FEB, MAR = date(2021, 11, 1), date(2021, 12, 1), date(2022, 1, 1), date(2022, 2, 1), date(2022, 3, 1)
 
@@ -17,6 +17,10 @@ def series(facility: int | None, ledger: str, totals: dict[date, int]) -> list[t
     return [(facility, 1, ledger, month.year, f"{month:%b}", total) for month, total in totals.items()]
 
 
+def with_reports(folder, reports: dict[str, dict], **tables: list[tuple]) -> str:
+    return write_tables(folder, **TABLES | tables, sheet_rows=sheet_rows(reports))
+
+
 @pytest.fixture(scope="module")
 def winter(tmp_path_factory) -> str:
     """Two facilities of one county. Nobody reports in February."""
@@ -91,7 +95,7 @@ def test_only_a_different_figure_conflicts(spark, tmp_path):
         "b-Feb_2017.xlsx": consumption(("F001", 3), ("F001", 1), ("F001", "x")),
         "a-Mar_2017.xlsx": consumption(("F001", 4), ("F001", 4)),
     }
-    found = values(quality.conflicting_reports(spark, write_tables(tmp_path, **TABLES, sheet_rows=sheet_rows(reports))))
+    found = values(quality.conflicting_reports(spark, with_reports(tmp_path, reports)))
     expected = [("Feb", False, 1, 2, 3, "b-Feb_2017.xlsx"), ("Jan", True, 5, 1, 6, "a-JAN_2017.xlsx")]
     assert [row[4:] for row in found] == expected
 
@@ -107,3 +111,72 @@ def test_headers_drift_in_calendar_order(spark, tmp_path):
         ("A-Apr_2017.xlsx", "consumption", ALFA.upper(), "60", "a-Jan_2017.xlsx", "dropped"),
         ("A-Apr_2017.xlsx", "consumption", BRAVA.upper(), "60", "a-Jan_2017.xlsx", "added"),
     ]
+
+
+def test_a_new_code_is_placed_by_its_first_valid_listing(spark, tmp_path):
+    codes_and_counties = [("f001", "Beta"), ("F002", "twin"), ("F002", "alpha"), ("f002", "Twin"), ("F003", "Nowhere")]
+    sheet = listing(*(("clinic", *line) for line in codes_and_counties))
+    found = ingestion.resolve_listings(spark, with_reports(tmp_path, {REPORT_NAME: sheet}))
+    assert values(found, "row_no", "mflcode", "facility_id", "outcome", "reason") == [
+        (2, "F001", 1, "skipped", None),
+        (3, "F002", None, "rejected", "ambiguous_key"),
+        (4, "F002", None, "inserted", None),
+        (5, "F002", None, "skipped", None),
+        (6, "F003", None, "inserted", None),
+    ]
+    places = values(found.where("outcome = 'inserted'"), "mflcode", "county_id", "subcounty_id")
+    assert places == [("F002", 1, 10), ("F003", None, None)]
+
+
+def test_a_file_fails_by_a_record_or_by_its_name_and_counts_against_its_sender(spark, tmp_path):
+    reports = {
+        "a-Dec_2016.xlsx": consumption(("F001", 5), ("F001", 5)),
+        "A-Jan_2017.xlsx": consumption(("F999", 1), ("F001", "x"), ("F001", 2)),
+        "b-Jan_2017.xlsx": {"Notes": {1: ["nothing to report"]}},
+        "b-undated.xlsx": consumption(("F001", 5)),
+    }
+    folder = with_reports(tmp_path, reports)
+    assert values(ingestion.workbook_status(spark, folder)) == [
+        ("A-Jan_2017.xlsx", "failed", None, 3, 2, 1),
+        ("a-Dec_2016.xlsx", "completed", None, 2, 0, 1),
+        ("b-Jan_2017.xlsx", "completed", None, 0, 0, 0),
+        ("b-undated.xlsx", "failed", "bad_file_name", 0, 0, 0),
+    ]
+    expected = [("a", 2, 1, 5, 2, 0.4, "bad_integer"), ("b", 2, 1, 0, 0, None, None)]
+    assert values(ingestion.sender_scorecard(spark, folder)) == expected
+
+
+def test_totals_and_columns_without_all_their_headers_are_not_read(spark, tmp_path):
+    found = values(records.sheet_headers(spark, with_reports(tmp_path, {REPORT_NAME: REPORT})))
+    assert [row[1:] for row in found] == [
+        (PATIENTS.sheet, 5, "AF1A", None, None, None),
+        (PATIENTS.sheet, 7, "af2b", None, None, None),
+        (CONSUMPTION.sheet, 4, None, ALFA, "60", None),
+        (CONSUMPTION.sheet, 5, None, "BRAVA 100mg Tabs", "100", None),
+        (FACILITY_STOCK.sheet, 4, None, ALFA, "60", None),
+        (CENTRAL_STOCK.sheet, 4, None, None, None, "Jan"),
+        (CENTRAL_STOCK.sheet, 8, None, None, None, "Feb"),
+    ]
+
+
+def test_a_figure_is_implausible_only_beside_six_stored_months(spark, tmp_path):
+    # The first facility has a median of 11 and a median deviation of 1. The second has five months, one of them twice.
+    usual = {NOV: 8, DEC: 10, JAN: 10, FEB: 12, MAR: 12}
+    facts = series(1, "consumption", usual | {date(2022, 6, 1): 14})
+    facts += series(2, "consumption", usual) + series(2, "consumption", {MAR: 11})
+    reports = {"a-Jul_2022.xlsx": consumption(("F001", 21), ("F001", 22), ("F001", 0), ("F001", "x"), ("F002", 900))}
+    folder = with_reports(tmp_path, reports, drug_totals=facts, facility=[(1, "a", "F001", 10), (2, "b", "F002", 10)])
+    found = values(quality.implausible_records(spark, folder), "row_no", "total", "median_total", "median_deviation")
+    assert found == [(10, 22, 11, 1), (11, 0, 11, 1)]
+
+
+def test_a_backdated_december_leaves_room_for_the_next_one(spark, tmp_path):
+    def blocks(**issued: int) -> dict:
+        headers = [cell for month in issued for cell in (month, None, None, None)]
+        figures = [cell for packs in issued.values() for cell in (packs, 0, 0, 0)]
+        return {CENTRAL_STOCK.sheet: {3: [None] * 3 + headers, 5: [1, BRAVA, 100, *figures], 6: [None, "Total"]}}
+
+    reports = {"a-Jan_2017.xlsx": blocks(DEC=1, Jan=2), "b-Dec_2017.xlsx": blocks(Jan=3, Dec=4)}
+    loaded = loads.load_national_stock_backdated(spark, with_reports(tmp_path, reports))
+    expected = [(2016, "Dec", 1), (2017, "Dec", 4), (2017, "Jan", 2)]
+    assert values(loaded, "period_year", "period_month", "issue_total") == expected
