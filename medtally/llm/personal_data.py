@@ -3,11 +3,15 @@
 A pattern proposes spans, a validator confirms them by checksum or range, and the words around a span raise or
 lower its score. Well-formed addresses and checksummed numbers are reported whatever surrounds them. Shapes that
 are often something else, such as a phone number without a country code, need a telling word nearby.
+
+Numbers that stand side by side, such as a card and its expiry date, read as one run that fails its check.
+Narrower patterns therefore look for cards and phones inside such runs.
 """
 
 from __future__ import annotations
 
 import ipaddress
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -42,6 +46,7 @@ class Recognizer:
     ``pattern`` is matched leftmost and without overlaps; a match that ``is_valid`` refuses is dropped, not tried
     shorter. ``hint`` is an RE2 pattern that every match contains, by which most texts are passed over at once.
     A ``supporting`` word near a span adds ``SUPPORT`` to its ``score``, and a ``doubting`` one takes ``DOUBT`` off.
+    A span is left out if it lies inside one of the kind that it ``yields_to``, whose recognizer must come earlier.
     """
 
     kind: str
@@ -51,6 +56,7 @@ class Recognizer:
     supporting: str
     doubting: str = ""
     is_valid: Callable[[str], bool] = bool
+    yields_to: str = ""
 
     def spans(self, text: str) -> Iterator[Span]:
         for match in regex.finditer(self.pattern, text):
@@ -133,6 +139,10 @@ _IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 
+# A card number without gaps; and one in its printed groups, which must also begin like those of the large issuers.
+_SOLID_CARD = r"[0-9]{14,19}"
+_GROUPED_CARD = r"(?=[3-6]|2[2-7])[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})"
+
 # The look-behinds and possessive repeats of the first two change no match. They keep a long run of letters or
 # digits from being searched again from each of its characters.
 RECOGNIZERS = (
@@ -213,6 +223,25 @@ RECOGNIZERS = (
         doubting="commit checksum digest",
         is_valid=_mixes_letters_and_digits,
     ),
+    Recognizer(
+        "embedded_card",
+        rf"(?<![0-9]\.?)(?:{_SOLID_CARD}|{_GROUPED_CARD})(?![0-9])",
+        hint=r"[0-9](?:[ -]?[0-9]){14}",
+        score=0.5,
+        supporting="card credit debit visa mastercard amex payment expires cvv",
+        doubting="order tracking serial invoice imei isbn table",
+        is_valid=_is_card,
+        yields_to="card",
+    ),
+    Recognizer(
+        "embedded_phone",
+        r"(?<![0-9])\+[1-9](?:[ ().-]{0,2}[0-9]){9,14}(?![0-9])",
+        hint=r"\+[1-9](?:[ ().-]*[0-9]){15}",
+        score=0.5,
+        supporting="phone telephone tel mobile cell call fax",
+        doubting="sum total offset table",
+        yields_to="phone",
+    ),
 )
 
 
@@ -251,10 +280,18 @@ def _spans_of(texts: pa.Array, recognizers: Sequence[Recognizer], min_score: flo
     found: list[list[Span]] = [[] for _ in range(len(texts))]
     for recognizer in recognizers:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, recognizer.hint)).to_pylist():
-            found[row] += (span for span in recognizer.spans(texts[row].as_py()) if span.score >= min_score)
+            stronger = [span for span in found[row] if span.kind == recognizer.yields_to]
+            proposed = recognizer.spans(texts[row].as_py())
+            found[row] += (span for span in proposed if span.score >= min_score and not _is_inside(span, stronger))
     return [sorted(spans, key=lambda span: span.start) for spans in found]
 
 
+def _is_inside(span: Span, ordered: list[Span]) -> bool:
+    """Whether one of some spans, which do not overlap, covers ``span``."""
+    before = bisect_right(ordered, span.start, key=lambda other: other.start)
+    return before > 0 and ordered[before - 1].end >= span.end
+
+
 def _redacted(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
     for span in spans:

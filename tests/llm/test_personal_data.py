@@ -60,6 +60,22 @@ def test_checksums_and_context_decide(spark):
     assert [row.text for row in redact_personal_data(corpus(spark, cases)).collect()] == list(cases.values())
 
 
+def test_numbers_that_run_into_each_other_are_still_found(spark):
+    cases = {
+        "4111 1111 1111 1111 12/29": "<EMBEDDED_CARD> 12/29",
+        "no. 7 3782-822463-10005": "no. 7 <EMBEDDED_CARD>",
+        "4111111111111111 5555555555554444": "<EMBEDDED_CARD> <EMBEDDED_CARD>",
+        "4111 1111 1111 1111 5555 5555 5555 4444": "<EMBEDDED_CARD> <EMBEDDED_CARD>",
+        "+1 (555) 010-0199 4111111111111111": "<EMBEDDED_PHONE> <EMBEDDED_CARD>",
+        "4111111111111112 5555555555554445": "4111111111111112 5555555555554445",
+        "table 4111 1111 1111 1111 1111": "table 4111 1111 1111 1111 1111",
+    }
+    assert [row.text for row in redact_personal_data(corpus(spark, cases)).collect()] == list(cases.values())
+    both = corpus(spark, ["4111111111111111 or 4111111111111111 12/29 or +15550100199 or +15550100199 123457"])
+    kinds = [span.kind for span in find_personal_data(both).first().personal_data]
+    assert kinds == ["card", "embedded_card", "phone", "embedded_phone"]
+
+
 def test_context_moves_the_score(spark):
     result = find_personal_data(corpus(spark, ["host 10.0.0.1", "10.0.0.1", "version 10.0.0.1"])).collect()
     assert [row.personal_data[0].score for row in result] == pytest.approx([1.0, 0.7, 0.5])
