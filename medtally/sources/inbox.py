@@ -26,7 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = "file_name string, modified_at timestamp_ntz, delivery string, size_bytes bigint"
 
-_BYTES_PER_TASK = 32 << 20
+# A task's workbooks reach Python as one batch, of which it holds several copies. Decoding these takes seconds.
+_BYTES_PER_TASK = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -43,9 +44,14 @@ class Inbox:
 
     def fetch(self, wanted: DataFrame) -> DataFrame | None:
         """Some rows of the listing with their ``file_bytes``, less any file that has gone; None if there are none."""
-        count, size = wanted.agg(F.count("*"), F.sum("size_bytes")).first()
-        cores = wanted.sparkSession.sparkContext.defaultParallelism
-        return self.attach(wanted, max(min(count, cores), math.ceil((size or 0) / _BYTES_PER_TASK))) if count else None
+        return self.attach(wanted, tasks) if (tasks := tasks_for(wanted)) else None
+
+
+def tasks_for(files: DataFrame) -> int:
+    """How many tasks keep all cores busy with files of some ``size_bytes`` and get a few megabytes each; 0 for none."""
+    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(min(count, cores), math.ceil((size or 0) / _BYTES_PER_TASK))
 
 
 def is_packed(inbox: str) -> bool:
