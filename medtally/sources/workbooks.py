@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELLS_IN_MEMORY = 500_000
 
+# A cell takes ten times the room in Python that it does in Arrow, so decoded rows are passed on early.
+CELLS_PER_BATCH = 20_000
+
 
 def decode_workbooks(
     files: DataFrame, sheets: Collection[str], saved_results: bool = False, cells_in_memory: int = CELLS_IN_MEMORY
@@ -30,8 +33,8 @@ def decode_workbooks(
     """Turn inbox files into ``DECODED_ROWS``. Only the named sheets are unpacked.
 
     A file that is empty, is no workbook or has damage in one of those sheets gives just the row that
-    stands for the file, with ``damage`` saying what is wrong. A task holds about ``cells_in_memory``
-    cells at a time, however large a workbook is.
+    stands for the file, with ``damage`` saying what is wrong. A task holds one workbook's cells at a
+    time, and no more than about ``cells_in_memory`` of them however large it is.
     """
     schema = StructType.fromDDL(DECODED_ROWS.schema)
     row_type, wanted = pa.struct(to_arrow_schema(schema)), frozenset(sheets)
@@ -46,7 +49,7 @@ def decode_workbooks(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, cells_of = decoded_rows(batches), itemgetter(row_type.get_field_index("cells"))
-        while chunk := _take(rows, cells_in_memory, cells_of):
+        while chunk := _take(rows, min(cells_in_memory, CELLS_PER_BATCH), cells_of):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     delivery = F.col("delivery") if "delivery" in files.columns else F.lit(None).cast("string")
