@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medtally.functions.logic import any_of
-from medtally.operators.joins import never_broadcast, sieve
+from medtally.operators.joins import fine_sieve, never_broadcast
 from medtally.tables import ARRIVAL_ORDER, FactTable
 
 
@@ -42,7 +42,7 @@ def possible_rivals(stored: DataFrame, facts: DataFrame, table: FactTable) -> Da
 
     One late report opens a whole old period. This keeps the other facilities' rows out of the shuffle.
     """
-    rivals, _ = sieve(with_month_key(stored), with_month_key(facts), report_key(table))
+    rivals, _ = fine_sieve(with_month_key(stored), with_month_key(facts), report_key(table))
     return rivals
 
 

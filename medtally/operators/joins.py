@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 SIEVE_BITS = 21
 
 _KEY_HASH = "_key_hash"
+_MARKS_PER_KEY = 3
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,6 +47,22 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFr
     return tuple(slotted.join(used, _KEY_HASH, how).drop(_KEY_HASH) for how in ("left_semi", "left_anti"))
 
 
+def fine_sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A ``sieve`` for millions of wanted keys, which would leave no slot unused.
+
+    Each slot comes with a word in which its keys mark a few bits, as in a Bloom filter. No more slots are
+    broadcast, yet ten million keys let only about one in a hundred of the other rows through.
+    """
+    key_hash = _hash_of(rows, on)
+    slot = F.shiftrightunsigned(key_hash, 64 - SIEVE_BITS)
+    places = (F.shiftright(key_hash, 6 * mark).bitwiseAND(63).cast("int") for mark in range(_MARKS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    marks = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    used = F.broadcast(wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(marks).alias("_marked")))
+    may_agree = (slot == F.col("_slot")) & (F.col("_marked").bitwiseOR(marks) == F.col("_marked"))
+    return tuple(rows.join(used, may_agree, how) for how in ("left_semi", "left_anti"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with null in the columns that a frame lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

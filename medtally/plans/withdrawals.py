@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medtally.operators.dedupe import fact_key, first_wins, possible_rivals, with_month_key
-from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
+from medtally.operators.joins import fine_sieve, never_broadcast, skew_safe_join, union_all
 from medtally.operators.sheets import select_sheets, target_of_sheet
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, ReportCheck
 from medtally.plans.concurrency import run_together
@@ -60,6 +60,9 @@ def _withdraw(check: ReportCheck, names: DataFrame, table: FactTable, candidates
     successors = check.staging.save(first_wins(skipped, key))
 
     news = successors.selectExpr(*key, "file_name AS new_file", f"{table.measures[0]} AS new_total")
-    store.append(side, side.conform(removed.join(never_broadcast(news), key, "left")).exceptAll(store.read(side)))
+    followed, unfollowed = fine_sieve(removed, news, key)
+    aside = side.conform(union_all([followed.join(never_broadcast(news), key, "left"), unfollowed]))
+    set_aside_before = store.read(side).join(names, "file_name", "left_semi")
+    store.append(side, aside if set_aside_before.isEmpty() else aside.exceptAll(side.conform(set_aside_before)))
     others = store.read(table, periods).join(names, "file_name", "left_anti")
     store.replace_partitions(table, table.conform(others).unionByName(table.conform(successors)), periods)
