@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medtally.analytics.figures import SERIES, as_date, consumption_figures, facility_patients, with_area
+from medtally.analytics.figures import SERIES, as_date, consumption_figures, facility_patients, ledger_rows, with_area
 from medtally.functions.numbers import median_of_sorted, ratio
 from medtally.functions.periods import year_of
 from medtally.operators.joins import never_broadcast, skew_safe_join
@@ -77,13 +77,19 @@ def top_consuming_facilities(drug_totals: DataFrame, register: DataFrame, top: i
 def yearly_consumption(drug_totals: DataFrame, register: DataFrame, catalog: DataFrame) -> DataFrame:
     """One labelled row per facility, drug and year, with a column per month that is null if unreported."""
     months = [
-        F.max(F.when(F.col("month") % 12 == offset, F.col("consumption"))).alias(name)
+        F.max(F.when(F.col("month") % 12 == offset, F.col("total"))).alias(name)
         for offset, name in enumerate(MONTH_COLUMNS)
     ]
+    year_total = sum(F.coalesce(name, F.lit(0)).cast("bigint") for name in MONTH_COLUMNS)
+    # A file split packs tens of millions of facts, of about as many groups. Rebalanced, a task gets a bounded
+    # number of them, and the months of a series together.
     years = (
-        consumption_figures(drug_totals)
+        ledger_rows(drug_totals, "consumption")
+        .select(*SERIES, "month", "total", F.hash(*SERIES).alias("series_hash"))
+        .hint("rebalance", "series_hash")
         .groupBy(*SERIES, year_of(F.col("month")).alias("period_year"))
-        .agg(*months, F.sum("consumption").alias("year_total"))
+        .agg(*months)
+        .withColumn("year_total", F.when(F.isnotnull(F.coalesce(*MONTH_COLUMNS)), year_total))
     )
     coded = skew_safe_join(years, register.select("facility_id", "mflcode"), ["facility_id"], "left")
     labelled = skew_safe_join(coded, catalog, ["drug_id"], "left")
