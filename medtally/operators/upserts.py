@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from medtally.functions.logic import any_of
 from medtally.operators.dedupe import fact_key, last_wins, possible_rivals, report_key, with_month_key
-from medtally.operators.joins import never_broadcast, sieve, skew_safe_join, union_all
+from medtally.operators.joins import fine_sieve, never_broadcast, skew_safe_join, union_all
 from medtally.operators.outcomes import INSERTED
 from medtally.tables import PROVENANCE, FactTable
 
@@ -37,6 +37,6 @@ def apply_changes(stored: DataFrame, changes: DataFrame, table: FactTable) -> Da
     current = {
         name: F.when(F.isnull("update"), F.col(name)).otherwise(F.col(f"update.{name}")) for name in replaced
     }
-    exposed, unaffected = sieve(with_month_key(stored), updates, report_key(table))
+    exposed, unaffected = fine_sieve(with_month_key(stored), updates, report_key(table))
     updated = skew_safe_join(exposed, never_broadcast(updates), key, "left").withColumns(current)
     return union_all(map(table.conform, (unaffected, updated, changes.where(F.col("action") == INSERTED))))

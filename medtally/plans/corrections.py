@@ -18,10 +18,10 @@ def change_log(table: FactTable) -> Table:
     return Table(f"{table.name}_changes", {**table.columns, "action": "string", **old_figures})
 
 
-def merge_facts(store: Store, table: FactTable, facts: DataFrame, periods: Collection[int]) -> None:
+def merge_facts(store: Store, table: FactTable, facts: DataFrame, periods: Collection[int]) -> DataFrame:
     """Upsert the last of ``facts`` for each key; ``periods`` are the partitions that they fall into.
 
-    Only the periods in which something changes are rewritten, all in one write.
+    Only the periods in which something changes are rewritten, all in one write. Returns the changes.
     """
     log = change_log(table)
     logged = store.version(log)
@@ -29,8 +29,16 @@ def merge_facts(store: Store, table: FactTable, facts: DataFrame, periods: Colle
     changes = store.added(log, after=logged)
     stored = store.read(table, partitions_of(changes, table))
     store.replace_partitions(table, apply_changes(stored, changes, table))
+    return changes
+
+
+def logged_changes(store: Store, table: FactTable, run_no: int) -> DataFrame:
+    """What the attempts at a run have logged. Each logs a key once."""
+    return store.read(change_log(table)).where(F.col("run_no") == run_no)
 
 
 def changes_of_run(store: Store, table: FactTable, run_no: int) -> DataFrame:
     """The facts that a run inserted or updated, once each even if a stopped attempt logged them too."""
-    return store.read(change_log(table)).where(F.col("run_no") == run_no).distinct()
+    log, changes = change_log(table), logged_changes(store, table, run_no)
+    last_logged = store.added(log, after=store.version(log) - 1).where(F.col("run_no") == run_no)
+    return changes if changes.count() == last_logged.count() else changes.distinct()

@@ -15,7 +15,7 @@ from medtally.operators.dedupe import new_facts
 from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, ReportCheck
 from medtally.plans.concurrency import run_together
-from medtally.plans.corrections import merge_facts
+from medtally.plans.corrections import logged_changes, merge_facts
 from medtally.plans.journal import last_run, latest_entries, log_rejects
 from medtally.sources.staging import Staging
 from medtally.sources.store import Store
@@ -41,6 +41,7 @@ class LoadRun(ReportCheck):
         if self.run_no <= earlier:
             raise ValueError(f"Run {run_no} cannot follow run {earlier}.")
         self.attempt_id = uuid.uuid4().hex
+        self._all_changes: dict[Table, DataFrame] = {}
 
     def execute(self) -> Self:
         """Run all steps in order."""
@@ -71,7 +72,7 @@ class LoadRun(ReportCheck):
         """Write the facts that ``table`` lacks. Only its periods that the reports touch are read."""
         facts, null_ids = self.valid_facts(table), self.options.keep_unresolved
         if self.options.replace_stored:
-            merge_facts(self.store, table, facts.withColumn("run_no", F.lit(self.run_no)), self.periods[table])
+            self._merge(table, facts)
             return
         missing = new_facts(facts, self.store.read(table, self.periods[table]), table, null_ids)
         if null_ids:
@@ -98,6 +99,8 @@ class LoadRun(ReportCheck):
 
     def stored(self, table: Table) -> DataFrame:
         """The rows that this run has put into ``table``, in this attempt or an earlier one."""
+        if table in self._all_changes:
+            return table.conform(self._all_changes[table])
         periods = self.periods[table] if isinstance(table, FactTable) else None
         rows = self.store.added(table, periods, after=0).where(F.col("run_no") == self.run_no)
         # A correction takes over every stored repeat of its key, yet is one record.
@@ -118,6 +121,14 @@ class LoadRun(ReportCheck):
     def _all_stored(self) -> DataFrame:
         return union_all(map(self.stored, dict.fromkeys(layout.table for layout in self.options.layouts)))
 
+    def _merge(self, table: FactTable, facts: DataFrame) -> None:
+        """The changes of a run's only merge are all that it has stored, which spares searching the table for them."""
+        self._all_changes.pop(table, None)
+        is_first = logged_changes(self.store, table, self.run_no).isEmpty()
+        changes = merge_facts(self.store, table, facts.withColumn("run_no", F.lit(self.run_no)), self.periods[table])
+        if is_first:
+            self._all_changes[table] = changes
+
     def _append(self, table: Table, rows: DataFrame) -> None:
         self.store.append(table, rows.withColumn("run_no", F.lit(self.run_no)))
 
