@@ -6,6 +6,7 @@ file systems instead, which cover local and mounted folders, HDFS, S3, GCS and A
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import sys
@@ -52,11 +53,12 @@ def write_files(pieces: DataFrame, root: str) -> None:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_folder(root)
+        create_once = functools.cache(file_system.create_dir)
         runs = itertools.chain.from_iterable(map(_runs_by_file, batches))
         for (folder, name), parts in itertools.groupby(runs, lambda run: run[:2]):
             path, draft = f"{base}/{folder}/{storable_name(name)}", f"{base}/.{uuid.uuid4().hex}.part"
             if not file_system.get_file_info(path).is_file:
-                file_system.create_dir(f"{base}/{folder}")
+                create_once(f"{base}/{folder}")
                 with file_system.open_output_stream(draft, compression=None) as file:
                     for *_, content in parts:
                         file.write(content)
