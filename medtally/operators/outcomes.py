@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from medtally.functions.messages import file_message, reject_message, sheet_message
 from medtally.functions.periods import is_badly_named
 from medtally.layouts import TARGETS, Layout, sheet_names
-from medtally.operators.joins import never_broadcast, union_all
+from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
 from medtally.operators.validation import BAD_FILE_NAME, UNREADABLE_FILE
 from medtally.tables import OF_FILE, POSITION
 
@@ -43,10 +43,20 @@ def rejected_files(rows: DataFrame) -> DataFrame:
 
 
 def record_outcomes(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Say of each record whether it was inserted, skipped or rejected, given the rows that it became."""
-    written = stored.select(*POSITION, F.lit(INSERTED).alias("outcome"))
-    valid = records.where(F.isnull("reason")).join(never_broadcast(written), list(POSITION), "left")
-    valid = valid.select(*POSITION, "target", F.coalesce("outcome", F.lit(SKIPPED)).alias("outcome"), "reason")
+    """Say of each record whether it was inserted, skipped or rejected, given the rows that it became.
+
+    The two meet by stretches of 64 cells of a sheet row, so that file and sheet names travel once for each stretch.
+    """
+    stretch, of_cell = ["file_name", "sheet_name", "row_no", "stretch"], F.shiftright("col_no", 6)
+    written = stored.withColumn("stretch", of_cell).groupBy(stretch)
+    written = written.agg(F.expr("bit_or(shiftleft(1L, col_no & 63))").alias("written"))
+    # Lists are gathered by sorting, and a hash in front spares most comparisons of names.
+    lines = records.where(F.isnull("reason")).withColumn("stretch", of_cell)
+    lines = lines.groupBy(F.xxhash64(*stretch).alias("line"), *stretch, "target", "reason")
+    lines = lines.agg(F.collect_list("col_no").alias("columns"))
+    cells = skew_safe_join(lines, never_broadcast(written), stretch, "left").withColumn("col_no", F.explode("columns"))
+    outcome = F.when(F.expr("bit_get(written, col_no & 63) = 1"), INSERTED).otherwise(SKIPPED)
+    valid = cells.select(*POSITION, "target", outcome.alias("outcome"), "reason")
     rejected = records.where(F.isnotnull("reason")).withColumn("outcome", F.lit(REJECTED))
     return valid.union(rejected.select(valid.columns))
 
