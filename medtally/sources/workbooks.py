@@ -26,6 +26,9 @@ CELLS_IN_MEMORY = 500_000
 # A cell takes ten times the room in Python that it does in Arrow, so decoded rows are passed on early.
 CELLS_PER_BATCH = 20_000
 
+# Python holds several copies of the batch that it is reading, and by default Spark lets one grow to 64 MB.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_800_000
+
 
 def decode_workbooks(
     files: DataFrame, sheets: Collection[str], saved_results: bool = False, cells_in_memory: int = CELLS_IN_MEMORY
@@ -35,7 +38,12 @@ def decode_workbooks(
     A file that is empty, is no workbook or has damage in one of those sheets gives just the row that
     stands for the file, with ``damage`` saying what is wrong. A task holds one workbook's cells at a
     time, and no more than about ``cells_in_memory`` of them however large it is.
+
+    However many files a task has, they reach Python a few megabytes at a time. That takes a setting, which
+    stays on the session because it is read when the rows are computed. A session's own value stands.
     """
+    if (settings := files.sparkSession.conf).get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, _BATCH_BYTES)
     schema = StructType.fromDDL(DECODED_ROWS.schema)
     row_type, wanted = pa.struct(to_arrow_schema(schema)), frozenset(sheets)
 
