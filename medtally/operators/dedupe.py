@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medtally.functions.logic import any_of
+from medtally.functions.logic import all_of, any_of
 from medtally.operators.joins import fine_sieve, never_broadcast
+from medtally.sources.staging import Staging
 from medtally.tables import ARRIVAL_ORDER, FactTable
 
 
@@ -46,17 +47,43 @@ def possible_rivals(stored: DataFrame, facts: DataFrame, table: FactTable) -> Da
     return rivals
 
 
-def new_facts(facts: DataFrame, stored: DataFrame, table: FactTable, null_ids: bool = False) -> DataFrame:
+def new_facts(
+    facts: DataFrame, stored: DataFrame, table: FactTable, null_ids: bool = False, sift_in: Staging | None = None
+) -> DataFrame:
     """The earliest fact of each key that ``stored`` doesn't hold.
 
     A key with a null id equals no other. If the facts can have ``null_ids``, all of those are new.
+
+    Where most of the facts are stored already, give a place to ``sift_in``. The few vacant keys are then found
+    first, and only the facts that may have one of them are sorted and shuffled. The result is the same.
     """
     if null_ids:
         unresolved = any_of(map(F.isnull, table.ids))
-        return new_facts(facts.where(~unresolved), stored, table).unionByName(facts.where(unresolved))
-    key = fact_key(table)
-    taken = never_broadcast(possible_rivals(stored, facts, table).groupBy(key).count())
-    return first_wins(with_month_key(facts), key).join(taken, key, "left_anti").drop("month_key")
+        return new_facts(facts.where(~unresolved), stored, table, sift_in=sift_in).unionByName(facts.where(unresolved))
+    key, keyed, rivals = fact_key(table), with_month_key(facts), possible_rivals(stored, facts, table)
+    if sift_in is None:
+        taken = never_broadcast(rivals.groupBy(key).count())
+        return first_wins(keyed, key).join(taken, key, "left_anti").drop("month_key")
+    vacant = sift_in.save(_vacant_keys(keyed, rivals, table))
+    earliest = first_wins(fine_sieve(keyed, vacant, key)[0], key)
+    is_vacant = all_of(earliest[name].eqNullSafe(vacant[name]) for name in key)
+    return earliest.join(never_broadcast(vacant), is_vacant, "left_semi").drop("month_key")
+
+
+def _vacant_keys(facts: DataFrame, stored: DataFrame, table: FactTable) -> DataFrame:
+    """The keys that ``facts`` have and ``stored`` lacks.
+
+    They are compared by stretches of 64 drugs or regimens, with a bit for each, so that a stretch travels as one row.
+    """
+    key, item = fact_key(table), table.ids[-1]
+    others = [name for name in key if name != item]
+    stretch, bit = f"shiftright({item}, 6) AS stretch", f"shiftleft(1L, int({item} & 63))"
+    reported = facts.selectExpr(*others, stretch, f"{bit} AS reported", "0L AS taken")
+    taken = stored.where(all_of(map(F.isnotnull, key))).selectExpr(*others, stretch, "0L", bit)
+    vacant = F.expr("bit_or(reported) & ~bit_or(taken)").alias("vacant")
+    stretches = reported.union(taken).groupBy(*others, "stretch").agg(vacant).where("vacant <> 0")
+    places = stretches.selectExpr("*", "explode(filter(sequence(0, 63), n -> bit_get(vacant, n) = 1)) AS place")
+    return places.selectExpr(*others, f"shiftleft(stretch, 6) | place AS {item}")
 
 
 def _one_per_key(records: DataFrame, key: Sequence[str], pick: Callable[[Column], Column]) -> DataFrame:

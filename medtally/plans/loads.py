@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from medtally.functions.periods import period_of_fact
 from medtally.operators import facilities, outcomes
 from medtally.operators.dedupe import new_facts
-from medtally.operators.joins import never_broadcast, skew_safe_join, union_all
+from medtally.operators.joins import never_broadcast, union_all
 from medtally.plans.checks import DEFAULT_OPTIONS, LoadOptions, ReportCheck
 from medtally.plans.concurrency import run_together
 from medtally.plans.corrections import logged_changes, merge_facts
@@ -30,12 +30,18 @@ class LoadRun(ReportCheck):
     writes only what is still missing and reports the run as if it had never been disturbed.
 
     A caller that counts runs itself, such as a scheduler, may give ``run_no``. It must exceed all earlier ones.
+    A run that is given ``retried`` files loads only those, and expects most of their facts to be stored.
     """
 
     def __init__(
-        self, rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, run_no: int | None = None
+        self,
+        rows: DataFrame,
+        store: Store,
+        options: LoadOptions = DEFAULT_OPTIONS,
+        run_no: int | None = None,
+        retried: DataFrame | None = None,
     ) -> None:
-        super().__init__(rows, store, options)
+        super().__init__(rows, store, options, retried)
         earlier = last_run(store)
         self.run_no = earlier + 1 if run_no is None else run_no
         if self.run_no <= earlier:
@@ -74,7 +80,8 @@ class LoadRun(ReportCheck):
         if self.options.replace_stored:
             self._merge(table, facts)
             return
-        missing = new_facts(facts, self.store.read(table, self.periods[table]), table, null_ids)
+        sift_in = None if self.files is None else self.staging
+        missing = new_facts(facts, self.store.read(table, self.periods[table]), table, null_ids, sift_in)
         if null_ids:
             # No key tells that an earlier attempt has stored such a fact, but its position does.
             missing = missing.join(never_broadcast(self.stored(table)), list(POSITION), "left_anti")
@@ -134,11 +141,15 @@ class LoadRun(ReportCheck):
 
 
 def load_reports(
-    rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_OPTIONS, run_no: int | None = None
+    rows: DataFrame,
+    store: Store,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    run_no: int | None = None,
+    retried: DataFrame | None = None,
 ) -> DataFrame:
-    """Load decoded workbooks and return their manifest entries."""
+    """Load decoded workbooks, or just the ``retried`` ones among them, and return their manifest entries."""
     before = store.version(MANIFEST)
-    with LoadRun(rows, store, options, run_no) as run:
+    with LoadRun(rows, store, options, run_no, retried) as run:
         run.execute()
     return store.added(MANIFEST, after=before)
 
@@ -147,4 +158,4 @@ def retry_failed(rows: DataFrame, store: Store, options: LoadOptions = DEFAULT_O
     """Load again just the files of ``rows`` that had a record rejected, and return their new entries."""
     failed = latest_entries(store).where(F.col("rejected") > 0).select("file_name")
     with Staging(store.spark) as staging:
-        return load_reports(skew_safe_join(rows, staging.save(failed), ["file_name"], "left_semi"), store, options)
+        return load_reports(rows, store, options, retried=staging.save(failed))
