@@ -54,10 +54,10 @@ def ingest_files(
     if max_files:
         pending = pending.orderBy("modified_at", "file_name").limit(max_files)
     with Staging(store.spark) as staging:
-        if (files := inbox.fetch(staging.save(pending))) is None:
+        if (files := inbox.for_decoding(staging.save(pending))) is None:
             return MANIFEST.empty(store.spark)
-        rows = staging.save(decode_workbooks(files, sheet_names(options.layouts), options.saved_results))
-        return load_reports(rows, store, options, run_no)
+        rows = decode_workbooks(files, sheet_names(options.layouts), options.saved_results, folder=inbox.folder)
+        return load_reports(staging.save(rows), store, options, run_no)
 
 
 def pending_files(listing: DataFrame, store: Store, retry_failed: bool = False) -> DataFrame:

@@ -68,18 +68,20 @@ def write_files(pieces: DataFrame, root: str) -> None:
     pieces.select("folder", "name", "content").mapInArrow(write, "written boolean").count()
 
 
+def read_file(file_system: FileSystem, path: str) -> bytes | None:
+    """The bytes of a file, or None if it is gone."""
+    try:
+        return b"".join(_chunks(file_system, path))
+    except FileNotFoundError:
+        return None
+
+
 def file_content(root: str, name: Column) -> Column:
     """The bytes of the file ``name`` in the folder ``root``, or null if it is gone."""
 
-    def content(file_system: FileSystem, path: str) -> bytes | None:
-        try:
-            return b"".join(_chunks(file_system, path))
-        except FileNotFoundError:
-            return None
-
     def read(names: pa.Array) -> pa.Array:
         file_system, base = open_folder(root)
-        return pa.array([content(file_system, f"{base}/{name}") for name in names.to_pylist()], pa.binary())
+        return pa.array([read_file(file_system, f"{base}/{name}") for name in names.to_pylist()], pa.binary())
 
     return F.arrow_udf(read, "binary").asNondeterministic()(name)
 

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING = "file_name string, modified_at timestamp_ntz, delivery string, size_bytes bigint"
 
-# A task's workbooks reach Python as one batch, of which it holds several copies. Decoding these takes seconds.
+# A task's workbooks may reach Python as one batch, of which it holds several copies. Decoding these takes seconds.
 _BYTES_PER_TASK = 4 << 20
 
 
@@ -37,15 +37,23 @@ class Inbox:
     Attributes:
         listing: One row of ``LISTING`` per name. ``delivery`` is a stamp that changes when a file is sent again.
         attach: Adds ``file_bytes`` to rows of the listing, in a given number of tasks.
+        folder: Where the files lie, unless they are packed.
     """
 
     listing: DataFrame
     attach: Callable[[DataFrame, int], DataFrame]
+    folder: str | None = None
 
     def fetch(self, wanted: DataFrame) -> DataFrame | None:
         """Some rows of the listing with their ``file_bytes``, less any file that has gone; None if there are none."""
         return self.attach(wanted, tasks) if (tasks := tasks_for(wanted)) else None
 
+    def for_decoding(self, wanted: DataFrame) -> DataFrame | None:
+        """As ``fetch``, but the files of a ``folder`` stay unread, for the decoder to open them one at a time."""
+        if self.folder is None:
+            return self.fetch(wanted)
+        return wanted.repartition(tasks, "file_name") if (tasks := tasks_for(wanted)) else None
+
 
 def tasks_for(files: DataFrame) -> int:
     """How many tasks keep all cores busy with files of some ``size_bytes`` and get a few megabytes each; 0 for none."""
@@ -89,7 +97,7 @@ def folder_inbox(folder: str, listing: DataFrame) -> Inbox:
         spread = wanted.repartition(tasks, "file_name")
         return spread.withColumn("file_bytes", file_content(folder, F.col("file_name"))).dropna(subset="file_bytes")
 
-    return Inbox(listing, attach)
+    return Inbox(listing, attach, folder)
 
 
 def list_folder(folder: str) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections import deque
 from collections.abc import Callable, Collection, Iterable, Iterator
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from medtally.sources import xlsx
+from medtally.sources.files import open_folder, read_file
 from medtally.tables import DECODED_ROWS
 
 # The decoder travels with its tasks, so executors need not have this package installed.
@@ -31,7 +33,11 @@ _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_800
 
 
 def decode_workbooks(
-    files: DataFrame, sheets: Collection[str], saved_results: bool = False, cells_in_memory: int = CELLS_IN_MEMORY
+    files: DataFrame,
+    sheets: Collection[str],
+    saved_results: bool = False,
+    cells_in_memory: int = CELLS_IN_MEMORY,
+    folder: str | None = None,
 ) -> DataFrame:
     """Turn inbox files into ``DECODED_ROWS``. Only the named sheets are unpacked.
 
@@ -41,6 +47,9 @@ def decode_workbooks(
 
     However many files a task has, they reach Python a few megabytes at a time. That takes a setting, which
     stays on the session because it is read when the rows are computed. A session's own value stands.
+
+    Files that lie in a ``folder`` need no ``file_bytes``. Each is read in its turn, by the Python process that
+    decodes it, and one that has gone gives no row.
     """
     if (settings := files.sparkSession.conf).get(_BATCH_LIMIT, None) is None:
         settings.set(_BATCH_LIMIT, _BATCH_BYTES)
@@ -48,12 +57,11 @@ def decode_workbooks(
     row_type, wanted = pa.struct(to_arrow_schema(schema)), frozenset(sheets)
 
     def decoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for file in zip(*batch.columns):
-                name, arrived_at, sha256, delivery, content = (value.as_py() for value in file)
-                rows, damage = _all_or_nothing(content, wanted, saved_results, cells_in_memory)
-                yield name, None, 0, None, None, [], 0, 0, arrived_at, sha256, delivery, damage
-                yield from ((name, *row, arrived_at, None, None, None) for row in rows)
+        given = (tuple(value.as_py() for value in file) for batch in batches for file in zip(*batch.columns))
+        for name, arrived_at, sha256, delivery, content in given if folder is None else _read_from(folder, given):
+            rows, damage = _all_or_nothing(content, wanted, saved_results, cells_in_memory)
+            yield name, None, 0, None, None, [], 0, 0, arrived_at, sha256, delivery, damage
+            yield from ((name, *row, arrived_at, None, None, None) for row in rows)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, cells_of = decoded_rows(batches), itemgetter(row_type.get_field_index("cells"))
@@ -61,8 +69,8 @@ def decode_workbooks(
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
 
     delivery = F.col("delivery") if "delivery" in files.columns else F.lit(None).cast("string")
-    described = files.select("file_name", "modified_at", F.sha2("file_bytes", 256), delivery, "file_bytes")
-    return described.mapInArrow(decode, schema)
+    details = [F.sha2("file_bytes", 256), delivery, "file_bytes"] if folder is None else [delivery]
+    return files.select("file_name", "modified_at", *details).mapInArrow(decode, schema)
 
 
 def workbook_cells(rows: DataFrame) -> DataFrame:
@@ -80,6 +88,14 @@ def workbook_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _read_from(folder: str, listed: Iterable[tuple]) -> Iterator[tuple]:
+    """The listed files that are still in ``folder``, each with its digest and content."""
+    file_system, base = open_folder(folder)
+    for name, arrived_at, delivery in listed:
+        if (content := read_file(file_system, f"{base}/{name}")) is not None:
+            yield name, arrived_at, hashlib.sha256(content).hexdigest(), delivery, content
+
+
 def _all_or_nothing(
     content: bytes, sheets: Collection[str], saved_results: bool, cells_in_memory: int
 ) -> tuple[Iterable[xlsx.Row], str | None]:
